@@ -120,6 +120,6 @@ CATEGORY_WINDOW = _schema(
     week_start=_DATE,
 )
 
-SETTLED_ENGAGEMENT = _schema(*ENGAGEMENT, week_start=_DATE)
+CONTACT = _schema(session_id=_TEXT, user_id=_TEXT, kind=_TEXT, at=_TIME, week_start=_DATE)
 
 DUE_PUSH = _schema(session_id=_TEXT, user_id=_TEXT, dispatched_at=_TIME, first_opened_at=_TIME, push_due_at=_TIME)

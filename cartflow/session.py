@@ -6,19 +6,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Streams checkpoint a few intermediate results in every batch. Let Spark remove those that are done with.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression costs more than planning a micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session tuned for these jobs. The settings affect speed only: results are the same in any session."""
-    builder = SparkSession.builder.appName("cartflow").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session tuned for these jobs. The tuning affects speed only: results are the same in any session."""
+    builder = SparkSession.builder.appName("cartflow").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _UNLESS_SET.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -41,6 +41,18 @@ def touch(spark: SparkSession, location: str) -> None:
     system.createNewFile(path)
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    system, path = _locate(spark, location)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    system, path = _locate(spark, location)
+    with closing(system.create(path)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
 @contextmanager
 def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder under ``parent``. It is removed if the block succeeds, and kept for recovery if not."""

@@ -121,12 +121,12 @@ class CategoryFunnelTable(Table):
     partition_by = "week_start"
 
 
-class SettledEngagement(Table):
-    """Opens and clicks that the escalation stream has taken in, for emails to look up when their wait ends."""
+class ContactJournal(Table):
+    """The emails, opens and clicks that the escalation stream has taken in."""
 
-    schema = schemas.SETTLED_ENGAGEMENT
+    schema = schemas.CONTACT
     partition_by = "week_start"
-    sort_by = "engaged_at"
+    sort_by = "at"
 
 
 class DuePushesTable(Table):

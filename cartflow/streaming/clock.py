@@ -30,10 +30,16 @@ def _on_clock(time: Column | str) -> Column:
     return F.timestamp_micros(in_range + _HEAD_START)
 
 
-def _end_signals(checkpoint: str) -> str:
+def _end_folder(checkpoint: str) -> str:
     return f"{checkpoint}/end-of-input"
 
 
+def end_signals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """A stream that has no rows until ``run_to_end`` declares the input complete."""
+    files.make_folder(spark, _end_folder(checkpoint))
+    return spark.readStream.schema("id long").parquet(_end_folder(checkpoint))
+
+
 def with_clock(
     rows: DataFrame, time: Column | str, arrived: str, lateness: timedelta | None, checkpoint: str
 ) -> DataFrame:
@@ -42,9 +48,7 @@ def with_clock(
     With no ``lateness``, nothing is ever late and nothing closes before ``run_to_end`` says so. Filter rows before
     this step and not after it, or the optimizer will filter out that signal too.
     """
-    spark, end = rows.sparkSession, F.timestamp_micros(F.lit(_END_OF_TIME))
-    files.make_folder(spark, _end_signals(checkpoint))
-    signals = spark.readStream.schema("id long").parquet(_end_signals(checkpoint))
+    signals, end = end_signals(rows.sparkSession, checkpoint), F.timestamp_micros(F.lit(_END_OF_TIME))
     progress = F.timestamp_micros(F.lit(0)) if lateness is None else _on_clock(arrived)
     marked = (
         rows.withColumns({CLOCK: _on_clock(time), "_progress": progress})
@@ -62,5 +66,5 @@ def run_to_end(spark: SparkSession, drain: Callable[[], StreamingQuery], checkpo
     ``drain`` starts the stream with the ``DRAIN`` trigger. Whatever arrives under this checkpoint afterwards is late.
     """
     drain().awaitTermination()
-    spark.range(1, numPartitions=1).write.mode("append").parquet(_end_signals(checkpoint))
+    spark.range(1, numPartitions=1).write.mode("append").parquet(_end_folder(checkpoint))
     drain().awaitTermination()

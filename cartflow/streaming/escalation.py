@@ -1,23 +1,34 @@
-"""Escalation as it falls due: a push for each email that was opened and not clicked in time."""
+"""Escalation as it falls due: a push for each email that was opened and not clicked in time.
+
+A stream-to-stream join would pair every email of a cart with every open of it, in one task. Its watermarks would
+also drop a click that is reported late, and stall after a restart for as long as either stream is idle. So the
+rows of both streams are filed in a journal, and each batch judges the carts whose wait has just ended.
+"""
 
 from __future__ import annotations
 
+import json
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.algorithms.joins import broadcast_if_small
 from cartflow.functions.rules import CLICK, EMAIL, OPEN, is_initial_email
-from cartflow.functions.times import DAY, shifted, week_start
+from cartflow.functions.times import DAY, HOUR, micros, week_start
 from cartflow.operators.recovery import unclicked_emails
 from cartflow.schemas import CART_KEY
+from cartflow.sources import files
 from cartflow.sources.scratch import pin
-from cartflow.sources.tables import DuePushesTable, EngagementTable, Ledger, SettledEngagement
-from cartflow.streaming.clock import CLOCK, with_clock
+from cartflow.sources.tables import ContactJournal, DuePushesTable, EngagementTable, Ledger
+from cartflow.streaming.clock import end_signals
 from cartflow.streaming.runner import EVERY_30_SECONDS, start
 
+_END = "end"
+# In microseconds from the epoch, beyond any real time in either direction.
+_FOREVER = micros(DAY * 365 * 100_000)
+
 
 def escalate_unclicked(
     spark: SparkSession,
@@ -27,38 +38,64 @@ def escalate_unclicked(
     checkpoint: str,
     trigger: str = EVERY_30_SECONDS,
     wait: timedelta = DAY,
-    lateness: timedelta | None = timedelta(hours=1),
+    lateness: timedelta | None = HOUR,
 ) -> StreamingQuery:
-    """Append each email that had an open and no click within ``wait``, once both streams are past that time.
+    """Append each email that had an open and no click within ``wait``, once both streams are ``lateness`` past that.
 
-    A stream-to-stream join would pair every email of a cart with every open of it, in one task. Instead the state
-    store only holds rows back and merges their repeats: an open or click until its own time, an email until its
-    wait is over. Released opens and clicks are filed beside the checkpoint, where released emails look them up.
+    No row is dropped: one that comes later still has its cart judged again, though it can't take back a push. With
+    no ``lateness``, waits end only when the input does.
     """
-    settled = SettledEngagement(f"{checkpoint}/engagement")
+    journal = ContactJournal(f"{checkpoint}/journal")
     emails = ledger.read_stream(spark).where(is_initial_email())
-    emails = emails.select(*CART_KEY, F.lit(EMAIL).alias("kind"), F.col("dispatched_at").alias("at"))
-    touches = engagement.read_stream(spark).where(F.col("kind").isin(OPEN, CLICK))
-    touches = touches.dropna().withColumnRenamed("engaged_at", "at")
-    # With a watermark on each, Spark goes by the stream that is further behind.
-    signals = with_clock(emails, shifted("at", wait), "at", lateness, checkpoint).unionByName(
-        with_clock(touches, "at", "at", lateness, checkpoint)
+    touches = engagement.read_stream(spark).where(F.col("kind").isin(OPEN, CLICK)).dropna()
+    signals = (
+        emails.select(*CART_KEY, F.lit(EMAIL).alias("kind"), F.col("dispatched_at").alias("at"))
+        .unionByName(touches.withColumnRenamed("engaged_at", "at"))
+        .unionByName(end_signals(spark, checkpoint).select(F.lit(_END).alias("kind")), allowMissingColumns=True)
     )
 
-    def decide(batch: DataFrame, _: int) -> None:
-        released, is_email = pin(batch), F.col("kind") == EMAIL
-        new_touches, oldest = released.agg(F.count_if(~is_email), F.min(F.when(is_email, F.unix_micros("at")))).first()
-        if new_touches:
-            filed = released.where(~is_email).withColumns({"engaged_at": F.col("at"), "week_start": week_start("at")})
-            settled.append(filed.hint("rebalance", "week_start"))
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        arrived = pin(batch.distinct())
+        before, now = _advance(arrived, f"{checkpoint}/progress", batch_id, lateness)
+        journal.append(arrived.dropna().withColumn("week_start", week_start("at")))
+        if now == -_FOREVER:
+            return
+
+        def filed_from(time: int) -> DataFrame:
+            since = _instant(time - micros(wait))
+            return journal.read(spark).where((F.col("week_start") >= week_start(since)) & (F.col("at") >= since))
+
+        has_waited = (F.col("kind") == EMAIL) & (F.col("at") < _instant(now - micros(wait)))
+        stragglers = arrived.where(F.col("at") < _instant(before))
+        prompts = pin(filed_from(before).where(has_waited).drop("week_start").unionByName(stragglers))
+        oldest = prompts.agg(F.min(F.unix_micros("at"))).first()[0]
         if oldest is not None:
-            since = F.timestamp_micros(F.lit(oldest))
-            due = released.where(is_email).withColumnRenamed("at", "dispatched_at")
-            theirs = (
-                settled.read_or_empty(batch.sparkSession)
-                .where((F.col("week_start") >= week_start(since)) & (F.col("engaged_at") >= since))
-                .join(broadcast_if_small(due.select(*CART_KEY)), CART_KEY, "semi")
-            )
-            target.insert_missing(unclicked_emails(due, theirs, wait))
-
-    return start(signals.groupBy(*signals.columns).count().drop(CLOCK, "count"), decide, checkpoint, trigger)
+            theirs = filed_from(oldest).join(broadcast_if_small(prompts.select(*CART_KEY)), CART_KEY, "semi")
+            due = theirs.where(has_waited).withColumnRenamed("at", "dispatched_at")
+            target.insert_missing(unclicked_emails(due.distinct(), theirs.withColumnRenamed("at", "engaged_at"), wait))
+
+    return start(signals, judge, checkpoint, trigger)
+
+
+def _instant(time: int) -> Column:
+    return F.timestamp_micros(F.lit(time))
+
+
+def _advance(arrived: DataFrame, folder: str, batch_id: int, lateness: timedelta | None) -> tuple[int, int]:
+    """Note how far each stream has come, and return the time up to which both are complete, before and after.
+
+    Every batch has a note of its own, so a replayed one starts from the same place as the first time.
+    """
+    spark, kind, time = arrived.sparkSession, F.col("kind"), F.unix_micros("at")
+    before = json.loads(files.read_text(spark, f"{folder}/{batch_id - 1}")) if batch_id else [-_FOREVER] * 2
+    streams = (kind == EMAIL, kind != EMAIL)
+    seen = arrived.agg(*(F.max(F.when(kind == _END, _FOREVER).when(stream, time)) for stream in streams)).first()
+    after = [old if new is None else max(old, new) for old, new in zip(before, seen)]
+    files.write_text(spark, f"{folder}/{batch_id}", json.dumps(after))
+
+    def complete_until(reached: int) -> int:
+        if abs(reached) == _FOREVER:
+            return reached
+        return -_FOREVER if lateness is None else reached - micros(lateness)
+
+    return complete_until(min(before)), complete_until(min(after))
