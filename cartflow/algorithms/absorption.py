@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cartflow.sources.scratch import pin
 
 _ENDS = ("success", "failure")
+_CHANCES = "state string, success double, failure double"
 _MAX_PASSES = 1_000
 
 
@@ -56,8 +57,8 @@ def success_chance(
     gains = totals.select("state")
     for _ in range(_MAX_PASSES):
         terms = inside.unionByName(gains, allowMissingColumns=True).withColumn("block", block_of("state"))
-        solved = pin(terms.groupBy("block").applyInArrow(_block_solver(), "state string, success double, failure double"))
-        if solved.where(1 - F.col("success") - F.col("failure") > tolerance).isEmpty() or blocks == 1:
+        solved = pin(terms.groupBy("block").applyInArrow(_block_solver(), _CHANCES))
+        if blocks == 1 or solved.where(1 - F.col("success") - F.col("failure") > tolerance).isEmpty():
             return totals.join(solved.select("state", F.col("success").alias("chance")), "state")
         reached = shares.where(leaves).join(solved.withColumnRenamed("state", "target"), "target")
         gains = reached.groupBy("state").agg(*(F.sum(F.col("share") * F.col(end)).alias(end) for end in _ENDS))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 _BROADCAST_BYTES = 64 << 20
 _BYTES_PER_VALUE = 16
+_SALTS = 32
 
 _TIME_CELL_BITS = 32  # 2**32 microseconds are 72 minutes.
 _INTEGER_CELL_BITS = 20
@@ -24,9 +25,26 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> Da
 
     Adaptive execution would come to the same choice, but only after it had begun to shuffle the large side.
     """
+    return F.broadcast(rows) if _size(rows) <= max_bytes else rows
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, max_bytes: int = _BROADCAST_BYTES) -> DataFrame:
+    """Add the columns of a stored ``table`` with one row per ``key``, null if it has none, however hot a key is.
+
+    A table that fits is broadcast. A larger one is shuffled, and the rows are salted so that no task gets all the
+    rows of one key. Adaptive execution splits what is still too large.
+    """
+    if _size(table) <= max_bytes:
+        return rows.join(F.broadcast(table), key, "left")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def _size(rows: DataFrame) -> int:
+    """About how many bytes rows of flat columns take in memory."""
     texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
-    size = rows.agg(F.sum(sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns))))).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return rows.agg(F.sum(sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns))))).first()[0] or 0
 
 
 def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

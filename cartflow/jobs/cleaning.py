@@ -17,7 +17,7 @@ from cartflow.operators.cleaning import (
     require_keys,
     stamp_processed,
 )
-from cartflow.schemas import EVENT
+from cartflow.schemas import CART_KEY, EVENT
 from cartflow.sources.tables import CleanTable, QuarantineTable, RawTable
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,8 @@ def rebuild_clean_table(
 ) -> dict[str, int]:
     """Replace the clean table with the events of the whole raw table, and report the rows left after each step.
 
-    The counts are gathered during the write, so the raw table is read and parsed once.
+    The counts are gathered during the write, so the raw table is read and parsed once. Rows that are read again
+    after an executor is lost may be counted twice; ``cleaning_audit`` gives figures that can't be.
     """
     parsed, written = Observation(), Observation()
     events = parse_events(raw.read(spark)).select(*EVENT.names)
@@ -47,7 +48,9 @@ def rebuild_clean_table(
 
 def merge_new_events(records: DataFrame, clean: CleanTable, now: datetime | None = None) -> None:
     """Clean raw ``records`` and add the events that the table lacks, however late. Stored events stay as they are."""
-    clean.insert_missing(stamp_processed(clean_events(records), now))
+    new = clean.missing(clean_events(records))
+    # Wrong and missing times are gathered in the outermost files, so that later merges can skip all the others.
+    clean.append(stamp_processed(new.repartitionByRange("event_timestamp", *CART_KEY), now))
 
 
 def quarantine_rejects(spark: SparkSession, raw: RawTable, quarantine: QuarantineTable) -> None:

@@ -8,12 +8,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartflow.algorithms.joins import broadcast_if_small, look_up
+from cartflow.algorithms.ordered import group_sum, row_number, scan
 from cartflow.functions.funnel import ADD_TO_CART, PAGE_VIEW, is_type
 from cartflow.sources.scratch import pin
 
+# Shelves are numbered from 1.
+_WHOLE_SHOP = 0
+
 
 def recommend(
     events: DataFrame, catalog: DataFrame, until: datetime, count: int = 10, prior_touches: float = 3.0
@@ -23,40 +28,65 @@ def recommend(
     Within a category all shoppers rank products alike, so the best are among the first ``count`` untouched ones of
     each category that the shopper knows, or of the whole catalog. That gives the exact top without scoring the rest.
     """
-    # As a struct, a null category joins like any other.
-    products = catalog.select("product_id", F.struct("category").alias("shelf"))
     touching = events.where(is_type(PAGE_VIEW, ADD_TO_CART) & (F.col("event_timestamp") < F.lit(until)))
-    touches = pin(touching.select("user_id", "product_id").distinct().join(products, "product_id"))
-
-    # These windows run over the catalog, which doesn't grow with traffic.
-    audience, best_first = F.zeroifnull("count") + 1, [F.desc("count"), "product_id"]
-    shelf, shop = Window.partitionBy("shelf"), Window.partitionBy()
-    ranked = products.join(touches.groupBy("product_id").count(), "product_id", "left").select(
-        "product_id",
-        "shelf",
-        (audience / F.sum(audience).over(shelf)).alias("shelf_share"),
-        (audience / F.sum(audience).over(shop)).alias("shop_share"),
-        F.row_number().over(shelf.orderBy(*best_first)).alias("shelf_rank"),
-        F.row_number().over(shop.orderBy(*best_first)).alias("shop_rank"),
-    )
-    ranked = pin(ranked)
+    touches = pin(touching.select("user_id", "product_id").distinct())
+    products = _rank_products(catalog, touches)
+
+    # A shopper's list holds each catalog product at most once, however busy the account is.
+    places = look_up(touches, products.select("product_id", "shelf", "shelf_rank", "shop_rank"), "product_id").dropna()
+    shoppers = places.groupBy("user_id").agg(F.collect_list(F.struct("shelf", "shelf_rank", "shop_rank")).alias("seen"))
 
-    tastes = pin(touches.groupBy("user_id", "shelf").agg(F.count("*").alias("on_shelf")))
-    shoppers = tastes.groupBy("user_id").agg(F.sum("on_shelf").alias("in_shop"))
+    def leaders(shelf: Column, touched: Column) -> Column:
+        """The first ranks of a list that the shopper hasn't touched."""
+        untouched = F.array_except(F.sequence(F.lit(1), F.size(touched) + count), touched)
+        return F.struct(
+            shelf.alias("list"), F.size(touched).alias("on_list"), F.slice(untouched, 1, count).alias("ranks")
+        )
 
-    def leaders(owners: DataFrame, touched: str, rank: str, *within: str) -> DataFrame:
-        places = owners.withColumn(rank, F.explode(F.sequence(F.lit(1), F.col(touched).cast("int") + count)))
-        return places.join(ranked, [*within, rank]).select("user_id", "product_id", "shelf", "shelf_share", "shop_share")
+    def shelf_leaders(shelf: Column) -> Column:
+        return leaders(shelf, F.filter("seen", lambda place: place["shelf"] == shelf)["shelf_rank"])
 
-    candidates = leaders(tastes, "on_shelf", "shelf_rank", "shelf").union(leaders(shoppers, "in_shop", "shop_rank"))
-    expected = F.zeroifnull("on_shelf") * F.col("shelf_share") + prior_touches * F.col("shop_share")
+    known = F.array_distinct("seen.shelf")
+    lists = F.array_append(F.transform(known, shelf_leaders), leaders(F.lit(_WHOLE_SHOP), F.col("seen.shop_rank")))
+    candidates = (
+        shoppers.select("user_id", known.alias("known"), F.size("seen").alias("in_shop"), lists.alias("lists"))
+        .select("user_id", "known", "in_shop", F.inline("lists"))
+        .withColumn("rank", F.explode("ranks"))
+    )
+    listed = [F.struct(F.col("shelf").alias("list"), F.col("shelf_rank").alias("rank"))]
+    listed += [F.struct(F.lit(_WHOLE_SHOP).alias("list"), F.col("shop_rank").alias("rank"))]
+    entries = products.select("product_id", "shelf", "shelf_share", "shop_share", F.inline(F.array(*listed)))
+
+    # A leader of the whole catalog also leads its own shelf, so on a known shelf it is a candidate already.
+    from_shelf = F.col("list") != _WHOLE_SHOP
+    taste = F.when(from_shelf, F.col("on_list") * F.col("shelf_share")).otherwise(0.0)
     scored = (
-        candidates.dropDuplicates(["user_id", "product_id"])
-        .join(touches, ["user_id", "product_id"], "anti")
-        .join(tastes, ["user_id", "shelf"], "left")
-        .join(shoppers, "user_id")
-        .withColumn("score", expected / (F.col("in_shop") + prior_touches))
+        candidates.join(broadcast_if_small(entries), ["list", "rank"])
+        .where(from_shelf | ~F.array_contains("known", F.col("shelf")))
+        .withColumn("score", (taste + prior_touches * F.col("shop_share")) / (F.col("in_shop") + prior_touches))
     )
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
-    listed = scored.select("user_id", rank.alias("product_rank"), "product_id", "score")
-    return listed.where(F.col("product_rank") <= count)
+    ranked = scored.select("user_id", rank.alias("product_rank"), "product_id", "score")
+    return ranked.where(F.col("product_rank") <= count)
+
+
+def _rank_products(catalog: DataFrame, touches: DataFrame) -> DataFrame:
+    """Each product's rank and share of the audience, in the whole shop and on its ``shelf``.
+
+    A shelf is a category, null included, numbered by the rank of its best product.
+    """
+    audiences = catalog.join(touches.groupBy("product_id").count(), "product_id", "left").select(
+        "product_id", "category", (F.zeroifnull("count") + 1).alias("audience"), (-F.zeroifnull("count")).alias("turn")
+    )
+    audience, shelf = F.col("audience"), Window.partitionBy("category")
+    ranked = scan(pin(audiences), [], ["turn", "product_id"], place=row_number(), total=group_sum(audience))
+    return pin(
+        ranked.select(
+            "product_id",
+            F.min("place").over(shelf).cast("int").alias("shelf"),
+            F.row_number().over(shelf.orderBy("place")).alias("shelf_rank"),
+            (audience / F.sum(audience).over(shelf)).alias("shelf_share"),
+            F.col("place").cast("int").alias("shop_rank"),
+            (audience / F.col("total")).alias("shop_share"),
+        )
+    )

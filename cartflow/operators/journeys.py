@@ -21,6 +21,7 @@ from cartflow.functions.funnel import (
     CHECKOUT_COMPLETE,
     STEPS,
     is_abandoned,
+    is_converted,
     is_timed,
     is_type,
     outcome,
@@ -45,14 +46,19 @@ def _timed_steps(events: DataFrame, *extra: str) -> DataFrame:
     return steps.select(*CART_KEY, "event_timestamp", step_number().alias("step"), *extra)
 
 
+def _spelled(digits: Column, *order: str) -> Column:
+    """Aggregate: a group's ``digits``, which stand for steps, as one text in order, with repeats of a step merged."""
+    in_order = F.sort_array(F.collect_list(F.struct(*order, digits.alias("digits"))))["digits"]
+    return F.regexp_replace(F.array_join(in_order.cast("array<string>"), ""), r"(.)(?=\1)", "")
+
+
 def _path_pieces(events: DataFrame) -> DataFrame:
-    """Each slice of each session as a ``piece`` of text: one digit per step, with repeats of a step merged."""
-    digits = F.array_join(F.sort_array(F.collect_list(F.struct(*_STEP_ORDER)))["step"].cast("array<string>"), "")
+    """Each slice of each session as a ``piece`` of its path, with the time of its ``first_view``."""
     return (
         with_slices(_timed_steps(events), CART_KEY, _STEP_ORDER)
         .groupBy(*CART_KEY, SLICE)
         .agg(
-            F.regexp_replace(digits, r"(.)(?=\1)", "").alias("piece"),
+            _spelled(F.col("step"), "event_timestamp").alias("piece"),
             F.min(F.when(F.col("step") == 0, F.col("event_timestamp"))).alias("first_view"),
         )
     )
@@ -68,8 +74,9 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
             done = F.when(F.col("piece").rlike(f"^{in_turn}"), done).otherwise(goal)
         return done
 
-    # A slice doesn't know how far the session had come, so it states its effect for every possible answer.
-    effect = F.array(*(steps_done(before) for before in range(len(STEPS) + 1))).alias("effect")
+    # A later slice doesn't know how far the session had come, so it states its effect for every possible answer.
+    answers = [steps_done(before) for before in range(len(STEPS) + 1)]
+    effect = F.when(F.col(SLICE) == 0, F.array(answers[0])).otherwise(F.array(*answers)).alias("effect")
     effects = F.sort_array(F.collect_list(F.struct(SLICE, effect)))["effect"]
     sessions = (
         _path_pieces(events)
@@ -86,56 +93,44 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     )
 
 
-def top_paths(events: DataFrame, count: int = 20, long_path: int = 10_000) -> DataFrame:
+def top_paths(events: DataFrame, count: int = 20, long_path: int = 1_000) -> DataFrame:
     """The commonest routes to a purchase and to an abandoned cart, with repeats of a step merged.
 
-    No path is cut or left out. But one of more than ``long_path`` steps is only spelled out if enough sessions
-    share its length for it to have a chance of a place.
+    No path is cut or left out. But one of more than ``long_path`` steps is at first only measured. Its pieces are
+    brought together only if enough sessions share its length for it to have a chance of a place.
     """
-    session = Window.partitionBy(*CART_KEY)
-    piece = F.col("piece")
-    continues_run = piece.startswith(F.lag(F.substring(piece, -1, 1)).over(session.orderBy(SLICE)))
-    pieces = _path_pieces(events).select(
-        *CART_KEY,
-        SLICE,
-        continues_run.isNull().alias("opens"),
-        F.when(continues_run, F.substr(piece, F.lit(2))).otherwise(piece).alias("piece"),
-    )
-    per_piece = {
-        "length": F.length(piece),
-        "add_count": piece.contains(str(_ADD)).cast("int"),
-        "checkout_count": piece.contains(str(_PURCHASE)).cast("int"),
-    }
-    pieces = pieces.withColumns({name: F.sum(value).over(session) for name, value in per_piece.items()})
-    pieces = pin(pieces.withColumn("outcome", outcome()).where(F.col("outcome") != "browse_only"))
-
-    is_long = F.col("length") > long_path
-    lengths = pieces.where("opens").groupBy("outcome", "length").count()
-    top = _rank_paths(pieces.where(~is_long), count)
-    if not pieces.where(is_long).isEmpty():
-        last_place = top.where(F.col("path_rank") == count).select("outcome", "sessions")
-        rivals = lengths.where(is_long).join(last_place, "outcome", "left")
-        rivals = rivals.where(F.col("count") >= F.zeroifnull("sessions"))
-        top = _rank_paths(pieces.where(~is_long).unionByName(pieces.join(rivals, ["outcome", "length"], "semi")), count)
-    totals = lengths.groupBy("outcome").agg(F.sum("count").alias("total"))
-    return top.join(totals, "outcome").select(
-        "outcome", "path_rank", "path", "sessions", (F.col("sessions") / F.col("total")).alias("share")
+    pieces, piece = _path_pieces(events), F.col("piece")
+    ends = F.struct(SLICE, F.concat(F.substring(piece, 1, 1), F.substring(piece, -1, 1)).alias("ends"))
+    seams = F.array_join(F.sort_array(F.collect_list(ends))["ends"], "|")
+    length = F.sum(F.length(piece)) - F.regexp_count(seams, F.lit(r"(.)\|\1"))
+    outlines = pieces.groupBy(*CART_KEY).agg(
+        length.alias("length"),
+        F.when(length <= long_path, _spelled(F.when(F.length(piece) <= long_path, piece), SLICE)).alias("digits"),
+        F.count_if(piece.contains(str(_ADD))).alias("add_count"),
+        F.count_if(piece.contains(str(_PURCHASE))).alias("checkout_count"),
     )
-
-
-def _rank_paths(pieces: DataFrame, count: int) -> DataFrame:
-    digits = F.array_join(F.sort_array(F.collect_list(F.struct(SLICE, "piece")))["piece"], "")
+    sessions = outlines.where(is_abandoned() | is_converted()).withColumn("outcome", outcome())
+    tallies = pin(sessions.groupBy("outcome", "length", "digits").count())
+
+    short = tallies.where(F.isnotnull("digits"))
+    top = _rank_paths(short, count)
+    last_place = top.where(F.col("path_rank") == count).select("outcome", "sessions")
+    rivals = tallies.where(F.isnull("digits")).join(last_place, "outcome", "left")
+    rivals = rivals.where(F.col("count") >= F.zeroifnull("sessions")).select("outcome", "length")
+    if not rivals.isEmpty():
+        owners = sessions.join(broadcast_if_small(rivals), rivals.columns).select(*CART_KEY, *rivals.columns)
+        long = pieces.join(owners, CART_KEY).groupBy(*owners.columns).agg(_spelled(piece, SLICE).alias("digits"))
+        top = _rank_paths(short.unionByName(long.groupBy("outcome", "length", "digits").count()), count)
+    totals = tallies.groupBy("outcome").agg(F.sum("count").alias("total"))
+    return top.join(totals, "outcome").select(*top.columns, (F.col("sessions") / F.col("total")).alias("share"))
+
+
+def _rank_paths(tallies: DataFrame, count: int) -> DataFrame:
     names = F.transform(F.split("digits", ""), lambda digit: step_name(digit.cast("int")))
-    paths = (
-        pieces.groupBy(*CART_KEY, "outcome")
-        .agg(digits.alias("digits"))
-        .groupBy("outcome", "digits")
-        .agg(F.count("*").alias("sessions"))
-        .withColumn("path", F.array_join(names, ">"))
-    )
+    paths = tallies.select("outcome", F.array_join(names, ">").alias("path"), F.col("count").alias("sessions"))
     # Spark keeps only each task's own top rows before it shuffles for a filtered rank.
     rank = F.row_number().over(Window.partitionBy("outcome").orderBy(F.desc("sessions"), "path"))
-    return paths.withColumn("path_rank", rank).where(F.col("path_rank") <= count)
+    return paths.select("outcome", rank.alias("path_rank"), "path", "sessions").where(F.col("path_rank") <= count)
 
 
 def transitions(events: DataFrame) -> DataFrame:

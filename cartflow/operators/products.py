@@ -1,7 +1,4 @@
-"""Which products and categories are left in carts, and what that costs.
-
-The catalog is joined without a hint: Spark broadcasts it while its files are small, and shuffles it beyond that.
-"""
+"""Which products and categories are left in carts, and what that costs."""
 
 from __future__ import annotations
 
@@ -10,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartflow.algorithms.joins import look_up
 from cartflow.algorithms.ordered import following, group_sum, previous, row_number, running_sum, scan
 from cartflow.functions.funnel import (
     ADD_TO_CART,
@@ -25,7 +23,7 @@ from cartflow.functions.funnel import (
 )
 from cartflow.functions.money import sum_lines, to_money_or_zero, whole_cents
 from cartflow.functions.times import floor_divide, week_start
-from cartflow.schemas import CART_KEY
+from cartflow.schemas import CART_KEY, EVENT_KEY
 from cartflow.sources.scratch import pin
 
 
@@ -54,7 +52,7 @@ def _adds_and_purchases(events: DataFrame) -> DataFrame:
 def cart_contents(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """What each abandoned cart holds, under today's product names, with the largest amount first."""
     lines = _cart_lines(_adds_and_purchases(events), {"product_id": F.col("product_id")}).where(F.col("left"))
-    named = lines.join(catalog.select("product_id", "product_name"), "product_id", "left")
+    named = look_up(lines, catalog.select("product_id", "product_name"), "product_id")
     amount = to_money_or_zero("amount")
     product = F.struct("product_id", "product_name", F.zeroifnull("units").alias("units"), amount.alias("amount"))
     entry = F.when(F.isnotnull("product_id"), F.struct((-amount).alias("negated"), product.alias("product")))
@@ -133,7 +131,8 @@ def lost_value_breakdown(events: DataFrame) -> DataFrame:
 def outcomes_by_price_offset(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Adds and abandoned adds per catalog category and whole percent that the price lay above the list price."""
     prices = catalog.select("product_id", "category", whole_cents("list_price").alias("listed"))
-    priced = _adds_and_purchases(events).drop("category").join(prices, "product_id", "left")
+    lines = _adds_and_purchases(events).select(*EVENT_KEY, "product_id", "price", "quantity")
+    priced = look_up(lines, prices, "product_id")
     offered, listed = whole_cents("price"), F.col("listed")
     offset = F.when((offered > 0) & (listed > 0), floor_divide((offered - listed) * 100, listed))
     return (

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.algorithms.joins import broadcast_if_small
+from cartflow.algorithms.joins import broadcast_if_small, look_up
 from cartflow.algorithms.ordered import previous, scan
 from cartflow.algorithms.percentiles import exact_percentiles
 from cartflow.functions.funnel import STEPS, is_timed, is_type
@@ -94,32 +94,30 @@ def arrival_delays(raw: DataFrame, late_after: timedelta = timedelta(minutes=10)
     )
 
 
-def _json_type(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
+def _json_type(kind: Column) -> Column:
+    """The JSON name for the first word of a Spark type."""
     return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
+        F.when(kind.isNull() | (kind == "VOID"), "null")
+        .when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
         .otherwise("number")
     )
 
 
 def payload_members(raw: DataFrame) -> DataFrame:
     """Which top-level members and JSON types senders use, how often, since when, and whether cleaning reads them."""
+    kinds = F.transform_values("body", lambda _, value: F.substring_index(F.schema_of_variant(value), "<", 1))
     members = F.transform(
-        F.map_entries("body"),
-        lambda entry: F.struct(entry["key"].alias("member_name"), _json_type(entry["value"]).alias("json_type")),
+        "kinds", lambda kind: F.struct(kind["key"].alias("member_name"), _json_type(kind["value"]).alias("json_type"))
     )
     # Most payloads have one of a few shapes, so shapes are counted first and only then split into members.
     shapes = pin(
         open_payloads(raw, "map<string,variant>")
         .where(F.col("body").isNotNull())
-        .groupBy(members.alias("members"))
+        .groupBy(F.map_entries(kinds).alias("kinds"))
         .agg(F.count("*").alias("n"), F.min("kafka_timestamp").alias("since"), F.max("kafka_timestamp").alias("until"))
     )
     return (
-        shapes.select(F.inline(F.array_distinct("members")), "n", "since", "until")
+        shapes.select(F.inline(F.array_distinct(members)), "n", "since", "until")
         .groupBy("member_name", "json_type")
         .agg(F.sum("n").alias("records"), F.min("since").alias("first_seen"), F.max("until").alias("last_seen"))
         .select(
@@ -147,7 +145,7 @@ def event_checks(events: DataFrame, catalog: DataFrame) -> DataFrame:
     }
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("events", *checks)]
     totals = (
-        events.join(catalog.select("product_id", F.lit(True).alias("listed")), "product_id", "left")
+        look_up(events, catalog.select("product_id", F.lit(True).alias("listed")), "product_id")
         .groupBy(*CART_KEY)
         .agg(F.count("*").alias("events"), *(F.count_if(fails).alias(name) for name, fails in checks.items()))
         .groupBy("session_id")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow import schemas
+from cartflow.algorithms.joins import broadcast_if_small
+from cartflow.sources.scratch import pin
 from cartflow.sources.table import Table
 
 # ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
@@ -33,10 +35,11 @@ class FileLog(Table):
             F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK).alias("record_offset"),
             F.current_timestamp().alias("record_timestamp"),
         )
-        stored = self.read_or_empty(payloads.sparkSession)
-        ends = stored.groupBy("record_partition").agg((F.max("record_offset") + 1).alias("next_offset"))
-        offset = F.col("record_offset") + F.coalesce("next_offset", F.lit(0))
-        self.append(records.join(ends, "record_partition", "left").withColumn("record_offset", offset))
+        if self.exists(payloads.sparkSession):
+            offset = F.col("record_offset") + F.coalesce(F.col("last_offset") + 1, F.lit(0))
+            ends = last_offsets(self.read(payloads.sparkSession))
+            records = records.join(ends, "record_partition", "left").withColumn("record_offset", offset)
+        self.append(records)
 
 
 @dataclass(frozen=True)
@@ -72,6 +75,11 @@ class KafkaLog:
 EventLog = FileLog | KafkaLog
 
 
+def last_offsets(records: DataFrame) -> DataFrame:
+    """Each log partition's ``last_offset`` as of now, ready to be joined without shuffling records by partition."""
+    return broadcast_if_small(pin(records.groupBy("record_partition").agg(F.max("record_offset").alias("last_offset"))))
+
+
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """The connector's rows as log records. Key, topic and headers aren't kept."""
     return records.select(*(F.col(name.removeprefix("record_")).alias(name) for name in schemas.LOG_RECORD.names))

@@ -5,13 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.jobs.cleaning import merge_new_events
 from cartflow.operators.landing import stamp_ingestion, to_raw
-from cartflow.sources.event_log import EventLog
-from cartflow.sources.scratch import pin
+from cartflow.sources.event_log import EventLog, last_offsets
 from cartflow.sources.tables import CleanTable, RawTable
 from cartflow.streaming.runner import EVERY_30_SECONDS, start
 
@@ -30,12 +28,10 @@ def land_stream(
     against the table, which covers a batch replayed after a crash, a backfill, and even a lost checkpoint. Spark's
     own file sink isn't used, because its private file list would hide backfilled and compacted files from readers.
     """
-    ends = None
-    if target.exists(spark):
-        ends = pin(target.read(spark).groupBy("record_partition").agg(F.max("record_offset").alias("last_landed")))
+    ends = last_offsets(target.read(spark)) if target.exists(spark) else None
 
     def land(batch: DataFrame, _: int) -> None:
-        if ends is None or batch.join(ends, "record_partition").where("record_offset <= last_landed").isEmpty():
+        if ends is None or batch.join(ends, "record_partition").where("record_offset <= last_offset").isEmpty():
             target.append(batch)
         else:
             target.insert_missing(batch)
@@ -51,4 +47,5 @@ def clean_stream(
     The table itself is the memory of what has been seen. So no event is too late, a repeat is caught however long
     after it comes, and the stream has no state that could grow.
     """
-    return start(to_raw(source.read_stream(spark)), lambda batch, _: merge_new_events(batch, target), checkpoint, trigger)
+    records = to_raw(source.read_stream(spark))
+    return start(records, lambda batch, _: merge_new_events(batch, target), checkpoint, trigger)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartflow.algorithms.joins import covering_ranges
+from cartflow.algorithms.joins import covering_ranges, look_up
 from cartflow.functions.funnel import (
     ADD_TO_CART,
     CHECKOUT_COMPLETE,
@@ -95,8 +95,7 @@ def maintain_category_funnel(
     events = source.read_stream(spark).where(is_timed() & is_type(ADD_TO_CART, CHECKOUT_START, CHECKOUT_COMPLETE))
     window = F.window("event_timestamp", f"{micros(length)} microseconds", f"{micros(slide)} microseconds")
     funnel = (
-        events.drop("category")
-        .join(catalog.read(spark).select("product_id", "category"), "product_id", "left")
+        look_up(events.drop("category"), catalog.read(spark).select("product_id", "category"), "product_id")
         .groupBy(window, "category")
         .agg(
             count_events(ADD_TO_CART).alias("adds"),
