@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartflow.session import shuffle_tasks
 from cartflow.sources.scratch import pin
 
 
@@ -29,8 +30,7 @@ def _edges(rows: DataFrame, high: str, low: str) -> DataFrame:
 
 def _with_smallest(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Add ``smallest``, the least value of the row's key. The join is salted, so a hub spreads over all tasks."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(salts)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(shuffle_tasks(rows.sparkSession))))
     per_salt = salted.groupBy(key, "_salt").agg(F.min(value).alias("smallest"))
     per_key = per_salt.withColumn("smallest", F.min("smallest").over(Window.partitionBy(key)))
     return salted.join(per_key, [key, "_salt"]).drop("_salt")

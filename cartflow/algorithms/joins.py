@@ -1,4 +1,4 @@
-"""Helpers for matching a small set of rows against a large table without shuffling the table."""
+"""Joins that leave their large side in place where they can, and spread it evenly where they can't."""
 
 from __future__ import annotations
 
@@ -10,9 +10,15 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartflow.session import shuffle_tasks
+
 _BROADCAST_BYTES = 64 << 20
 _BYTES_PER_VALUE = 16
-_SALTS = 32
+
+# A key with this share of the rows is hot. The search for them returns at most 1 / _HOT_SHARE keys.
+_HOT_SHARE = 0.001
+# A stream's hot keys can't be known in advance, so all its keys are split this many ways.
+_STREAM_SALTS = 32
 
 _TIME_CELL_BITS = 32  # 2**32 microseconds are 72 minutes.
 _INTEGER_CELL_BITS = 20
@@ -28,17 +34,26 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> Da
     return F.broadcast(rows) if _size(rows) <= max_bytes else rows
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, max_bytes: int = _BROADCAST_BYTES) -> DataFrame:
-    """Add the columns of a stored ``table`` with one row per ``key``, null if it has none, however hot a key is.
+def look_up(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", max_bytes: int = _BROADCAST_BYTES
+) -> DataFrame:
+    """Join ``rows``, in which a few keys may dominate, to a stored or pinned ``table`` with few rows per key.
 
-    A table that fits is broadcast. A larger one is shuffled, and the rows are salted so that no task gets all the
-    rows of one key. Adaptive execution splits what is still too large.
+    The table is broadcast if it fits. Otherwise both sides are shuffled, with the rows of hot keys dealt over all
+    tasks and the table's rows for those keys copied to each. ``how`` is left, inner, semi or anti.
     """
     if _size(table) <= max_bytes:
-        return rows.join(F.broadcast(table), key, "left")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+        return rows.join(F.broadcast(table), list(key), how)
+    if rows.isStreaming:
+        ways = F.lit(_STREAM_SALTS)
+    else:
+        hashed = F.xxhash64(*key)
+        hot = rows.select(hashed.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+        ways = F.when(hashed.isin(hot), shuffle_tasks(rows.sparkSession)).otherwise(1)
+    # The salt depends on nothing but the row, so a task that is run again deals its rows out the same way.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), ways))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
 def _size(rows: DataFrame) -> int:

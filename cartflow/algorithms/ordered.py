@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartflow.session import shuffle_tasks
+
 SLICE = "_slice"
 
 _SLICES_PER_TASK = 4
@@ -153,8 +155,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     spark, total = rows.sparkSession, rows.count()
     if total <= _SAMPLES_PER_SLICE:
         return None
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(_MAX_SLICES, max(tasks * _SLICES_PER_TASK, total // _ROWS_PER_SLICE))
+    slices = min(_MAX_SLICES, max(shuffle_tasks(spark) * _SLICES_PER_TASK, total // _ROWS_PER_SLICE))
     group, position = F.xxhash64(F.lit(0), *keys), F.struct(*order)
     sample = rows.sample(fraction=min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0)
     ordered = F.sort_array(F.collect_list(position))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.algorithms.asof import join_last, join_next
+from cartflow.algorithms.joins import look_up
 from cartflow.functions.times import micros, micros_between, shifted
 from cartflow.sources.scratch import pin
 
@@ -30,7 +31,8 @@ def space_out(rows: DataFrame, key: str, time: str, item: str, gap: timedelta, w
     if large.isEmpty():
         spaced = _walk(rows, gap)
     else:
-        spaced = _walk(rows.join(large, "key", "anti"), gap).unionByName(_jump(rows.join(large, "key", "semi"), gap))
+        few, many = (look_up(rows, large, ["key"], how) for how in ("anti", "semi"))
+        spaced = _walk(few, gap).unionByName(_jump(many, gap))
     return spaced.select("key", "time", "item", "chosen").toDF(key, time, item, "chosen")
 
 

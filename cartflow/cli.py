@@ -13,12 +13,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.functions.rules import DEFAULT_RULES, RecoveryRules
+from cartflow.functions.rules import DEFAULT_RULES, ContactLimits, RecoveryRules
 from cartflow.jobs.analysis import store_daily_audience, upsert_carts
 from cartflow.jobs.cleaning import merge_new_events, quarantine_rejects
-from cartflow.jobs.maintenance import backfill_raw, compact_raw, replay_events
+from cartflow.jobs.maintenance import backfill_raw, compact_raw, replay_events, replay_repaired
 from cartflow.jobs.recovery import escalate, mark_dispatched, write_dispatch_log
-from cartflow.jobs.stages import STAGES, run_stages
+from cartflow.jobs.stages import STAGES, catch_up, run_stages
 from cartflow.operators.hourly import hourly_report
 from cartflow.operators.quality import row_counts
 from cartflow.operators.recovery import top_carts
@@ -43,9 +43,13 @@ from cartflow.streaming.landing import clean_stream, land_stream
 from cartflow.streaming.live_tables import maintain_carts, maintain_category_funnel, maintain_hourly_outcomes
 from cartflow.streaming.runner import DRAIN, EVERY_30_SECONDS
 
+Query = Callable[..., DataFrame]
+
 JOBS = {
     "merge": "add newly landed events to the clean table (--since)",
+    "catch-up": "merge, and then update only the carts that those events touch (--since)",
     "quarantine": "store the raw records that cleaning rejects",
+    "repair": "publish the quarantined events that can be repaired to the log",
     "backfill": "land the log records that the raw table lacks",
     "compact": "merge the raw table's small files, up to yesterday (--file-mb)",
     "replay": "publish the clean table's events to the log",
@@ -72,7 +76,7 @@ REPORTS = {
 }
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def named_queries() -> dict[str, Query]:
     """Every ready-made query by name."""
     modules = (ingestion, quality, carts, recovery, journeys, trends, products, shoppers, realtime, predictions)
     return {
@@ -84,16 +88,21 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _run(spark: SparkSession, shop: Shop, args: argparse.Namespace) -> None:
-    run_stages(spark, shop, args.stage or STAGES, args.min_span_minutes, RecoveryRules(args.high, args.low))
+    rules, limits = RecoveryRules(args.high, args.low), ContactLimits(args.holdout, args.quiet)
+    run_stages(spark, shop, args.stage or STAGES, args.min_span_minutes, rules, limits)
 
 
 def _job(spark: SparkSession, shop: Shop, args: argparse.Namespace) -> None:
-    now = datetime.now(UTC)
+    now, is_recent = datetime.now(UTC), F.col("ingestion_date") >= args.since
     match args.name:
         case "merge":
-            merge_new_events(shop.raw.read(spark).where(F.col("ingestion_date") >= args.since), shop.events)
+            merge_new_events(shop.raw.read(spark).where(is_recent), shop.events)
+        case "catch-up":
+            catch_up(shop.raw.read(spark).where(is_recent), shop)
         case "quarantine":
             quarantine_rejects(spark, shop.raw, shop.quarantine)
+        case "repair":
+            replay_repaired(spark, shop.quarantine, shop.events, shop.log)
         case "backfill":
             backfill_raw(spark, shop.log, shop.raw)
         case "compact":
@@ -150,7 +159,8 @@ def _report(spark: SparkSession, shop: Shop, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, shop: Shop, args: argparse.Namespace) -> None:
-    result = named_queries()[args.name](spark, shop.root)
+    query = named_queries()[args.name]
+    result = query(spark, shop, **dict(_setting(query, text) for text in args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -161,6 +171,30 @@ def _minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
 
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _defaults(query: Query) -> dict[str, object]:
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def _setting(query: Query, text: str) -> tuple[str, object]:
+    """``NAME=VALUE`` as an argument of the query, read as the type of its default."""
+    (name, _, value), defaults = text.partition("="), _defaults(query)
+    if name not in defaults:
+        raise SystemExit(f"{query.__name__} has no setting '{name}'; it has: {', '.join(defaults) or 'none'}")
+    kind = type(defaults[name])
+    return name, {datetime: _instant, timedelta: _minutes}.get(kind, kind)(value)
+
+
+def _purpose(query: Query) -> str:
+    settings = f" ({', '.join(_defaults(query))})" if _defaults(query) else ""
+    return inspect.getdoc(query).splitlines()[0] + settings
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -172,12 +206,15 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("name", choices=choices, metavar="NAME", help="one of those listed below")
         sub.add_argument("root", metavar="ROOT", help="folder or URI of the shop's tables")
         sub.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        sub.set_defaults(action=action, config=None)
+        sub.add_argument("--config", type=Path, help="TOML file with [kafka] and [tables.NAME] sections")
+        sub.set_defaults(action=action)
         return sub
 
     run = command("run", _run, "run the four stages, or chosen ones", {})
     run.add_argument("--stage", action="append", choices=STAGES, help="may be repeated; default: all")
     run.add_argument("--min-span-minutes", type=float, default=0, help="ignore shorter sessions; default: none")
+    run.add_argument("--holdout", type=float, default=0.0, help="share of shoppers who are never messaged")
+    run.add_argument("--quiet", type=_minutes, help="minutes that must lie between two messages to one shopper")
 
     job = command("job", _job, "run one upkeep job", JOBS)
     job.add_argument("--since", type=date.fromisoformat, default=date(1970, 1, 1), help="first ingestion date")
@@ -190,13 +227,14 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command("report", _report, "print a report on the published tables", REPORTS)
 
-    purposes = {name: inspect.getdoc(function).splitlines()[0] for name, function in named_queries().items()}
+    purposes = {name: _purpose(function) for name, function in named_queries().items()}
     query = command("query", _query, "run a ready-made query; it never writes to ROOT", purposes)
+    query.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a setting; times in UTC, durations in minutes"
+    )
     query.add_argument("--output", help="write the whole result to this new folder as Parquet")
     query.add_argument("--show", type=int, default=20, help="rows to print otherwise")
 
-    for sub in (run, job, stream, report):
-        sub.add_argument("--config", type=Path, help="TOML file with [kafka] and [tables.NAME] sections")
     for sub in (run, job, stream):
         sub.add_argument("--high", type=float, default=DEFAULT_RULES.high, help="carts above this get a discount")
         sub.add_argument("--low", type=float, default=DEFAULT_RULES.low, help="carts below this get a push")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,13 +34,13 @@ class RecoveryRules:
     high: float = 100.0
     low: float = 30.0
 
-    def segment(self, returning: Column | None = None, stalled: Column | None = None) -> Column:
-        """The segment of a row with a ``cart_value``. An unknown value gets the standard email.
+    def segment(self, returning: Column | None = None, stalled: Column | None = None, of: str = "cart_value") -> Column:
+        """The segment that the value in the column ``of`` calls for. An unknown value gets the standard email.
 
         Given ``returning``, discounts go only to returning shoppers and nudges only to new ones. Given
         ``stalled``, a checkout that was started and left outranks the value rules.
         """
-        value = without_nan("cart_value")
+        value = without_nan(of)
         discount, urgency = value > self.high, value < self.low
         if returning is not None:
             discount, urgency = discount & returning, urgency & ~returning
@@ -47,7 +48,29 @@ class RecoveryRules:
         return by_value if stalled is None else F.when(stalled, TROUBLE).otherwise(by_value)
 
 
+@dataclass(frozen=True)
+class ContactLimits:
+    """Whom a recovery run leaves alone. Their carts stay pending.
+
+    ``holdout_share`` of all shoppers are never messaged, as a control group. Given ``quiet``, a shopper gets one
+    message at most, and none until that long after their last.
+    """
+
+    holdout_share: float = 0.0
+    quiet: timedelta | None = None
+    salt: str = "recovery-holdout"
+
+    def is_held_out(self) -> Column:
+        """Whether a row's shopper is in the control group.
+
+        A salted hash puts each shopper at a fixed point between 0 and 1, so reruns and new carts move nobody, and a
+        larger share only adds shoppers.
+        """
+        return F.shiftrightunsigned(F.xxhash64(F.lit(self.salt), "user_id"), 11) / 2**53 < self.holdout_share
+
+
 DEFAULT_RULES = RecoveryRules()
+NO_LIMITS = ContactLimits()
 
 
 def offer_columns() -> dict[str, Column]:

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from cartflow.operators.hourly import event_hour, hourly_stats, session_hours
 from cartflow.operators.recovery import mark_sent
-from cartflow.operators.sessions import abandoned_carts, merge_carts, regroup_totals, run_summary, session_totals
+from cartflow.operators.sessions import (
+    abandoned_carts,
+    events_of,
+    merge_carts,
+    regroup_totals,
+    run_summary,
+    session_totals,
+)
 from cartflow.operators.sketches import daily_audience
 from cartflow.schemas import CART_KEY
 from cartflow.sources.scratch import pin
@@ -91,6 +98,14 @@ def upsert_carts(spark: SparkSession, clean: CleanTable, carts: CartsTable) -> N
     carts.rewrite(spark, lambda stored: merge_carts(stored, sessions))
 
 
+def refresh_carts(touched: DataFrame, clean: CleanTable, targets: Sequence[CartsTable]) -> None:
+    """Like ``upsert_carts``, for only the sessions that ``touched`` names. The rest of history isn't added up."""
+    spark = touched.sparkSession
+    sessions = pin(session_totals(events_of(clean.read(spark), touched)))
+    for carts in targets:
+        carts.rewrite(spark, lambda stored: merge_carts(stored, sessions))
+
+
 def store_daily_audience(spark: SparkSession, clean: CleanTable, audience: DailyAudienceTable) -> None:
     """Store each day's sketch of abandoners, from which any window can be estimated without reading events."""
     audience.replace(daily_audience(clean.read(spark)))

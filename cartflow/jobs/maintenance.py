@@ -1,4 +1,4 @@
-"""Upkeep of the log and the raw table: replay, backfill and compaction."""
+"""Upkeep of the log and the raw table: replay, repair, backfill and compaction."""
 
 from __future__ import annotations
 
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.operators.landing import encode_events, stamp_ingestion, to_raw
+from cartflow.operators.repair import repair_events
 from cartflow.schemas import POSITION_KEY
 from cartflow.sources.event_log import EventLog
-from cartflow.sources.tables import CleanTable, RawTable
+from cartflow.sources.tables import CleanTable, QuarantineTable, RawTable
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,14 @@ def replay_events(spark: SparkSession, clean: CleanTable, target: EventLog) -> N
     target.publish(encode_events(clean.read(spark)))
 
 
+def replay_repaired(spark: SparkSession, quarantine: QuarantineTable, clean: CleanTable, target: EventLog) -> None:
+    """Publish the quarantined events that can be repaired, and that the clean table lacks, in the right format.
+
+    They go back to the log, and not into the clean table, so that they survive its next rebuild.
+    """
+    target.publish(encode_events(clean.missing(repair_events(quarantine.read(spark)))))
+
+
 def backfill_raw(spark: SparkSession, source: EventLog, raw: RawTable, now: datetime | None = None) -> None:
     """Land the log's records that the raw table lacks. Only the position decides, so resent payloads land too."""
     raw.insert_missing(stamp_ingestion(to_raw(source.read(spark)), now))

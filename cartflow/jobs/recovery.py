@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartflow.functions.rules import DEFAULT_RULES, ESCALATION, INITIAL, RecoveryRules
+from cartflow.functions.rules import DEFAULT_RULES, ESCALATION, INITIAL, NO_LIMITS, ContactLimits, RecoveryRules
 from cartflow.operators.recovery import (
     action_lines,
     classify_recovery,
@@ -20,8 +20,11 @@ from cartflow.operators.recovery import (
     mark_sent,
     pending_carts,
     recovery_summary,
+    sending_priority,
     stamp_dispatch,
 )
+from cartflow.operators.restraint import within_limits
+from cartflow.schemas import CART_KEY
 from cartflow.sources.scratch import pin
 from cartflow.sources.tables import CartsTable, EngagementTable, Ledger
 
@@ -47,11 +50,13 @@ def send_pending(
     carts: CartsTable,
     outbox: Ledger,
     rules: RecoveryRules = DEFAULT_RULES,
+    limits: ContactLimits = NO_LIMITS,
     run_id: str | None = None,
     now: datetime | None = None,
 ) -> dict[str, int]:
-    """Append an action for every pending cart that the outbox has none for."""
-    actions = classify_recovery(outbox.missing(pending_carts(carts.read(spark))), rules)
+    """Append an action for every pending cart that the outbox has none for, as far as the ``limits`` allow."""
+    unmessaged = outbox.missing(pending_carts(carts.read(spark)))
+    actions = classify_recovery(within_limits(unmessaged, outbox.read_or_empty(spark), limits, now), rules)
     return record_actions(actions, outbox, INITIAL, run_id, now)
 
 
@@ -65,15 +70,16 @@ def dispatch(
     carts: CartsTable,
     outbox: Ledger,
     rules: RecoveryRules = DEFAULT_RULES,
+    limits: ContactLimits = NO_LIMITS,
     run_id: str | None = None,
     now: datetime | None = None,
 ) -> dict[str, int]:
-    """Send and then mark all pending carts, and report what was sent. Writes nothing if no cart is pending."""
+    """Send and then mark the pending carts, and report what was sent. Writes nothing if no cart is pending."""
     pending = pending_carts(carts.read(spark))
     if pending.isEmpty():
         log.info("no cart is pending in %s", carts.location)
         return dict.fromkeys(recovery_summary(classify_recovery(pending)).columns, 0)
-    report = send_pending(spark, carts, outbox, rules, run_id, now)
+    report = send_pending(spark, carts, outbox, rules, limits, run_id, now)
     mark_dispatched(spark, carts, outbox)
     return report
 
@@ -93,7 +99,7 @@ def escalate(
 def write_dispatch_log(
     spark: SparkSession, carts: CartsTable, folder: str, rules: RecoveryRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Write one readable line per pending cart to a new ``folder`` as UTF-8 text, and return the lines."""
-    lines = action_lines(classify_recovery(pending_carts(carts.read(spark)), rules))
-    lines.select("line").write.text(folder)
-    return lines
+    """Write one line per pending cart, in sending order, to a new ``folder`` as UTF-8 text; return the lines."""
+    actions = classify_recovery(pending_carts(carts.read(spark)), rules)
+    action_lines(actions.orderBy(sending_priority(), *CART_KEY)).select("line").write.text(folder)
+    return action_lines(actions)

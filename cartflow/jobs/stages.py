@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from cartflow.functions.rules import DEFAULT_RULES, RecoveryRules
-from cartflow.jobs.analysis import run_analysis
-from cartflow.jobs.cleaning import rebuild_clean_table
+from cartflow.functions.rules import DEFAULT_RULES, NO_LIMITS, ContactLimits, RecoveryRules
+from cartflow.jobs.analysis import refresh_carts, run_analysis
+from cartflow.jobs.cleaning import merge_new_events, rebuild_clean_table
 from cartflow.jobs.recovery import dispatch
+from cartflow.operators.cleaning import parse_events
+from cartflow.schemas import CART_KEY
 from cartflow.sources.shop import Shop
 from cartflow.streaming.landing import land_stream
 from cartflow.streaming.runner import DRAIN
@@ -23,6 +25,7 @@ def run_stages(
     stages: Collection[str] = STAGES,
     min_span_minutes: float = 0,
     rules: RecoveryRules = DEFAULT_RULES,
+    limits: ContactLimits = NO_LIMITS,
 ) -> None:
     """Run all stages, or the chosen ones, in order. Running them again lands and sends only what is new."""
     if unknown := set(stages) - set(STAGES):
@@ -35,4 +38,14 @@ def run_stages(
         targets = [shop.lake_carts, shop.carts], [shop.lake_hourly, shop.hourly]
         run_analysis(spark, shop.events, *targets, min_span_minutes, shop.ledger)
     if "recover" in stages:
-        dispatch(spark, shop.carts, shop.ledger, rules)
+        dispatch(spark, shop.carts, shop.ledger, rules, limits)
+
+
+def catch_up(records: DataFrame, shop: Shop) -> None:
+    """Bring the clean table and the carts up to date with recent raw ``records``, without rebuilding either.
+
+    The carts to revisit are taken from the records, and not from what the merge inserted, so a run that stops
+    between the two steps is completed by the next. Hourly statistics wait for the next full analysis.
+    """
+    merge_new_events(records, shop.events)
+    refresh_carts(parse_events(records, CART_KEY), shop.events, [shop.lake_carts, shop.carts])

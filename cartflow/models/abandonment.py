@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartflow.algorithms.joins import look_up
 from cartflow.algorithms.ordered import running_sum, scan
 from cartflow.functions.funnel import ADD_TO_CART, CHECKOUT_COMPLETE, PAGE_VIEW, is_timed, is_type
 from cartflow.functions.money import is_finite
@@ -49,7 +50,7 @@ def first_adds(events: DataFrame, catalog: DataFrame) -> DataFrame:
         purchases_so_far=running_sum((~F.col("is_add")).cast("int")),
     )
     carts = history.where("is_add").drop("is_add").withColumnRenamed("at", "first_add_at").fillna({"abandoned": True})
-    return carts.join(catalog.select("product_id", "category", "list_price"), "product_id", "left")
+    return look_up(carts, catalog.select("product_id", "category", "list_price"), ["product_id"])
 
 
 def _features() -> dict[str, Column]:

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartflow.algorithms.joins import broadcast_if_small, look_up
+from cartflow.algorithms.joins import look_up
 from cartflow.algorithms.ordered import group_sum, row_number, scan
 from cartflow.functions.funnel import ADD_TO_CART, PAGE_VIEW, is_type
 from cartflow.sources.scratch import pin
@@ -33,8 +33,9 @@ def recommend(
     products = _rank_products(catalog, touches)
 
     # A shopper's list holds each catalog product at most once, however busy the account is.
-    places = look_up(touches, products.select("product_id", "shelf", "shelf_rank", "shop_rank"), "product_id").dropna()
-    shoppers = places.groupBy("user_id").agg(F.collect_list(F.struct("shelf", "shelf_rank", "shop_rank")).alias("seen"))
+    place = ["shelf", "shelf_rank", "shop_rank"]
+    placed = look_up(touches, products.select("product_id", *place), ["product_id"], "inner")
+    shoppers = placed.groupBy("user_id").agg(F.collect_list(F.struct(*place)).alias("seen"))
 
     def leaders(shelf: Column, touched: Column) -> Column:
         """The first ranks of a list that the shopper hasn't touched."""
@@ -44,7 +45,7 @@ def recommend(
         )
 
     def shelf_leaders(shelf: Column) -> Column:
-        return leaders(shelf, F.filter("seen", lambda place: place["shelf"] == shelf)["shelf_rank"])
+        return leaders(shelf, F.filter("seen", lambda product: product["shelf"] == shelf)["shelf_rank"])
 
     known = F.array_distinct("seen.shelf")
     lists = F.array_append(F.transform(known, shelf_leaders), leaders(F.lit(_WHOLE_SHOP), F.col("seen.shop_rank")))
@@ -52,6 +53,7 @@ def recommend(
         shoppers.select("user_id", known.alias("known"), F.size("seen").alias("in_shop"), lists.alias("lists"))
         .select("user_id", "known", "in_shop", F.inline("lists"))
         .withColumn("rank", F.explode("ranks"))
+        .drop("ranks")
     )
     listed = [F.struct(F.col("shelf").alias("list"), F.col("shelf_rank").alias("rank"))]
     listed += [F.struct(F.lit(_WHOLE_SHOP).alias("list"), F.col("shop_rank").alias("rank"))]
@@ -61,7 +63,7 @@ def recommend(
     from_shelf = F.col("list") != _WHOLE_SHOP
     taste = F.when(from_shelf, F.col("on_list") * F.col("shelf_share")).otherwise(0.0)
     scored = (
-        candidates.join(broadcast_if_small(entries), ["list", "rank"])
+        look_up(candidates, entries, ["list", "rank"], "inner")
         .where(from_shelf | ~F.array_contains("known", F.col("shelf")))
         .withColumn("score", (taste + prior_touches * F.col("shop_share")) / (F.col("in_shop") + prior_touches))
     )

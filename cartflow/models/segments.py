@@ -36,7 +36,7 @@ def segment(events: DataFrame, groups: int = 5, restarts: int = 3) -> DataFrame:
     if points.count() <= groups:
         numbered = scan(points.drop("count"), [], _BEHAVIOUR, place=row_number())
         segment_id = (F.col("place") - 1).cast("int").alias("segment_id")
-        return shoppers.join(numbered, _BEHAVIOUR).select(*shoppers.columns, segment_id)
+        return shoppers.join(F.broadcast(numbered), _BEHAVIOUR).select(*shoppers.columns, segment_id)
 
     scaled = ((log - mean) / spread if spread > 1e-12 else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads))
     features = array_to_vector(F.array(*scaled))

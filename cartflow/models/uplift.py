@@ -20,7 +20,7 @@ from cartflow.functions.money import line_amount, to_money
 from cartflow.functions.rules import DISCOUNT
 from cartflow.functions.times import HOUR, micros, micros_between, shifted
 from cartflow.models import logistic
-from cartflow.operators.campaigns import RESPONSE_WINDOW, first_messages, with_next_purchase
+from cartflow.operators.campaigns import RESPONSE_WINDOW, first_messages, purchase_times, with_next_purchase
 from cartflow.schemas import CART_KEY
 from cartflow.sources.scratch import pin
 
@@ -53,8 +53,7 @@ def trial_carts(ledger: DataFrame, events: DataFrame, window: timedelta = RESPON
         (F.col("attempts") > 0).alias("stalled"),
         (F.col("segment") == DISCOUNT).alias("discounted"),
     )
-    purchases = events.where(is_type(CHECKOUT_COMPLETE)).select("user_id", F.col("event_timestamp").alias("last_bought"))
-    carts = join_last(carts, purchases, ["user_id"], "dispatched_at", "last_bought")
+    carts = join_last(carts, purchase_times(events, "last_bought"), ["user_id"], "dispatched_at", "last_bought")
     settled = shifted("dispatched_at", window) <= events.agg(F.max("processed_at")).scalar()
     followed = with_next_purchase(carts, events, "dispatched_at", window)
     return followed.withColumn("purchased", F.when(settled, F.isnotnull("purchased_at"))).drop("purchased_at")

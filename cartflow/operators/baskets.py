@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartflow.functions.funnel import ADD_TO_CART, CHECKOUT_COMPLETE, is_type
 from cartflow.schemas import CART_KEY
+from cartflow.session import shuffle_tasks
 from cartflow.sources.scratch import pin
 
 # A unit of pair counting starts from at most this many products of one basket.
@@ -107,7 +108,7 @@ def abandoned_bundles(events: DataFrame, min_baskets: int = 3, min_share: float
         found = carts.select(F.col("products").alias("items"), F.lit(0).cast("long").alias("freq")).where(F.lit(False))
     else:
         # FP-growth rounds its threshold up from a fraction; half a basket below is safe from rounding error.
-        tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(events.sparkSession)
         miner = FPGrowth(itemsCol="products", minSupport=(needed - 0.5) / several, numPartitions=tasks)
         found = miner.fit(carts.where(F.size("products") > 1)).freqItemsets
     return found.where(F.size("items") > 1).select(

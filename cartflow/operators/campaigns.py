@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.algorithms.asof import join_last, join_next
+from cartflow.algorithms.joins import look_up
 from cartflow.functions.funnel import ADD_TO_CART, CHECKOUT_COMPLETE, is_type, time_of
 from cartflow.functions.money import to_money
 from cartflow.functions.rules import INITIAL
+from cartflow.functions.times import MINUTE, micros, micros_between
 from cartflow.operators.recovery import responses
 from cartflow.operators.sessions import session_totals
 from cartflow.schemas import CART_KEY
+from cartflow.sources.scratch import pin
 
 # How long after a message a purchase still counts as following from it.
 RESPONSE_WINDOW = timedelta(hours=72)
@@ -25,21 +29,24 @@ def first_messages(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("step") == INITIAL).groupBy(*CART_KEY).agg(earliest).select(*CART_KEY, "earliest.*")
 
 
+def purchase_times(events: DataFrame, name: str) -> DataFrame:
+    """Each completed checkout as its shopper and, under ``name``, its time."""
+    return events.where(is_type(CHECKOUT_COMPLETE)).select("user_id", F.col("event_timestamp").alias(name))
+
+
 def with_next_purchase(rows: DataFrame, events: DataFrame, time: str, within: timedelta | None = None) -> DataFrame:
     """Add ``purchased_at``: the shopper's first completed checkout after ``time``, in whatever session."""
-    purchases = events.where(is_type(CHECKOUT_COMPLETE)).select("user_id", F.col("event_timestamp").alias("purchased_at"))
-    return join_next(rows, purchases, ["user_id"], time, "purchased_at", within)
+    return join_next(rows, purchase_times(events, "purchased_at"), ["user_id"], time, "purchased_at", within)
 
 
-def campaign_results(
-    ledger: DataFrame, engagement: DataFrame, events: DataFrame, window: timedelta = RESPONSE_WINDOW
+def _results(
+    messages: DataFrame, by: Sequence[str], engagement: DataFrame, events: DataFrame, window: timedelta
 ) -> DataFrame:
-    """Per segment and channel: carts messaged, and how many were opened, clicked and followed by a purchase."""
-    answered = first_messages(ledger).join(responses(engagement), CART_KEY, "left")
-    messages = answered.select(*CART_KEY, "dispatched_at", "segment", "channel", "opened", "clicked")
+    answered = messages.join(responses(engagement), CART_KEY, "left")
+    answered = answered.select(*CART_KEY, "dispatched_at", *by, "opened", "clicked")
     results = (
-        with_next_purchase(messages, events, "dispatched_at", window)
-        .groupBy("segment", "channel")
+        with_next_purchase(answered, events, "dispatched_at", window)
+        .groupBy(*by)
         .agg(
             F.count("*").alias("carts"),
             F.count_if("opened").alias("opened"),
@@ -51,6 +58,38 @@ def campaign_results(
     return results.withColumns({share: F.col(count) / F.col("carts") for share, count in shares.items()})
 
 
+def campaign_results(
+    ledger: DataFrame, engagement: DataFrame, events: DataFrame, window: timedelta = RESPONSE_WINDOW
+) -> DataFrame:
+    """Per segment and channel: carts messaged, and how many were opened, clicked and followed by a purchase."""
+    return _results(first_messages(ledger), ["segment", "channel"], engagement, events, window)
+
+
+def results_by_delay(
+    ledger: DataFrame,
+    engagement: DataFrame,
+    events: DataFrame,
+    from_minutes: Sequence[int] = (30, 60, 120, 240, 480, 1440),
+    window: timedelta = RESPONSE_WINDOW,
+) -> DataFrame:
+    """The same figures by how long the session had been silent when its first message went out.
+
+    ``silent_minutes`` is the lower end of a band: 0 or one of ``from_minutes``. Carts without an earlier event are
+    left out.
+    """
+    activity = events.select(*CART_KEY, F.col("event_timestamp").alias("seen_at"))
+    sent = pin(first_messages(ledger).select(*CART_KEY, "dispatched_at"))
+    silence = micros_between(F.max("seen_at"), "dispatched_at")
+    band = F.greatest(F.lit(0), *(F.when(silence >= micros(minutes * MINUTE), minutes) for minutes in from_minutes))
+    messages = (
+        look_up(activity, sent, CART_KEY, "inner")
+        .where(F.col("seen_at") <= F.col("dispatched_at"))
+        .groupBy(*sent.columns)
+        .agg(band.alias("silent_minutes"))
+    )
+    return _results(messages, ["silent_minutes"], engagement, events, window)
+
+
 def attribute_purchases(events: DataFrame, ledger: DataFrame, window: timedelta = RESPONSE_WINDOW) -> DataFrame:
     """Each purchase with the last message that its shopper got in the ``window`` before it, if there was one."""
     sessions = session_totals(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartflow.algorithms.absorption import success_chance
-from cartflow.algorithms.joins import broadcast_if_small
+from cartflow.algorithms.joins import look_up
 from cartflow.algorithms.ordered import SLICE, following, running_sum, scan, with_slices
 from cartflow.algorithms.percentiles import exact_percentiles
 from cartflow.functions.funnel import (
@@ -118,7 +118,7 @@ def top_paths(events: DataFrame, count: int = 20, long_path: int = 1_000) -> Dat
     rivals = tallies.where(F.isnull("digits")).join(last_place, "outcome", "left")
     rivals = rivals.where(F.col("count") >= F.zeroifnull("sessions")).select("outcome", "length")
     if not rivals.isEmpty():
-        owners = sessions.join(broadcast_if_small(rivals), rivals.columns).select(*CART_KEY, *rivals.columns)
+        owners = look_up(sessions.select(*CART_KEY, *rivals.columns), rivals, rivals.columns, "semi")
         long = pieces.join(owners, CART_KEY).groupBy(*owners.columns).agg(_spelled(piece, SLICE).alias("digits"))
         top = _rank_paths(short.unionByName(long.groupBy("outcome", "length", "digits").count()), count)
     totals = tallies.groupBy("outcome").agg(F.sum("count").alias("total"))
@@ -224,7 +224,8 @@ def automated_sessions(events: DataFrame, min_events: int = 20, span: timedelta
             to_money("amount").alias("cart_value"),
         )
     )
-    theirs = events.where(is_timed()).join(broadcast_if_small(suspects.select(*CART_KEY)), CART_KEY, "semi")
+    times = events.where(is_timed()).select(*CART_KEY, "event_timestamp")
+    theirs = look_up(times, suspects.select(*CART_KEY), CART_KEY, "semi")
 
     # A span sliding forward gains an event once it starts after ``time - span``, and loses it after ``time``.
     gained = F.struct(shifted("event_timestamp", -span).alias("at"), F.lit(1).alias("change"))

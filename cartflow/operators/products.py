@@ -52,7 +52,7 @@ def _adds_and_purchases(events: DataFrame) -> DataFrame:
 def cart_contents(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """What each abandoned cart holds, under today's product names, with the largest amount first."""
     lines = _cart_lines(_adds_and_purchases(events), {"product_id": F.col("product_id")}).where(F.col("left"))
-    named = look_up(lines, catalog.select("product_id", "product_name"), "product_id")
+    named = look_up(lines, catalog.select("product_id", "product_name"), ["product_id"])
     amount = to_money_or_zero("amount")
     product = F.struct("product_id", "product_name", F.zeroifnull("units").alias("units"), amount.alias("amount"))
     entry = F.when(F.isnotnull("product_id"), F.struct((-amount).alias("negated"), product.alias("product")))
@@ -132,7 +132,7 @@ def outcomes_by_price_offset(events: DataFrame, catalog: DataFrame) -> DataFrame
     """Adds and abandoned adds per catalog category and whole percent that the price lay above the list price."""
     prices = catalog.select("product_id", "category", whole_cents("list_price").alias("listed"))
     lines = _adds_and_purchases(events).select(*EVENT_KEY, "product_id", "price", "quantity")
-    priced = look_up(lines, prices, "product_id")
+    priced = look_up(lines, prices, ["product_id"])
     offered, listed = whole_cents("price"), F.col("listed")
     offset = F.when((offered > 0) & (listed > 0), floor_divide((offered - listed) * 100, listed))
     return (

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.algorithms.joins import broadcast_if_small, look_up
+from cartflow.algorithms.joins import look_up
 from cartflow.algorithms.ordered import previous, scan
 from cartflow.algorithms.percentiles import exact_percentiles
 from cartflow.functions.funnel import STEPS, is_timed, is_type
@@ -56,7 +56,7 @@ def lost_offset_ranges(raw: DataFrame) -> DataFrame:
 
     edges = pin(gaps.withColumn("record_offset", F.explode(F.array("before", "first"))))
     timed = (
-        raw.join(broadcast_if_small(edges), POSITION_KEY)
+        look_up(raw.select(*POSITION_KEY, "kafka_timestamp"), edges, POSITION_KEY, "inner")
         .groupBy("record_partition", "before", "first")
         .agg(time_at("before").alias("time_before"), time_at("first").alias("time_after"))
     )
@@ -94,6 +94,32 @@ def arrival_delays(raw: DataFrame, late_after: timedelta = timedelta(minutes=10)
     )
 
 
+def clock_errors(raw: DataFrame, tolerance: timedelta = timedelta(minutes=10)) -> DataFrame:
+    """Sessions whose sender's clock is off by more than ``tolerance``, which puts their events in the wrong hour.
+
+    ``seconds_ahead`` is taken from the record that reached the broker fastest, and is negative for a slow clock. A
+    slow clock shows as a steady delay, which tells it from a device that was offline and sent its backlog at once.
+    """
+    delay = micros_between("event_timestamp", "kafka_timestamp")
+    sessions = (
+        parse_events(raw, [*CART_KEY, "event_timestamp"])
+        .dropna(subset=[*CART_KEY, "event_timestamp"])
+        .groupBy(*CART_KEY)
+        .agg(
+            F.count("*").alias("records"),
+            F.min("kafka_timestamp").alias("first_seen"),
+            F.min(delay).alias("least_delay"),
+            (F.max(delay) - F.min(delay)).alias("delay_spread"),
+            micros_between(F.min("kafka_timestamp"), F.max("kafka_timestamp")).alias("arrival_spread"),
+        )
+    )
+    least = F.col("least_delay")
+    is_fast = least < -micros(tolerance)
+    is_slow = (least > micros(tolerance)) & (F.col("delay_spread") * 2 < F.col("arrival_spread"))
+    ahead = (-least / micros(SECOND)).alias("seconds_ahead")
+    return sessions.where(is_fast | is_slow).select(*CART_KEY, "records", "first_seen", ahead)
+
+
 def _json_type(kind: Column) -> Column:
     """The JSON name for the first word of a Spark type."""
     return (
@@ -144,8 +170,9 @@ def event_checks(events: DataFrame, catalog: DataFrame) -> DataFrame:
         "unlisted_product": F.col("listed").isNull(),
     }
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("events", *checks)]
+    listed = catalog.select("product_id", F.lit(True).alias("listed"))
     totals = (
-        look_up(events, catalog.select("product_id", F.lit(True).alias("listed")), "product_id")
+        look_up(events.drop("product_name", "category"), listed, ["product_id"])
         .groupBy(*CART_KEY)
         .agg(F.count("*").alias("events"), *(F.count_if(fails).alias(name) for name, fails in checks.items()))
         .groupBy("session_id")

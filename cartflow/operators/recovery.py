@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from cartflow.algorithms.asof import join_next
 from cartflow.algorithms.ordered import row_number, scan
-from cartflow.algorithms.spacing import space_out
 from cartflow.functions.funnel import CHECKOUT_START, is_abandoned, is_converted, time_of
-from cartflow.functions.money import to_money, without_nan
+from cartflow.functions.money import to_money
 from cartflow.functions.rules import (
     CLICK,
     DEFAULT_RULES,
@@ -40,15 +39,19 @@ def pending_carts(carts: DataFrame) -> DataFrame:
     return carts.where(~F.col("recovery_sent")).select(*CART_BRIEF)
 
 
+def sending_priority() -> Column:
+    """Sorts the most valuable cart first. NaN sorts after every number, which is where unknown values belong."""
+    return F.coalesce(-F.col("cart_value"), F.lit(float("nan")))
+
+
 def top_carts(carts: DataFrame, count: int = 10) -> DataFrame:
     """The most valuable carts, sent or not, in order. Unknown values rank last."""
-    return carts.select(*CART_BRIEF).orderBy(without_nan("cart_value").desc_nulls_last(), *CART_KEY).limit(count)
+    return carts.select(*CART_BRIEF).orderBy(sending_priority(), *CART_KEY).limit(count)
 
 
 def recovery_queue(carts: DataFrame) -> DataFrame:
     """Every pending cart with its ``queue_position``, from 1 for the most valuable. Unknown values come last."""
-    # NaN sorts after every number, which is where unknown values belong.
-    backlog = pending_carts(carts).withColumn("priority", F.coalesce(-F.col("cart_value"), F.lit(float("nan"))))
+    backlog = pending_carts(carts).withColumn("priority", sending_priority())
     numbered = scan(backlog, [], ["priority", *CART_KEY], queue_position=row_number())
     return numbered.select(*CART_KEY, "queue_position", "cart_value", "minutes_inactive", "abandoned_at")
 
@@ -205,25 +208,3 @@ def next_actions(
         "segment",
         F.coalesce("channel", F.lit(PUSH)).alias("channel"),
     )
-
-
-def cap_contact_frequency(carts: DataFrame, quiet: timedelta = DAY) -> DataFrame:
-    """For each dated pending cart, whether to ``send``, or which sent cart of the same shopper it is ``held_by``.
-
-    A shopper's sent carts lie at least ``quiet`` apart. Held carts don't restart the wait.
-    """
-    dated = pending_carts(carts).where(F.isnotnull("abandoned_at"))
-    send = F.col("chosen") == F.col("session_id")
-    return space_out(dated, "user_id", "abandoned_at", "session_id", quiet).select(
-        *CART_KEY, "abandoned_at", send.alias("send"), F.when(~send, F.col("chosen")).alias("held_by")
-    )
-
-
-def hold_out(carts: DataFrame, share: float = 0.1, salt: str = "recovery-holdout") -> DataFrame:
-    """Pending carts, with ``held_out`` for a control group of shoppers.
-
-    A salted hash puts each shopper at a fixed point between 0 and 1, so reruns and new carts move nobody, and a
-    larger share only adds shoppers.
-    """
-    point = F.shiftrightunsigned(F.xxhash64(F.lit(salt), "user_id"), 11) / 2**53
-    return pending_carts(carts).select(*CART_KEY, "cart_value", (point < share).alias("held_out"))

@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.algorithms.joins import broadcast_if_small, without_keys
+from cartflow.algorithms.joins import look_up, without_keys
 from cartflow.functions.funnel import (
     ADD_TO_CART,
     CHECKOUT_COMPLETE,
@@ -33,6 +33,9 @@ from cartflow.functions.times import MINUTE, micros, micros_between, span_minute
 from cartflow.schemas import CART, CART_KEY, EVENT_KEY
 from cartflow.sources.scratch import pin
 
+# The columns that a session's totals are made from.
+_ADDED_UP = [*EVENT_KEY, "price", "quantity"]
+
 
 def session_totals(events: DataFrame, *extra: Column, keys: Sequence[Column | str] = tuple(CART_KEY)) -> DataFrame:
     """One row per session, or per group of ``keys``, with the totals that most questions start from.
@@ -140,7 +143,12 @@ def abandoned_bursts(events: DataFrame, gap: timedelta, clock: str = "event_time
     """
     bursts = session_totals(events, keys=[*CART_KEY, F.session_window(clock, f"{micros(gap)} microseconds")])
     return bursts.where(is_abandoned()).select(
-        *CART_KEY, "first_event_time", "last_event_time", "item_count", to_money("amount").alias("cart_value"), "attempts"
+        *CART_KEY,
+        "first_event_time",
+        "last_event_time",
+        "item_count",
+        to_money("amount").alias("cart_value"),
+        "attempts",
     )
 
 
@@ -193,13 +201,18 @@ def merge_carts(stored: DataFrame, sessions: DataFrame) -> DataFrame:
     return both.where(~F.col("bought").eqNullSafe(True)).select(cart.alias("cart")).select("cart.*")
 
 
+def events_of(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """What is needed to add up again the sessions that any row of ``sessions`` names."""
+    return look_up(events.select(*_ADDED_UP), pin(sessions.select(*CART_KEY).distinct()), CART_KEY, "semi")
+
+
 def cart_changes(events: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The carts that newly cleaned ``arrivals`` insert, update or delete, with their old and new figures.
 
     Only the sessions that the arrivals touch are added up, so the history is scanned but not shuffled.
     """
-    arrivals = pin(arrivals.select(*EVENT_KEY, "price", "quantity"))
-    history = events.select(*arrivals.columns).join(broadcast_if_small(arrivals.select(*CART_KEY)), CART_KEY, "semi")
+    arrivals = pin(arrivals.select(*_ADDED_UP))
+    history = events_of(events, arrivals)
     fresh = without_keys(arrivals, history, EVENT_KEY)
     both = history.withColumn("known", F.lit(True)).unionByName(fresh.withColumn("known", F.lit(False)))
 

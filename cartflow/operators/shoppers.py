@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartflow.algorithms.asof import join_next
 from cartflow.algorithms.components import link_members
+from cartflow.algorithms.joins import look_up
 from cartflow.algorithms.ordered import running_sum, scan
 from cartflow.functions.funnel import (
     ADD_TO_CART,
@@ -179,9 +180,9 @@ def link_ids(events: DataFrame) -> DataFrame:
     """Give user ids that share sessions, directly or through others, one ``shopper_id``. Empty ids link nothing."""
     pairs = pin(events.where(F.col("user_id") != "").select(*CART_KEY).distinct())
     shared = pairs.where(F.col("session_id") != "").groupBy("session_id").count().where("count > 1")
-    links = link_members(pin(pairs.join(pin(shared), "session_id", "semi")), "session_id", "user_id")
+    links = link_members(pin(look_up(pairs, pin(shared), ["session_id"], "semi")), "session_id", "user_id")
     sizes = pin(links.groupBy("root").agg((F.count("*") + 1).alias("linked_ids")))
-    linked = links.join(sizes, "root").unionByName(sizes.withColumn("user_id", F.col("root")))
+    linked = look_up(links, sizes, ["root"]).unionByName(sizes.withColumn("user_id", F.col("root")))
     return (
         pairs.select("user_id")
         .distinct()

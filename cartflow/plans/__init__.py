@@ -1,5 +1,5 @@
-"""Ready-made queries. Each takes a session and a folder of a shop's tables, and returns a DataFrame.
+"""Ready-made queries. Each takes a session and a shop, or the folder of its tables, and returns a DataFrame.
 
-The folder is never written to. A query that runs a job does so in a sandbox under ``spark.checkpoint.dir``, and
+The shop is never written to. A query that runs a job does so in a sandbox under ``spark.checkpoint.dir``, and
 returns what the job stored there. Beside each module, ``*_sql`` states the same results in plain SQL for DuckDB.
 """

@@ -2,99 +2,112 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.jobs.analysis import publish_carts, publish_hourly, run_analysis, upsert_carts
+from cartflow.jobs.stages import catch_up
 from cartflow.operators import hourly, sessions
 from cartflow.operators.cleaning import clean_events
 from cartflow.operators.recovery import top_carts
-from cartflow.sources.shop import Shop
+from cartflow.sources.shop import Shop, ShopSource
 
 
-def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_rollup(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Every session with its value, span, adds, checkouts and outcome."""
-    return sessions.session_rollup(Shop(data_dir).events.read(spark))
+    return sessions.session_rollup(Shop.of(source).events.read(spark))
 
 
-def distinct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_sessions(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The number of different session ids."""
-    return sessions.distinct_sessions(Shop(data_dir).events.read(spark))
+    return sessions.distinct_sessions(Shop.of(source).events.read(spark))
 
 
-def publish_abandoned_carts(spark: SparkSession, data_dir: str, min_span_minutes: float = 0) -> DataFrame:
+def publish_abandoned_carts(spark: SparkSession, source: ShopSource, min_span_minutes: float = 0.0) -> DataFrame:
     """Publish the sessions that added and never bought to the lake and the warehouse; return the warehouse copy."""
     sandbox = Shop.sandbox(spark, "carts")
-    publish_carts(spark, Shop(data_dir).events, [sandbox.lake_carts, sandbox.carts], min_span_minutes)
+    publish_carts(spark, Shop.of(source).events, [sandbox.lake_carts, sandbox.carts], min_span_minutes)
     return sandbox.carts.read(spark)
 
 
-def abandoned_carts_min_span(spark: SparkSession, data_dir: str, min_span_minutes: float = 30) -> DataFrame:
+def abandoned_carts_min_span(spark: SparkSession, source: ShopSource, min_span_minutes: float = 30.0) -> DataFrame:
     """The abandoned carts whose session lasted at least half an hour."""
-    return sessions.abandoned_carts(sessions.session_totals(Shop(data_dir).events.read(spark)), min_span_minutes)
+    return sessions.abandoned_carts(sessions.session_totals(Shop.of(source).events.read(spark)), min_span_minutes)
 
 
-def abandoned_carts_adds_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def abandoned_carts_adds_only(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Abandoned carts valued by what was really added."""
-    return sessions.abandoned_carts_by_adds(Shop(data_dir).events.read(spark))
+    return sessions.abandoned_carts_by_adds(Shop.of(source).events.read(spark))
 
 
 def inactive_carts_as_of(
-    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 4, 1, 20, tzinfo=UTC)
+    spark: SparkSession,
+    source: ShopSource,
+    as_of: datetime = datetime(2025, 4, 1, 20, tzinfo=UTC),
+    silence: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
     """The carts that had been silent for half an hour at a given moment."""
-    return sessions.inactive_carts(Shop(data_dir).events.read(spark), as_of)
+    return sessions.inactive_carts(Shop.of(source).events.read(spark), as_of, silence)
 
 
-def upsert_published_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_published_carts(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The warehouse carts after the clean table's sessions are merged in, with sent flags kept."""
-    shop, carts = Shop(data_dir), Shop.sandbox(spark, "upsert").carts
+    shop, carts = Shop.of(source), Shop.sandbox(spark, "upsert").carts
     carts.replace(shop.carts.read(spark))
     upsert_carts(spark, shop.events, carts)
     return carts.read(spark)
 
 
-def cart_changes_from_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_touched_carts(spark: SparkSession, source: ShopSource) -> DataFrame:
+    """The published carts after catching up with the raw table: the same as a rebuild, from touched sessions only."""
+    shop, sandbox = Shop.of(source), Shop.sandbox(spark, "refresh")
+    sandbox.events.replace(shop.events.read(spark))
+    publish_carts(spark, sandbox.events, [sandbox.lake_carts, sandbox.carts])
+    catch_up(shop.raw.read(spark), sandbox)
+    return sandbox.carts.read(spark)
+
+
+def cart_changes_from_late_events(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The carts that the raw table's new and late events create, change or withdraw."""
-    shop = Shop(data_dir)
+    shop = Shop.of(source)
     return sessions.cart_changes(shop.events.read(spark), clean_events(shop.raw.read(spark)))
 
 
-def top_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_abandoned_carts(spark: SparkSession, source: ShopSource, count: int = 10) -> DataFrame:
     """The ten most valuable carts in the warehouse."""
-    return top_carts(Shop(data_dir).carts.read(spark))
+    return top_carts(Shop.of(source).carts.read(spark), count)
 
 
-def sessions_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_by_hour(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Distinct sessions by hour of day."""
-    return hourly.sessions_by_hour(Shop(data_dir).events.read(spark))
+    return hourly.sessions_by_hour(Shop.of(source).events.read(spark))
 
 
-def abandoned_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def abandoned_by_hour(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Abandoned sessions and lost revenue by hour of day."""
-    return hourly.abandoned_by_hour(Shop(data_dir).events.read(spark))
+    return hourly.abandoned_by_hour(Shop.of(source).events.read(spark))
 
 
-def converted_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def converted_by_hour(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Sessions with a purchase by hour of day."""
-    return hourly.converted_by_hour(Shop(data_dir).events.read(spark))
+    return hourly.converted_by_hour(Shop.of(source).events.read(spark))
 
 
-def publish_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_hourly_stats(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Publish outcomes by hour of day to the lake and the warehouse; return the warehouse copy."""
     sandbox = Shop.sandbox(spark, "hourly")
-    publish_hourly(spark, Shop(data_dir).events, [sandbox.lake_hourly, sandbox.hourly])
+    publish_hourly(spark, Shop.of(source).events, [sandbox.lake_hourly, sandbox.hourly])
     return sandbox.hourly.read(spark).orderBy("hour")
 
 
-def hourly_breakdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_breakdown_report(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Abandonment by hour of day, as read from the published warehouse table."""
-    return hourly.hourly_report(publish_hourly_stats(spark, data_dir))
+    return hourly.hourly_report(publish_hourly_stats(spark, source))
 
 
-def analysis_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def analysis_run_summary(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Run the whole analysis stage from one read of the clean table, and return its totals."""
     sandbox = Shop.sandbox(spark, "analysis")
     targets = [sandbox.lake_carts, sandbox.carts], [sandbox.lake_hourly, sandbox.hourly]
-    return run_analysis(spark, Shop(data_dir).events, *targets)
+    return run_analysis(spark, Shop.of(source).events, *targets)

@@ -2,14 +2,16 @@
 
 from cartflow.plans.shared_sql import EVENT_COLUMNS, EVENTS, NEW_EVENTS, SESSIONS, sessions_of
 
-_CARTS = f"""{SESSIONS},
-spans AS (SELECT *, date_diff('second', date_trunc('second', timezone('UTC', first_time)),
-                              date_trunc('second', timezone('UTC', last_time))) AS span FROM sessions),
+_CARTS_OF_SESSIONS = """spans AS (
+    SELECT *, date_diff('second', date_trunc('second', timezone('UTC', first_time)),
+                        date_trunc('second', timezone('UTC', last_time))) AS span FROM sessions),
 carts AS (
     SELECT session_id, user_id, cart_value, item_count, first_time AS first_add_time, last_time AS last_event_time,
            ((span + 3) // 6) / 10 AS minutes_inactive, false AS recovery_sent, last_time AS abandoned_at, span
     FROM spans WHERE abandoned)"""
 
+_CARTS = f"{SESSIONS},\n{_CARTS_OF_SESSIONS}"
+
 _HOURS = f"""{EVENTS},
 judged AS (
     SELECT hour(utc)::INTEGER AS hour, session_id, bool_or(event_type = 'add_to_cart') AS added,
@@ -41,6 +43,13 @@ ABANDONED_CARTS = f"WITH {_CARTS} SELECT * EXCLUDE span FROM carts"
 
 HALF_HOUR_CARTS = f"{ABANDONED_CARTS} WHERE span >= 1800"
 
+CAUGHT_UP_CARTS = f"""
+WITH {NEW_EVENTS},
+{sessions_of(f"(SELECT {EVENT_COLUMNS} FROM cart_events UNION ALL FROM new_events)")},
+{_CARTS_OF_SESSIONS}
+SELECT * EXCLUDE span FROM carts
+"""
+
 CARTS_BY_ADDS = f"""
 WITH {SESSIONS},
 units AS (SELECT session_id, user_id, sum(quantity)::BIGINT AS units FROM ev WHERE step = 2 GROUP BY ALL)

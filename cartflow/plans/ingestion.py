@@ -7,70 +7,80 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartflow.algorithms.joins import without_keys
 from cartflow.jobs.cleaning import merge_new_events, quarantine_rejects, rebuild_clean_table
-from cartflow.jobs.maintenance import backfill_raw, replay_events
+from cartflow.jobs.maintenance import backfill_raw, replay_events, replay_repaired
 from cartflow.operators import cleaning
 from cartflow.operators.landing import to_raw
 from cartflow.schemas import EVENT, POSITION_KEY
-from cartflow.sources.shop import Shop
+from cartflow.sources.shop import Shop, ShopSource
 from cartflow.streaming.landing import land_stream
 from cartflow.streaming.runner import DRAIN
 
 
-def land_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_event_stream(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Land every record of the event log, untouched, in a raw table partitioned by ingestion date."""
     sandbox = Shop.sandbox(spark, "land")
-    land_stream(spark, Shop(data_dir).log, sandbox.raw, sandbox.checkpoint("land"), DRAIN).awaitTermination()
+    land_stream(spark, Shop.of(source).log, sandbox.raw, sandbox.checkpoint("land"), DRAIN).awaitTermination()
     return sandbox.raw.read_or_empty(spark)
 
 
 def backfill_raw_from_topic(
-    spark: SparkSession, data_dir: str, now: datetime = datetime(2025, 4, 24, 6, tzinfo=UTC)
+    spark: SparkSession, source: ShopSource, now: datetime = datetime(2025, 4, 24, 6, tzinfo=UTC)
 ) -> DataFrame:
     """The log records that a backfill adds to the raw table. It runs twice, and the second run adds none."""
-    shop, raw = Shop(data_dir), Shop.sandbox(spark, "backfill").raw
+    shop, raw = Shop.of(source), Shop.sandbox(spark, "backfill").raw
     raw.replace(shop.raw.read(spark))
     for _ in range(2):
         backfill_raw(spark, shop.log, raw, now)
-    return raw.read(spark).where(F.col("ingestion_timestamp") == F.lit(now))
+    stamped_now = F.col("ingestion_timestamp") == F.lit(now)
+    return without_keys(raw.read(spark).where(stamped_now), shop.raw.read(spark).where(stamped_now), POSITION_KEY)
 
 
-def replay_events_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_events_to_topic(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Replay the stored events into a new log, and return its payloads with what they decode to."""
     log = Shop.sandbox(spark, "replay").log
-    replay_events(spark, Shop(data_dir).events, log)
+    replay_events(spark, Shop.of(source).events, log)
     return cleaning.parse_events(to_raw(log.read(spark))).select(*EVENT.names, F.col("raw_event").alias("payload"))
 
 
-def parse_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_raw_events(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Every raw record as nine typed columns; what can't be read is null."""
-    return cleaning.parse_events(Shop(data_dir).raw.read(spark)).select(*POSITION_KEY, *EVENT.names)
+    return cleaning.parse_events(Shop.of(source).raw.read(spark)).select(*POSITION_KEY, *EVENT.names)
 
 
-def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_audit(spark: SparkSession, source: ShopSource) -> DataFrame:
     """How many raw rows the key check and the duplicate check remove."""
-    return cleaning.cleaning_audit(Shop(data_dir).raw.read(spark))
+    return cleaning.cleaning_audit(Shop.of(source).raw.read(spark))
 
 
-def rebuild_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_clean_events(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The clean table as rebuilt from the raw one."""
     clean = Shop.sandbox(spark, "clean").events
-    rebuild_clean_table(spark, Shop(data_dir).raw, clean)
+    rebuild_clean_table(spark, Shop.of(source).raw, clean)
     return clean.read(spark)
 
 
 def merge_new_clean_events(
-    spark: SparkSession, data_dir: str, now: datetime = datetime(2025, 4, 19, 6, tzinfo=UTC)
+    spark: SparkSession, source: ShopSource, now: datetime = datetime(2025, 4, 19, 6, tzinfo=UTC)
 ) -> DataFrame:
     """The clean table after the raw table's new events are merged into it."""
-    shop, clean = Shop(data_dir), Shop.sandbox(spark, "merge").events
+    shop, clean = Shop.of(source), Shop.sandbox(spark, "merge").events
     clean.replace(shop.events.read(spark))
     merge_new_events(shop.raw.read(spark), clean, now)
     return clean.read(spark)
 
 
-def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_rejected_records(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The quarantine table: raw records that cleaning rejects, each with its reason."""
     quarantine = Shop.sandbox(spark, "quarantine").quarantine
-    quarantine_rejects(spark, Shop(data_dir).raw, quarantine)
+    quarantine_rejects(spark, Shop.of(source).raw, quarantine)
     return quarantine.read(spark)
+
+
+def replay_repaired_records(spark: SparkSession, source: ShopSource) -> DataFrame:
+    """The rejected events that can be repaired, as cleaning reads them from the log that they are replayed to."""
+    shop, sandbox = Shop.of(source), Shop.sandbox(spark, "repair")
+    quarantine_rejects(spark, shop.raw, sandbox.quarantine)
+    replay_repaired(spark, sandbox.quarantine, shop.events, sandbox.log)
+    return cleaning.parse_events(to_raw(sandbox.log.read(spark))).select(*EVENT.names)

@@ -1,6 +1,6 @@
 """The ingestion queries in SQL. Columns that hold the wall clock are left out."""
 
-from cartflow.plans.shared_sql import CLEANED_RAW, EVENT_COLUMNS, NEW_EVENTS
+from cartflow.plans.shared_sql import CLEANED_RAW, EVENT_COLUMNS, NEW_EVENTS, cleaned
 
 LANDED_RECORDS = """
 SELECT record_offset, record_partition, decode(record_value) AS raw_event, record_timestamp AS kafka_timestamp,
@@ -42,3 +42,24 @@ SELECT record_partition, record_offset, raw_event,
             WHEN session_id IS NULL THEN 'no_session_id' ELSE 'no_event_type' END AS reason
 FROM parsed WHERE user_id IS NULL OR session_id IS NULL OR event_type IS NULL
 """
+
+REPAIRED_EVENTS = rf"""
+WITH rejected AS (SELECT raw_event FROM ({REJECTED_RECORDS}) WHERE json_valid(raw_event)),
+elements AS (
+    SELECT unnest(CASE WHEN regexp_matches(raw_event, '^\s*\[') THEN raw_event ->> '$[*]' ELSE [raw_event] END)
+           AS raw_event
+    FROM rejected),
+{cleaned("elements")},
+mended AS (
+    SELECT * REPLACE (coalesce(user_id, body ->> 'userId') AS user_id,
+                      coalesce(session_id, body ->> 'sid') AS session_id,
+                      coalesce(quantity, CASE WHEN json_type(body, 'qty') IN ('BIGINT', 'UBIGINT')
+                                              THEN try_cast(body ->> 'qty' AS INTEGER) END) AS quantity)
+    FROM parsed)
+SELECT {EVENT_COLUMNS} FROM mended n ANTI JOIN cart_events o
+ON (n.user_id, n.session_id, n.event_type) = (o.user_id, o.session_id, o.event_type)
+   AND n.event_timestamp IS NOT DISTINCT FROM o.event_timestamp
+WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND event_type IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id, session_id, event_type, event_timestamp
+                           ORDER BY product_id, product_name, category, price, quantity) = 1
+"""

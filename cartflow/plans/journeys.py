@@ -5,34 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.operators import journeys
-from cartflow.sources.shop import Shop
+from cartflow.sources.shop import Shop, ShopSource
 
 
-def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordered_funnel(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Day by day, how many sessions reach each step of the funnel."""
-    return journeys.ordered_funnel(Shop(data_dir).events.read(spark))
+    return journeys.ordered_funnel(Shop.of(source).events.read(spark))
 
 
-def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_transitions(spark: SparkSession, source: ShopSource) -> DataFrame:
     """What shoppers do after each step, how often they leave there, and how long they take."""
-    return journeys.transitions(Shop(data_dir).events.read(spark))
+    return journeys.transitions(Shop.of(source).events.read(spark))
 
 
-def top_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_session_paths(spark: SparkSession, source: ShopSource, count: int = 20) -> DataFrame:
     """The twenty commonest routes to an abandoned cart, and to a purchase."""
-    return journeys.top_paths(Shop(data_dir).events.read(spark))
+    return journeys.top_paths(Shop.of(source).events.read(spark), count)
 
 
-def purchase_chance_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_chance_by_step(spark: SparkSession, source: ShopSource) -> DataFrame:
     """For each product and step, the chance that the journey goes on to a purchase."""
-    return journeys.purchase_chances(Shop(data_dir).events.read(spark))
+    return journeys.purchase_chances(Shop.of(source).events.read(spark))
 
 
-def silence_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def silence_threshold_sweep(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Waiting times before a cart is called abandoned, compared by their false alarms."""
-    return journeys.silence_sweep(Shop(data_dir).events.read(spark))
+    return journeys.silence_sweep(Shop.of(source).events.read(spark))
 
 
-def automated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def automated_sessions(spark: SparkSession, source: ShopSource, min_events: int = 20) -> DataFrame:
     """Sessions with twenty or more events in a minute, too fast for a person."""
-    return journeys.automated_sessions(Shop(data_dir).events.read(spark))
+    return journeys.automated_sessions(Shop.of(source).events.read(spark), min_events)

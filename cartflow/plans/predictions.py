@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from cartflow.models import abandonment, clicks, forecast, recommendations, segments, uplift
 from cartflow.schemas import CART_KEY
 from cartflow.sources.scratch import new_folder, pin
-from cartflow.sources.shop import Shop
+from cartflow.sources.shop import Shop, ShopSource
 
 
 def predict_abandonment(
-    spark: SparkSession, data_dir: str, cut: datetime = datetime(2025, 3, 31, tzinfo=UTC)
+    spark: SparkSession, source: ShopSource, cut: datetime = datetime(2025, 3, 31, tzinfo=UTC)
 ) -> DataFrame:
     """The risk of abandonment at each first add from ``cut`` on, beside what really happened."""
-    shop, model = Shop(data_dir), new_folder(spark, "risk-model")
+    shop, model = Shop.of(source), new_folder(spark, "risk-model")
     carts = pin(abandonment.first_adds(shop.events.read(spark), shop.catalog.read(spark)))
     abandonment.train(carts, cut, model)
     scored = abandonment.score(carts.where(F.col("first_add_at") >= F.lit(cut)), model)
@@ -25,10 +25,10 @@ def predict_abandonment(
 
 
 def predict_message_click(
-    spark: SparkSession, data_dir: str, cut: datetime = datetime(2025, 3, 24, tzinfo=UTC)
+    spark: SparkSession, source: ShopSource, cut: datetime = datetime(2025, 3, 24, tzinfo=UTC)
 ) -> DataFrame:
     """The chance of a click for each message sent from ``cut`` on, beside what really happened."""
-    shop, model = Shop(data_dir), new_folder(spark, "click-model")
+    shop, model = Shop.of(source), new_folder(spark, "click-model")
     messages = pin(clicks.labelled_messages(shop.ledger.read(spark), shop.engagement.read(spark)))
     clicks.train(messages, cut, model)
     scored = clicks.score(messages.where(F.col("dispatched_at") >= F.lit(cut)), model)
@@ -36,29 +36,29 @@ def predict_message_click(
 
 
 def recommend_recovery_products(
-    spark: SparkSession, data_dir: str, cut: datetime = datetime(2025, 3, 31, tzinfo=UTC)
+    spark: SparkSession, source: ShopSource, cut: datetime = datetime(2025, 3, 31, tzinfo=UTC)
 ) -> DataFrame:
     """Ten products that are new to each shopper, learned from views and adds before ``cut``."""
-    shop = Shop(data_dir)
+    shop = Shop.of(source)
     return recommendations.recommend(shop.events.read(spark), shop.catalog.read(spark), cut)
 
 
-def segment_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_shoppers(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Shoppers in five groups by behaviour."""
-    return segments.segment(Shop(data_dir).events.read(spark))
+    return segments.segment(Shop.of(source).events.read(spark))
 
 
 def forecast_abandoned_carts(
-    spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 4, 7, tzinfo=UTC)
+    spark: SparkSession, source: ShopSource, start: datetime = datetime(2025, 4, 7, tzinfo=UTC)
 ) -> DataFrame:
     """Abandoned carts forecast for each hour of the week from ``start``, beside what really happened."""
-    events = Shop(data_dir).events.read(spark)
+    events = Shop.of(source).events.read(spark)
     return forecast.with_actuals(forecast.forecast_week(events, start), events)
 
 
-def estimate_discount_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_discount_uplift(spark: SparkSession, source: ShopSource) -> DataFrame:
     """For each messaged cart, how much a discount raises the chance of a purchase, and whether that pays for it."""
-    shop, model = Shop(data_dir), new_folder(spark, "uplift-model")
+    shop, model = Shop.of(source), new_folder(spark, "uplift-model")
     trials = pin(uplift.trial_carts(shop.ledger.read(spark), shop.events.read(spark)))
     uplift.train(trials, model)
     return uplift.with_uplift(trials, model).drop("stalled", "last_bought")

@@ -5,48 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.operators import baskets, products
-from cartflow.sources.shop import Shop
+from cartflow.sources.shop import Shop, ShopSource
 
 
-def abandoned_cart_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+def abandoned_cart_contents(spark: SparkSession, source: ShopSource) -> DataFrame:
     """What each abandoned cart holds, under current product names."""
-    shop = Shop(data_dir)
+    shop = Shop.of(source)
     return products.cart_contents(shop.events.read(spark), shop.catalog.read(spark))
 
 
-def product_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_losses(spark: SparkSession, source: ShopSource) -> DataFrame:
     """How often every product is viewed, carted and left behind, and what that costs."""
-    shop = Shop(data_dir)
+    shop = Shop.of(source)
     return products.product_losses(shop.events.read(spark), shop.catalog.read(spark))
 
 
-def top_lost_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_lost_products(spark: SparkSession, source: ShopSource) -> DataFrame:
     """For each week and category, the three products with the most value left in carts."""
-    shop = Shop(data_dir)
+    shop = Shop.of(source)
     return products.top_lost_products(shop.events.read(spark), shop.catalog.read(spark))
 
 
-def lost_value_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_value_breakdown(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Lost value by category, week and exit stage, with every subtotal."""
-    return products.lost_value_breakdown(Shop(data_dir).events.read(spark))
+    return products.lost_value_breakdown(Shop.of(source).events.read(spark))
 
 
-def outcomes_by_price_offset(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcomes_by_price_offset(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Whether items offered above their list price are abandoned more often."""
-    shop = Shop(data_dir)
+    shop = Shop.of(source)
     return products.outcomes_by_price_offset(shop.events.read(spark), shop.catalog.read(spark))
 
 
-def product_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_name_history(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Each product's names, with the period in which shoppers saw them."""
-    return products.name_history(Shop(data_dir).events.read(spark))
+    return products.name_history(Shop.of(source).events.read(spark))
 
 
-def carted_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def carted_product_pairs(spark: SparkSession, source: ShopSource, min_baskets: int = 3) -> DataFrame:
     """Products that are carted together, with confidence and lift."""
-    return baskets.product_pairs(Shop(data_dir).events.read(spark))
+    return baskets.product_pairs(Shop.of(source).events.read(spark), min_baskets)
 
 
-def frequent_abandoned_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_abandoned_bundles(
+    spark: SparkSession, source: ShopSource, min_baskets: int = 3, min_share: float = 0.0002
+) -> DataFrame:
     """Sets of products that are often abandoned together."""
-    return baskets.abandoned_bundles(Shop(data_dir).events.read(spark))
+    return baskets.abandoned_bundles(Shop.of(source).events.read(spark), min_baskets, min_share)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.operators import quality, sketches
-from cartflow.sources.shop import Shop
+from cartflow.sources.shop import Shop, ShopSource
 
 
-def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_row_counts(spark: SparkSession, source: ShopSource) -> DataFrame:
     """How many rows each stage's table holds, and how fresh it is."""
-    shop = Shop(data_dir)
+    shop = Shop.of(source)
     return quality.row_counts(
         {
             "cart_topic": (shop.log.read(spark), "record_timestamp"),
@@ -22,32 +24,39 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_offset_ranges(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The runs of log offsets that never landed."""
-    return quality.lost_offset_ranges(Shop(data_dir).raw.read(spark))
+    return quality.lost_offset_ranges(Shop.of(source).raw.read(spark))
 
 
-def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_delay_report(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Hour by hour, how late events reach the broker and the lake."""
-    return quality.arrival_delays(Shop(data_dir).raw.read(spark))
+    return quality.arrival_delays(Shop.of(source).raw.read(spark))
+
+
+def sender_clock_errors(
+    spark: SparkSession, source: ShopSource, tolerance: timedelta = timedelta(minutes=10)
+) -> DataFrame:
+    """Sessions whose clock is fast or slow, so that hourly figures count them in the wrong hour."""
+    return quality.clock_errors(Shop.of(source).raw.read(spark), tolerance)
 
 
-def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_schema_drift(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The members and JSON types that senders really use."""
-    return quality.payload_members(Shop(data_dir).raw.read(spark))
+    return quality.payload_members(Shop.of(source).raw.read(spark))
 
 
-def event_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_quality_checks(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The defects that cleaning lets through, counted."""
-    shop = Shop(data_dir)
+    shop = Shop.of(source)
     return quality.event_checks(shop.events.read(spark), shop.catalog.read(spark))
 
 
-def dedup_product_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_product_collisions(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Real events that deduplication throws away because its key omits the product."""
-    return quality.product_collisions(Shop(data_dir).raw.read(spark))
+    return quality.product_collisions(Shop.of(source).raw.read(spark))
 
 
-def approx_heavy_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_ids(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Shared accounts, stuck sessions and hit products that dominate the feed."""
-    return sketches.heavy_ids(Shop(data_dir).events.read(spark))
+    return sketches.heavy_ids(Shop.of(source).events.read(spark))

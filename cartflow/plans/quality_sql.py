@@ -30,6 +30,16 @@ SELECT hour_start, count(*) AS records, count(delay) AS timed, count(*) FILTER (
 FROM delays GROUP BY hour_start
 """
 
+CLOCK_ERRORS = f"""
+WITH {CLEANED_RAW},
+delays AS (SELECT session_id, user_id, kafka_timestamp, epoch_us(kafka_timestamp) - epoch_us(event_timestamp) AS delay
+           FROM parsed WHERE session_id IS NOT NULL AND user_id IS NOT NULL AND event_timestamp IS NOT NULL)
+SELECT session_id, user_id, count(*) AS records, min(kafka_timestamp) AS first_seen, -min(delay) / 1e6 AS seconds_ahead
+FROM delays GROUP BY session_id, user_id
+HAVING seconds_ahead > 600 OR seconds_ahead < -600
+       AND 2 * (max(delay) - min(delay)) < epoch_us(max(kafka_timestamp)) - epoch_us(min(kafka_timestamp))
+"""
+
 PAYLOAD_MEMBERS = f"""
 WITH {CLEANED_RAW},
 members AS (SELECT kafka_timestamp, member.key AS member_name, member.type AS kind FROM objects, json_each(body) member)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.schemas import CART_KEY, EVENT
-from cartflow.sources.shop import Shop
+from cartflow.sources.shop import Shop, ShopSource
 from cartflow.streaming.abandonment import detect_abandonment, dispatch_on_abandonment
 from cartflow.streaming.clock import run_to_end
 from cartflow.streaming.escalation import escalate_unclicked
@@ -16,50 +16,50 @@ from cartflow.streaming.live_tables import maintain_category_funnel, maintain_ho
 from cartflow.streaming.runner import DRAIN
 
 
-def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_events(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The clean table as streamed straight from the log."""
     sandbox = Shop.sandbox(spark, "stream-clean")
-    clean_stream(spark, Shop(data_dir).log, sandbox.events, sandbox.checkpoint("clean"), DRAIN).awaitTermination()
+    clean_stream(spark, Shop.of(source).log, sandbox.events, sandbox.checkpoint("clean"), DRAIN).awaitTermination()
     return sandbox.events.read_or_empty(spark).select(*EVENT.names)
 
 
-def stream_detect_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_detect_abandoned_carts(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The carts that are emitted as their sessions fall quiet for 30 minutes."""
     sandbox = Shop.sandbox(spark, "stream-detect")
     checkpoint = sandbox.checkpoint("detect")
-    drain = partial(detect_abandonment, spark, Shop(data_dir).events, sandbox.bursts, checkpoint, DRAIN, lateness=None)
+    drain = partial(detect_abandonment, spark, Shop.of(source).events, sandbox.bursts, checkpoint, DRAIN, lateness=None)
     run_to_end(spark, drain, checkpoint)
     return sandbox.bursts.read_or_empty(spark)
 
 
-def stream_recovery_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recovery_dispatch(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The outbox as streamed from the log, with at most one message per cart."""
-    log, sandbox = Shop(data_dir).log, Shop.sandbox(spark, "stream-dispatch")
+    log, sandbox = Shop.of(source).log, Shop.sandbox(spark, "stream-dispatch")
     checkpoint = sandbox.checkpoint("dispatch")
     drain = partial(dispatch_on_abandonment, spark, log, sandbox.ledger, checkpoint, DRAIN, lateness=None)
     run_to_end(spark, drain, checkpoint)
     return sandbox.ledger.read_or_empty(spark).select(*CART_KEY, "abandoned_at", "cart_value", "segment", "channel")
 
 
-def stream_hourly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_outcomes(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Sessions, outcomes and lost revenue per clock hour, as kept current by a stream."""
     sandbox = Shop.sandbox(spark, "stream-hourly")
     target, checkpoint = sandbox.hour_outcomes, sandbox.checkpoint("hourly")
-    maintain_hourly_outcomes(spark, Shop(data_dir).events, target, checkpoint, DRAIN).awaitTermination()
+    maintain_hourly_outcomes(spark, Shop.of(source).events, target, checkpoint, DRAIN).awaitTermination()
     return target.read_or_empty(spark).drop(target.partition_by)
 
 
-def stream_category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_funnel(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Adds, checkout starts and purchases per category over a sliding hour, as kept current by a stream."""
-    shop, sandbox = Shop(data_dir), Shop.sandbox(spark, "stream-funnel")
+    shop, sandbox = Shop.of(source), Shop.sandbox(spark, "stream-funnel")
     target, checkpoint = sandbox.category_funnel, sandbox.checkpoint("funnel")
     maintain_category_funnel(spark, shop.events, shop.catalog, target, checkpoint, DRAIN).awaitTermination()
     return target.read_or_empty(spark).drop(target.partition_by)
 
 
-def stream_escalate_unclicked(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_escalate_unclicked(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The pushes that fall due for emails opened and not clicked within a day."""
-    shop, sandbox = Shop(data_dir), Shop.sandbox(spark, "stream-escalate")
+    shop, sandbox = Shop.of(source), Shop.sandbox(spark, "stream-escalate")
     target, checkpoint = sandbox.due_pushes, sandbox.checkpoint("escalate")
     drain = partial(escalate_unclicked, spark, shop.ledger, shop.engagement, target, checkpoint, DRAIN, lateness=None)
     run_to_end(spark, drain, checkpoint)

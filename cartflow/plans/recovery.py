@@ -2,57 +2,61 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartflow.functions.rules import ContactLimits
+from cartflow.functions.times import DAY, SECOND
 from cartflow.jobs.analysis import publish_carts
 from cartflow.jobs.recovery import dispatch, escalate, mark_dispatched, send_pending, write_dispatch_log
 from cartflow.jobs.stages import run_stages
-from cartflow.operators import campaigns, recovery
+from cartflow.operators import campaigns, recovery, restraint
 from cartflow.schemas import CART_KEY
-from cartflow.sources.shop import Shop
+from cartflow.sources.shop import Shop, ShopSource
 
 
-def pending_recovery_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_recovery_actions(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The channel and message that each pending cart would get, without sending anything."""
-    return recovery.classify_recovery(recovery.pending_carts(Shop(data_dir).carts.read(spark)))
+    return recovery.classify_recovery(recovery.pending_carts(Shop.of(source).carts.read(spark)))
 
 
-def recovery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def recovery_summary(spark: SparkSession, source: ShopSource) -> DataFrame:
     """How many emails and pushes a recovery run would send."""
-    return recovery.recovery_summary(pending_recovery_actions(spark, data_dir))
+    return recovery.recovery_summary(pending_recovery_actions(spark, source))
 
 
-def recovery_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def recovery_queue(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The whole backlog of pending carts in sending order."""
-    return recovery.recovery_queue(Shop(data_dir).carts.read(spark))
+    return recovery.recovery_queue(Shop.of(source).carts.read(spark))
 
 
-def recovery_action_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def recovery_action_lines(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Write the readable dispatch log, and return its line for each pending cart."""
-    return write_dispatch_log(spark, Shop(data_dir).carts, Shop.sandbox(spark, "lines").path("dispatch_log"))
+    return write_dispatch_log(spark, Shop.of(source).carts, Shop.sandbox(spark, "lines").path("dispatch_log"))
 
 
-def dispatch_recovery_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dispatch_recovery_actions(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The outbox after two recovery runs: the first messages every pending cart, and the second finds none."""
     sandbox = Shop.sandbox(spark, "dispatch")
-    sandbox.carts.replace(Shop(data_dir).carts.read(spark))
+    sandbox.carts.replace(Shop.of(source).carts.read(spark))
     for _ in range(2):
         dispatch(spark, sandbox.carts, sandbox.ledger)
     return sandbox.ledger.read_or_empty(spark).select(*recovery.CART_BRIEF, "segment", "channel", "message")
 
 
-def mark_carts_sent(spark: SparkSession, data_dir: str) -> DataFrame:
+def mark_carts_sent(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The warehouse carts, with the sent flag set on those that the ledger shows as dispatched."""
-    shop, carts = Shop(data_dir), Shop.sandbox(spark, "mark").carts
+    shop, carts = Shop.of(source), Shop.sandbox(spark, "mark").carts
     carts.replace(shop.carts.read(spark))
     mark_dispatched(spark, carts, shop.ledger)
     return carts.read(spark)
 
 
-def dispatch_after_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def dispatch_after_rebuild(spark: SparkSession, source: ShopSource) -> DataFrame:
     """What is sent when one run stops before it marks its carts, and the next rebuilds them and completes."""
-    shop, sandbox = Shop(data_dir), Shop.sandbox(spark, "redispatch")
+    shop, sandbox = Shop.of(source), Shop.sandbox(spark, "redispatch")
     sandbox.ledger.replace(shop.ledger.read(spark))
     for run_id, job in (("first", send_pending), ("second", dispatch)):
         publish_carts(spark, shop.events, [sandbox.carts])
@@ -61,27 +65,27 @@ def dispatch_after_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.select(*CART_KEY, "cart_value", "step", "segment", "channel", "run_id")
 
 
-def topic_to_recovery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_to_recovery_run(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The outbox after all four stages have run twice from empty tables. Nobody is messaged twice."""
-    sandbox = Shop(Shop.sandbox(spark, "stages").root, {"cart_topic": {"location": Shop(data_dir).log_files.location}})
+    sandbox = Shop.sandbox(spark, "stages").reading_from(Shop.of(source).log)
     for _ in range(2):
         run_stages(spark, sandbox)
     return sandbox.ledger.read_or_empty(spark).select(*CART_KEY, "cart_value", "abandoned_at", "segment", "channel")
 
 
-def checkout_dropoff_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkout_dropoff_actions(spark: SparkSession, source: ShopSource) -> DataFrame:
     """An offer of help for shoppers who started a checkout and never completed it."""
-    return recovery.checkout_dropoffs(Shop(data_dir).events.read(spark))
+    return recovery.checkout_dropoffs(Shop.of(source).events.read(spark))
 
 
-def classify_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_by_history(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Offers that keep discounts for returning shoppers, and urgency pushes for new ones."""
-    return recovery.classify_by_history(Shop(data_dir).events.read(spark))
+    return recovery.classify_by_history(Shop.of(source).events.read(spark))
 
 
-def escalate_to_push(spark: SparkSession, data_dir: str) -> DataFrame:
+def escalate_to_push(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The pushes that two escalation runs append to the ledger, one per opened and unclicked email."""
-    shop, ledger = Shop(data_dir), Shop.sandbox(spark, "escalate").ledger
+    shop, ledger = Shop.of(source), Shop.sandbox(spark, "escalate").ledger
     ledger.replace(shop.ledger.read(spark))
     run_ids = ["trial-escalation-1", "trial-escalation-2"]
     for run_id in run_ids:
@@ -90,35 +94,70 @@ def escalate_to_push(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.select(*CART_KEY, "step", "channel", "segment", "emailed_at", "first_opened_at")
 
 
-def next_recovery_action(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_recovery_action(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The next action due for each abandoned cart, by all the rules together."""
-    shop = Shop(data_dir)
+    shop = Shop.of(source)
     return recovery.next_actions(shop.events.read(spark), shop.ledger.read(spark), shop.engagement.read(spark))
 
 
-def reconcile_sent_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_sent_flags(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Carts that were messaged twice, marked without a message, or messaged without being marked."""
-    shop = Shop(data_dir)
+    shop = Shop.of(source)
     return recovery.reconcile_flags(shop.carts.read(spark), shop.ledger.read(spark))
 
 
-def cap_contact_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def cap_contact_frequency(spark: SparkSession, source: ShopSource, quiet: timedelta = DAY) -> DataFrame:
     """Which pending carts to send and which to hold, so that no shopper gets two messages in 24 hours."""
-    return recovery.cap_contact_frequency(Shop(data_dir).carts.read(spark))
+    return restraint.cap_contact_frequency(Shop.of(source).carts.read(spark), quiet)
 
 
-def recovery_holdout_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def recovery_holdout_sample(
+    spark: SparkSession, source: ShopSource, share: float = 0.1, salt: str = ContactLimits.salt
+) -> DataFrame:
     """Pending carts, with a stable tenth of shoppers held out as a control group."""
-    return recovery.hold_out(Shop(data_dir).carts.read(spark))
+    return restraint.hold_out(Shop.of(source).carts.read(spark), share, salt)
+
+
+def dispatch_within_limits(
+    spark: SparkSession,
+    source: ShopSource,
+    now: datetime = datetime(2025, 4, 14, tzinfo=UTC),
+    quiet: timedelta = DAY,
+    holdout_share: float = 0.0,
+) -> DataFrame:
+    """What a run sends if each shopper gets only their best cart, and nothing within a day of their last message."""
+    shop, sandbox, run_id = Shop.of(source), Shop.sandbox(spark, "limited"), "trial-within-limits"
+    sandbox.carts.replace(shop.carts.read(spark))
+    sandbox.ledger.replace(shop.ledger.read(spark))
+    dispatch(spark, sandbox.carts, sandbox.ledger, limits=ContactLimits(holdout_share, quiet), run_id=run_id, now=now)
+    appended = sandbox.ledger.read(spark).where(F.col("run_id") == run_id)
+    return appended.select(*CART_KEY, "cart_value", "segment", "channel")
+
+
+def pending_carts_already_bought(spark: SparkSession, source: ShopSource) -> DataFrame:
+    """Pending carts whose shopper has bought since they were published, so that a message would be wasted."""
+    shop = Shop.of(source)
+    return restraint.already_bought(shop.carts.read(spark), shop.events.read(spark))
 
 
-def recovery_campaign_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def carts_inflated_by_retries(spark: SparkSession, source: ShopSource, within: timedelta = SECOND) -> DataFrame:
+    """Abandoned carts whose value counts double-submitted events, and the offer that they would get without them."""
+    return restraint.inflated_by_retries(Shop.of(source).events.read(spark), within)
+
+
+def recovery_campaign_results(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Opens, clicks and following purchases for each segment and channel."""
-    shop = Shop(data_dir)
+    shop = Shop.of(source)
     return campaigns.campaign_results(shop.ledger.read(spark), shop.engagement.read(spark), shop.events.read(spark))
 
 
-def attribute_purchases_to_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def results_by_send_delay(spark: SparkSession, source: ShopSource) -> DataFrame:
+    """Opens, clicks and following purchases by how long after the last activity the message went out."""
+    shop = Shop.of(source)
+    return campaigns.results_by_delay(shop.ledger.read(spark), shop.engagement.read(spark), shop.events.read(spark))
+
+
+def attribute_purchases_to_actions(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Each purchase, credited to the last message that its shopper got in the 72 hours before."""
-    shop = Shop(data_dir)
+    shop = Shop.of(source)
     return campaigns.attribute_purchases(shop.events.read(spark), shop.ledger.read(spark))

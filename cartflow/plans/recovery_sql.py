@@ -131,21 +131,69 @@ SELECT session_id, d.user_id, abandoned_at, sender = session_id AS send, nullif(
 FROM dated d ASOF JOIN senders s ON d.user_id = s.user_id AND abandoned_at >= sent_at
 """
 
-CAMPAIGN_RESULTS = """
-WITH messages AS (
+BEST_CART_OF_RESTED_SHOPPERS = f"""
+WITH {_ACTIONS}
+SELECT session_id, user_id, cart_value, segment, channel
+FROM actions ANTI JOIN recovery_ledger USING (session_id, user_id)
+WHERE user_id NOT IN (SELECT user_id FROM recovery_ledger WHERE dispatched_at > TIMESTAMPTZ '2025-04-13 00:00:00+00')
+QUALIFY row_number() OVER (PARTITION BY user_id
+                           ORDER BY CASE WHEN NOT isnan(cart_value) THEN cart_value END DESC NULLS LAST, session_id) = 1
+"""
+
+ALREADY_BOUGHT = f"""
+WITH {SESSIONS}, {_ACTIONS},
+checked AS (
+    SELECT *, (SELECT min(event_timestamp) FROM ev
+               WHERE ev.user_id = a.user_id AND step = 5 AND event_timestamp > abandoned_at) AS later
+    FROM actions a)
+SELECT session_id, user_id, checked.cart_value, segment,
+       CASE WHEN purchased THEN 'same_session' ELSE 'later_session' END AS bought_in,
+       CASE WHEN purchased THEN first_purchase ELSE later END AS purchased_at
+FROM checked LEFT JOIN sessions USING (session_id, user_id) WHERE purchased OR later IS NOT NULL
+"""
+
+CARTS_WITH_RETRIES = f"""
+WITH {SESSIONS},
+marked AS (
+    SELECT *, coalesce(epoch_us(event_timestamp) - lag(epoch_us(event_timestamp)) OVER w < 1000000, false) AS retry
+    FROM ev
+    WINDOW w AS (PARTITION BY session_id, user_id, event_type, product_id, price, quantity ORDER BY event_timestamp)),
+genuine AS (
+    SELECT session_id, user_id, count(*) FILTER (retry) AS retries,
+           round(sum(amount) FILTER (NOT retry), 2)::DOUBLE AS genuine_value
+    FROM marked GROUP BY ALL)
+SELECT session_id, user_id, retries, cart_value, genuine_value, {VALUE_SEGMENT} AS segment,
+       {VALUE_SEGMENT.replace("cart_value", "genuine_value")} AS genuine_segment
+FROM sessions JOIN genuine USING (session_id, user_id) WHERE abandoned AND retries > 0
+"""
+
+_OUTCOMES = """messages AS (
     FROM recovery_ledger WHERE step = 'initial'
     QUALIFY row_number() OVER (PARTITION BY session_id, user_id ORDER BY dispatched_at, segment, channel) = 1),
 touched AS (SELECT session_id, user_id, bool_or(kind = 'open') AS opens, bool_or(kind = 'click') AS clicks
             FROM recovery_engagement GROUP BY ALL),
 outcomes AS (
-    SELECT segment, channel, opens, clicks,
+    SELECT m.*, opens, clicks,
            EXISTS (FROM cart_events e WHERE e.user_id = m.user_id AND event_type = 'checkout_complete'
                    AND event_timestamp > dispatched_at AND event_timestamp <= dispatched_at + INTERVAL 72 HOUR) AS buys
-    FROM messages m LEFT JOIN touched USING (session_id, user_id))
-SELECT segment, channel, count(*) AS carts, count(*) FILTER (opens) AS opened, count(*) FILTER (clicks) AS clicked,
+    FROM messages m LEFT JOIN touched USING (session_id, user_id))"""
+
+_RESULTS = """count(*) AS carts, count(*) FILTER (opens) AS opened, count(*) FILTER (clicks) AS clicked,
        count(*) FILTER (buys) AS purchased, opened / carts AS open_share, clicked / carts AS click_share,
-       purchased / carts AS purchase_share
-FROM outcomes GROUP BY segment, channel
+       purchased / carts AS purchase_share"""
+
+CAMPAIGN_RESULTS = f"WITH {_OUTCOMES} SELECT segment, channel, {_RESULTS} FROM outcomes GROUP BY segment, channel"
+
+RESULTS_BY_SILENCE = f"""
+WITH {_OUTCOMES},
+silences AS (
+    SELECT *, epoch_us(dispatched_at) - (SELECT epoch_us(max(event_timestamp)) FROM cart_events e
+                                         WHERE e.session_id = o.session_id AND e.user_id = o.user_id
+                                           AND event_timestamp <= dispatched_at) AS silence
+    FROM outcomes o)
+SELECT list_max([band FOR band IN [0, 30, 60, 120, 240, 480, 1440] IF silence >= band * 60000000::BIGINT])
+           AS silent_minutes, {_RESULTS}
+FROM silences WHERE silence IS NOT NULL GROUP BY 1
 """
 
 ATTRIBUTED_PURCHASES = f"""

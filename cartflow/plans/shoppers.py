@@ -2,41 +2,43 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.operators import shoppers
-from cartflow.sources.shop import Shop
+from cartflow.sources.shop import Shop, ShopSource
 
 
-def visits_by_inactivity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def visits_by_inactivity_gap(
+    spark: SparkSession, source: ShopSource, gap: timedelta = timedelta(minutes=30)
+) -> DataFrame:
     """Each shopper's visits, cut at silences of over 30 minutes, with their outcomes."""
-    return shoppers.visits(Shop(data_dir).events.read(spark))
+    return shoppers.visits(Shop.of(source).events.read(spark), gap)
 
 
-def shopper_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def shopper_profiles(spark: SparkSession, source: ShopSource) -> DataFrame:
     """One recovery profile per shopper, showing who abandons again and again."""
-    return shoppers.profiles(Shop(data_dir).events.read(spark))
+    return shoppers.profiles(Shop.of(source).events.read(spark))
 
 
-def abandoner_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def abandoner_cohorts(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Week by week after their first abandoned cart, how many shoppers come back and buy."""
-    return shoppers.abandoner_cohorts(Shop(data_dir).events.read(spark))
+    return shoppers.abandoner_cohorts(Shop.of(source).events.read(spark))
 
 
-def abandoned_items_bought_later(spark: SparkSession, data_dir: str) -> DataFrame:
+def abandoned_items_bought_later(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Abandoned items, with the purchase of them that followed within a week, if any."""
-    return shoppers.items_bought_later(Shop(data_dir).events.read(spark))
+    return shoppers.items_bought_later(Shop.of(source).events.read(spark))
 
 
 def time_to_purchase_curve(
-    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 4, 14, tzinfo=UTC)
+    spark: SparkSession, source: ShopSource, as_of: datetime = datetime(2025, 4, 14, tzinfo=UTC)
 ) -> DataFrame:
     """How long shoppers take to buy again after abandoning, allowing for carts that are still waiting."""
-    return shoppers.time_to_purchase(Shop(data_dir).events.read(spark), as_of)
+    return shoppers.time_to_purchase(Shop.of(source).events.read(spark), as_of)
 
 
-def link_shopper_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_shopper_ids(spark: SparkSession, source: ShopSource) -> DataFrame:
     """User ids that share sessions, joined into shoppers."""
-    return shoppers.link_ids(Shop(data_dir).events.read(spark))
+    return shoppers.link_ids(Shop.of(source).events.read(spark))

@@ -2,50 +2,52 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.jobs.analysis import store_daily_audience
 from cartflow.operators import sketches, trends
-from cartflow.sources.shop import Shop
+from cartflow.sources.shop import Shop, ShopSource
 
 
-def daily_outcome_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_outcome_trend(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Abandonment and lost value by calendar day, with a trailing seven-day rate."""
-    return trends.daily_outcomes(Shop(data_dir).events.read(spark))
+    return trends.daily_outcomes(Shop.of(source).events.read(spark))
 
 
-def local_weekday_hour_outcomes(spark: SparkSession, data_dir: str, zone: str = "Europe/Berlin") -> DataFrame:
+def local_weekday_hour_outcomes(spark: SparkSession, source: ShopSource, zone: str = "Europe/Berlin") -> DataFrame:
     """Abandonment by the shop's local weekday and hour."""
-    return trends.weekday_hour_outcomes(Shop(data_dir).events.read(spark), zone)
+    return trends.weekday_hour_outcomes(Shop.of(source).events.read(spark), zone)
 
 
-def outcomes_by_value_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcomes_by_value_decile(spark: SparkSession, source: ShopSource) -> DataFrame:
     """How abandonment changes with cart value."""
-    return trends.outcomes_by_decile(Shop(data_dir).events.read(spark))
+    return trends.outcomes_by_decile(Shop.of(source).events.read(spark))
 
 
-def peak_open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_open_carts(spark: SparkSession, source: ShopSource, lifetime: timedelta = timedelta(hours=24)) -> DataFrame:
     """Each day's highest number of carts open at once."""
-    return trends.peak_open_carts(Shop(data_dir).events.read(spark))
+    return trends.peak_open_carts(Shop.of(source).events.read(spark), lifetime)
 
 
-def checkout_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkout_failure_alerts(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Hours in which unusually many checkouts were started and never completed."""
-    return trends.checkout_failure_alerts(Shop(data_dir).events.read(spark))
+    return trends.checkout_failure_alerts(Shop.of(source).events.read(spark))
 
 
-def approx_hourly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hourly_sessions(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Estimated distinct sessions and shoppers by hour of day."""
-    return sketches.hourly_audience(Shop(data_dir).events.read(spark))
+    return sketches.hourly_audience(Shop.of(source).events.read(spark))
 
 
-def approx_rolling_abandoners(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_abandoners(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The recovery audience over 1, 7 and 28 days, estimated from stored daily sketches."""
     audience = Shop.sandbox(spark, "audience").daily_audience
-    store_daily_audience(spark, Shop(data_dir).events, audience)
+    store_daily_audience(spark, Shop.of(source).events, audience)
     return sketches.rolling_audience(audience.read(spark))
 
 
-def approx_cart_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cart_value_percentiles(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Each week's estimated spread of abandoned cart values."""
-    return sketches.weekly_value_percentiles(Shop(data_dir).carts.read(spark))
+    return sketches.weekly_value_percentiles(Shop.of(source).carts.read(spark))

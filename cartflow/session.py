@@ -31,3 +31,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

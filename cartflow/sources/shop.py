@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -47,6 +47,11 @@ class Shop:
     category_funnel = _table(kinds.CategoryFunnelTable, "category_funnel")
     due_pushes = _table(kinds.DuePushesTable, "due_pushes")
 
+    @classmethod
+    def of(cls, source: ShopSource) -> Shop:
+        """The shop itself, or the one whose tables lie in this folder."""
+        return source if isinstance(source, Shop) else cls(str(source))
+
     @classmethod
     def sandbox(cls, spark: SparkSession, label: str) -> Shop:
         """A shop without any tables yet, in a new folder of the shared scratch space."""
@@ -56,9 +61,18 @@ class Shop:
     def log(self) -> EventLog:
         return self.kafka or self.log_files
 
+    def reading_from(self, log: EventLog) -> Shop:
+        """The same tables, fed by another log."""
+        if isinstance(log, KafkaLog):
+            return replace(self, kafka=log)
+        return replace(self, kafka=None, tables={**self.tables, "cart_topic": asdict(log)})
+
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: with the tables, so that both survive or neither."""
         return self.path(f"checkpoints/{stream}")
+
+
+ShopSource = Shop | str

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartflow.algorithms.joins import broadcast_if_small
+from cartflow.algorithms.joins import look_up
 from cartflow.functions.rules import CLICK, EMAIL, OPEN, is_initial_email
 from cartflow.functions.times import DAY, HOUR, micros, week_start
 from cartflow.operators.recovery import unclicked_emails
@@ -70,7 +70,7 @@ def escalate_unclicked(
         prompts = pin(filed_from(before).where(has_waited).drop("week_start").unionByName(stragglers))
         oldest = prompts.agg(F.min(F.unix_micros("at"))).first()[0]
         if oldest is not None:
-            theirs = filed_from(oldest).join(broadcast_if_small(prompts.select(*CART_KEY)), CART_KEY, "semi")
+            theirs = look_up(filed_from(oldest), prompts.select(*CART_KEY).distinct(), CART_KEY, "semi")
             due = theirs.where(has_waited).withColumnRenamed("at", "dispatched_at")
             target.insert_missing(unclicked_emails(due.distinct(), theirs.withColumnRenamed("at", "engaged_at"), wait))
 

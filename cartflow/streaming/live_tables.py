@@ -95,7 +95,7 @@ def maintain_category_funnel(
     events = source.read_stream(spark).where(is_timed() & is_type(ADD_TO_CART, CHECKOUT_START, CHECKOUT_COMPLETE))
     window = F.window("event_timestamp", f"{micros(length)} microseconds", f"{micros(slide)} microseconds")
     funnel = (
-        look_up(events.drop("category"), catalog.read(spark).select("product_id", "category"), "product_id")
+        look_up(events.drop("category"), catalog.read(spark).select("product_id", "category"), ["product_id"])
         .groupBy(window, "category")
         .agg(
             count_events(ADD_TO_CART).alias("adds"),

@@ -33,9 +33,11 @@ STATEMENTS = {
     ingestion.cleaning_audit: ingestion_sql.CLEANING_AUDIT,
     ingestion.merge_new_clean_events: ingestion_sql.MERGED_EVENTS,
     ingestion.quarantine_rejected_records: ingestion_sql.REJECTED_RECORDS,
+    ingestion.replay_repaired_records: ingestion_sql.REPAIRED_EVENTS,
     quality.stage_row_counts: quality_sql.STAGE_ROW_COUNTS,
     quality.lost_offset_ranges: quality_sql.LOST_OFFSET_RANGES,
     quality.arrival_delay_report: quality_sql.ARRIVAL_DELAYS,
+    quality.sender_clock_errors: quality_sql.CLOCK_ERRORS,
     quality.payload_schema_drift: quality_sql.PAYLOAD_MEMBERS,
     quality.event_quality_checks: quality_sql.EVENT_CHECKS,
     quality.dedup_product_collisions: quality_sql.PRODUCT_COLLISIONS,
@@ -46,6 +48,7 @@ STATEMENTS = {
     carts.abandoned_carts_adds_only: carts_sql.CARTS_BY_ADDS,
     carts.inactive_carts_as_of: carts_sql.INACTIVE_CARTS,
     carts.upsert_published_carts: carts_sql.UPSERTED_CARTS,
+    carts.refresh_touched_carts: carts_sql.CAUGHT_UP_CARTS,
     carts.cart_changes_from_late_events: carts_sql.CART_CHANGES,
     carts.top_abandoned_carts: carts_sql.TOP_CARTS,
     carts.sessions_by_hour: carts_sql.SESSIONS_BY_HOUR,
@@ -68,7 +71,11 @@ STATEMENTS = {
     recovery.next_recovery_action: recovery_sql.NEXT_ACTIONS,
     recovery.reconcile_sent_flags: recovery_sql.FLAG_PROBLEMS,
     recovery.cap_contact_frequency: recovery_sql.SPACED_CONTACTS,
+    recovery.dispatch_within_limits: recovery_sql.BEST_CART_OF_RESTED_SHOPPERS,
+    recovery.pending_carts_already_bought: recovery_sql.ALREADY_BOUGHT,
+    recovery.carts_inflated_by_retries: recovery_sql.CARTS_WITH_RETRIES,
     recovery.recovery_campaign_results: recovery_sql.CAMPAIGN_RESULTS,
+    recovery.results_by_send_delay: recovery_sql.RESULTS_BY_SILENCE,
     recovery.attribute_purchases_to_actions: recovery_sql.ATTRIBUTED_PURCHASES,
     journeys.ordered_funnel: journeys_sql.ORDERED_FUNNEL,
     journeys.event_transitions: journeys_sql.TRANSITIONS,

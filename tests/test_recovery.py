@@ -10,7 +10,8 @@ from cartflow import schemas
 from cartflow.functions.rules import RecoveryRules
 from cartflow.jobs.analysis import publish_carts
 from cartflow.jobs.recovery import dispatch, escalate, mark_dispatched, send_pending, write_dispatch_log
-from cartflow.operators.recovery import classify_recovery, hold_out, top_carts
+from cartflow.operators.recovery import classify_recovery, top_carts
+from cartflow.operators.restraint import hold_out
 from tests.support import at, cart, event, frame, message, rows_of, touch, values
 
 
