@@ -7,7 +7,7 @@ from functools import reduce
 from itertools import pairwise
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.session import shuffle_tasks
@@ -62,9 +62,15 @@ def _size(rows: DataFrame) -> int:
     return rows.agg(F.sum(sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns))))).first()[0] or 0
 
 
-def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``. Nulls in a key equal each other."""
-    return _filter_by_keys(rows, others, key, "semi")
+def unseen(batch: DataFrame, history: DataFrame, key: Sequence[str], max_bytes: int = _BROADCAST_BYTES) -> DataFrame:
+    """The rows of a pinned ``batch`` whose key isn't in ``history``. Nulls in a key equal each other.
+
+    A plain anti-join would shuffle all of history. Here it is first cut down to the batch's keys, if those fit.
+    """
+    known, keys = history.select(*key), batch.select(*key)
+    if _size(keys) <= max_bytes:
+        known = _filter_by_keys(known, F.broadcast(keys), key, "semi")
+    return without_keys(batch, known.distinct(), key)
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

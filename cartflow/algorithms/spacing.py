@@ -62,7 +62,7 @@ def _jump(rows: DataFrame, gap: timedelta) -> DataFrame:
     while not hops.isEmpty():
         chain = pin(chain.union(chain.join(hops, ["key", "time"]).select("key", "target")))
         halfway = hops.withColumnRenamed("target", "via")
-        hops = pin(halfway.join(hops.withColumnRenamed("time", "via"), ["key", "via"]).drop("via"))
+        hops = pin(look_up(halfway, hops.withColumnRenamed("time", "via"), ["key", "via"], "inner").drop("via"))
 
     links = instants.join(chain, ["key", "time"], "semi").withColumnRenamed("time", "chosen_at")
     return join_last(rows, links, ["key"], "time", "chosen_at", same_instant=True).drop("chosen_at")

@@ -10,9 +10,19 @@ from pyspark.sql import functions as F
 
 from cartflow.algorithms.joins import look_up
 from cartflow.algorithms.ordered import running_sum, scan
-from cartflow.functions.funnel import ADD_TO_CART, CHECKOUT_COMPLETE, PAGE_VIEW, is_timed, is_type
+from cartflow.functions.funnel import (
+    ADD_TO_CART,
+    CHECKOUT_COMPLETE,
+    PAGE_VIEW,
+    is_converted,
+    is_timed,
+    is_type,
+    time_of,
+)
 from cartflow.functions.money import is_finite
+from cartflow.functions.times import SECOND, micros, micros_between
 from cartflow.models import logistic
+from cartflow.operators.sessions import session_totals
 from cartflow.schemas import CART_KEY
 from cartflow.sources.scratch import pin
 
@@ -22,34 +32,34 @@ def first_adds(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Only ``abandoned`` and ``bought_at`` look past that moment, and no feature reads them.
     """
-    browsing = events.where(is_timed() & is_type(PAGE_VIEW, ADD_TO_CART)).select(
-        *CART_KEY,
-        F.col("event_timestamp").alias("at"),
-        is_type(ADD_TO_CART).alias("is_add"),
-        F.when(is_type(ADD_TO_CART), F.struct("product_id", "price", "quantity")).alias("line"),
-    )
-    adds = (
-        scan(browsing, CART_KEY, ["at", "is_add"], views=running_sum((~F.col("is_add")).cast("int")))
-        .where("is_add")
-        .groupBy(*CART_KEY, "is_add")
-        .agg(F.min(F.struct("at", "views", "line")).alias("first"))
-        .select(*CART_KEY, "is_add", "first.at", "first.views", "first.line.*")
+    line = F.struct(F.col("event_timestamp").alias("at"), "product_id", "price", "quantity")
+    sessions = session_totals(
+        events.where(is_type(PAGE_VIEW, ADD_TO_CART, CHECKOUT_COMPLETE)),
+        F.min(F.when(is_timed() & is_type(ADD_TO_CART), line)).alias("line"),
+        F.min(time_of(PAGE_VIEW)).alias("first_view"),
+        F.min(time_of(CHECKOUT_COMPLETE)).alias("bought_at"),
     )
-    purchases = (
-        events.where(is_type(CHECKOUT_COMPLETE))
-        .groupBy(*CART_KEY)
-        .agg(F.min("event_timestamp").alias("bought_at"), F.lit(False).alias("abandoned"))
+    # A session enters its shopper's history twice: as a cart at its first add, and as a purchase when it buys.
+    added = F.struct(F.col("line.at").alias("at"), F.lit(True).alias("is_add"))
+    bought = F.struct(F.col("bought_at").alias("at"), F.lit(False).alias("is_add"))
+    timeline = sessions.select(
+        *CART_KEY,
+        F.inline(F.array(added, bought)),
+        "line.product_id",
+        "line.price",
+        "line.quantity",
+        F.greatest(micros_between("first_view", "line.at") / micros(SECOND), F.lit(0.0)).alias("seconds_browsed"),
+        (~is_converted()).alias("abandoned"),
+        "bought_at",
     )
-    timed = purchases.dropna().select(*CART_KEY, F.col("bought_at").alias("at"), F.lit(False).alias("is_add"))
-    timeline = pin(adds.join(purchases, CART_KEY, "left").unionByName(timed, allowMissingColumns=True))
     history = scan(
-        timeline,
+        pin(timeline.where(F.isnotnull("at"))),
         ["user_id"],
         ["at", "is_add", "session_id"],
         carts_so_far=running_sum(F.col("is_add").cast("int")),
         purchases_so_far=running_sum((~F.col("is_add")).cast("int")),
     )
-    carts = history.where("is_add").drop("is_add").withColumnRenamed("at", "first_add_at").fillna({"abandoned": True})
+    carts = history.where("is_add").drop("is_add").withColumnRenamed("at", "first_add_at")
     return look_up(carts, catalog.select("product_id", "category", "list_price"), ["product_id"])
 
 
@@ -67,7 +77,7 @@ def _features() -> dict[str, Column]:
         "markup": clipped(markup, -0.15, 0.15),
         "no_markup": markup.isNull().cast("double"),
         "category": F.col("category"),
-        "views": clipped(F.log1p("views"), 0, 3),
+        "browsing": clipped(F.log1p("seconds_browsed"), 0, 7),
         "returning": (F.col("carts_so_far") > 1).cast("double"),
         "carts": clipped(F.log("carts_so_far"), 0, 4),
         "buying_rate": clipped(F.col("purchases_so_far") / (F.col("carts_so_far") + 1), 0, 1),

@@ -38,7 +38,8 @@ def segment(events: DataFrame, groups: int = 5, restarts: int = 3) -> DataFrame:
         segment_id = (F.col("place") - 1).cast("int").alias("segment_id")
         return shoppers.join(F.broadcast(numbered), _BEHAVIOUR).select(*shoppers.columns, segment_id)
 
-    scaled = ((log - mean) / spread if spread > 1e-12 else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads))
+    scales = [1 / spread if spread > 1e-12 else 0.0 for spread in spreads]
+    scaled = ((log - mean) * scale for log, mean, scale in zip(logs, means, scales))
     features = array_to_vector(F.array(*scaled))
     kmeans = KMeans(k=groups, weightCol="count", predictionCol="segment_id", initSteps=3, maxIter=30)
     fits = (kmeans.setSeed(seed).fit(points.withColumn("features", features)) for seed in range(restarts))

@@ -8,7 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartflow.algorithms.joins import look_up
-from cartflow.algorithms.ordered import following, group_sum, previous, row_number, running_sum, scan
+from cartflow.algorithms.ordered import (
+    SLICE,
+    following,
+    group_sum,
+    previous,
+    row_number,
+    running_sum,
+    scan,
+    with_slices,
+)
 from cartflow.functions.funnel import (
     ADD_TO_CART,
     CART_VIEW,
@@ -149,17 +158,9 @@ def name_history(events: DataFrame) -> DataFrame:
 
     Of several names at one instant, the smallest counts. A name that comes back starts a new period.
     """
-    instants = (
-        events.dropna(subset=["product_id", "product_name", "event_timestamp"])
-        .groupBy("product_id", F.col("event_timestamp").alias("valid_from"), "product_name")
-        .count()
-        .groupBy("product_id", "valid_from")
-        .agg(F.min(F.struct("product_name", "count")).alias("shown"))
-        .select("product_id", "valid_from", "shown.*")
-    )
-    name, count = F.col("product_name"), F.col("count")
+    runs, name, count = pin(_name_runs(events)), F.col("product_name"), F.col("count")
     by_product = (["product_id"], ["valid_from"])
-    seen = scan(pin(instants), *by_product, was=previous(name), through=running_sum(count), total=group_sum(count))
+    seen = scan(runs, *by_product, was=previous(name), through=running_sum(count), total=group_sum(count))
     renames = pin(seen.where(~name.eqNullSafe(F.col("was"))).withColumn("before", F.col("through") - count))
     periods = scan(renames, *by_product, version_number=row_number(), next=following(F.struct("valid_from", "before")))
     return periods.select(
@@ -170,3 +171,22 @@ def name_history(events: DataFrame) -> DataFrame:
         F.col("next.valid_from").alias("valid_to"),
         (F.coalesce("next.before", "total") - F.col("before")).alias("event_count"),
     )
+
+
+def _name_runs(events: DataFrame) -> DataFrame:
+    """Runs of one name, as their start and ``count`` of events. A run that spans several slices comes in parts."""
+    named = events.select("product_id", F.col("event_timestamp").alias("at"), "product_name").dropna()
+    part, name = ["product_id", SLICE], F.col("product_name")
+    in_order = Window.partitionBy(*part).orderBy("at", name)
+    return (
+        with_slices(named, ["product_id"], ["at"])
+        .groupBy(*part, "at", name)
+        .count()
+        .withColumn("outranked", F.col("at").eqNullSafe(F.lag("at").over(in_order)))
+        .where(~F.col("outranked"))
+        .withColumn("renamed", ~name.eqNullSafe(F.lag(name).over(in_order)))
+        .withColumn("run", F.count_if("renamed").over(in_order))
+        .groupBy(*part, "run", name)
+        .agg(F.min("at").alias("valid_from"), F.sum("count").alias("count"))
+        .drop(SLICE, "run")
+    )

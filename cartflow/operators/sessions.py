@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.algorithms.joins import look_up, without_keys
+from cartflow.algorithms.joins import covering_ranges, look_up, unseen
 from cartflow.functions.funnel import (
     ADD_TO_CART,
     CHECKOUT_COMPLETE,
@@ -213,7 +213,7 @@ def cart_changes(events: DataFrame, arrivals: DataFrame) -> DataFrame:
     """
     arrivals = pin(arrivals.select(*_ADDED_UP))
     history = events_of(events, arrivals)
-    fresh = without_keys(arrivals, history, EVENT_KEY)
+    fresh = unseen(arrivals, history.where(covering_ranges(arrivals, "event_timestamp")), EVENT_KEY)
     both = history.withColumn("known", F.lit(True)).unionByName(fresh.withColumn("known", F.lit(False)))
 
     def cart(side: str, counts: Column) -> list[Column]:

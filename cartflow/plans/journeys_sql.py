@@ -21,7 +21,8 @@ WITH {EVENTS},
 moves AS (
     SELECT event_type AS from_type, coalesce(lead(event_type) OVER w, 'exit') AS to_type,
            (epoch_us(lead(utc) OVER w) - epoch_us(utc)) / 1e6 AS gap
-    FROM ev WHERE step IS NOT NULL AND utc IS NOT NULL WINDOW w AS (PARTITION BY session_id, user_id ORDER BY utc, step))
+    FROM ev WHERE step IS NOT NULL AND utc IS NOT NULL
+    WINDOW w AS (PARTITION BY session_id, user_id ORDER BY utc, step))
 SELECT from_type, to_type, count(*) AS transitions, count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS share,
        list(gap ORDER BY gap)[(count(*) * 50 + 99) // 100] AS median_seconds,
        list(gap ORDER BY gap)[(count(*) * 90 + 99) // 100] AS p90_seconds

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartflow.algorithms.joins import broadcast_if_small, covering_ranges, with_keys, without_keys
+from cartflow.algorithms.joins import covering_ranges, unseen, without_keys
 from cartflow.sources import files
 from cartflow.sources.scratch import pin, shared_folder
 
@@ -108,8 +108,7 @@ class Table:
         rows, stored = pin(rows), self.read(spark)
         if self.sort_by in self.key:
             stored = stored.where(covering_ranges(rows, self.sort_by))
-        known = with_keys(stored.select(*self.key), broadcast_if_small(rows.select(*self.key)), self.key)
-        return without_keys(rows, known.distinct(), self.key)
+        return unseen(rows, stored, self.key)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key isn't stored yet, so that doing it again, even after a stop, adds nothing twice."""

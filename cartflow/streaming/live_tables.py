@@ -72,7 +72,8 @@ def maintain_hourly_outcomes(
         touched = parts.read(batch.sparkSession).where(covering_ranges(seen, "hour_start"))
         # A replayed batch has filed the same parts twice.
         once = touched.join(hours, hours.columns, "semi").repartition("hour_start", "session_id").distinct()
-        sessions = once.groupBy("hour_start", "session_id").agg(F.sum("amount").alias("amount"), *summed_outcome_counts())
+        sums = F.sum("amount").alias("amount"), *summed_outcome_counts()
+        sessions = once.groupBy("hour_start", "session_id").agg(*sums)
         target.upsert(pin(count_outcomes(sessions, "hour_start").withColumn("week_start", week_start("hour_start"))))
 
     return start(source.read_stream(spark).where(is_timed()), recount, checkpoint, trigger)

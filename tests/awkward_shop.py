@@ -21,6 +21,7 @@ PRICES = [10.0, 10.0, 30.0, 50.0, 100.0, 9.95, 29.99, 1.005, 0.125, 0.0, -4.5, N
 QUANTITIES = [1, 1, 1, 1, 2, 3, 0, -1, None]
 NAMES = ["Mug"] * 6 + ["Mug ", 'a "quoted" \\ name', "é", "é", None]
 CATEGORIES = ["Kitchen", "kitchen", "Garden", "", None]
+KINDS = ["open"] * 6 + ["click", "OPEN", None]
 # Deliberately broken payloads.
 JUNK = [None, "", " \n", "ping", "[]", '[{"user_id": "u"}]', '{"user_id": "u", "sess', "{}", '{"userId": 7}', "null"]
 
@@ -65,6 +66,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     sessions += [(f"new{n}", pick(USERS), day()) for n in range(20)]
     texts = [payload(row) for row in traffic(500) + random.sample(events, 40)]
+    texts += [f"[{texts[1]}, {texts[-1]}]", texts[2].replace("session_id", "sid").replace("quantity", "qty")]
     texts += JUNK + random.sample(texts, 30) + [texts[0]] * 200
     random.shuffle(texts)
     log, offset = [], 2**32 - 200
@@ -86,7 +88,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         for session, user, start in (some_cart() for _ in range(250))
     ]
     engagement = [
-        touch(pick([session] * 20 + [None]), pick(["open"] * 6 + ["click", "OPEN", None]), unreliable(near(start)), user)
+        touch(pick([session] * 20 + [None]), pick(KINDS), unreliable(near(start)), user)
         for session, user, start in (some_cart() for _ in range(500))
     ]
     carts = [

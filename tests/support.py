@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -54,7 +55,8 @@ def event(session: str, event_type: str, time: datetime | None = START, user: st
 
 
 def cart(session: str, value: float | None = 50.0, sent: bool | None = False, user: str = "u", **fields) -> dict:
-    return {"session_id": session, "user_id": user, "cart_value": value, "item_count": 1, "recovery_sent": sent, **fields}
+    figures = {"cart_value": value, "item_count": 1, "recovery_sent": sent}
+    return {"session_id": session, "user_id": user, **figures, **fields}
 
 
 def message(session: str, time: datetime = START, user: str = "u", **fields) -> dict:
@@ -109,6 +111,18 @@ def write_shop(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run a block under settings that the session otherwise leaves at their defaults."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     """A result's rows, with times in UTC."""
     return [{name: _in_utc(value) for name, value in row.items()} for row in result.toArrow().to_pylist()]

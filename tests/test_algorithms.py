@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 from cartflow.algorithms.absorption import success_chance
 from cartflow.algorithms.asof import join_last, join_next
 from cartflow.algorithms.components import link_members
-from cartflow.algorithms.joins import broadcast_if_small, covering_ranges
-from cartflow.algorithms.ordered import SLICE, following, group_sum, previous, row_number, running_sum, scan, with_slices
+from cartflow.algorithms.joins import broadcast_if_small, covering_ranges, look_up, unseen
+from cartflow.algorithms.ordered import (
+    SLICE,
+    following,
+    group_sum,
+    previous,
+    row_number,
+    running_sum,
+    scan,
+    with_slices,
+)
 from cartflow.algorithms.percentiles import exact_percentiles
 from cartflow.algorithms.spacing import space_out
 from cartflow.algorithms.trailing import Trailing, with_trailing
-from tests.support import at, values
+from tests.support import at, configured, values
 
 KEYS = ["hot", "hot", "hot", "", "a", "b", None]
 
@@ -55,7 +64,7 @@ def test_scan_without_keys_orders_nulls_first_and_nan_last(spark):
 
 
 def test_a_dominant_key_is_cut_into_small_ordered_slices(spark):
-    rows = spark.range(300_000).select("id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5_000).alias("key"))
+    rows = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5_000))
     slices = with_slices(rows, ["key"], ["id"]).groupBy("key", SLICE).agg(F.min("id"), F.max("id"), F.count("*"))
     hot = values(slices.where("key = -1"))
     assert max(size for *_, size in hot) < 300_000 / 8
@@ -164,6 +173,33 @@ def test_only_rows_that_fit_are_broadcast(spark):
     assert broadcast_if_small(rows, max_bytes=500_000) is not rows
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(spark, how):
+    random = Random(9)
+    keys = [random.choice([*KEYS, f"rare{n}"]) for n in range(3_000)]
+    rows = spark.createDataFrame(zip(keys, range(3_000)), "key string, id int")
+    listed = {"unused", *keys[::2]} - {"a"}
+    table = spark.createDataFrame([(key, f"name of {key}") for key in listed], "key string, name string")
+    assert values(look_up(rows, table, ["key"], how, max_bytes=0)) == values(rows.join(table, "key", how))
+    assert look_up(rows.limit(0), table, ["key"], how, max_bytes=0).isEmpty()
+
+
+def test_a_shuffled_lookup_spreads_its_hot_key_over_the_tasks(spark):
+    rows = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    table = spark.range(90_000).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = look_up(rows, table, ["key"], "inner", max_bytes=0)
+        sizes = [size for (size,) in values(joined.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 90_000 and max(sizes) < 90_000 / 4
+
+
+@pytest.mark.parametrize("max_bytes", [0, 10_000], ids=["shuffled", "broadcast"])
+def test_unseen_rows_treat_null_keys_as_equal(spark, max_bytes):
+    batch = spark.createDataFrame([("a", None), ("a", 1), ("b", None), (None, 2)], "name string, number int")
+    history = spark.createDataFrame([("a", None), ("a", None), (None, 2), ("b", 0)], batch.schema)
+    assert values(unseen(batch, history, batch.columns, max_bytes)) == [("a", 1), ("b", None)]
+
+
 def test_covering_ranges_keep_every_value_and_little_else(spark):
     table = spark.createDataFrame([(None,), *((at(days=day),) for day in range(1000))], "seen timestamp")
     wanted = [None, *(at(days=day) for day in [*range(0, 60, 2), 500, 999])]

@@ -42,7 +42,8 @@ def events(spark):
 
 
 def test_carts_count_every_event_and_cut_each_end_to_seconds(events):
-    assert values(abandoned_carts(session_totals(events)), "session_id", "cart_value", "item_count", "minutes_inactive") == [
+    carts = abandoned_carts(session_totals(events))
+    assert values(carts, "session_id", "cart_value", "item_count", "minutes_inactive") == [
         ("s1", 120.0, 2, 0.2),
         ("s2", 20.0, 2, 30.0),
         ("s5", 100.0, 1, 0.0),
@@ -119,7 +120,8 @@ def test_money_is_summed_exactly_and_rounded_half_up(spark):
 
 
 def test_percentages_round_half_up_and_survive_an_empty_total(spark):
-    shares = spark.range(1).select(percent(F.lit(1), F.lit(32)).alias("half"), percent(F.lit(0), F.lit(0)).alias("none"))
+    half, none = percent(F.lit(1), F.lit(32)), percent(F.lit(0), F.lit(0))
+    shares = spark.range(1).select(half.alias("half"), none.alias("none"))
     assert values(shares) == [(3.13, 0.0)]
 
 

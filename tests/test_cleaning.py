@@ -57,7 +57,8 @@ def test_quantities_are_whole_32_bit_numbers(spark):
 
 
 def test_text_members_take_other_values_as_json(spark):
-    cases = {'""': "", '" a "': " a ", '"\\u00e9\\""': 'é"', "17": "17", "true": "true", "[1, 2]": "[1,2]", "null": None}
+    cases = {'""': "", '" a "': " a ", '"\\u00e9\\""': 'é"'}
+    cases |= {"17": "17", "true": "true", "[1, 2]": "[1,2]", "null": None}
     assert parsed(spark, "user_id", cases) == cases
 
 

@@ -5,8 +5,8 @@ import pytest
 from cartflow import schemas
 from cartflow.cli import JOBS, STREAMS, main
 from cartflow.jobs.stages import run_stages
-from cartflow.sources.tables import CartsTable
-from tests.support import deliver, event, payload, record, touch, values
+from cartflow.sources.tables import CartsTable, CleanTable
+from tests.support import at, deliver, event, frame, payload, record, touch, values
 
 
 @pytest.fixture
@@ -52,6 +52,18 @@ def test_a_query_is_written_whole(spark, small_shop, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 168
 
 
+def test_a_query_takes_settings_and_configured_tables(spark, shop, tmp_path):
+    events, config = CleanTable(str(tmp_path / "elsewhere"), "orc"), tmp_path / "shop.toml"
+    config.write_text(f'[tables.cart_events]\nlocation = "{events.location}"\nformat = "orc"\n')
+    events.replace(frame(spark, schemas.CLEAN_EVENT, [event("old", "add_to_cart"), event("new", "add_to_cart", at(8))]))
+    command = ["query", "inactive_carts_as_of", shop.root, "--config", str(config), "--output", shop.path("result")]
+
+    main([*command, "--set", "as_of=2025-03-03T10:10", "--set", "silence=5"])
+    assert values(spark.read.parquet(shop.path("result")), "session_id", "minutes_silent") == [("old", 10.0)]
+    with pytest.raises(SystemExit, match="as_of, silence"):
+        main([*command, "--set", "patience=5"])
+
+
 def test_an_unknown_stage_is_refused(spark, shop):
     with pytest.raises(ValueError, match="polish"):
         run_stages(spark, shop, ["polish"])

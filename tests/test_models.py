@@ -95,8 +95,10 @@ def first_new(products, known, count=10):
 
 def test_recommendations_are_the_top_of_the_full_ranking(spark, awkward_shop):
     shop, before = Shop(awkward_shop), touches(awkward_shop, "<")
-    everything, best = (values(recommend(shop.events.read(spark), shop.catalog.read(spark), MARCH_31, n)) for n in (99, 2))
-    assert Counter(user for user, *_ in everything) == Counter({user: 10 - len(known) for user, known in before.items()})
+    events, catalog = shop.events.read(spark), shop.catalog.read(spark)
+    everything, best = (values(recommend(events, catalog, MARCH_31, count)) for count in (99, 2))
+    untouched = Counter({user: 10 - len(known) for user, known in before.items()})
+    assert Counter(user for user, *_ in everything) == untouched
     assert best == [row for row in everything if row[1] <= 2]
 
 
@@ -113,7 +115,8 @@ def test_segments_explain_most_of_the_variance(spark, request, data_dir):
 
 @pytest.mark.parametrize("kinds", [1, 5, 6])
 def test_few_kinds_of_shopper_fill_as_many_segments_as_they_can(spark, kinds):
-    rows = [event("s", "page_view", at(n), f"{views}-{twin}") for views in range(kinds) for twin in "ab" for n in range(views + 1)]
+    views = {f"{kind}-{twin}": kind + 1 for kind in range(kinds) for twin in "ab"}
+    rows = [event("s", "page_view", at(n), user) for user in views for n in range(views[user])]
     found = values(segment(frame(spark, schemas.CLEAN_EVENT, rows)), "segment_id")
     assert len(found) == 2 * kinds and {number for (number,) in found} == set(range(min(kinds, 5)))
 
@@ -123,7 +126,8 @@ def test_the_forecast_beats_a_constant(spark, large_shop):
     statement = f"""
         WITH {SESSIONS}, hours AS (SELECT (epoch(last_time) - {APRIL_7.timestamp()}) / 3600 AS hour
                                    FROM sessions WHERE abandoned)
-        SELECT count(*) FILTER (hour >= -840 AND hour < 0) / 840, count(*) FILTER (hour >= 0 AND hour < 168) FROM hours"""
+        SELECT count(*) FILTER (hour >= -840 AND hour < 0) / 840, count(*) FILTER (hour >= 0 AND hour < 168)
+        FROM hours"""
     constant, total = run_sql(large_shop, statement).to_pylist()[0].values()
     assert len(week) == 168 and week.actual.sum() == total
     assert (week.forecast - week.actual).abs().sum() <= 0.7 * (constant - week.actual).abs().sum()

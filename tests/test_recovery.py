@@ -3,15 +3,15 @@
 import math
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from cartflow import schemas
-from cartflow.functions.rules import RecoveryRules
+from cartflow.functions.rules import ContactLimits, RecoveryRules
+from cartflow.functions.times import DAY
 from cartflow.jobs.analysis import publish_carts
 from cartflow.jobs.recovery import dispatch, escalate, mark_dispatched, send_pending, write_dispatch_log
 from cartflow.operators.recovery import classify_recovery, top_carts
-from cartflow.operators.restraint import hold_out
+from cartflow.operators.restraint import already_bought, hold_out, inflated_by_retries
 from tests.support import at, cart, event, frame, message, rows_of, touch, values
 
 
@@ -74,7 +74,8 @@ def test_a_cart_that_arrives_between_sending_and_marking_stays_pending(spark, sh
 
 
 def test_only_opened_unclicked_emails_escalate_and_only_once(spark, shop):
-    sent = [message("opened", segment="discount"), message("clicked"), message("ignored"), message("push", channel="push")]
+    sent = [message("opened", segment="discount"), message("clicked"), message("ignored")]
+    sent += [message("push", channel="push")]
     seen = [touch("opened", "open", None), touch("clicked", "open"), touch("clicked", "click"), touch("push", "open")]
     shop.ledger.replace(frame(spark, schemas.ACTION, sent))
     shop.engagement.replace(frame(spark, schemas.ENGAGEMENT, [*seen, touch("ignored", "OPEN"), touch(None, "click")]))
@@ -84,7 +85,8 @@ def test_only_opened_unclicked_emails_escalate_and_only_once(spark, shop):
 
 
 def test_the_dispatch_log_pads_but_never_cuts(spark, shop):
-    carts = [cart("a", 1234567.895, user="0123456789"), cart("b", 1.005, user="\U0001f34b" * 9), cart("c", None, user="")]
+    carts = [cart("a", 1234567.895, user="0123456789"), cart("b", 1.005, user="\U0001f34b" * 9)]
+    carts += [cart("c", None, user="")]
     shop.carts.replace(frame(spark, schemas.CART, carts))
     write_dispatch_log(spark, shop.carts, shop.path("lines"))
     written = "".join(part.read_text(encoding="utf-8") for part in Path(shop.path("lines")).glob("part-*"))
@@ -108,3 +110,38 @@ def test_the_holdout_is_a_stable_share_of_shoppers(spark):
     assert held(carts.where(F.col("user_id") < "user-2")) == {user for user in tenth if user < "user-2"}
     assert tenth < held(carts, share=0.2)
     assert tenth != held(carts, salt="another trial")
+
+
+def test_a_shopper_gets_one_message_per_quiet_period_best_cart_first(spark, shop):
+    carts = [cart("best", 90.0), cart("unknown", math.nan), cart("second", 10.0), cart("theirs", user="other")]
+    shop.carts.replace(frame(spark, schemas.CART, carts))
+    for now in (at(0), at(hours=24, microseconds=-1), at(hours=24)):
+        dispatch(spark, shop.carts, shop.ledger, limits=ContactLimits(quiet=DAY), now=now)
+    sent = values(shop.ledger.read(spark), "dispatched_at", "session_id")
+    assert sent == [(at(0), "best"), (at(0), "theirs"), (at(hours=24), "second")]
+    assert values(shop.carts.read(spark).where("not recovery_sent"), "session_id") == [("unknown",)]
+
+
+def test_dispatch_leaves_exactly_the_control_group_pending(spark, shop):
+    carts = frame(spark, schemas.CART, [cart("s", user=f"user-{n}") for n in range(100)])
+    shop.carts.replace(carts)
+    dispatch(spark, shop.carts, shop.ledger, limits=ContactLimits(holdout_share=0.3))
+    pending = values(shop.carts.read(spark).where("not recovery_sent"), "user_id")
+    assert pending and pending == values(hold_out(carts, 0.3).where("held_out"), "user_id")
+
+
+def test_a_retry_can_buy_a_discount(spark):
+    def adds(session, *seconds):
+        return [event(session, "add_to_cart", at(seconds=second), price=60.0) for second in seconds]
+
+    rows = adds("retried", 0, 0.4, 1.3) + adds("meant it", 0, 1) + adds("two products", 0)
+    rows += [event("two products", "add_to_cart", at(seconds=0.1), price=60.0, product_id="q")]
+    found = inflated_by_retries(frame(spark, schemas.CLEAN_EVENT, rows))
+    assert values(found) == [("retried", "u", 2, 180.0, 60.0, "discount", "standard")]
+
+
+def test_only_purchases_since_count_against_a_cart_of_another_session(spark):
+    carts = [cart(name, abandoned_at=at(minutes)) for name, minutes in (("paid", 20), ("before", 0), ("after", 10))]
+    events = frame(spark, schemas.CLEAN_EVENT, [event("paid", "checkout_complete", at(10))])
+    found = already_bought(frame(spark, schemas.CART, carts), events)
+    assert values(found, "session_id", "bought_in") == [("before", "later_session"), ("paid", "same_session")]

@@ -157,7 +157,8 @@ def test_a_late_purchase_corrects_its_hour(spark, shop):
     die_after_a_batch(drain)
     arrive(shop, event("a", "checkout_complete", at(59), "another user"), event("b", "add_to_cart", at(1), price=7.0))
     drain().awaitTermination()
-    assert values(shop.hour_outcomes.read(spark).drop("week_start")) == [(at(0), 2, 1, 1, 14.0), (at(60), 1, 1, 0, 10.0)]
+    hours = values(shop.hour_outcomes.read(spark).drop("week_start"))
+    assert hours == [(at(0), 2, 1, 1, 14.0), (at(60), 1, 1, 0, 10.0)]
 
 
 def test_each_event_counts_in_four_windows_once(spark, shop):
@@ -178,7 +179,8 @@ def test_a_push_waits_for_the_slower_stream(spark, shop):
     drain = partial(escalate_unclicked, spark, *tables, checkpoint, DRAIN, lateness=no_grace)
     emails = [message("opened"), message("opened"), message("clicked"), message("recent", at(days=3))]
     deliver(shop.ledger.location, schemas.ACTION, emails)
-    deliver(shop.engagement.location, schemas.ENGAGEMENT, [touch(name, "open", at(5)) for name in ("opened", "clicked")])
+    opens = [touch(name, "open", at(5)) for name in ("opened", "clicked")]
+    deliver(shop.engagement.location, schemas.ENGAGEMENT, opens)
     drain().awaitTermination()
     assert shop.due_pushes.read_or_empty(spark).isEmpty()
 
