@@ -120,30 +120,31 @@ def clock_errors(raw: DataFrame, tolerance: timedelta = timedelta(minutes=10)) -
     return sessions.where(is_fast | is_slow).select(*CART_KEY, "records", "first_seen", ahead)
 
 
-def _json_type(kind: Column) -> Column:
-    """The JSON name for the first word of a Spark type."""
-    return (
-        F.when(kind.isNull() | (kind == "VOID"), "null")
-        .when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
-        .otherwise("number")
-    )
+def _json_type(text: Column) -> Column:
+    """The type of a JSON value, from the first character of its text. Strings must begin with an s."""
+    initials = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
+    named = (F.when(text.startswith(initial), name) for initial, name in initials.items())
+    return F.coalesce(*named, F.when(text.isNull(), "null").otherwise("number"))
 
 
 def payload_members(raw: DataFrame) -> DataFrame:
     """Which top-level members and JSON types senders use, how often, since when, and whether cleaning reads them."""
-    kinds = F.transform_values("body", lambda _, value: F.substring_index(F.schema_of_variant(value), "<", 1))
-    members = F.transform(
-        "kinds", lambda kind: F.struct(kind["key"].alias("member_name"), _json_type(kind["value"]).alias("json_type"))
-    )
+    # Read as text, "12" and 12 look the same. So every string in the payload, names too, first gets a leading s.
+    marked = raw.withColumn("raw_event", F.regexp_replace("raw_event", r'"((?:[^"\\]++|\\.)*+")', '"s$1'))
+
+    def member(entry: Column) -> Column:
+        name = F.substr(entry["key"], F.lit(2))
+        return F.struct(name.alias("member_name"), _json_type(entry["value"]).alias("json_type"))
+
     # Most payloads have one of a few shapes, so shapes are counted first and only then split into members.
     shapes = pin(
-        open_payloads(raw, "map<string,variant>")
+        open_payloads(marked, "map<string,string>")
         .where(F.col("body").isNotNull())
-        .groupBy(F.map_entries(kinds).alias("kinds"))
+        .groupBy(F.transform(F.map_entries("body"), member).alias("members"))
         .agg(F.count("*").alias("n"), F.min("kafka_timestamp").alias("since"), F.max("kafka_timestamp").alias("until"))
     )
     return (
-        shapes.select(F.inline(F.array_distinct(members)), "n", "since", "until")
+        shapes.select(F.inline(F.array_distinct("members")), "n", "since", "until")
         .groupBy("member_name", "json_type")
         .agg(F.sum("n").alias("records"), F.min("since").alias("first_seen"), F.max("until").alias("last_seen"))
         .select(

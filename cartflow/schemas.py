@@ -47,6 +47,8 @@ EVENT = _schema(
 
 CLEAN_EVENT = _schema(*EVENT, layer=_TEXT, processed_at=_TIME)
 
+STORED_EVENT = _schema(*CLEAN_EVENT, unfiled_type=_TEXT)
+
 _CART_TOTALS = _schema(
     session_id=_TEXT, user_id=_TEXT, cart_value=_DOUBLE, item_count=_LONG, first_add_time=_TIME, last_event_time=_TIME
 )

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from hashlib import sha256
+from secrets import randbits
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartflow.algorithms.joins import covering_ranges, unseen, without_keys
+from cartflow.algorithms.joins import covering_ranges, look_up, unseen, without_keys
 from cartflow.sources import files
 from cartflow.sources.scratch import pin, shared_folder
 
@@ -24,6 +25,10 @@ _NAME_OPTIONS = {"jdbc": "dbtable", "bigquery": "table"}
 # or a later run has already put it in place.
 _WHOLE, _PARTITIONS, _APPLIED = "replaces-table", "replaces-partitions", "applied"
 
+# Jobs park their tasks' files in a folder named after this number, which is otherwise always 0. A job would then
+# also publish whatever a killed one had parked there, and so double those rows.
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+
 Change = Callable[[DataFrame], DataFrame]
 
 
@@ -65,8 +70,7 @@ class Table:
         staged = self._staged(spark, stage)
         if scope == _WHOLE:
             return staged
-        untouched = self._stored(spark).join(staged.select(self.partition_by).distinct(), self.partition_by, "anti")
-        return staged.unionByName(untouched)
+        return staged.unionByName(self._by_staged_partition(self._stored(spark), stage, "anti"))
 
     def read_or_empty(self, spark: SparkSession) -> DataFrame:
         """Like ``read``, for a table that no run may have written yet."""
@@ -88,7 +92,11 @@ class Table:
         return self._as_read(self._declare(reader).load(location))
 
     def append(self, rows: DataFrame) -> None:
-        self.finish_rewrite(rows.sparkSession)
+        """Add rows. A rewrite of other partitions may be under way meanwhile, and is left to itself."""
+        spark = rows.sparkSession
+        stage, scope = self._unfinished_rewrite(spark) or (None, None)
+        if scope == _WHOLE or (scope == _PARTITIONS and not self._by_staged_partition(rows, stage, "semi").isEmpty()):
+            self.finish_rewrite(spark)
         self._write(rows, "append")
 
     def replace(self, rows: DataFrame) -> None:
@@ -183,6 +191,11 @@ class Table:
     def _staged(self, spark: SparkSession, stage: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(f"{stage}/rows")
 
+    def _by_staged_partition(self, rows: DataFrame, stage: str, how: str) -> DataFrame:
+        """The rows that lie in a staged partition ("semi"), or in none ("anti")."""
+        partitions = pin(self._staged(rows.sparkSession, stage).select(self.partition_by).distinct())
+        return look_up(rows, partitions, [self.partition_by], how)
+
     def _stored(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.options(**self._connector_options())
         if self.format == CATALOG:
@@ -192,12 +205,20 @@ class Table:
     def _declare(self, reader):
         """Set the format, and the schema where the source is bare files that have none of their own."""
         reader = reader.format(self.format)
-        return reader.schema(self.schema) if self.is_folder and self.format != "delta" else reader
+        return reader.schema(self._stored_schema) if self.is_folder and self.format != "delta" else reader
 
     def _connector_options(self) -> dict[str, str]:
         name = {_NAME_OPTIONS[self.format]: self.location} if self.format in _NAME_OPTIONS else {}
         return {**self.options, **name}
 
+    @property
+    def _stored_schema(self) -> StructType:
+        """With the next two methods, lets a partitioned table keep its rows in another shape than it declares."""
+        return self.schema
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _as_read(self, rows: DataFrame) -> DataFrame:
         return self._conform(rows)
 
@@ -219,7 +240,7 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str] | None = None) -> None:
         partition = [self.partition_by] if self.partition_by and self.format not in _NAME_OPTIONS else []
-        rows = self._conform(rows)
+        rows = self._as_stored(self._conform(rows)) if partition else self._conform(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partition, self.sort_by)
         writer = rows.write.mode(mode).options(**{**self._connector_options(), **(options or {})})
@@ -227,5 +248,7 @@ class Table:
             writer = writer.partitionBy(*partition)
         if self.format == CATALOG:
             writer.saveAsTable(self.location)
+        elif self.is_folder:
+            writer.option(_ATTEMPT_OPTION, randbits(31)).format(self.format).save(self.location)
         else:
-            writer.format(self.format).save(self.location if self.is_folder else None)
+            writer.format(self.format).save(None)

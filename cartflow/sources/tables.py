@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow import schemas
+from cartflow.functions.funnel import STEPS, is_type
 from cartflow.sources import files
 from cartflow.sources.table import Table
 
@@ -26,19 +27,35 @@ class QuarantineTable(Table):
 
 
 class CleanTable(Table):
-    """Typed events, one per key. Files are sorted by time, so that a merge reads only the days that it needs."""
+    """Typed events, one per key. Files are sorted by time, so that a merge reads only the days that it needs.
+
+    Senders choose the event type, and one that no folder can be named after would fail every write. Such events go
+    to the null partition, with their type in the extra column ``unfiled_type``, and reading puts it back.
+    """
 
     schema = schemas.CLEAN_EVENT
     key = schemas.EVENT_KEY
     partition_by = "event_type"
     sort_by = "event_timestamp"
 
+    _stored_schema = schemas.STORED_EVENT
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        kind = F.col("event_type")
+        fits = is_type(*STEPS) | kind.rlike(r"\A[A-Za-z0-9][\w-]{0,63}\z")
+        return rows.withColumns({"event_type": F.when(fits, kind), "unfiled_type": F.when(~fits, kind)})
+
     def _as_read(self, rows: DataFrame) -> DataFrame:
-        """Spark files an empty partition value under null. A clean event's type is never null, so it was empty."""
         null_partition = f"{self.location}/event_type=__HIVE_DEFAULT_PARTITION__"
-        if not self.is_folder or files.exists(rows.sparkSession, null_partition):
-            rows = rows.withColumn("event_type", F.coalesce("event_type", F.lit("")))
-        return super()._as_read(rows)
+        if "unfiled_type" not in rows.columns:
+            return self._conform(rows)
+        if rows.isStreaming:
+            return self._conform(rows.withColumn("event_type", F.coalesce("event_type", "unfiled_type")))
+        if self.is_folder and not files.exists(rows.sparkSession, null_partition):
+            return self._conform(rows.drop("unfiled_type"))
+        # As two scans, because a filter on a coalesced type could prune no partition.
+        unfiled = rows.where(F.isnull("event_type")).withColumn("event_type", F.col("unfiled_type"))
+        return self._conform(rows.where(F.isnotnull("event_type")).union(unfiled))
 
 
 class CartsTable(Table):

@@ -11,6 +11,7 @@ from cartflow import schemas
 from cartflow.jobs.cleaning import merge_new_events, quarantine_rejects, rebuild_clean_table
 from cartflow.operators.cleaning import clean_events, deduplicate, parse_events, rejected_records
 from cartflow.operators.landing import encode_events, to_raw
+from cartflow.operators.quality import payload_members
 from tests.support import START, assert_same_rows, at, event, frame, landed, payload, record, rows_of, values
 
 
@@ -150,3 +151,11 @@ def test_quarantine_keeps_repeats_but_a_rerun_adds_none(spark, shop):
     for _ in range(2):
         quarantine_rejects(spark, shop.raw, shop.quarantine)
     assert values(shop.quarantine.read(spark)) == [(0, 1, "junk", "not_an_object")] * 2
+
+
+def test_member_types_are_told_apart_whatever_the_values_look_like(spark):
+    text = r'{"a": "12", "b": 1e400, "c": "{\"", "d": {"x": 1, "x": 2}, "\"": "", "": null, "e": ["s"], "f": false}'
+    raw = frame(spark, schemas.RAW_RECORD, [landed(0, text), landed(1, "{}"), landed(2, text[:-1])])
+    kinds = {"a": "string", "b": "number", "c": "string", "d": "object", "e": "array", "f": "boolean"}
+    expected = sorted((name, kind, 0.5) for name, kind in (kinds | {'"': "string", "": "null"}).items())
+    assert values(payload_members(raw), "member_name", "json_type", "share") == expected

@@ -17,7 +17,7 @@ from cartflow.sources.event_log import KafkaLog, from_kafka_columns
 from cartflow.sources.scratch import shared_folder
 from cartflow.sources.table import Table
 from cartflow.sources.tables import CartsTable, CleanTable
-from tests.support import START, at, cart, event, frame, landed, message, record, values
+from tests.support import START, at, cart, deliver, event, frame, landed, message, record, values
 
 
 class Stopped(Exception):
@@ -105,6 +105,38 @@ def test_a_stop_during_compaction_loses_and_doubles_nothing(spark, shop, scatter
     assert [files for _, files, _ in values(file_counts(spark, shop.raw))] == [1, 1, 1]
 
 
+def test_landing_on_the_open_day_does_not_interfere_with_a_compaction_under_way(spark, shop, scattered_raw):
+    def land(offset, day):
+        shop.raw.append(frame(spark, schemas.RAW_RECORD, [landed(offset, "new", at(days=day))]))
+
+    with stopped_while_overwriting():
+        compact_raw(spark, shop.raw, before=date(2025, 3, 5))
+    compacting = set(Path(shop.raw.location).glob("*=2025-03-0[34]/*"))
+    land(100, day=2)
+    assert set(Path(shop.raw.location).glob("*=2025-03-0[34]/*")) == compacting
+    land(101, day=0)
+    stored = values(spark.read.parquet(shop.raw.location))
+    assert stored[:-2] == scattered_raw and [offset for offset, *_ in stored[-2:]] == [100, 101]
+
+
+def test_files_left_by_a_killed_write_are_not_published_by_the_next(spark, shop):
+    shop.ledger.append(frame(spark, schemas.ACTION, [message("earlier")]))
+    # Where Spark keeps the output of a finished task until its job commits.
+    parked = f"{shop.ledger.location}/_temporary/0/task_202503031000_0001_m_000000"
+    deliver(parked, schemas.ACTION, [message("cut off")])
+    shop.ledger.insert_missing(frame(spark, schemas.ACTION, [message("cut off")]))
+    assert values(shop.ledger.read(spark), "session_id") == [("cut off",), ("earlier",)]
+
+
+def test_event_types_that_no_folder_can_be_named_after_are_kept(spark, shop):
+    # Deliberately hostile types.
+    types = sorted(["", " padded ", "..", "a/b=c%20", "x" * 400, "ü中", "a\0b", "__HIVE_DEFAULT_PARTITION__", "fine"])
+    events = frame(spark, schemas.CLEAN_EVENT, [event("s", event_type) for event_type in types])
+    for _ in range(2):
+        shop.events.insert_missing(events)
+    assert values(shop.events.read(spark), "event_type") == [(event_type,) for event_type in types]
+
+
 def test_backfill_goes_by_position_and_keeps_old_repeats(spark, shop):
     shop.raw.replace(frame(spark, schemas.RAW_RECORD, [landed(7, "old")] * 2))
     shop.log.append(frame(spark, schemas.LOG_RECORD, [record(7, "x"), record(7, "x", partition=1), record(3, "old")]))
