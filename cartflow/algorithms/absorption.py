@@ -39,6 +39,8 @@ def success_chance(
     blocks = max(1, math.ceil(moves.count() / moves_per_block))
     totals = moves.groupBy("state").agg(F.sum("count").alias("moves"))
     shares = moves.join(totals, "state").withColumn("share", F.col("count") / F.col("moves"))
+    if blocks > 1:
+        shares = pin(shares)
 
     def block_of(state: str) -> Column:
         return F.pmod(F.xxhash64(neighbourhood(F.col(state))), F.lit(blocks))

@@ -61,8 +61,10 @@ def event_time(text: Column, payload: Column) -> Column:
     seconds = F.translate(part(3, "00"), ",", ".")
     completed = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), F.lit(":"), seconds, part(4, "Z"))
     is_epoch = text.rlike(_EPOCH_SECONDS) & (F.abs(text.try_cast("long")) <= _LAST_EPOCH_SECOND)
+    # What senders nearly always write is recognised without a regular expression.
+    is_usual = text.startswith("20") & (F.substring(text, 20, 1) == ".") & (F.substring(text, 27, 7) == "+00:00")
     return (
-        F.when(text.rlike(_FULL_TIME), text.try_cast("timestamp_ltz"))
+        F.when(is_usual | text.rlike(_FULL_TIME), text.try_cast("timestamp_ltz"))
         .when(is_epoch, F.timestamp_seconds(_reread(payload, "timestamp", "long")))
         .when(text.rlike(_SHORT_TIME), completed.try_cast("timestamp_ltz"))
     )
@@ -70,7 +72,7 @@ def event_time(text: Column, payload: Column) -> Column:
 
 def event_price(number: Column, payload: Column) -> Column:
     """A price member as read, except that "+INF" and the like are words, which Spark would take for infinity."""
-    is_word = (F.abs(number) == float("inf")) & _reread(payload, "price", "string").rlike(r"\A\+|INF")
+    is_word = F.abs(number).eqNullSafe(float("inf")) & _reread(payload, "price", "string").rlike(r"\A\+|INF")
     return F.when(is_word, None).otherwise(number)
 
 

@@ -51,12 +51,16 @@ class KafkaLog:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read_options(self) -> dict[str, str]:
-        """Start at the oldest record, and carry on past offsets that retention has already removed."""
+        """Start at the oldest record, and carry on past offsets that retention has already removed.
+
+        A backlog is cut into tasks by its size, so that a topic's few partitions don't set the parallelism.
+        """
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "maxRecordsPerPartition": "1000000",
             **self.options,
         }
 

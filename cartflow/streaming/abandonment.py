@@ -21,10 +21,9 @@ from cartflow.operators.recovery import with_offer
 from cartflow.operators.sessions import abandoned_bursts
 from cartflow.schemas import CART_KEY, EVENT_KEY
 from cartflow.sources.event_log import EventLog
-from cartflow.sources.scratch import pin
 from cartflow.sources.tables import BurstsTable, CleanTable, Ledger
 from cartflow.streaming.clock import CLOCK, with_clock
-from cartflow.streaming.runner import EVERY_30_SECONDS, start
+from cartflow.streaming.runner import EVERY_30_SECONDS, start_stateful
 
 GAP = timedelta(minutes=30)
 LATENESS = timedelta(minutes=10)
@@ -42,13 +41,8 @@ def detect_abandonment(
     """Append each burst of activity that leaves a cart, once ``gap`` and ``lateness`` have passed, and forget it."""
     events = source.read_stream(spark).where(is_timed())
     events = with_clock(events, "event_timestamp", "processed_at", lateness, checkpoint)
-
-    def append(batch: DataFrame, _: int) -> None:
-        bursts = pin(batch)
-        if not bursts.isEmpty():
-            target.insert_missing(bursts.hint("rebalance"))
-
-    return start(abandoned_bursts(events, gap, CLOCK), append, checkpoint, trigger)
+    bursts = abandoned_bursts(events, gap, CLOCK)
+    return start_stateful(bursts, lambda closed: target.insert_missing(closed.hint("rebalance")), checkpoint, trigger)
 
 
 def dispatch_on_abandonment(
@@ -69,11 +63,9 @@ def dispatch_on_abandonment(
     events = with_clock(events, "event_timestamp", "kafka_timestamp", lateness, checkpoint)
     bursts = abandoned_bursts(deduplicate(events, [*EVENT_KEY, CLOCK]), gap, CLOCK)
 
-    def send(batch: DataFrame, _: int) -> None:
+    def send(closed: DataFrame) -> None:
         earliest = F.min(F.struct(F.col("last_event_time").alias("abandoned_at"), "cart_value", "attempts"))
-        carts = pin(batch.groupBy(*CART_KEY).agg(earliest.alias("burst")).select(*CART_KEY, "burst.*"))
-        if not carts.isEmpty():
-            actions = with_offer(outbox.missing(carts), rules.segment(stalled=F.col("attempts") > 0))
-            record_actions(actions, outbox, INITIAL)
+        carts = closed.groupBy(*CART_KEY).agg(earliest.alias("burst")).select(*CART_KEY, "burst.*")
+        record_actions(with_offer(outbox.missing(carts), rules.segment(stalled=F.col("attempts") > 0)), outbox, INITIAL)
 
-    return start(bursts, send, checkpoint, trigger)
+    return start_stateful(bursts, send, checkpoint, trigger)

@@ -36,7 +36,7 @@ from cartflow.sources.tables import (
     ProductCatalog,
     SessionHourParts,
 )
-from cartflow.streaming.runner import EVERY_30_SECONDS, start
+from cartflow.streaming.runner import EVERY_30_SECONDS, start, start_stateful
 
 
 def maintain_carts(
@@ -49,7 +49,7 @@ def maintain_carts(
     events = source.read_stream(spark).withColumn("seen_on", utc_date(F.current_timestamp()))
     sessions = session_totals(events, F.first("seen_on").alias("first_seen_date"))
     carts = sessions.where("add_count > 0").select(*cart_columns(), "first_seen_date", is_converted().alias("bought"))
-    return start(carts, lambda batch, _: target.upsert(pin(batch), F.col("bought")), checkpoint, trigger, "update")
+    return start_stateful(carts, lambda changes: target.upsert(changes, F.col("bought")), checkpoint, trigger, "update")
 
 
 def maintain_hourly_outcomes(
@@ -106,4 +106,4 @@ def maintain_category_funnel(
         )
         .withColumns({"window_start": F.col("window.start"), "week_start": week_start("window.start")})
     )
-    return start(funnel, lambda batch, _: target.upsert(pin(batch)), checkpoint, trigger, "update")
+    return start_stateful(funnel, target.upsert, checkpoint, trigger, "update")

@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cartflow.session import configured
+from cartflow.sources.scratch import pin
+
 # A trigger is an interval at which to run until stopped, or DRAIN: process what is there, and end.
 EVERY_30_SECONDS = "30 seconds"
 DRAIN = "drain"
@@ -27,15 +30,23 @@ def start(
 ) -> StreamingQuery:
     """Feed each micro-batch and its number to ``sink``. After a stop, the last batch may be fed again."""
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if trigger == DRAIN else writer.trigger(processingTime=trigger)
+    return (writer.trigger(availableNow=True) if trigger == DRAIN else writer.trigger(processingTime=trigger)).start()
+
+
+def start_stateful(
+    rows: DataFrame, sink: Callable[[DataFrame], None], checkpoint: str, trigger: str, output_mode: str = "append"
+) -> StreamingQuery:
+    """Like ``start``, for a stream that keeps state. ``sink`` gets the batches that have rows, and may reread them."""
+
+    def feed(batch: DataFrame, _: int) -> None:
+        output = pin(batch)
+        # Spark turns adaptive execution off for the sake of the state. That work is done, and sinks size files by it.
+        with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            if not output.isEmpty():
+                sink(output)
 
     # A stream copies the session's settings as it starts. Those that the caller has chosen are left alone.
-    conf = rows.sparkSession.conf
-    unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
-    try:
-        for name in unset:
-            conf.set(name, _STATE_SETTINGS[name])
-        return writer.start()
-    finally:
-        for name in unset:
-            conf.unset(name)
+    spark = rows.sparkSession
+    unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    with configured(spark, unset):
+        return start(rows, feed, checkpoint, trigger, output_mode)

@@ -26,7 +26,8 @@ from cartflow.algorithms.ordered import (
 from cartflow.algorithms.percentiles import exact_percentiles
 from cartflow.algorithms.spacing import space_out
 from cartflow.algorithms.trailing import Trailing, with_trailing
-from tests.support import at, configured, values
+from cartflow.session import configured
+from tests.support import at, values
 
 KEYS = ["hot", "hot", "hot", "", "a", "b", None]
 

@@ -200,6 +200,7 @@ def test_kafka_is_read_from_the_start_and_written_without_keys(spark, writes):
         "subscribe": "events",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "maxRecordsPerPartition": "1000000",
         "maxOffsetsPerTrigger": "1000",
     }
     columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"

@@ -139,6 +139,7 @@ def test_a_purchase_removes_a_live_cart_and_a_replay_counts_nothing_twice(spark,
     arrive(shop, event("a", "checkout_complete", at(days=-100)))
     drain().awaitTermination()
     assert shop.live_carts.read(spark).isEmpty()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_live_carts_equal_a_rebuild_however_the_batches_fall(spark, shop):
@@ -149,6 +150,7 @@ def test_live_carts_equal_a_rebuild_however_the_batches_fall(spark, shop):
     maintain_carts(spark, source, shop.live_carts, shop.checkpoint("carts"), DRAIN).awaitTermination()
     live = shop.live_carts.read(spark).drop("first_seen_date")
     assert values(live) == values(abandoned_carts(session_totals(shop.events.read(spark))), *live.columns)
+    assert len(live.inputFiles()) == shop.live_carts.read(spark).select("first_seen_date").distinct().count()
 
 
 def test_a_late_purchase_corrects_its_hour(spark, shop):
