@@ -98,7 +98,7 @@ def _job(spark: SparkSession, shop: Shop, args: argparse.Namespace) -> None:
         case "merge":
             merge_new_events(shop.raw.read(spark).where(is_recent), shop.events)
         case "catch-up":
-            catch_up(shop.raw.read(spark).where(is_recent), shop)
+            catch_up(shop.raw.read(spark).where(is_recent), shop, args.min_span_minutes)
         case "quarantine":
             quarantine_rejects(spark, shop.raw, shop.quarantine)
         case "repair":
@@ -110,7 +110,7 @@ def _job(spark: SparkSession, shop: Shop, args: argparse.Namespace) -> None:
         case "replay":
             replay_events(spark, shop.events, shop.log)
         case "upsert-carts":
-            upsert_carts(spark, shop.events, shop.carts)
+            upsert_carts(spark, shop.events, shop.carts, args.min_span_minutes)
         case "mark-sent":
             mark_dispatched(spark, shop.carts, shop.ledger)
         case "escalate":
@@ -212,7 +212,6 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "run the four stages, or chosen ones", {})
     run.add_argument("--stage", action="append", choices=STAGES, help="may be repeated; default: all")
-    run.add_argument("--min-span-minutes", type=float, default=0, help="ignore shorter sessions; default: none")
     run.add_argument("--holdout", type=float, default=0.0, help="share of shoppers who are never messaged")
     run.add_argument("--quiet", type=_minutes, help="minutes that must lie between two messages to one shopper")
 
@@ -235,6 +234,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="write the whole result to this new folder as Parquet")
     query.add_argument("--show", type=int, default=20, help="rows to print otherwise")
 
+    for sub in (run, job):
+        sub.add_argument("--min-span-minutes", type=float, default=0, help="ignore shorter sessions; default: none")
     for sub in (run, job, stream):
         sub.add_argument("--high", type=float, default=DEFAULT_RULES.high, help="carts above this get a discount")
         sub.add_argument("--low", type=float, default=DEFAULT_RULES.low, help="carts below this get a push")

@@ -92,18 +92,20 @@ def run_analysis(
     return summary
 
 
-def upsert_carts(spark: SparkSession, clean: CleanTable, carts: CartsTable) -> None:
+def upsert_carts(spark: SparkSession, clean: CleanTable, carts: CartsTable, min_span_minutes: float = 0) -> None:
     """Merge the clean table's sessions into the carts table, keeping sent flags and carts that have no events."""
     sessions = session_totals(clean.read(spark))
-    carts.rewrite(spark, lambda stored: merge_carts(stored, sessions))
+    carts.rewrite(spark, lambda stored: merge_carts(stored, sessions, min_span_minutes))
 
 
-def refresh_carts(touched: DataFrame, clean: CleanTable, targets: Sequence[CartsTable]) -> None:
+def refresh_carts(
+    touched: DataFrame, clean: CleanTable, targets: Sequence[CartsTable], min_span_minutes: float = 0
+) -> None:
     """Like ``upsert_carts``, for only the sessions that ``touched`` names. The rest of history isn't added up."""
     spark = touched.sparkSession
     sessions = pin(session_totals(events_of(clean.read(spark), touched)))
     for carts in targets:
-        carts.rewrite(spark, lambda stored: merge_carts(stored, sessions))
+        carts.rewrite(spark, lambda stored: merge_carts(stored, sessions, min_span_minutes))
 
 
 def store_daily_audience(spark: SparkSession, clean: CleanTable, audience: DailyAudienceTable) -> None:

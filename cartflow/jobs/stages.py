@@ -41,11 +41,11 @@ def run_stages(
         dispatch(spark, shop.carts, shop.ledger, rules, limits)
 
 
-def catch_up(records: DataFrame, shop: Shop) -> None:
+def catch_up(records: DataFrame, shop: Shop, min_span_minutes: float = 0) -> None:
     """Bring the clean table and the carts up to date with recent raw ``records``, without rebuilding either.
 
     The carts to revisit are taken from the records, and not from what the merge inserted, so a run that stops
     between the two steps is completed by the next. Hourly statistics wait for the next full analysis.
     """
     merge_new_events(records, shop.events)
-    refresh_carts(parse_events(records, CART_KEY), shop.events, [shop.lake_carts, shop.carts])
+    refresh_carts(parse_events(records, CART_KEY), shop.events, [shop.lake_carts, shop.carts], min_span_minutes)

@@ -186,13 +186,13 @@ def run_summary(sessions: DataFrame, min_span_minutes: float = 0) -> DataFrame:
     )
 
 
-def merge_carts(stored: DataFrame, sessions: DataFrame) -> DataFrame:
+def merge_carts(stored: DataFrame, sessions: DataFrame, min_span_minutes: float = 0) -> DataFrame:
     """The carts table after ``session_totals`` are merged in.
 
     A purchase removes its cart. An abandoned session replaces its cart except for the sent flag, or is new and
     pending. Carts that the sessions say nothing about stay as they are.
     """
-    fresh = sessions.where(is_abandoned() | is_converted()).select(
+    fresh = sessions.where((is_abandoned() & spans_at_least(min_span_minutes)) | is_converted()).select(
         *CART_KEY, is_converted().alias("bought"), F.struct(*_published_columns()).alias("fresh")
     )
     both = stored.select(*CART_KEY, F.struct(*CART.names).alias("stored")).join(fresh, CART_KEY, "full")

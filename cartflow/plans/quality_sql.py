@@ -78,3 +78,8 @@ SELECT user_id, session_id, event_type, event_timestamp, list_sort(list_distinct
        count(*) AS records
 FROM keyed GROUP BY ALL HAVING count(DISTINCT product_id) > 1
 """
+
+ROWS_PER_ID = """
+SELECT name, value, count(*), (SELECT count(*) FROM cart_events) AS total
+FROM (UNPIVOT cart_events ON user_id, session_id, product_id) GROUP BY 1, 2
+"""

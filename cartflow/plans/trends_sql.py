@@ -1,6 +1,6 @@
-"""The exact trend queries in SQL."""
+"""The trend queries in SQL."""
 
-from cartflow.plans.shared_sql import SESSIONS
+from cartflow.plans.shared_sql import EVENTS, SESSIONS
 
 DAILY_OUTCOMES = f"""
 WITH {SESSIONS},
@@ -61,3 +61,25 @@ SELECT timezone('UTC', hour) AS hour_start, started, dropped, round(rate::DECIMA
        coalesce(z_score >= 3, false) AS alert
 FROM rates
 """
+
+# The exact figures that the sketches estimate.
+EXACT_HOURLY_AUDIENCE = f"""
+WITH {EVENTS}
+SELECT hour(utc), count(*), count(DISTINCT session_id), count(DISTINCT user_id),
+       count(DISTINCT session_id) FILTER (step = 2)
+FROM ev GROUP BY 1 ORDER BY 1
+"""
+
+EXACT_ROLLING_AUDIENCE = f"""
+WITH {SESSIONS},
+carts AS (SELECT timezone('UTC', last_time)::DATE AS day, user_id FROM sessions WHERE abandoned)
+SELECT today, count(*) FILTER (day = today), count(DISTINCT user_id) FILTER (day = today),
+       count(DISTINCT user_id) FILTER (day > today - 7), count(DISTINCT user_id)
+FROM (SELECT DISTINCT day AS today FROM carts) JOIN carts ON day BETWEEN today - 27 AND today
+GROUP BY 1 ORDER BY 1
+"""
+
+SORTED_WEEKLY_VALUES = """
+SELECT date_trunc('week', timezone('UTC', abandoned_at))::DATE, list(cart_value ORDER BY cart_value)
+FROM published_carts WHERE isfinite(cart_value) GROUP BY 1 ORDER BY 1
+"""

@@ -76,8 +76,7 @@ class Table:
         """Like ``read``, for a table that no run may have written yet."""
         if self.exists(spark):
             return self.read(spark)
-        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-        return spark.range(0).select(*nulls).where(F.lit(False))
+        return spark.range(0).limit(0).to(self.schema)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The table as a stream, from its first row. Options such as ``maxFilesPerTrigger`` set the pace."""
@@ -157,7 +156,7 @@ class Table:
         ``partitions`` of a folder, only those are read and written. ``arrange`` lays the rows out in files.
         """
         self.finish_rewrite(spark)
-        stored, scope = self._stored(spark), _WHOLE
+        stored, scope = self.read_or_empty(spark), _WHOLE
         if partitions is not None and self.is_folder:
             stored, scope = stored.where(F.col(self.partition_by).isin(partitions)), _PARTITIONS
         with files.working_folder(spark, self._staging_area(spark)) as stage:
@@ -224,11 +223,9 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns, in their order and types."""
-        if rows.dtypes == [(column.name, column.dataType.simpleString()) for column in self.schema]:
-            return rows
-        absent = set(self.optional) - set(rows.columns)
-        values = {name: F.lit(None) if name in absent else F.col(name) for name in self.schema.names}
-        return rows.select(*(values[column.name].cast(column.dataType).alias(column.name) for column in self.schema))
+        if absent := set(self.schema.names) - set(self.optional) - set(rows.columns):
+            raise ValueError(f"rows of {self.location} lack the columns {sorted(absent)}")
+        return rows.to(self.schema)
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         options = {}

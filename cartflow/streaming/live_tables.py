@@ -1,7 +1,8 @@
 """Tables that are kept current as clean events arrive.
 
 Each micro-batch stores finished figures under their key, never increments, so replaying it changes nothing. It
-rewrites only the partitions that it touches.
+rewrites only the partitions that it touches. The clean table must only be appended to: after a rebuild, all its
+events would arrive a second time.
 """
 
 from __future__ import annotations

@@ -95,6 +95,10 @@ def frame(spark: SparkSession, schema: StructType, rows: Iterable[Mapping]) -> D
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def raw_of(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
+    return frame(spark, schemas.RAW_RECORD, (landed(offset, text) for offset, text in enumerate(texts)))
+
+
 def deliver(folder: Path | str, schema: StructType, rows: Iterable[Mapping]) -> None:
     """Add one Parquet file to a folder."""
     folder = Path(folder)

@@ -12,11 +12,7 @@ from cartflow.jobs.cleaning import merge_new_events, quarantine_rejects, rebuild
 from cartflow.operators.cleaning import clean_events, deduplicate, parse_events, rejected_records
 from cartflow.operators.landing import encode_events, to_raw
 from cartflow.operators.quality import payload_members
-from tests.support import START, assert_same_rows, at, event, frame, landed, payload, record, rows_of, values
-
-
-def raw_of(spark, texts):
-    return frame(spark, schemas.RAW_RECORD, (landed(offset, text) for offset, text in enumerate(texts)))
+from tests.support import START, assert_same_rows, at, event, frame, landed, payload, raw_of, record, rows_of, values
 
 
 def parsed(spark, member, cases, column=None):
@@ -155,7 +151,7 @@ def test_quarantine_keeps_repeats_but_a_rerun_adds_none(spark, shop):
 
 def test_member_types_are_told_apart_whatever_the_values_look_like(spark):
     text = r'{"a": "12", "b": 1e400, "c": "{\"", "d": {"x": 1, "x": 2}, "\"": "", "": null, "e": ["s"], "f": false}'
-    raw = frame(spark, schemas.RAW_RECORD, [landed(0, text), landed(1, "{}"), landed(2, text[:-1])])
+    raw = raw_of(spark, [text, "{}", text[:-1]])
     kinds = {"a": "string", "b": "number", "c": "string", "d": "object", "e": "array", "f": "boolean"}
     expected = sorted((name, kind, 0.5) for name, kind in (kinds | {'"': "string", "": "null"}).items())
     assert values(payload_members(raw), "member_name", "json_type", "share") == expected

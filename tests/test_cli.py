@@ -1,9 +1,12 @@
 """The command line, from the log to the reports."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from cartflow import schemas
-from cartflow.cli import JOBS, STREAMS, main
+from cartflow.cli import JOBS, STREAMS, main, named_queries
 from cartflow.jobs.stages import run_stages
 from cartflow.sources.tables import CartsTable, CleanTable
 from tests.support import at, deliver, event, frame, payload, record, touch, values
@@ -67,3 +70,11 @@ def test_a_query_takes_settings_and_configured_tables(spark, shop, tmp_path):
 def test_an_unknown_stage_is_refused(spark, shop):
     with pytest.raises(ValueError, match="polish"):
         run_stages(spark, shop, ["polish"])
+
+
+def test_the_documentation_lists_every_query_job_and_stream():
+    root = Path(__file__).parents[1]
+    listing, readme = ((root / name).read_text(encoding="utf-8") for name in ("docs/queries.md", "README.md"))
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(named_queries())
+    assert set(re.findall(r"`job ([\w-]+)`", readme)) == set(JOBS)
+    assert set(re.findall(r"`stream ([\w-]+)`", readme)) == set(STREAMS)

@@ -12,14 +12,19 @@ import pytest
 from cartflow import schemas
 from cartflow.models.recommendations import recommend
 from cartflow.models.segments import segment
-from cartflow.plans import predictions
-from cartflow.plans.shared_sql import SESSIONS
+from cartflow.plans import predictions, predictions_sql
 from cartflow.sources.shop import Shop
 from tests.awkward_shop import awkward_tables
-from tests.support import at, event, frame, message, run_sql, values, write_shop
+from tests.support import assert_same_rows, at, event, frame, message, rows_of, run_sql, values, write_shop
 
 MARCH_24, MARCH_31, APRIL_7 = (datetime(2025, *day, tzinfo=UTC) for day in ((3, 24), (3, 31), (4, 7)))
 BEHAVIOUR = ["sessions", "views", "adds", "checkout_starts", "checkouts"]
+FACTS = {
+    predictions.predict_abandonment: predictions_sql.LATER_CART_OUTCOMES,
+    predictions.predict_message_click: predictions_sql.LATER_MESSAGE_CLICKS,
+    predictions.segment_shoppers: predictions_sql.SHOPPER_BEHAVIOUR,
+    predictions.forecast_abandoned_carts: predictions_sql.ABANDONED_IN_FORECAST_WEEK,
+}
 
 
 def area_under_curve(scores, labels):
@@ -27,10 +32,15 @@ def area_under_curve(scores, labels):
     return (scores.rank()[labels].sum() - yes * (yes + 1) / 2) / (yes * no)
 
 
+@pytest.mark.parametrize("query", FACTS, ids=lambda query: query.__name__)
+def test_the_facts_beside_a_prediction_match_sql(spark, any_shop, query):
+    expected = run_sql(any_shop, FACTS[query])
+    assert_same_rows(rows_of(query(spark, any_shop).select(*expected.column_names)), expected.to_pylist())
+
+
 def test_abandonment_risk_ranks_and_is_calibrated(spark, medium_shop):
     scored = predictions.predict_abandonment(spark, medium_shop).toArrow().to_pandas()
-    labels = f"WITH {SESSIONS} SELECT session_id, user_id, abandoned FROM sessions WHERE first_add >= '{MARCH_31}'"
-    expected = run_sql(medium_shop, labels).to_pandas()
+    expected = run_sql(medium_shop, predictions_sql.LATER_CART_OUTCOMES).drop_columns("first_add_at").to_pandas()
     assert len(scored) == len(expected) == len(scored.merge(expected)) >= 900
     assert area_under_curve(scored.risk, scored.abandoned) >= 0.62
     assert abs(scored.risk.mean() - scored.abandoned.mean()) <= 0.08
@@ -66,18 +76,16 @@ def test_without_history_a_click_is_a_toss_up(spark, tmp_path):
     assert values(predictions.predict_message_click(spark, shop), "click_chance") == [(pytest.approx(0.5),)]
 
 
-def touches(data_dir, comparison):
-    statement = f"""
-        SELECT DISTINCT user_id, product_id FROM cart_events JOIN product_catalog USING (product_id)
-        WHERE event_type IN ('page_view', 'add_to_cart') AND event_timestamp {comparison} '{MARCH_31}'"""
+def touches(data_dir, later):
     touched = defaultdict(set)
-    for row in run_sql(data_dir, statement).to_pylist():
-        touched[row["user_id"]].add(row["product_id"])
+    for row in run_sql(data_dir, predictions_sql.TOUCHED_PRODUCTS).to_pylist():
+        if row["later"] == later:
+            touched[row["user_id"]].add(row["product_id"])
     return touched
 
 
 def test_recommendations_beat_the_most_popular_products(spark, large_shop):
-    before, after, listed = touches(large_shop, "<"), touches(large_shop, ">="), defaultdict(list)
+    before, after, listed = touches(large_shop, later=False), touches(large_shop, later=True), defaultdict(list)
     for user, rank, product, _ in values(predictions.recommend_recovery_products(spark, large_shop)):
         listed[user].append(product)
         assert rank == len(listed[user])
@@ -94,7 +102,7 @@ def first_new(products, known, count=10):
 
 
 def test_recommendations_are_the_top_of_the_full_ranking(spark, awkward_shop):
-    shop, before = Shop(awkward_shop), touches(awkward_shop, "<")
+    shop, before = Shop(awkward_shop), touches(awkward_shop, later=False)
     events, catalog = shop.events.read(spark), shop.catalog.read(spark)
     everything, best = (values(recommend(events, catalog, MARCH_31, count)) for count in (99, 2))
     untouched = Counter({user: 10 - len(known) for user, known in before.items()})
@@ -123,12 +131,8 @@ def test_few_kinds_of_shopper_fill_as_many_segments_as_they_can(spark, kinds):
 
 def test_the_forecast_beats_a_constant(spark, large_shop):
     week = predictions.forecast_abandoned_carts(spark, large_shop).toArrow().to_pandas()
-    statement = f"""
-        WITH {SESSIONS}, hours AS (SELECT (epoch(last_time) - {APRIL_7.timestamp()}) / 3600 AS hour
-                                   FROM sessions WHERE abandoned)
-        SELECT count(*) FILTER (hour >= -840 AND hour < 0) / 840, count(*) FILTER (hour >= 0 AND hour < 168)
-        FROM hours"""
-    constant, total = run_sql(large_shop, statement).to_pylist()[0].values()
+    constant = run_sql(large_shop, predictions_sql.MEAN_ABANDONED_PER_HOUR)["carts"][0].as_py()
+    total = sum(run_sql(large_shop, predictions_sql.ABANDONED_IN_FORECAST_WEEK)["actual"].to_pylist())
     assert len(week) == 168 and week.actual.sum() == total
     assert (week.forecast - week.actual).abs().sum() <= 0.7 * (constant - week.actual).abs().sum()
 

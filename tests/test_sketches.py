@@ -4,8 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from cartflow.plans import quality, trends
-from cartflow.plans.shared_sql import EVENTS, SESSIONS
+from cartflow.plans import quality, quality_sql, trends, trends_sql
 from tests.support import run_sql, values
 
 
@@ -24,30 +23,18 @@ def with_estimates(rows):
 
 
 def test_hourly_audience(spark, data_dir):
-    statement = f"""
-        WITH {EVENTS}
-        SELECT hour(utc), count(*), count(DISTINCT session_id), count(DISTINCT user_id),
-               count(DISTINCT session_id) FILTER (step = 2)
-        FROM ev GROUP BY 1 ORDER BY 1"""
-    assert values(trends.approx_hourly_sessions(spark, data_dir)) == with_estimates(exact(data_dir, statement))
+    truth = exact(data_dir, trends_sql.EXACT_HOURLY_AUDIENCE)
+    assert values(trends.approx_hourly_sessions(spark, data_dir)) == with_estimates(truth)
 
 
 def test_rolling_audience(spark, data_dir):
-    statement = f"""
-        WITH {SESSIONS},
-        carts AS (SELECT timezone('UTC', last_time)::DATE AS day, user_id FROM sessions WHERE abandoned)
-        SELECT today, count(*) FILTER (day = today), count(DISTINCT user_id) FILTER (day = today),
-               count(DISTINCT user_id) FILTER (day > today - 7), count(DISTINCT user_id)
-        FROM (SELECT DISTINCT day AS today FROM carts) JOIN carts ON day BETWEEN today - 27 AND today
-        GROUP BY 1 ORDER BY 1"""
-    assert values(trends.approx_rolling_abandoners(spark, data_dir)) == with_estimates(exact(data_dir, statement))
+    truth = exact(data_dir, trends_sql.EXACT_ROLLING_AUDIENCE)
+    assert values(trends.approx_rolling_abandoners(spark, data_dir)) == with_estimates(truth)
 
 
 def test_weekly_percentiles(spark, data_dir):
-    statement = """
-        SELECT date_trunc('week', timezone('UTC', abandoned_at))::DATE, list(cart_value ORDER BY cart_value)
-        FROM published_carts WHERE isfinite(cart_value) GROUP BY 1 ORDER BY 1"""
-    weeks, found = dict(exact(data_dir, statement)), values(trends.approx_cart_value_percentiles(spark, data_dir))
+    truth = exact(data_dir, trends_sql.SORTED_WEEKLY_VALUES)
+    weeks, found = dict(truth), values(trends.approx_cart_value_percentiles(spark, data_dir))
     percents = (10, 25, 50, 75, 90, 99)
     assert [row[:3] for row in found] == [(week, pct, len(weeks[week])) for week in weeks for pct in percents]
     for week, pct, count, value in found:
@@ -56,10 +43,8 @@ def test_weekly_percentiles(spark, data_dir):
 
 
 def test_heavy_ids(spark, data_dir):
-    statement = """
-        SELECT name, value, count(*), (SELECT count(*) FROM cart_events) AS total
-        FROM (UNPIVOT cart_events ON user_id, session_id, product_id) GROUP BY 1, 2"""
-    counts = {(column, value): (count, total) for column, value, count, total in exact(data_dir, statement)}
+    truth = exact(data_dir, quality_sql.ROWS_PER_ID)
+    counts = {(column, value): (count, total) for column, value, count, total in truth}
     found = values(quality.approx_heavy_ids(spark, data_dir))
     assert {key for key, (count, total) in counts.items() if count >= 0.004 * total} <= {row[:2] for row in found}
     for column, value, estimate, total_rows in found:

@@ -10,11 +10,7 @@ from cartflow.jobs.recovery import dispatch
 from cartflow.jobs.stages import catch_up, run_stages
 from cartflow.operators.quality import clock_errors
 from cartflow.operators.repair import repair_events
-from tests.support import at, deliver, event, frame, landed, payload, record, values
-
-
-def raw_of(spark, texts):
-    return frame(spark, schemas.RAW_RECORD, [landed(offset, text) for offset, text in enumerate(texts)])
+from tests.support import at, deliver, event, frame, landed, payload, raw_of, record, values
 
 
 def test_catching_up_after_a_stop_changes_only_touched_carts_and_keeps_their_flags(spark, shop):
@@ -72,3 +68,9 @@ def test_a_slow_clock_is_told_from_a_device_that_was_offline(spark):
     ]
     found = values(clock_errors(frame(spark, schemas.RAW_RECORD, rows)), "session_id", "seconds_ahead")
     assert dict(found) == pytest.approx({"fast": 3600, "slow": -7200})
+
+
+def test_catching_up_from_nothing_respects_the_minimum_span(spark, shop):
+    events = [event("brief", "add_to_cart"), event("long", "add_to_cart"), event("long", "cart_view", at(5))]
+    catch_up(raw_of(spark, map(payload, events)), shop, min_span_minutes=5)
+    assert values(shop.carts.read(spark), "session_id") == [("long",)]
