@@ -22,7 +22,10 @@ from cartflow.plans import (
     trends,
     trends_sql,
 )
-from tests.support import assert_same_rows, rows_of, run_sql
+from cartflow.schemas import EVENT_KEY
+from cartflow.sources.shop import Shop
+from tests.awkward_shop import awkward_tables
+from tests.support import SHOP_TABLES, assert_same_rows, deliver, rows_of, run_sql
 
 STATEMENTS = {
     ingestion.land_event_stream: ingestion_sql.LANDED_RECORDS,
@@ -116,6 +119,8 @@ UNSTATED = {
     ingestion.rebuild_clean_events: ["processed_at"],
 }
 
+STREAMED = [query for query in STATEMENTS if "stream" in query.__name__]
+
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, any_shop, query):
@@ -123,3 +128,22 @@ def test_query_matches_sql(spark, any_shop, query):
     expected = run_sql(any_shop, STATEMENTS[query])
     assert result.columns == expected.column_names
     assert_same_rows(rows_of(result), expected.to_pylist())
+
+
+@pytest.fixture(scope="module")
+def trickling_shop(awkward_shop, tmp_path_factory):
+    """The same rows, arriving in three batches that each hold part of every session and every hour."""
+    folder, rows, tables = tmp_path_factory.mktemp("trickling"), awkward_tables(), {}
+    for name in ("cart_topic", "cart_events", "recovery_ledger", "recovery_engagement"):
+        for part in range(3):
+            deliver(folder / name, SHOP_TABLES[name], rows[name][part::3])
+        tables[name] = {"location": str(folder / name), "options": {"maxFilesPerTrigger": "1"}}
+    return Shop(awkward_shop, tables)
+
+
+@pytest.mark.parametrize("query", STREAMED, ids=lambda query: query.__name__)
+def test_stream_matches_sql_however_it_is_cut(spark, trickling_shop, query):
+    expected = run_sql(trickling_shop.root, STATEMENTS[query])
+    # Of differing records with one key, cleaning keeps the one whose batch came first.
+    columns = EVENT_KEY if query is realtime.stream_clean_events else expected.column_names
+    assert_same_rows(rows_of(query(spark, trickling_shop).select(*columns)), expected.select(columns).to_pylist())
