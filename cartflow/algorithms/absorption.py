@@ -39,11 +39,16 @@ def success_chance(
     blocks = max(1, math.ceil(moves.count() / moves_per_block))
     totals = moves.groupBy("state").agg(F.sum("count").alias("moves"))
     shares = moves.join(totals, "state").withColumn("share", F.col("count") / F.col("moves"))
+    busiest = []
     if blocks > 1:
         shares = pin(shares)
+        by_traffic = totals.orderBy(F.desc("moves"), "state").select(F.xxhash64("state"))
+        busiest = [hashed for (hashed,) in by_traffic.take(math.isqrt(moves_per_block))]
 
     def block_of(state: str) -> Column:
-        return F.pmod(F.xxhash64(neighbourhood(F.col(state))), F.lit(blocks))
+        # Only much-travelled states can hold a walk for long, so as many of them as always fit share one block.
+        dealt = F.pmod(F.xxhash64(neighbourhood(F.col(state))), F.lit(blocks))
+        return F.when(F.xxhash64(state).isin(busiest), blocks).otherwise(dealt)
 
     ends = F.col("target").isNull()
     leaves = ~ends & (block_of("state") != block_of("target"))

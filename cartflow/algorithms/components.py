@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartflow.algorithms.joins import look_up
 from cartflow.session import shuffle_tasks
 from cartflow.sources.scratch import pin
 
@@ -19,9 +20,13 @@ def link_members(memberships: DataFrame, group: str, member: str) -> DataFrame:
     Returns ``member`` and ``root``, the smallest member of its component, for all members but the roots.
     """
     edges = pin(_edges(_with_smallest(memberships, group, member), member, "smallest"))
-    while not _are_stars(edges):
-        edges = pin(_small_star(_large_star(edges)))
-    return edges.select(F.col("high").alias(member), F.col("low").alias("root"))
+    # Most members hang on by a single edge. They connect nothing, so they sit the passes out.
+    leaves = pin(_hanging(edges).where("peers = 1").drop("peers"))
+    core = pin(edges.join(leaves, edges.columns, "anti"))
+    while not _hanging(core).where("peers > 1").isEmpty():
+        core = pin(_small_star(_large_star(core)))
+    attached = look_up(leaves, core.toDF("low", "root"), ["low"]).select("high", F.coalesce("root", "low"))
+    return core.union(attached).toDF(member, "root")
 
 
 def _edges(rows: DataFrame, high: str, low: str) -> DataFrame:
@@ -53,7 +58,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _edges(_with_smallest(edges, "high", "low").withColumn("moved", moved), "moved", "smallest")
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other neighbour."""
-    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("peers"), F.expr("any(peer < node) as leaf"))
-    return degrees.where("leaf and peers > 1").isEmpty()
+def _hanging(edges: DataFrame) -> DataFrame:
+    """Each node that has a smaller neighbour: its edge to the smallest, and its ``peers``, which is 1 in a star."""
+    nodes = _both_ways(edges).groupBy(F.col("node").alias("high"))
+    return nodes.agg(F.min("peer").alias("low"), F.count("*").alias("peers")).where("low < high")

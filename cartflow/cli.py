@@ -132,8 +132,8 @@ def _stream(spark: SparkSession, shop: Shop, args: argparse.Namespace) -> None:
         case "detect":
             query = detect_abandonment(spark, shop.events, shop.bursts, *progress, args.gap, args.lateness)
         case "dispatch":
-            rules = RecoveryRules(args.high, args.low)
-            query = dispatch_on_abandonment(spark, shop.log, shop.ledger, *progress, args.gap, args.lateness, rules)
+            policy = args.gap, args.lateness, RecoveryRules(args.high, args.low), args.holdout
+            query = dispatch_on_abandonment(spark, shop.log, shop.ledger, *progress, *policy)
         case "escalate":
             sources = shop.ledger, shop.engagement
             query = escalate_unclicked(spark, *sources, shop.due_pushes, *progress, lateness=args.lateness)
@@ -212,7 +212,6 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "run the four stages, or chosen ones", {})
     run.add_argument("--stage", action="append", choices=STAGES, help="may be repeated; default: all")
-    run.add_argument("--holdout", type=float, default=0.0, help="share of shoppers who are never messaged")
     run.add_argument("--quiet", type=_minutes, help="minutes that must lie between two messages to one shopper")
 
     job = command("job", _job, "run one upkeep job", JOBS)
@@ -234,6 +233,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="write the whole result to this new folder as Parquet")
     query.add_argument("--show", type=int, default=20, help="rows to print otherwise")
 
+    for sub in (run, stream):
+        sub.add_argument("--holdout", type=float, default=0.0, help="share of shoppers who are never messaged")
     for sub in (run, job):
         sub.add_argument("--min-span-minutes", type=float, default=0, help="ignore shorter sessions; default: none")
     for sub in (run, job, stream):

@@ -26,9 +26,8 @@ def session_hours(events: DataFrame) -> DataFrame:
     return session_totals(events, keys=["session_id", event_hour()])
 
 
-def count_outcomes(sessions: DataFrame, period: str) -> DataFrame:
-    """Sessions, outcomes and lost revenue per ``period``, from one row of totals per session and period."""
-    return sessions.groupBy(period).agg(
+def _count_outcomes(sessions: DataFrame) -> DataFrame:
+    return sessions.groupBy("hour").agg(
         F.count("*").alias("total_sessions"),
         F.count_if(is_abandoned()).alias("abandoned_sessions"),
         F.count_if(is_converted()).alias("converted_sessions"),
@@ -38,18 +37,18 @@ def count_outcomes(sessions: DataFrame, period: str) -> DataFrame:
 
 def sessions_by_hour(events: DataFrame) -> DataFrame:
     """Distinct session ids in each hour that has events."""
-    return count_outcomes(session_hours(events), "hour").select("hour", "total_sessions")
+    return _count_outcomes(session_hours(events)).select("hour", "total_sessions")
 
 
 def abandoned_by_hour(events: DataFrame) -> DataFrame:
     """Abandoned sessions and their value, for the hours that have any."""
     abandoned = session_hours(events).where(is_abandoned())
-    return count_outcomes(abandoned, "hour").select("hour", "abandoned_sessions", "revenue_lost")
+    return _count_outcomes(abandoned).select("hour", "abandoned_sessions", "revenue_lost")
 
 
 def converted_by_hour(events: DataFrame) -> DataFrame:
     """Sessions with a purchase, for the hours that have any."""
-    return count_outcomes(session_hours(events).where(is_converted()), "hour").select("hour", "converted_sessions")
+    return _count_outcomes(session_hours(events).where(is_converted())).select("hour", "converted_sessions")
 
 
 def hourly_stats(sessions: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def hourly_stats(sessions: DataFrame) -> DataFrame:
     """
     outcomes = ("abandoned_sessions", "converted_sessions", "revenue_lost")
     return (
-        count_outcomes(sessions, "hour")
+        _count_outcomes(sessions)
         .withColumns({name: F.when(F.isnull("hour"), 0).otherwise(F.col(name)) for name in outcomes})
         .withColumn("abandonment_rate", percent(F.col("abandoned_sessions"), F.col("total_sessions")))
         .select(*HOURLY_STATS.names)

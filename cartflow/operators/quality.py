@@ -137,14 +137,15 @@ def payload_members(raw: DataFrame) -> DataFrame:
         return F.struct(name.alias("member_name"), _json_type(entry["value"]).alias("json_type"))
 
     # Most payloads have one of a few shapes, so shapes are counted first and only then split into members.
+    initials = F.transform_values("body", lambda _, text: F.when(text < ":", "0").otherwise(F.substring(text, 1, 1)))
     shapes = pin(
         open_payloads(marked, "map<string,string>")
         .where(F.col("body").isNotNull())
-        .groupBy(F.transform(F.map_entries("body"), member).alias("members"))
+        .groupBy(F.map_entries(initials).alias("shape"))
         .agg(F.count("*").alias("n"), F.min("kafka_timestamp").alias("since"), F.max("kafka_timestamp").alias("until"))
     )
     return (
-        shapes.select(F.inline(F.array_distinct("members")), "n", "since", "until")
+        shapes.select(F.inline(F.array_distinct(F.transform("shape", member))), "n", "since", "until")
         .groupBy("member_name", "json_type")
         .agg(F.sum("n").alias("records"), F.min("since").alias("first_seen"), F.max("until").alias("last_seen"))
         .select(

@@ -46,7 +46,7 @@ def stream_hourly_outcomes(spark: SparkSession, source: ShopSource) -> DataFrame
     sandbox = Shop.sandbox(spark, "stream-hourly")
     target, checkpoint = sandbox.hour_outcomes, sandbox.checkpoint("hourly")
     maintain_hourly_outcomes(spark, Shop.of(source).events, target, checkpoint, DRAIN).awaitTermination()
-    return target.read_or_empty(spark).drop(target.partition_by)
+    return target.read_or_empty(spark).drop("lost_amount", "batch_id", target.partition_by)
 
 
 def stream_category_funnel(spark: SparkSession, source: ShopSource) -> DataFrame:

@@ -93,22 +93,14 @@ BURST = _schema(
 
 LIVE_CART = _schema(*_CART_TOTALS, first_seen_date=_DATE)
 
-SESSION_HOUR_PART = _schema(
-    hour_start=_TIME,
-    session_id=_TEXT,
-    batch_id=_LONG,
-    add_count=_LONG,
-    checkout_count=_LONG,
-    amount=T.DecimalType(38, 0),
-    week_start=_DATE,
-)
-
 HOUR_OUTCOME = _schema(
     hour_start=_TIME,
     total_sessions=_LONG,
     abandoned_sessions=_LONG,
     converted_sessions=_LONG,
     revenue_lost=_DOUBLE,
+    lost_amount=T.DecimalType(38, 0),
+    batch_id=_LONG,
     week_start=_DATE,
 )
 

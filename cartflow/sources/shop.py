@@ -14,8 +14,17 @@ from cartflow.sources.scratch import new_folder
 from cartflow.sources.table import Table
 
 
-def _table(kind: type[Table], name: str) -> property:
-    return property(lambda shop: kind(**{"location": shop.path(f"{name}.parquet"), **shop.tables.get(name, {})}))
+@dataclass(frozen=True)
+class _Named:
+    """An attribute that gives a shop's table of this kind and name."""
+
+    kind: type[Table]
+    name: str
+
+    def __get__(self, shop: Shop | None, owner: type | None = None):
+        if shop is None:
+            return self
+        return self.kind(**{"location": shop.path(f"{self.name}.parquet"), **shop.tables.get(self.name, {})})
 
 
 @dataclass(frozen=True)
@@ -26,26 +35,32 @@ class Shop:
     tables: Mapping[str, Mapping[str, Any]] = field(default_factory=dict, repr=False)
     kafka: KafkaLog | None = None
 
-    log_files = _table(FileLog, "cart_topic")
-    raw = _table(kinds.RawTable, "cart_raw")
-    quarantine = _table(kinds.QuarantineTable, "rejected_records")
-    events = _table(kinds.CleanTable, "cart_events")
-    catalog = _table(kinds.ProductCatalog, "product_catalog")
-
-    lake_carts = _table(kinds.CartsTable, "abandoned_carts")
-    lake_hourly = _table(kinds.HourlyTable, "hourly_stats")
-    carts = _table(kinds.CartsTable, "published_carts")
-    hourly = _table(kinds.HourlyTable, "published_hourly_stats")
-    daily_audience = _table(kinds.DailyAudienceTable, "daily_audience")
-
-    ledger = _table(kinds.Ledger, "recovery_ledger")
-    engagement = _table(kinds.EngagementTable, "recovery_engagement")
-
-    bursts = _table(kinds.BurstsTable, "abandoned_bursts")
-    live_carts = _table(kinds.LiveCartsTable, "live_carts")
-    hour_outcomes = _table(kinds.HourOutcomesTable, "hour_outcomes")
-    category_funnel = _table(kinds.CategoryFunnelTable, "category_funnel")
-    due_pushes = _table(kinds.DuePushesTable, "due_pushes")
+    log_files = _Named(FileLog, "cart_topic")
+    raw = _Named(kinds.RawTable, "cart_raw")
+    quarantine = _Named(kinds.QuarantineTable, "rejected_records")
+    events = _Named(kinds.CleanTable, "cart_events")
+    catalog = _Named(kinds.ProductCatalog, "product_catalog")
+
+    lake_carts = _Named(kinds.CartsTable, "abandoned_carts")
+    lake_hourly = _Named(kinds.HourlyTable, "hourly_stats")
+    carts = _Named(kinds.CartsTable, "published_carts")
+    hourly = _Named(kinds.HourlyTable, "published_hourly_stats")
+    daily_audience = _Named(kinds.DailyAudienceTable, "daily_audience")
+
+    ledger = _Named(kinds.Ledger, "recovery_ledger")
+    engagement = _Named(kinds.EngagementTable, "recovery_engagement")
+
+    bursts = _Named(kinds.BurstsTable, "abandoned_bursts")
+    live_carts = _Named(kinds.LiveCartsTable, "live_carts")
+    hour_outcomes = _Named(kinds.HourOutcomesTable, "hour_outcomes")
+    category_funnel = _Named(kinds.CategoryFunnelTable, "category_funnel")
+    due_pushes = _Named(kinds.DuePushesTable, "due_pushes")
+
+    def __post_init__(self) -> None:
+        # A misspelt name would otherwise send a job to the table's default location without a word.
+        names = sorted(table.name for table in vars(Shop).values() if isinstance(table, _Named))
+        if unknown := set(self.tables) - set(names):
+            raise ValueError(f"unknown tables {sorted(unknown)}; choose from {names}")
 
     @classmethod
     def of(cls, source: ShopSource) -> Shop:

@@ -113,17 +113,8 @@ class LiveCartsTable(Table):
     partition_by = "first_seen_date"
 
 
-class SessionHourParts(Table):
-    """What each micro-batch saw of each session in each clock hour."""
-
-    schema = schemas.SESSION_HOUR_PART
-    key = ["hour_start", "session_id", "batch_id"]
-    partition_by = "week_start"
-    sort_by = "hour_start"
-
-
 class HourOutcomesTable(Table):
-    """Outcomes per clock hour."""
+    """Outcomes per clock hour, with the unrounded ``lost_amount`` and the last ``batch_id`` that they include."""
 
     schema = schemas.HOUR_OUTCOME
     key = ["hour_start"]

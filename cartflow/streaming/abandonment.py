@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.functions.funnel import is_timed
-from cartflow.functions.rules import DEFAULT_RULES, INITIAL, RecoveryRules
+from cartflow.functions.rules import DEFAULT_RULES, INITIAL, ContactLimits, RecoveryRules
 from cartflow.jobs.recovery import record_actions
 from cartflow.operators.cleaning import deduplicate, parse_events, require_keys
 from cartflow.operators.landing import to_raw
@@ -41,8 +41,11 @@ def detect_abandonment(
     """Append each burst of activity that leaves a cart, once ``gap`` and ``lateness`` have passed, and forget it."""
     events = source.read_stream(spark).where(is_timed())
     events = with_clock(events, "event_timestamp", "processed_at", lateness, checkpoint)
-    bursts = abandoned_bursts(events, gap, CLOCK)
-    return start_stateful(bursts, lambda closed: target.insert_missing(closed.hint("rebalance")), checkpoint, trigger)
+
+    def append(closed: DataFrame, _: int) -> None:
+        target.append(target.missing(closed).hint("rebalance"))
+
+    return start_stateful(abandoned_bursts(events, gap, CLOCK), append, checkpoint, trigger)
 
 
 def dispatch_on_abandonment(
@@ -54,16 +57,19 @@ def dispatch_on_abandonment(
     gap: timedelta = GAP,
     lateness: timedelta | None = LATENESS,
     rules: RecoveryRules = DEFAULT_RULES,
+    holdout_share: float = 0.0,
 ) -> StreamingQuery:
     """Go from the log to the outbox: one message per cart, for its earliest abandoned burst.
 
     Carts that the outbox already has a row for get none, whether that came from a replayed batch or a batch run.
+    Neither do those of the control group, which is the same as in a batch run with that ``holdout_share``.
     """
     events = require_keys(parse_events(to_raw(source.read_stream(spark)))).where(is_timed())
+    events = events.where(~ContactLimits(holdout_share).is_held_out())
     events = with_clock(events, "event_timestamp", "kafka_timestamp", lateness, checkpoint)
     bursts = abandoned_bursts(deduplicate(events, [*EVENT_KEY, CLOCK]), gap, CLOCK)
 
-    def send(closed: DataFrame) -> None:
+    def send(closed: DataFrame, _: int) -> None:
         earliest = F.min(F.struct(F.col("last_event_time").alias("abandoned_at"), "cart_value", "attempts"))
         carts = closed.groupBy(*CART_KEY).agg(earliest.alias("burst")).select(*CART_KEY, "burst.*")
         record_actions(with_offer(outbox.missing(carts), rules.segment(stalled=F.col("attempts") > 0)), outbox, INITIAL)

@@ -1,43 +1,37 @@
 """Tables that are kept current as clean events arrive.
 
-Each micro-batch stores finished figures under their key, never increments, so replaying it changes nothing. It
-rewrites only the partitions that it touches. The clean table must only be appended to: after a rebuild, all its
-events would arrive a second time.
+A micro-batch rewrites only the partitions that it touches, and replaying it changes nothing. The clean table must
+only be appended to: after a rebuild, all its events would arrive a second time.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartflow.algorithms.joins import covering_ranges, look_up
+from cartflow.algorithms.joins import look_up
 from cartflow.functions.funnel import (
     ADD_TO_CART,
     CHECKOUT_COMPLETE,
     CHECKOUT_START,
     count_events,
+    is_abandoned,
     is_converted,
     is_timed,
     is_type,
-    summed_outcome_counts,
 )
-from cartflow.functions.money import sum_lines, to_money_or_zero
+from cartflow.functions.money import line_amount, sum_lines, to_money_or_zero
 from cartflow.functions.times import HOUR, hour_start, micros, utc_date, week_start
-from cartflow.operators.hourly import count_outcomes
 from cartflow.operators.sessions import cart_columns, session_totals
 from cartflow.sources.scratch import pin
-from cartflow.sources.tables import (
-    CategoryFunnelTable,
-    CleanTable,
-    HourOutcomesTable,
-    LiveCartsTable,
-    ProductCatalog,
-    SessionHourParts,
-)
-from cartflow.streaming.runner import EVERY_30_SECONDS, start, start_stateful
+from cartflow.sources.tables import CategoryFunnelTable, CleanTable, HourOutcomesTable, LiveCartsTable, ProductCatalog
+from cartflow.streaming.runner import EVERY_30_SECONDS, start_stateful
+
+_SESSION_SUMS = ("item_count", "add_count", "checkout_count", "amount")
+_HOUR_SUMS = ("total_sessions", "abandoned_sessions", "converted_sessions", "lost_amount")
 
 
 def maintain_carts(
@@ -50,7 +44,7 @@ def maintain_carts(
     events = source.read_stream(spark).withColumn("seen_on", utc_date(F.current_timestamp()))
     sessions = session_totals(events, F.first("seen_on").alias("first_seen_date"))
     carts = sessions.where("add_count > 0").select(*cart_columns(), "first_seen_date", is_converted().alias("bought"))
-    return start_stateful(carts, lambda changes: target.upsert(changes, F.col("bought")), checkpoint, trigger, "update")
+    return start_stateful(carts, lambda rows, _: target.upsert(rows, F.col("bought")), checkpoint, trigger, "update")
 
 
 def maintain_hourly_outcomes(
@@ -58,26 +52,56 @@ def maintain_hourly_outcomes(
 ) -> StreamingQuery:
     """Keep sessions, outcomes and lost revenue per clock hour exact; a late purchase corrects its hour.
 
-    That is an aggregate of an aggregate that keeps changing, which the state store can't express. So each batch
-    files what it saw of each session and hour beside the checkpoint, and the hours that it touched are recounted.
+    The state store keeps each session's totals for each hour, but can't aggregate those again while they change.
+    So each batch works out how its events moved their sessions' outcomes, and adds that to the stored hours. An hour
+    notes the last batch that it includes, and a new checkpoint starts the table afresh.
     """
-    parts = SessionHourParts(f"{checkpoint}/session-hours")
+    events = source.read_stream(spark).where(is_timed())
+    lines = events.select(
+        hour_start("event_timestamp").alias("hour_start"),
+        "session_id",
+        F.lit(1).alias("item_count"),
+        is_type(ADD_TO_CART).cast("int").alias("add_count"),
+        is_type(CHECKOUT_COMPLETE).cast("int").alias("checkout_count"),
+        F.zeroifnull(line_amount()).alias("amount"),
+    )
+    totals = lines.groupBy("hour_start", "session_id").agg(*(F.sum(name).alias(name) for name in _SESSION_SUMS))
+    both = totals.withColumn("is_total", F.lit(True)).unionByName(lines.withColumn("is_total", F.lit(False)))
+
+    def add(changes: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            stored = target.read_or_empty(changes.sparkSession).join(changes, "hour_start", "semi")
+            included = stored.where(F.col("batch_id") == batch_id)
+            changes = changes.unionByName(stored.select(*changes.columns)).join(included, "hour_start", "anti")
+        hours = changes.groupBy("hour_start").agg(
+            *(F.sum(name).alias(name) for name in _HOUR_SUMS),
+            to_money_or_zero(F.sum("lost_amount")).alias("revenue_lost"),
+            F.lit(batch_id).alias("batch_id"),
+            week_start("hour_start").alias("week_start"),
+        )
+        if batch_id:
+            target.upsert(pin(hours))
+        else:
+            target.replace(hours.hint("rebalance", "week_start"))
 
-    def recount(batch: DataFrame, batch_id: int) -> None:
-        seen = session_totals(batch, keys=[hour_start("event_timestamp").alias("hour_start"), "session_id"])
-        seen = seen.withColumns({"batch_id": F.lit(batch_id), "week_start": week_start("hour_start")})
-        seen = pin(seen.select(*parts.schema.names))
-        parts.append(seen.hint("rebalance", "week_start"))
+    return start_stateful(both, add, checkpoint, trigger, "update", condense=_hour_changes)
 
-        hours = seen.select("week_start", "hour_start").distinct()
-        touched = parts.read(batch.sparkSession).where(covering_ranges(seen, "hour_start"))
-        # A replayed batch has filed the same parts twice.
-        once = touched.join(hours, hours.columns, "semi").repartition("hour_start", "session_id").distinct()
-        sums = F.sum("amount").alias("amount"), *summed_outcome_counts()
-        sessions = once.groupBy("hour_start", "session_id").agg(*sums)
-        target.upsert(pin(count_outcomes(sessions, "hour_start").withColumn("week_start", week_start("hour_start"))))
 
-    return start(source.read_stream(spark).where(is_timed()), recount, checkpoint, trigger)
+def _hour_changes(batch: DataFrame) -> DataFrame:
+    """What each hour gains: its touched sessions as they now stand, less how they stood without the batch's events."""
+
+    def standing(sign: int, event_weight: int) -> Column:
+        weight = F.when(F.col("is_total"), 1).otherwise(event_weight)
+        return F.struct(F.lit(sign).alias("sign"), *(F.sum(F.col(name) * weight).alias(name) for name in _SESSION_SUMS))
+
+    sessions = batch.groupBy("hour_start", "session_id").agg(F.array(standing(1, 0), standing(-1, -1)).alias("sides"))
+    sides, sign = sessions.select("hour_start", F.inline("sides")).where("item_count > 0"), F.col("sign")
+    return sides.groupBy("hour_start").agg(
+        F.sum(sign).alias("total_sessions"),
+        F.sum(sign * is_abandoned().cast("int")).alias("abandoned_sessions"),
+        F.sum(sign * is_converted().cast("int")).alias("converted_sessions"),
+        F.sum(F.when(is_abandoned(), sign * F.col("amount"))).alias("lost_amount"),
+    )
 
 
 def maintain_category_funnel(
@@ -107,4 +131,4 @@ def maintain_category_funnel(
         )
         .withColumns({"window_start": F.col("window.start"), "week_start": week_start("window.start")})
     )
-    return start_stateful(funnel, target.upsert, checkpoint, trigger, "update")
+    return start_stateful(funnel, lambda rows, _: target.upsert(rows), checkpoint, trigger, "update")

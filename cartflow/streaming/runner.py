@@ -14,6 +14,8 @@ from cartflow.sources.scratch import pin
 EVERY_30_SECONDS = "30 seconds"
 DRAIN = "drain"
 
+Sink = Callable[[DataFrame, int], None]
+
 _STATE_SETTINGS = {
     # State on disk, checkpointed as changes, instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,25 +27,31 @@ _STATE_SETTINGS = {
 }
 
 
-def start(
-    rows: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, trigger: str, output_mode: str = "append"
-) -> StreamingQuery:
+def start(rows: DataFrame, sink: Sink, checkpoint: str, trigger: str, output_mode: str = "append") -> StreamingQuery:
     """Feed each micro-batch and its number to ``sink``. After a stop, the last batch may be fed again."""
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     return (writer.trigger(availableNow=True) if trigger == DRAIN else writer.trigger(processingTime=trigger)).start()
 
 
 def start_stateful(
-    rows: DataFrame, sink: Callable[[DataFrame], None], checkpoint: str, trigger: str, output_mode: str = "append"
+    rows: DataFrame,
+    sink: Sink,
+    checkpoint: str,
+    trigger: str,
+    output_mode: str = "append",
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Like ``start``, for a stream that keeps state. ``sink`` gets the batches that have rows, and may reread them."""
+    """Like ``start``, for a stream that keeps state. ``sink`` gets the batches that have rows, and may reread them.
+
+    Each batch is computed once and pinned, after ``condense`` has reduced it to what the sink needs.
+    """
 
-    def feed(batch: DataFrame, _: int) -> None:
-        output = pin(batch)
+    def feed(batch: DataFrame, batch_id: int) -> None:
+        output = pin(condense(batch) if condense else batch)
         # Spark turns adaptive execution off for the sake of the state. That work is done, and sinks size files by it.
         with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             if not output.isEmpty():
-                sink(output)
+                sink(output, batch_id)
 
     # A stream copies the session's settings as it starts. Those that the caller has chosen are left alone.
     spark = rows.sparkSession

@@ -168,6 +168,12 @@ def test_walks_across_several_blocks_settle(spark):
     assert _chances(spark, moves, moves_per_block=20) == pytest.approx(_solved(moves), abs=1e-9)
 
 
+def test_a_circling_robot_does_not_stall_a_walk_over_several_blocks(spark):
+    moves = [(f"loop{n}", f"loop{(n + 1) % 4}", False, 10**5) for n in range(4)] + [("loop0", "s0", False, 1)]
+    moves += [(f"s{n}", None, ends_well, n + 1 + ends_well) for n in range(20) for ends_well in (True, False)]
+    assert _chances(spark, moves, moves_per_block=16) == pytest.approx(_solved(moves), abs=1e-9)
+
+
 def test_only_rows_that_fit_are_broadcast(spark):
     rows = spark.range(100).select(F.repeat(F.lit("x"), 1000).alias("text"))
     assert broadcast_if_small(rows, max_bytes=50_000) is rows

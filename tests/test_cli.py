@@ -8,6 +8,7 @@ import pytest
 from cartflow import schemas
 from cartflow.cli import JOBS, STREAMS, main, named_queries
 from cartflow.jobs.stages import run_stages
+from cartflow.sources.shop import Shop
 from cartflow.sources.tables import CartsTable, CleanTable
 from tests.support import at, deliver, event, frame, payload, record, touch, values
 
@@ -72,6 +73,11 @@ def test_an_unknown_stage_is_refused(spark, shop):
         run_stages(spark, shop, ["polish"])
 
 
+def test_a_misspelt_table_is_refused():
+    with pytest.raises(ValueError, match="publishd_carts"):
+        Shop("anywhere", {"publishd_carts": {"format": "orc"}})
+
+
 def test_the_documentation_lists_every_query_job_and_stream():
     root = Path(__file__).parents[1]
     listing, readme = ((root / name).read_text(encoding="utf-8") for name in ("docs/queries.md", "README.md"))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartflow import schemas
 from cartflow.jobs.maintenance import backfill_raw, compact_raw
+from cartflow.operators.restraint import hold_out
 from cartflow.operators.sessions import abandoned_carts, session_totals
 from cartflow.sources.tables import CleanTable
 from cartflow.streaming.abandonment import detect_abandonment, dispatch_on_abandonment
@@ -18,7 +19,7 @@ from cartflow.streaming.landing import clean_stream, land_stream
 from cartflow.streaming.live_tables import maintain_carts, maintain_category_funnel, maintain_hourly_outcomes
 from cartflow.streaming.runner import DRAIN
 from tests.awkward_shop import awkward_tables
-from tests.support import at, deliver, event, message, payload, record, touch, values
+from tests.support import at, cart, deliver, event, frame, message, payload, record, touch, values
 
 
 def die_after_a_batch(drain):
@@ -129,6 +130,16 @@ def test_a_cart_gets_one_message_despite_resends_replays_and_later_bursts(spark,
     assert sent == [("s", at(0), 20.0, "urgency"), ("stuck", at(1), 20.0, "trouble")]
 
 
+def test_the_stream_spares_the_same_control_group_as_a_batch_run(spark, shop):
+    users, checkpoint = [f"user-{n}" for n in range(40)], shop.checkpoint("dispatch")
+    visits = (("add_to_cart", at(0)), ("page_view", at(90)))
+    send(shop, 0, *(event("s", step, time, user) for user in users for step, time in visits))
+    dispatch_on_abandonment(spark, shop.log, shop.ledger, checkpoint, DRAIN, holdout_share=0.5).awaitTermination()
+    carts = hold_out(frame(spark, schemas.CART, [cart("s", user=user) for user in users]), 0.5)
+    messaged = values(shop.ledger.read(spark), "user_id")
+    assert 0 < len(messaged) < 40 and messaged == values(carts.where("not held_out"), "user_id")
+
+
 def test_a_purchase_removes_a_live_cart_and_a_replay_counts_nothing_twice(spark, shop):
     drain = partial(maintain_carts, spark, shop.events, shop.live_carts, shop.checkpoint("carts"), DRAIN)
     arrive(shop, event("a", "add_to_cart"), event("paid first", "checkout_complete"))
@@ -159,8 +170,19 @@ def test_a_late_purchase_corrects_its_hour(spark, shop):
     die_after_a_batch(drain)
     arrive(shop, event("a", "checkout_complete", at(59), "another user"), event("b", "add_to_cart", at(1), price=7.0))
     drain().awaitTermination()
-    hours = values(shop.hour_outcomes.read(spark).drop("week_start"))
-    assert hours == [(at(0), 2, 1, 1, 14.0), (at(60), 1, 1, 0, 10.0)]
+
+    def hours():
+        return values(shop.hour_outcomes.read(spark).drop("lost_amount", "batch_id", "week_start"))
+
+    assert hours() == [(at(0), 2, 1, 1, 14.0), (at(60), 1, 1, 0, 10.0)]
+
+    arrive(shop, event("c", "add_to_cart", price=0.005), event("a", "checkout_complete", at(61)))
+    die_after_a_batch(drain)
+    drain().awaitTermination()
+    final = [(at(0), 3, 2, 1, 14.01), (at(60), 1, 0, 1, 0.0)]
+    assert hours() == final
+    maintain_hourly_outcomes(spark, shop.events, shop.hour_outcomes, shop.checkpoint("new"), DRAIN).awaitTermination()
+    assert hours() == final
 
 
 def test_each_event_counts_in_four_windows_once(spark, shop):
