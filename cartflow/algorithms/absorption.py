@@ -50,8 +50,8 @@ def success_chance(
         dealt = F.pmod(F.xxhash64(neighbourhood(F.col(state))), F.lit(blocks))
         return F.when(F.xxhash64(state).isin(busiest), blocks).otherwise(dealt)
 
-    ends = F.col("target").isNull()
-    leaves = ~ends & (block_of("state") != block_of("target"))
+    ends, block = F.col("target").isNull(), block_of("state")
+    leaves = ~ends & (block != block_of("target"))
     inside = shares.where(~leaves).select(
         "state",
         "target",
@@ -63,7 +63,7 @@ def success_chance(
     # Both chances start at zero and only grow, so what is missing from their sum bounds the error.
     gains = totals.select("state")
     for _ in range(_MAX_PASSES):
-        terms = inside.unionByName(gains, allowMissingColumns=True).withColumn("block", block_of("state"))
+        terms = inside.unionByName(gains, allowMissingColumns=True).withColumn("block", block)
         solved = pin(terms.groupBy("block").applyInArrow(_block_solver(), _CHANCES))
         if blocks == 1 or solved.where(1 - F.col("success") - F.col("failure") > tolerance).isEmpty():
             return totals.join(solved.select("state", F.col("success").alias("chance")), "state")

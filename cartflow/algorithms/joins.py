@@ -27,7 +27,7 @@ _MAX_RANGES = 16
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> DataFrame:
-    """Measure pinned rows of flat columns, and mark them for broadcast if they fit; else the join shuffles.
+    """Measure pinned rows, and mark them for broadcast if they fit; else the join shuffles.
 
     Adaptive execution would come to the same choice, but only after it had begun to shuffle the large side.
     """
@@ -57,8 +57,9 @@ def look_up(
 
 
 def _size(rows: DataFrame) -> int:
-    """About how many bytes rows of flat columns take in memory."""
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+    """About how many bytes the rows take in memory. A nested value counts as long as its text."""
+    varying = (name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct")))
+    texts = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
     return rows.agg(F.sum(sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns))))).first()[0] or 0
 
 

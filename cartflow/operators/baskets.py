@@ -5,13 +5,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartflow.algorithms.itemsets import frequent_sets
 from cartflow.functions.funnel import ADD_TO_CART, CHECKOUT_COMPLETE, is_type
 from cartflow.schemas import CART_KEY
-from cartflow.session import shuffle_tasks
 from cartflow.sources.scratch import pin
 
 # A unit of pair counting starts from at most this many products of one basket.
@@ -97,23 +96,15 @@ def _count_pairs(weighted: DataFrame) -> DataFrame:
 
 
 def abandoned_bundles(events: DataFrame, min_baskets: int = 3, min_share: float = 0.0002) -> DataFrame:
-    """Every set of two or more products found in ``min_baskets`` abandoned baskets, and in ``min_share`` of them.
-
-    Parallel FP-growth only ever extends sets that are already frequent, so no basket's subsets are listed.
-    """
-    carts = pin(baskets(events).where("abandoned").select("products"))
-    total, several = carts.agg(F.count("*"), F.count_if(F.size("products") > 1)).first()
+    """Every set of two or more products found in ``min_baskets`` abandoned baskets, and in ``min_share`` of them."""
+    abandoned = baskets(events).where("abandoned")
+    carts = pin(abandoned.select(F.monotonically_increasing_id().alias("id"), F.col("products").alias("items")))
+    total = carts.count()
     needed = max(1, min_baskets, math.ceil(Fraction(str(min_share)) * total))
-    if several < needed:
-        found = carts.select(F.col("products").alias("items"), F.lit(0).cast("long").alias("freq")).where(F.lit(False))
-    else:
-        # FP-growth rounds its threshold up from a fraction; half a basket below is safe from rounding error.
-        tasks = shuffle_tasks(events.sparkSession)
-        miner = FPGrowth(itemsCol="products", minSupport=(needed - 0.5) / several, numPartitions=tasks)
-        found = miner.fit(carts.where(F.size("products") > 1)).freqItemsets
-    return found.where(F.size("items") > 1).select(
-        F.sort_array("items").alias("product_ids"),
+    bundles = frequent_sets(carts, needed).where(F.size("items") > 1)
+    return bundles.select(
+        F.col("items").alias("product_ids"),
         F.size("items").alias("bundle_size"),
-        F.col("freq").alias("baskets"),
-        F.try_divide("freq", F.lit(total)).alias("share"),
+        "baskets",
+        F.try_divide("baskets", F.lit(total)).alias("share"),
     )

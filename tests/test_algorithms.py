@@ -1,8 +1,9 @@
 """The distributed building blocks, against brute force on rows with one dominant key."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from cartflow.algorithms.absorption import success_chance
 from cartflow.algorithms.asof import join_last, join_next
 from cartflow.algorithms.components import link_members
+from cartflow.algorithms.itemsets import frequent_sets
 from cartflow.algorithms.joins import broadcast_if_small, covering_ranges, look_up, unseen
 from cartflow.algorithms.ordered import (
     SLICE,
@@ -136,6 +138,15 @@ def test_spacing_equals_a_greedy_walk(spark, walk_up_to):
     assert values(space_out(table, "owner", "seen", "name", gap, walk_up_to)) == expected
 
 
+@pytest.mark.parametrize("needed", [1, 4, 70])
+def test_frequent_sets_equal_a_count_of_all_subsets(spark, needed):
+    random = Random(10)
+    baskets = [sorted(random.sample(["", *"abcdefg"], random.choice([0, 1, 2, 3, 4, 4]))) for _ in range(600)]
+    counts = Counter(subset for basket in baskets for size in range(1, 5) for subset in combinations(basket, size))
+    found = frequent_sets(spark.createDataFrame(enumerate(baskets), "id long, items array<string>"), needed)
+    assert values(found) == sorted((list(subset), count) for subset, count in counts.items() if count >= needed)
+
+
 def _solved(moves):
     states = sorted({state for state, *_ in moves})
     system, wins = np.zeros((len(states), len(states))), defaultdict(float)

@@ -45,6 +45,13 @@ def test_one_basket_of_a_whole_catalog_costs_no_pairs(spark):
     assert values(abandoned_bundles(events), "product_ids", "baskets") == [(["p1", "p2"], 3)]
 
 
+def test_bundles_survive_a_basket_of_thousands_of_frequent_products(spark):
+    products = [f"p{n:04}" for n in range(4_000)]
+    pairs = [products[n : n + 2] for n in range(0, 4_000, 2)]
+    found = abandoned_bundles(adding(spark, [products, *pairs, *pairs]))
+    assert values(found, "product_ids", "baskets") == [(pair, 3) for pair in pairs]
+
+
 def test_bundles_must_reach_the_share_exactly(spark):
     events = adding(spark, [["a", "b"]] * 7 + [["c", "d"]] * 6 + [["e"]] * 87)
     assert values(abandoned_bundles(events, min_share=0.07)) == [(["a", "b"], 2, 7, 0.07)]
