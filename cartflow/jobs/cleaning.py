@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from cartflow.operators.cleaning import (
     clean_events,
-    deduplicate,
+    count_copies,
     has_keys,
     parse_events,
     rejected_records,
     require_keys,
     stamp_processed,
 )
-from cartflow.schemas import CART_KEY, EVENT
+from cartflow.schemas import CART_KEY
 from cartflow.sources.tables import CleanTable, QuarantineTable, RawTable
 
 log = logging.getLogger(__name__)
@@ -28,20 +28,19 @@ def rebuild_clean_table(
 ) -> dict[str, int]:
     """Replace the clean table with the events of the whole raw table, and report the rows left after each step.
 
-    The counts are gathered during the write, so the raw table is read and parsed once. Rows that are read again
-    after an executor is lost may be counted twice; ``cleaning_audit`` gives figures that can't be.
+    The counts are gathered by the tasks that write. So the raw table is read and parsed once, and rows that have to
+    be read again after an executor is lost aren't counted again.
     """
-    parsed, written = Observation(), Observation()
-    events = parse_events(raw.read(spark)).select(*EVENT.names)
-    events = events.observe(
-        parsed,
-        F.count("*").alias("rows_read"),
-        F.count("*").alias("rows_parsed"),
-        F.count_if(has_keys()).alias("rows_with_keys"),
+    counts, copies = Observation(), F.col("copies")
+    events = count_copies(parse_events(raw.read(spark))).observe(
+        counts,
+        F.zeroifnull(F.sum(copies)).alias("rows_read"),
+        F.zeroifnull(F.sum(copies)).alias("rows_parsed"),
+        F.zeroifnull(F.sum(F.when(has_keys(), copies))).alias("rows_with_keys"),
+        F.count_if(has_keys()).alias("rows_after_dedup"),
     )
-    events = deduplicate(require_keys(events)).observe(written, F.count("*").alias("rows_after_dedup"))
-    clean.replace(stamp_processed(events, now))
-    report = parsed.get | written.get
+    clean.replace(stamp_processed(require_keys(events), now))
+    report = counts.get
     log.info("rebuilt %s: %s", clean.location, report)
     return report
 

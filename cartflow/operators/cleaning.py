@@ -58,12 +58,17 @@ def deduplicate(events: DataFrame, keys: Sequence[str] = tuple(EVENT_KEY)) -> Da
 
     As an aggregate it merges copies before the shuffle, and works on streams too.
     """
+    return count_copies(events, keys).drop("copies")
+
+
+def count_copies(events: DataFrame, keys: Sequence[str] = tuple(EVENT_KEY)) -> DataFrame:
+    """Like ``deduplicate``, with the number of ``copies`` that each event stands for."""
     ranked = F.struct(*(part for name in _DETAILS for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))))
     # Spark sorts for this aggregate. Led by the time, nearly every comparison is one of two numbers.
     time_first = sorted(keys, key=lambda name: name != "event_timestamp")
-    survivors = events.groupBy(*time_first).agg(F.min(ranked).alias("survivor"))
+    survivors = events.groupBy(*time_first).agg(F.min(ranked).alias("survivor"), F.count("*").alias("copies"))
     columns = [*EVENT.names, *(name for name in keys if name not in EVENT.names)]
-    return survivors.select(*(F.col(name) if name in keys else F.col("survivor")[name].alias(name) for name in columns))
+    return survivors.select(*(name if name in keys else f"survivor.{name}" for name in columns), "copies")
 
 
 def clean_events(raw: DataFrame) -> DataFrame:

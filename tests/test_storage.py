@@ -51,6 +51,14 @@ def test_a_stop_during_an_update_loses_no_cart_and_a_rerun_completes_it(spark, s
         assert values(rows, "session_id", "recovery_sent") == [("a", True), ("b", True), ("c", False)]
 
 
+def test_a_recovery_run_with_nothing_left_to_send_still_completes_the_update(spark, shop):
+    shop.carts.replace(frame(spark, schemas.CART, map(cart, "abc")))
+    with stopped_while_overwriting():
+        dispatch(spark, shop.carts, shop.ledger)
+    assert dispatch(spark, shop.carts, shop.ledger)["total_actions"] == 0
+    assert values(spark.read.parquet(shop.carts.location), "recovery_sent") == [(True,)] * 3
+
+
 def test_a_stop_while_staging_leaves_the_table_as_it_was(spark, shop):
     shop.carts.replace(frame(spark, schemas.CART, map(cart, "ab")))
     with pytest.raises(Exception, match="lost executor"):
