@@ -76,14 +76,13 @@ def dispatch(
 ) -> dict[str, int]:
     """Send and then mark the pending carts, and report what was sent. Writes nothing if no cart is pending."""
     carts.finish_rewrite(spark)
-    pending = pending_carts(carts.read(spark))
-    if pending.isEmpty():
+    unmarked = carts.read(spark).where("not recovery_sent")
+    if unmarked.isEmpty():
         log.info("no cart is pending in %s", carts.location)
-        return dict.fromkeys(recovery_summary(classify_recovery(pending)).columns, 0)
+        return dict.fromkeys(recovery_summary(classify_recovery(unmarked)).columns, 0)
     report = send_pending(spark, carts, outbox, rules, limits, run_id, now)
     # Carts that the limits hold back stay pending run after run, which is no reason to rewrite the table.
-    messaged = outbox.read_or_empty(spark).select(*CART_KEY).distinct()
-    if report["total_actions"] or not pending.join(messaged, CART_KEY, "semi").isEmpty():
+    if report["total_actions"] or not mark_sent(unmarked, outbox.read_or_empty(spark)).where("recovery_sent").isEmpty():
         mark_dispatched(spark, carts, outbox)
     return report
 

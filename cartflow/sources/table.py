@@ -93,6 +93,8 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows. A rewrite of other partitions may be under way meanwhile, and is left to itself."""
         spark = rows.sparkSession
+        if self.is_folder and files.is_file(spark, self.location):
+            raise ValueError(f"{self.location} is a single file, but a table that is appended to must be a folder")
         stage, scope = self._unfinished_rewrite(spark) or (None, None)
         if scope == _WHOLE or (scope == _PARTITIONS and not self._by_staged_partition(rows, stage, "semi").isEmpty()):
             self.finish_rewrite(spark)

@@ -54,7 +54,7 @@ def escalate_unclicked(
         .unionByName(end_signals(spark, checkpoint).select(F.lit(_END).alias("kind")), allowMissingColumns=True)
     )
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def settle(batch: DataFrame, batch_id: int) -> None:
         arrived = pin(batch.distinct())
         before, now = _advance(arrived, f"{checkpoint}/progress", batch_id, lateness)
         journal.append(arrived.dropna().withColumn("week_start", week_start("at")))
@@ -74,7 +74,7 @@ def escalate_unclicked(
             due = theirs.where(has_waited).withColumnRenamed("at", "dispatched_at")
             target.insert_missing(unclicked_emails(due.distinct(), theirs.withColumnRenamed("at", "engaged_at"), wait))
 
-    return start(signals, judge, checkpoint, trigger)
+    return start(signals, settle, checkpoint, trigger)
 
 
 def _instant(time: int) -> Column:

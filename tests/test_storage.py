@@ -177,6 +177,14 @@ def test_rows_without_a_declared_column_are_refused(spark, shop):
         shop.carts.replace(frame(spark, schemas.CART, [cart("a")]).drop("cart_value"))
 
 
+def test_a_single_file_can_be_read_but_not_appended_to(spark, tmp_path):
+    deliver(tmp_path, schemas.CART, [cart("a")])
+    carts = CartsTable(str(next(tmp_path.iterdir())))
+    with pytest.raises(ValueError, match="must be a folder"):
+        carts.append(carts.read(spark))
+    assert carts.read(spark).count() == 1
+
+
 @pytest.fixture
 def writes(monkeypatch):
     """What a writer is asked to do, for connectors that aren't installed here."""
