@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cartflow.algorithms.ordered import following, previous, scan
 from cartflow.functions.times import micros, micros_between
-from cartflow.sources.scratch import pin
 
 
 def join_next(
@@ -67,7 +66,7 @@ def _join_nearest(
     )
     # The hash lets many rows of one key and instant spread over several slices.
     seekers = rows.withColumns({"_at": F.col(time), "_side": F.lit(0), "_spread": F.hash(*rows.columns)})
-    timeline = pin(seekers.unionByName(candidates, allowMissingColumns=True))
+    timeline = seekers.unionByName(candidates, allowMissingColumns=True)
 
     nearest = (following if forward else previous)(F.col("_candidate"))
     matched = scan(timeline, keys, ["_at", "_side", "_spread"], _match=nearest).where(F.col("_side") == 0)

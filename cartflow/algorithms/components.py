@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartflow.algorithms.joins import look_up
 from cartflow.session import shuffle_tasks
-from cartflow.sources.scratch import pin
+from cartflow.sources.scratch import pin, pin_and_measure
 
 
 def link_members(memberships: DataFrame, group: str, member: str) -> DataFrame:
@@ -19,14 +19,22 @@ def link_members(memberships: DataFrame, group: str, member: str) -> DataFrame:
 
     Returns ``member`` and ``root``, the smallest member of its component, for all members but the roots.
     """
-    edges = pin(_edges(_with_smallest(memberships, group, member), member, "smallest"))
-    # Most members hang on by a single edge. They connect nothing, so they sit the passes out.
+    return connect(_with_smallest(memberships, group, member).select(member, "smallest")).toDF(member, "root")
+
+
+def connect(links: DataFrame) -> DataFrame:
+    """From pairs of nodes, each ``node`` with ``root``, the smallest that it reaches. Roots themselves get no row."""
+    ordered = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    edges, measured = pin_and_measure(_edges(ordered, "high", "low"), edges=F.count("*"))
+    if not measured["edges"]:
+        return edges.toDF("node", "root")
+    # Most nodes hang on by a single edge. They connect nothing, so they sit the passes out.
     leaves = pin(_hanging(edges).where("peers = 1").drop("peers"))
     core = pin(edges.join(leaves, edges.columns, "anti"))
-    while not _hanging(core).where("peers > 1").isEmpty():
+    while _hanging(core).where("peers > 1").count():
         core = pin(_small_star(_large_star(core)))
     attached = look_up(leaves, core.toDF("low", "root"), ["low"]).select("high", F.coalesce("root", "low"))
-    return core.union(attached).toDF(member, "root")
+    return core.union(attached).toDF("node", "root")
 
 
 def _edges(rows: DataFrame, high: str, low: str) -> DataFrame:

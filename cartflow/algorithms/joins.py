@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.session import shuffle_tasks
+from cartflow.sources.scratch import pin_and_measure
 
-_BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 64 << 20
 _BYTES_PER_VALUE = 16
 
 # A key with this share of the rows is hot. The search for them returns at most 1 / _HOT_SHARE keys.
@@ -26,7 +27,7 @@ _MAX_CELLS = 50_000
 _MAX_RANGES = 16
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure pinned rows, and mark them for broadcast if they fit; else the join shuffles.
 
     Adaptive execution would come to the same choice, but only after it had begun to shuffle the large side.
@@ -34,8 +35,14 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> Da
     return F.broadcast(rows) if _size(rows) <= max_bytes else rows
 
 
+def pin_for_join(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Like ``broadcast_if_small`` for rows that aren't pinned yet: they are measured while they are pinned."""
+    pinned, measured = pin_and_measure(rows, size=total_bytes(rows))
+    return F.broadcast(pinned) if measured["size"] <= max_bytes else pinned
+
+
 def look_up(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", max_bytes: int = _BROADCAST_BYTES
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Join ``rows``, in which a few keys may dominate, to a stored or pinned ``table`` with few rows per key.
 
@@ -56,14 +63,18 @@ def look_up(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
-def _size(rows: DataFrame) -> int:
-    """About how many bytes the rows take in memory. A nested value counts as long as its text."""
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: about how many bytes the rows take in memory. A nested value counts as long as its text."""
     varying = (name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct")))
-    texts = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
-    return rows.agg(F.sum(sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns))))).first()[0] or 0
+    texts = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying)
+    return F.coalesce(F.sum(sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns)))), F.lit(0))
+
+
+def _size(rows: DataFrame) -> int:
+    return rows.agg(total_bytes(rows)).first()[0]
 
 
-def unseen(batch: DataFrame, history: DataFrame, key: Sequence[str], max_bytes: int = _BROADCAST_BYTES) -> DataFrame:
+def unseen(batch: DataFrame, history: DataFrame, key: Sequence[str], max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The rows of a pinned ``batch`` whose key isn't in ``history``. Nulls in a key equal each other.
 
     A plain anti-join would shuffle all of history. Here it is first cut down to the batch's keys, if those fit.

@@ -15,7 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartflow.algorithms.joins import BROADCAST_BYTES, pin_for_join, total_bytes
 from cartflow.session import shuffle_tasks
+from cartflow.sources.scratch import pin_and_measure
 
 SLICE = "_slice"
 
@@ -100,9 +102,9 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measur
     """Add a column for each measure, taken over each group of ``keys`` in ascending ``order``, nulls first.
 
     Without keys, the whole input is one group. ``order`` should be unique within a group, since tied rows can't
-    be cut apart. ``rows`` is read several times but shuffled once; pin it first unless it is a plain scan.
+    be cut apart. ``rows`` is computed once, pinned and shuffled once, so pass only the columns that are needed.
     """
-    cuts = _find_cuts(rows, keys, order)
+    rows, cuts = _pin_and_cut(rows, keys, order)
     frames = Frames([*keys, SLICE], order)
     inside = {name: measure.inside(frames) for name, measure in measures.items()}
     if cuts is None:
@@ -120,7 +122,7 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measur
         )
     )
     sliced = cuts.assign(rows, "left").withColumns(inside)
-    return sliced.join(F.broadcast(carries), slice_id == F.col("_slice_id"), "left").select(
+    return sliced.join(pin_for_join(carries), slice_id == F.col("_slice_id"), "left").select(
         *rows.columns,
         *(measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, measure in measures.items()),
     )
@@ -128,7 +130,7 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measur
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``SLICE``, which never falls along a group's order, for work that isn't a window function."""
-    cuts = _find_cuts(rows, keys, order)
+    rows, cuts = _pin_and_cut(rows, keys, order)
     return rows.withColumn(SLICE, F.lit(0)) if cuts is None else cuts.assign(rows, "left").drop("_group")
 
 
@@ -143,26 +145,28 @@ class _Cuts:
 
     def assign(self, rows: DataFrame, how: str) -> DataFrame:
         """Number each row's slice by binary search. An inner join keeps only the rows of large groups."""
-        rows = rows.withColumn(SLICE, F.lit(0)).join(F.broadcast(self.points), self.group == F.col("_group"), how)
+        rows = rows.withColumn(SLICE, F.lit(0)).join(self.points, self.group == F.col("_group"), how)
         for bit in reversed(range(self.most.bit_length())):
             passed = F.try_element_at("_cuts", F.col(SLICE) + (1 << bit)) <= self.position
             rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 1 << bit).otherwise(0))
         return rows.drop("_cuts")
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """Cut points for the groups that would fill a good part of a task; None if there is no such group."""
-    spark, total = rows.sparkSession, rows.count()
+def _pin_and_cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, _Cuts | None]:
+    """The pinned rows, and cut points for the groups that would fill a good part of a task, if there are any."""
+    rows, measured = pin_and_measure(rows, total=F.count("*"))
+    total = measured["total"]
     if total <= _SAMPLES_PER_SLICE:
-        return None
-    slices = min(_MAX_SLICES, max(shuffle_tasks(spark) * _SLICES_PER_TASK, total // _ROWS_PER_SLICE))
+        return rows, None
+    slices = min(_MAX_SLICES, max(shuffle_tasks(rows.sparkSession) * _SLICES_PER_TASK, total // _ROWS_PER_SLICE))
     group, position = F.xxhash64(F.lit(0), *keys), F.struct(*order)
     sample = rows.sample(fraction=min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0)
     ordered = F.sort_array(F.collect_list(position))
     spaced = F.filter(ordered, lambda _, index: (index > 0) & (index % _SAMPLES_PER_SLICE == 0))
     large = sample.groupBy(group.alias("_group")).agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0)
-    # Fetched, so that every pass and every retried task cuts at the same points.
-    points = large.toArrow()
-    if points.num_rows == 0:
-        return None
-    return _Cuts(spark.createDataFrame(points, large.schema), max(map(len, points["_cuts"])), group, position)
+    # Pinned, so that every pass and every retried task cuts at the same points.
+    points, measured = pin_and_measure(large, most=F.max(F.size("_cuts")), size=total_bytes(large))
+    if measured["most"] is None:
+        return rows, None
+    points = F.broadcast(points) if measured["size"] <= BROADCAST_BYTES else points
+    return rows, _Cuts(points, measured["most"], group, position)

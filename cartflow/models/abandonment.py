@@ -24,7 +24,6 @@ from cartflow.functions.times import SECOND, micros, micros_between
 from cartflow.models import logistic
 from cartflow.operators.sessions import session_totals
 from cartflow.schemas import CART_KEY
-from cartflow.sources.scratch import pin
 
 
 def first_adds(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def first_adds(events: DataFrame, catalog: DataFrame) -> DataFrame:
         "bought_at",
     )
     history = scan(
-        pin(timeline.where(F.isnotnull("at"))),
+        timeline.where(F.isnotnull("at")),
         ["user_id"],
         ["at", "is_add", "session_id"],
         carts_so_far=running_sum(F.col("is_add").cast("int")),

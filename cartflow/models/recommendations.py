@@ -81,7 +81,7 @@ def _rank_products(catalog: DataFrame, touches: DataFrame) -> DataFrame:
         "product_id", "category", (F.zeroifnull("count") + 1).alias("audience"), (-F.zeroifnull("count")).alias("turn")
     )
     audience, shelf = F.col("audience"), Window.partitionBy("category")
-    ranked = scan(pin(audiences), [], ["turn", "product_id"], place=row_number(), total=group_sum(audience))
+    ranked = scan(audiences, [], ["turn", "product_id"], place=row_number(), total=group_sum(audience))
     return pin(
         ranked.select(
             "product_id",

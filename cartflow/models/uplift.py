@@ -22,7 +22,6 @@ from cartflow.functions.times import HOUR, micros, micros_between, shifted
 from cartflow.models import logistic
 from cartflow.operators.campaigns import RESPONSE_WINDOW, first_messages, purchase_times, with_next_purchase
 from cartflow.schemas import CART_KEY
-from cartflow.sources.scratch import pin
 
 
 def trial_carts(ledger: DataFrame, events: DataFrame, window: timedelta = RESPONSE_WINDOW) -> DataFrame:
@@ -40,7 +39,7 @@ def trial_carts(ledger: DataFrame, events: DataFrame, window: timedelta = RESPON
     )
     counted = {"adds": ADD_TO_CART, "attempts": CHECKOUT_START, "checkouts": CHECKOUT_COMPLETE}
     so_far = scan(
-        pin(steps.unionByName(messages, allowMissingColumns=True)),
+        steps.unionByName(messages, allowMissingColumns=True),
         CART_KEY,
         ["at", "event_type"],
         amount=running_sum(F.zeroifnull("added")),

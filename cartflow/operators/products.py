@@ -33,7 +33,6 @@ from cartflow.functions.funnel import (
 from cartflow.functions.money import sum_lines, to_money_or_zero, whole_cents
 from cartflow.functions.times import floor_divide, week_start
 from cartflow.schemas import CART_KEY, EVENT_KEY
-from cartflow.sources.scratch import pin
 
 
 def _cart_lines(events: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
@@ -158,10 +157,10 @@ def name_history(events: DataFrame) -> DataFrame:
 
     Of several names at one instant, the smallest counts. A name that comes back starts a new period.
     """
-    runs, name, count = pin(_name_runs(events)), F.col("product_name"), F.col("count")
+    runs, name, count = _name_runs(events), F.col("product_name"), F.col("count")
     by_product = (["product_id"], ["valid_from"])
     seen = scan(runs, *by_product, was=previous(name), through=running_sum(count), total=group_sum(count))
-    renames = pin(seen.where(~name.eqNullSafe(F.col("was"))).withColumn("before", F.col("through") - count))
+    renames = seen.where(~name.eqNullSafe(F.col("was"))).withColumn("before", F.col("through") - count)
     periods = scan(renames, *by_product, version_number=row_number(), next=following(F.struct("valid_from", "before")))
     return periods.select(
         "product_id",

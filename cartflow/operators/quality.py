@@ -48,7 +48,7 @@ def lost_offset_ranges(raw: DataFrame) -> DataFrame:
 
     bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.bit_get("landed", bit) == 1)
     in_word = F.when(F.col("landed") == -1, F.array(run(0, 63))).otherwise(F.transform(bits, lambda bit: run(bit, bit)))
-    runs = pin(words.select("record_partition", F.inline(in_word)))
+    runs = words.select("record_partition", F.inline(in_word))
     gaps = scan(runs, ["record_partition"], ["first"], before=previous(F.col("last"))).where("first - before > 1")
 
     def time_at(edge: str) -> Column:

@@ -85,7 +85,7 @@ def profiles(events: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("abandoned", "purchased", "lost")]
     # Every purchase starts a new streak.
     streaks = (
-        scan(pin(sessions), ["user_id"], ["turn"], streak=running_sum(F.col("purchased")))
+        scan(sessions, ["user_id"], ["turn"], streak=running_sum(F.col("purchased")))
         .groupBy("user_id", "streak")
         .agg(F.count("*").alias("sessions"), F.max("last_event_time").alias("last_seen"), *sums)
     )

@@ -23,7 +23,6 @@ from cartflow.functions.money import to_money, to_money_or_zero
 from cartflow.functions.times import DAY, HOUR, floor_divide, hour_start, period_number, shifted, utc_date, week_hour
 from cartflow.operators.sessions import session_totals
 from cartflow.schemas import CART_KEY
-from cartflow.sources.scratch import pin
 
 
 def daily_outcomes(events: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def outcomes_by_decile(events: DataFrame) -> DataFrame:
         .groupBy(to_money("added_amount").alias("value"))
         .agg(F.count("*").alias("carts"), F.count_if(is_abandoned()).alias("abandoned"))
     )
-    ranked = scan(pin(values), [], ["value"], through=running_sum(F.col("carts")), total=group_sum(F.col("carts")))
+    ranked = scan(values, [], ["value"], through=running_sum(F.col("carts")), total=group_sum(F.col("carts")))
     decile = floor_divide((F.col("through") - F.col("carts")) * 10, F.col("total")) + 1
     return ranked.groupBy(decile.cast("int").alias("decile")).agg(
         F.sum("carts").alias("carts"),
@@ -108,7 +107,7 @@ def peak_open_carts(events: DataFrame, lifetime: timedelta = DAY) -> DataFrame:
         .groupBy("at")
         .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("opened"))
     )
-    openings = scan(pin(instants), [], ["at"], open_now=running_sum(F.col("net"))).where("opened > 0")
+    openings = scan(instants, [], ["at"], open_now=running_sum(F.col("net"))).where("opened > 0")
     peak = F.min(F.struct((-F.col("open_now")).alias("negated"), "at"))
     return openings.groupBy(utc_date("at").alias("open_date")).agg(
         F.sum("opened").alias("opened"), (-peak["negated"]).alias("peak_open"), peak["at"].alias("peak_at")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,3 +31,10 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute rows once and checkpoint them, so that later passes, and lost executors, don't redo the work."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def pin_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Pin rows, and take some aggregates of them in the same pass."""
+    observation = Observation()
+    pinned = pin(rows.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items())))
+    return pinned, observation.get
