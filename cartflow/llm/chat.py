@@ -31,6 +31,7 @@ ROLE, CONTENT, END = "<|role|>", "<|content|>", "</s>"
 # What this template gives a meaning to, and the markers that tokenizers which know its end marker also reserve.
 CONTROL_STRINGS = ("<|", "<s>", "</s>", "[INST]", "[/INST]")
 
+_PIECE = "struct<kind: string, text: string, tokens: long, uri: string>"
 _ROW = ["conv_id", "segment", "complete"]
 _TURN_ORDER = ["unnumbered", "turn", "role", "parts"]
 
@@ -113,8 +114,7 @@ class Flattener(PartVisitor):
 
 
 def _piece(kind: str, text: Column, tokens: Column, uri: Column | None = None) -> Column:
-    uri = F.lit(uri).cast("string")
-    return F.struct(F.lit(kind).alias("kind"), text.alias("text"), tokens.cast("long").alias("tokens"), uri.alias("uri"))
+    return F.struct(F.lit(kind), text, tokens, F.lit(uri)).cast(_PIECE)
 
 
 def with_text_parts(turns: DataFrame) -> DataFrame:
@@ -138,7 +138,8 @@ def format_conversations(
     Turns without a number come last, and ties are ordered by role and content. Repeated rows are repeated turns.
     A null role, text or list of parts is empty, and turns without a ``conv_id`` are one conversation.
     """
-    rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", text_or_empty("role").alias("role"), "parts")
+    role = text_or_empty("role").alias("role")
+    rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", role, "parts")
     in_order = Window.partitionBy(*_ROW).orderBy(*_TURN_ORDER)
     numbered = _in_segments(rows, max_turns).withColumn("number", F.row_number().over(in_order))
     pieces = numbered.select(*_ROW, "number", "turn", "role", F.posexplode(_pieces(flattener)).alias("at", "piece"))
@@ -212,9 +213,9 @@ def audit(formatted: DataFrame) -> DataFrame:
     counts = {"n_turns": F.size("turns"), "formatted_chars": F.length("formatted"), "n_tokens": F.col("n_tokens")}
     counts["n_attachments"] = F.size("attachments")
     read = read.withColumns(texts | {name: count.cast("long") for name, count in counts.items()})
-    rejoined = read.where("NOT complete").groupBy("conv_id")
-    rejoined = rejoined.agg(
-        *(F.array_join(F.sort_array(F.collect_list(F.struct("segment", name)))[name], "").alias(name) for name in texts),
+    segments, in_order = read.where("NOT complete"), F.sort_array(F.collect_list(F.struct("segment", *texts)))
+    rejoined = segments.groupBy("conv_id").agg(
+        *(F.array_join(in_order[name], "").alias(name) for name in texts),
         *(F.sum(name).alias(name) for name in counts),
     )
     return rejoined.unionByName(read.where("complete").select(rejoined.columns)).select(

@@ -39,15 +39,17 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW = frozenset("iframe noscript script style textarea title".split())
 _UNSEEN = frozenset("audio canvas datalist object select svg template video".split())
 # The open elements that a start tag ends, besides a paragraph.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {tag: peers for peers in (["li"], ["dt", "dd"], ["td", "th"]) for tag in peers} | {"tr": ["td", "th", "tr"]}
 
 _BLOCK_TAGS = frozenset(_BOXES + _BREAKS)
 _BITS = {name: 1 << at for at, name in enumerate([*_BOXES, *_BREAKS, "a", "label", *(f"is {part}" for part in CUES)])}
 _CUE_BITS = {word: _BITS[f"is {part}"] for part, words in CUES.items() for word in words}
 _FURNITURE_BITS = sum(set(_CUE_BITS.values())) - _BITS["is content"]
 
+# A tag with its slash, name and attributes; a comment; or a declaration.
 _MARKUP = re.compile(
-    r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
+    r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
+    r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
     re.DOTALL,
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW}
@@ -246,7 +248,8 @@ def _places(page: Page) -> Iterator[tuple]:
         return
     prose: Counter[Element] = Counter()
     for block in page.blocks:
-        prose[block.element.box] += (1.01 - block.link_share) * len(block.text) * 0.02 ** min(block.element.furniture, 9)
+        trust = 0.02 ** min(block.element.furniture, 9)
+        prose[block.element.box] += trust * (1.01 - block.link_share) * len(block.text)
     core, total = max(prose, key=prose.get), prose.total()
     likeness = [len(block.text) / len(page.title) if block.text in page.title[:1000] else 0 for block in page.blocks]
 
@@ -261,7 +264,8 @@ def _places(page: Page) -> Iterator[tuple]:
     for at, block in enumerate(page.blocks):
         depth, box = block.element.depth, block.element.box
         steps = before - block.common_depth, depth - block.common_depth, block.element.furniture - core.furniture
-        steps += core.depth - with_core[at], depth - with_core[at], head_box.depth - with_head[at], depth - with_head[at]
+        steps += core.depth - with_core[at], depth - with_core[at]
+        steps += head_box.depth - with_head[at], depth - with_head[at]
         yield *steps, at < headline, at == headline, likeness[at], prose[box] / total, block.link_share, at >= core.end
         before = depth
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import accumulate
 
 import numpy as np
@@ -20,16 +21,19 @@ def lowest_hashes(rows: DataFrame, key: str, count: int) -> DataFrame:
     return F.broadcast(rows.orderBy(F.xxhash64(key), key).limit(count))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_examples: int, likeness: Callable[[str], Column] = F.xxhash64
+) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_examples`` labelled documents.
 
-    ``labels`` has ``doc_id`` and ``label``, 0 or 1; null labels are ignored. Equal texts become one example with
-    the smallest id and the mean label, so that a much-copied text doesn't outvote the rest.
+    ``labels`` has ``doc_id`` and ``label``, 0 or 1. Null labels are ignored, and 1 wins where an id has both. Of the
+    texts with one label and one ``likeness``, only the smallest id is an example, so that copies don't outvote others.
     """
     known = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id")
-    chosen = lowest_hashes(known.agg(F.avg(F.col("label").cast("double")).alias("label")), "doc_id", max_examples)
+    chosen = lowest_hashes(known.agg(F.max(F.col("label").cast("double")).alias("label")), "doc_id", max_examples)
     examples = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
-    return examples.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("label"))
+    alike = examples.withColumn("likeness", likeness("text")).groupBy("likeness", "label")
+    return alike.agg(F.min(F.struct("doc_id", "text")).alias("first")).select("first.*", "label")
 
 
 def fetch_within(sample: DataFrame, key: str, size: Column, max_bytes: int) -> pa.Table:

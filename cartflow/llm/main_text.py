@@ -66,7 +66,8 @@ def fit_block_labeller(
     """
     chosen = lowest_hashes(pages.select("page_id"), "page_id", max_pages)
     sample = pages.select("page_id", text_or_empty("html").alias("html")).join(chosen, "page_id", "semi").distinct()
-    read = [read_page(markup) for markup in fetch_within(sample, "page_id", F.octet_length("html"), max_bytes)["html"].to_pylist()]
+    fetched = fetch_within(sample, "page_id", F.octet_length("html"), max_bytes)
+    read = [read_page(markup) for markup in fetched["html"].to_pylist()]
     words = chain.from_iterable(block.text.split() for page in read for block in page.blocks)
     words = list(islice(words, _PRACTICE_WORDS)) or ["word"]
 

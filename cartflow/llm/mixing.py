@@ -152,8 +152,9 @@ def _draw_slots(spark: SparkSession, mixture: Mixture) -> DataFrame:
                 )
 
     numbers = spark.range(shards, numPartitions=max(1, min(shards, shuffle_tasks(spark))))
+    slots = numbers.mapInArrow(fill, "shard long, slot long, stream long, epoch long, block long, filled long")
     # The hint keeps Spark from taking the slots to be as few as the shards, and broadcasting them.
-    return numbers.mapInArrow(fill, "shard long, slot long, stream long, epoch long, block long, filled long").hint("merge")
+    return slots.hint("merge")
 
 
 def deal(
@@ -167,7 +168,9 @@ def deal(
     if len(shards) == 1:
         yield shards.start, earlier, quotas
         return
-    generator, step = np.random.default_rng([seed, shards.start, shards.stop]), -(-len(shards) // _FAN_OUT)
+    generator, step = np.random.default_rng([seed, shards.start, shards.stop]), 1
+    while step * _FAN_OUT < len(shards):
+        step *= _FAN_OUT
     for start in range(shards.start, min(shards.stop, wanted.stop), step):
         run = range(start, min(start + step, shards.stop))
         counts, slots = np.zeros_like(quotas), min(len(run) * per_shard, quotas.sum())
@@ -202,7 +205,7 @@ def words_taken(sized: DataFrame, mixed: DataFrame, mixture: Mixture) -> DataFra
     """Each document with its ``size``, its source's ``source_size`` and ``target``, and its words ``taken``."""
     taken = mixed.groupBy(F.struct("doc_id", "row_key").alias("document")).agg(F.sum("length").alias("taken"))
     rows = _with_sources(sized, mixture).join(taken, F.struct("doc_id", "row_key") == F.col("document"), "left")
-    return rows.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+    return rows.fillna(0, "taken").select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def mixed_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:

@@ -234,7 +234,8 @@ def _link_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
         others = others[fitting & (groups[others] != groups[row])]
         if not len(others):
             continue
-        others = others[hyperminhash.estimate_jaccard(registers[row], registers[others], size, sizes[others]) >= credible]
+        estimates = hyperminhash.estimate_jaccard(registers[row], registers[others], size, sizes[others])
+        others = others[estimates >= credible]
         theirs = hashes[ranges(offsets[others], sizes[others])]
         shared = list_sums(own[np.searchsorted(own, theirs) % size] == theirs, offsets_of(sizes[others]))
         for group in set(groups[others[_reaches(shared, size + sizes[others] - shared, similarity)]]):

@@ -87,8 +87,8 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     split = pc.ascii_split_whitespace(texts)
     words, first_words = split.flatten().dictionary_encode(), np.asarray(split.offsets)
-    step = _WORDS_PER_LINE * _LINES_PER_CALL
-    vocabulary = [_encode_words(tokenizer, words.dictionary.slice(at, step)) for at in range(0, len(words.dictionary), step)]
+    distinct, step = words.dictionary, _WORDS_PER_LINE * _LINES_PER_CALL
+    vocabulary = [_encode_words(tokenizer, distinct.slice(at, step)) for at in range(0, len(distinct), step)]
     ids, word_offsets = from_lists(pa.concat_arrays(vocabulary).take(words.indices))
     return ids, word_offsets[first_words]
 

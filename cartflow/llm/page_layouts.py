@@ -80,7 +80,8 @@ class _Layout:
 
     def links(self) -> str:
         most, item = self.pick([2, 3, 12]), self.pick(["li", "li", "li", "", "div", "p"])
-        return self.element("ul|ul|ol" if item == "li" else "div|", self.several(6, lambda: self.element(item, self.link(most))))
+        items = self.several(6, lambda: self.element(item, self.link(most)))
+        return self.element("ul|ul|ol" if item == "li" else "div|", items)
 
     def heading(self) -> str:
         return self.element("h2|h3|h3|h4|div", self.text(1, 4))
@@ -128,7 +129,8 @@ class _Layout:
         return self.part("comments", self.maybe(0.7, self.heading) + thread + self.maybe(0.2, self.form))
 
     def own(self, tags: str, fewest: int, most: int) -> str:
-        return self.element(tags, _ARTICLE_MARK + self.text(fewest, most) + " " + self.maybe(0.1, lambda: self.link(12)))
+        text = _ARTICLE_MARK + self.text(fewest, most)
+        return self.element(tags, text + " " + self.maybe(0.1, lambda: self.link(12)))
 
     def paragraph(self) -> str:
         return self.own(self.paragraph_tag, self.pick([1, 12, 25]), 160) + ("" if self.paragraph_tag else "<br><br>")
@@ -145,18 +147,20 @@ class _Layout:
                 lambda: self.element("dl", self.own("dt", 1, 3) + self.own("dd", 2, 30)),
                 lambda: self.element("details", self.own("summary", 1, 6) + self.own("p", 5, 60)),
                 lambda: self.element("figure", "<img>" + self.own("figcaption", 2, 20)),
-                lambda: self.element("table", self.maybe(0.3, lambda: self.own("caption", 1, 8)) + self.several(3, self.row)),
+                self.table,
                 lambda: self.element("section|div", self.own("h2|h3", 1, 8) + self.several(3, self.paragraph)),
             ]
         )()
 
-    def row(self) -> str:
-        return self.element("tr", self.several(3, lambda: self.own("td|td|th", 1, 10)))
+    def table(self) -> str:
+        rows = self.several(3, lambda: self.element("tr", self.several(3, lambda: self.own("td|td|th", 1, 10))))
+        return self.element("table", self.maybe(0.3, lambda: self.own("caption", 1, 8)) + rows)
 
     def article(self, headline: str) -> str:
         rich, cluttered = self.pick([0, 0.2, 0.6]), self.pick([0, 0, 0.25])
+        clutter, length = [self.advert, self.advert, self.menu, self.form], self.pick([1, 3, 8, 14])
         # Unmarked prose in the middle of an article can't be told from the article.
-        clutter = [self.advert, self.advert, self.menu, self.form] + ([] if self.unmarked else [self.sidebar, self.notice])
+        clutter += [] if self.unmarked else [self.sidebar, self.notice]
 
         def stretch() -> str:
             return self.paragraph() + self.maybe(rich, self.inset) + self.maybe(cluttered, self.pick(clutter))
@@ -164,7 +168,7 @@ class _Layout:
         def chapter() -> str:
             return self.element("section|div", self.maybe(0.7, lambda: self.own("h2", 1, 8)) + self.several(3, stretch))
 
-        body = self.several(3, chapter) if self.random.random() < 0.1 else self.several(self.pick([1, 3, 8, 14]), stretch)
+        body = self.several(3, chapter) if self.random.random() < 0.1 else self.several(length, stretch)
         body = self.pick([body, body, body, self.element("div", body), self.part("content", body)])
         top = self.maybe(0.85, lambda: self.element("h1|h1|h1|h1|h2|div", _ARTICLE_MARK + headline))
         top = self.part("header", top) if self.random.random() < 0.15 else top

@@ -149,7 +149,7 @@ RECOGNISERS = (
     # A card that runs on into other numbers, such as its expiry date, or one of only 13 digits.
     Recogniser("card", _leading_groups(r"[2-6](?<![\w.].)[0-9]{3}(?:[ -]?[0-9]){9,15}(?!\w)"), _is_card(13), 0.4),
     # Phone numbers without a country code: North American ones, and those with a leading zero.
-    Recogniser("phone", _matches(r"[(0-9](?<![\w+].)(?:[0-9]{3}\) ?|[0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w)"), bool, 0.4),
+    Recogniser("phone", _matches(r"[(0-9](?<![\w+].)(?:\d{3}\) ?|\d{2}[ .-])\d{3}[ .-]\d{4}(?!\w)"), bool, 0.4),
     Recogniser("phone", _matches(r"0(?<![\w+.].)[1-9](?:[ ./-]?[0-9]){7,10}(?!\w)"), _has_digits(9, 12), 0.2),
     Recogniser("iban", _leading_groups(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}(?!\w)"), _is_iban, 0.85),
     Recogniser("ssn", _matches(r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])"), _is_ssn, 0.4),

@@ -197,6 +197,6 @@ def fit_quality_model(
     for _ in range(_STEPS):
         chosen = generator.integers(len(bags), size=_BATCH)
         batch = [bags[at] for at in chosen]
-        found = AttentionPass(weights, (np.concatenate(batch) - centre) / scale, offsets_of([len(bag) for bag in batch]))
-        optimiser.update(found.gradients(targets[chosen]))
+        features, offsets = (np.concatenate(batch) - centre) / scale, offsets_of([len(bag) for bag in batch])
+        optimiser.update(AttentionPass(weights, features, offsets).gradients(targets[chosen]))
     return QualityModel(weights, centre, scale)

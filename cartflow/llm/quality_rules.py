@@ -182,7 +182,7 @@ def binomial_p_value(events: Column, trials: Column, rate: float) -> Column:
 def _log_factorial(count: Column) -> Column:
     """From 21 on, Stirling's series is exact to double precision."""
     n = count.cast("double")
-    stirling = (n + 0.5) * F.log(n) - n + math.log(2 * math.pi) / 2 + 1 / (12 * n) - 1 / (360 * n**3) + 1 / (1260 * n**5)
+    stirling = (n + 0.5) * F.log(n) - n + math.log(math.tau) / 2 + 1 / (12 * n) - 1 / (360 * n**3) + 1 / (1260 * n**5)
     return F.when(count <= 20, F.log(F.factorial(count.cast("int")))).otherwise(stirling)
 
 

@@ -52,7 +52,8 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     measured = pin(quality_rules.measure(docs).drop("text"))
     judged = quality_rules.judge(measured, quality_rules.calibrate(measured, _labels(spark, folder, "quality")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("broken_rules", ",").alias("broken_rules"))
+    broken = F.array_join("broken_rules", ",").alias("broken_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", broken)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +98,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Find email and IP addresses, and card, phone, account and social security numbers, in every document."""
 
     def spelled(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(places, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

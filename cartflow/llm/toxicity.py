@@ -1,8 +1,10 @@
 """Score toxicity by the labelled examples that a text is most like, and name them as evidence.
 
-Texts are TF-IDF vectors over the terms that the labels tie to toxicity. Without that selection (Yang and Pedersen,
-1997), a few abusive words would be lost in a long text, and its neighbours would merely share its topic. The
-nearest examples by exact cosine vote with weights that fall with distance, and a logistic curve, fitted on examples
+Texts are TF-IDF vectors over the words and stems that the labels tie to toxicity. Without that selection (Yang and
+Pedersen, 1997), a few abusive words would be lost in a long text, and its neighbours would merely share its topic.
+One last term matches every word, which sets a lone slip in a long text apart from steady abuse.
+
+The nearest examples by exact cosine vote with weights that fall with distance. A logistic curve, fitted on examples
 that had no say in the selection, turns the vote into a probability.
 """
 
@@ -22,43 +24,67 @@ from pyspark.sql import functions as F
 from cartflow.llm.arrays import bytes_of, chunks, from_lists, offsets_of, owners, to_blobs, to_lists
 from cartflow.llm.block_max import BlockMaxIndex
 from cartflow.llm.columns import text_or_empty, with_fields
+from cartflow.llm.hyperminhash import shingle_sets
 from cartflow.llm.learning import fetch_within, labelled_sample, sigmoid
 from cartflow.sources.scratch import pin_and_measure
 
 _CHUNK_BYTES = 4 << 20
+_STEM_LENGTHS = range(3, 8)
 _MAX_TERM_BYTES = 100
 _MIN_ODDS_RATIO = 4
 # A standing vote for "not toxic", so that a few distant neighbours decide nothing.
 _DOUBT = 0.5
 _EVIDENCE = 3
+_JUDGEMENT = "score double, terms array<string>, nearest array<struct<doc_id: long, cosine: double, label: double>>"
 
 
-def _terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The lower-cased runs of letters and digits in the texts, and the row of each."""
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of the texts, and the row and word of each occurrence. Words are letters and digits."""
     data, offsets = bytes_of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\p{L}\p{N}\p{M}]", " "))
     blanking = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
     spaced = to_blobs(np.frombuffer(data.tobytes().translate(blanking), np.uint8), offsets).view(pa.string())
-    terms = pc.ascii_split_whitespace(spaced)
-    return terms.flatten(), np.asarray(terms.value_parent_indices())
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))
+    words = split.flatten().dictionary_encode()
+    return words.dictionary, np.asarray(split.value_parent_indices()), np.asarray(words.indices)
+
+
+def _terms_of(words: pa.Array) -> pa.Array:
+    """All the words, and then for each length all their stems, as in ``idio*``; null where a word is too short."""
+    lengths, terms = pc.utf8_length(words), [words]
+    for length in _STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+        terms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
+    return pa.concat_arrays(terms)
 
 
-def _tally(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of row and term number, in order, and how often each occurs."""
-    pairs, counts = np.unique(rows << 32 | terms, return_counts=True)
+def _by_word(numbers: pa.Array) -> np.ndarray:
+    """Numbers for the result of ``_terms_of`` as a row for each word, with -1 for null."""
+    return np.asarray(numbers.fill_null(-1)).reshape(1 + len(_STEM_LENGTHS), -1).T.copy()
+
+
+def _tally(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a row and a number other than -1, in order, and how often each occurs."""
+    pairs, counts = np.unique((rows << 32 | numbers)[numbers >= 0], return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def count_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The terms of the vocabulary in each text, by number; how often each occurs; and the offsets of both."""
-    terms, rows = _terms_of(texts)
-    numbers = np.asarray(pc.index_in(terms, vocabulary).fill_null(-1))
-    rows, numbers, counts = _tally(rows[numbers >= 0], numbers[numbers >= 0])
-    return numbers, counts, offsets_of(np.bincount(rows, minlength=len(texts)))
+    """The terms of the vocabulary in each text, by number; how often each occurs; and the offsets of both.
+
+    A text that has any also has the term that matches every word, numbered after the vocabulary.
+    """
+    distinct, word_rows, words = _split(texts)
+    table = _by_word(pc.index_in(_terms_of(distinct), vocabulary))
+    known = (table >= 0).any(axis=1)[words]
+    rows, terms, counts = _tally(word_rows[known, None], table[words[known]])
+    sizes = np.bincount(rows, minlength=len(texts))
+    ends, lengths = np.cumsum(sizes)[sizes > 0], np.bincount(word_rows)[sizes > 0]
+    return np.insert(terms, ends, len(vocabulary)), np.insert(counts, ends, lengths), offsets_of(sizes + (sizes > 0))
 
 
 def unit_weights(terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """TF-IDF weights with a logarithmic term frequency, scaled so that each text has length 1."""
-    weights, rows = (1 + np.log(counts)) * rarity[terms], owners(np.diff(offsets))
+    weights, rows = np.log1p(counts) * rarity[terms], owners(np.diff(offsets))
     return weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
 
@@ -81,7 +107,7 @@ class ToxicityModel:
         examples, those with smaller ids vote. Nothing is shuffled.
         """
 
-        @F.arrow_udf("score double, terms array<string>, nearest array<struct<doc_id: long, cosine: double, label: double>>")
+        @F.arrow_udf(_JUDGEMENT)
         def judged(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._judge(chunk) for chunk in chunks(texts, _CHUNK_BYTES)])
 
@@ -100,16 +126,17 @@ class ToxicityModel:
             own = slice(offsets[row], offsets[row + 1])
             examples, similarities = self.index.nearest(terms[own], weights[own], self.neighbours)
             votes[row] = self.vote(examples, similarities)
-            heaviest = terms[own][np.argsort(-weights[own], kind="stable")]
+            heaviest = terms[own][np.argsort(-weights[own][:-1], kind="stable")]
             for table, values in (nearest, examples), (cosines, similarities), (telling, heaviest):
                 table[row, : len(values)] = values[:_EVIDENCE]
 
         cited, named = nearest >= 0, telling >= 0
         citations = [self.example_ids[nearest[cited]], cosines[cited], self.example_labels[nearest[cited]]]
+        citations = pa.StructArray.from_arrays(citations, ["doc_id", "cosine", "label"])
         columns = [
             sigmoid(self.slope * votes + self.intercept),
             to_lists(self.vocabulary.take(telling[named]), offsets_of(named.sum(axis=1))),
-            to_lists(pa.StructArray.from_arrays(citations, ["doc_id", "cosine", "label"]), offsets_of(cited.sum(axis=1))),
+            to_lists(citations, offsets_of(cited.sum(axis=1))),
         ]
         return pa.StructArray.from_arrays(columns, ["score", "terms", "nearest"])
 
@@ -127,13 +154,13 @@ def fit_toxicity_model(
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic. Document frequencies are counted over all ``docs``.
     Without any toxic example, the model scores every text 0.
     """
-    sample = labelled_sample(docs, labels, max_examples)
+    sample = labelled_sample(docs, labels, max_examples, likeness=F.arrow_udf(_smallest_shingle, "long"))
     sample = sample.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(4)) == 0)
     selects = ~F.col("calibrates")
     toxic = F.count_if(selects & (F.col("label") >= 0.5))
     sample, totals = pin_and_measure(sample, examples=F.count_if(selects), toxic=toxic)
-    vocabulary = _select_terms(sample.where(selects), totals["examples"], totals["toxic"], max_terms)
-    rarity = _inverse_frequencies(docs, vocabulary)
+    vocabulary, trust = _select_terms(sample.where(selects), totals["examples"], totals["toxic"], max_terms)
+    rarity = _inverse_frequencies(docs, vocabulary) * np.append(trust, 1)
 
     @F.arrow_udf("terms array<long>, counts array<long>")
     def counted(texts: pa.Array) -> pa.Array:
@@ -145,7 +172,7 @@ def fit_toxicity_model(
     examples = fetch_within(vectors, "doc_id", 16 * F.size("terms"), max_bytes).sort_by("doc_id")
     terms, offsets = from_lists(examples["terms"])
     weights = unit_weights(terms, from_lists(examples["counts"])[0], offsets, rarity)
-    index = BlockMaxIndex(terms, weights, offsets, len(vocabulary))
+    index = BlockMaxIndex(terms, weights, offsets, len(rarity))
     ids, truth = np.asarray(examples["doc_id"]), np.asarray(examples["label"])
     model = ToxicityModel(vocabulary, rarity, index, ids, truth, neighbours)
     if not truth.any():
@@ -161,16 +188,27 @@ def fit_toxicity_model(
     return replace(model, slope=slope, intercept=intercept)
 
 
-def _select_terms(examples: DataFrame, total: int, toxic: int, max_terms: int) -> pa.Array:
-    """The terms that toxic examples have far more often than others, strongest first by the G-test."""
+def _smallest_shingle(texts: pa.Array) -> pa.Array:
+    """Mostly equal for near copies. Were those all examples, every word of a much-copied text would look telling."""
+    sets = (shingle_sets(chunk, 5) for chunk in chunks(texts))
+    smallest = [np.append(hashes.view(np.int64), 0)[offsets[:-1]] * (np.diff(offsets) > 0) for hashes, offsets in sets]
+    return pa.array(np.concatenate(smallest))
+
+
+def _select_terms(examples: DataFrame, total: int, toxic: int, max_terms: int) -> tuple[pa.Array, np.ndarray]:
+    """The terms that toxic examples have far more often than others, strongest first by the G-test.
+
+    Each comes with a factor that fades it out towards the bar, where chance alone lets some terms pass.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for kind in (False, True):
                 for texts in chunks(batch["text"].filter(pc.equal(batch["toxic"], kind)), 2 * _CHUNK_BYTES):
-                    terms, rows = _terms_of(texts)
-                    terms = terms.dictionary_encode()
-                    holders = np.bincount(_tally(rows, np.asarray(terms.indices))[1])
+                    distinct, rows, words = _split(texts)
+                    rows, words, _ = _tally(rows, words)
+                    terms = _terms_of(distinct).dictionary_encode()
+                    holders = np.bincount(_tally(rows[:, None], _by_word(terms.indices)[words])[1])
                     yield pa.record_batch([terms.dictionary, holders * kind, holders], ["term", "hits", "holders"])
 
     def entropy_part(count: Column | int) -> Column:
@@ -186,12 +224,14 @@ def _select_terms(examples: DataFrame, total: int, toxic: int, max_terms: int) -
     strength = 2 * (sum(map(entropy_part, (*cells, total))) - sum(map(entropy_part, margins)))
     leaning = cells[0] * cells[3] > _MIN_ODDS_RATIO * cells[1] * cells[2]
     # The bar rises with the number of examples, as does the number of terms that could pass it by chance.
-    chosen = terms.where(leaning & (strength >= 2 * math.log(max(total, 2)))).orderBy(strength.desc(), "term")
-    return pa.array([row.term for row in chosen.select("term").take(max_terms)], pa.string())
+    bar = 2 * math.log(max(total, 2))
+    passing = terms.where(leaning & (strength > bar)).select("term", strength.alias("strength"))
+    chosen = passing.orderBy(F.desc("strength"), "term").take(max_terms)
+    return pa.array([row.term for row in chosen], pa.string()), np.array([1 - bar / row.strength for row in chosen])
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """The smoothed inverse document frequency of each term. One more term, which all texts have, counts them."""
+    """The smoothed inverse document frequency of each term, and last of the one that all texts have."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(len(vocabulary) + 1, np.int64)
@@ -205,7 +245,7 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     totals = np.zeros(len(vocabulary) + 1)
     for term, count in tallies.groupBy("term").sum("holders").collect():
         totals[term] = count
-    return 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
+    return 1 + np.log((1 + totals[-1]) / (1 + totals))
 
 
 def fit_logistic_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -32,6 +32,7 @@ from cartflow.llm.columns import with_fields
 from cartflow.session import shuffle_tasks
 from cartflow.sources.scratch import pin
 
+_ANNULUS = "pivot long, part long, inner double, outer double, top_square double, members binary"
 _RING = 512
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
@@ -120,14 +121,17 @@ def _annuli(vectors: DataFrame, pivots: np.ndarray, size: int) -> DataFrame:
         matrix, distances = _matrix(rows["vector"], pivots.shape[1]), np.asarray(rows["distance"])
         annulus = rows.select(["pivot", "part"]).slice(0, 1).to_pylist()[0]
         annulus |= {"inner": distances[0], "outer": distances[-1], "top_square": _squares(matrix).max()}
-        return pa.Table.from_pylist([annulus | {"members": _pack(np.asarray(rows["vec_id"]), matrix, distances=distances)}])
+        annulus["members"] = _pack(np.asarray(rows["vec_id"]), matrix, distances=distances)
+        return pa.Table.from_pylist([annulus])
 
     numbered = scan(with_fields(vectors, keyed("vector")), ["pivot"], ["distance", "vec_id"], number=row_number())
     parts = numbered.withColumn("part", F.expr(f"(number - 1) DIV {size}")).groupBy("pivot", "part")
-    return parts.applyInArrow(pack, "pivot long, part long, inner double, outer double, top_square double, members binary")
+    return parts.applyInArrow(pack, _ANNULUS)
 
 
-def search(index: PivotIndex, queries: DataFrame, k: int, exclude_own: bool = True, block_size: int = 1024) -> DataFrame:
+def search(
+    index: PivotIndex, queries: DataFrame, k: int, exclude_own: bool = True, block_size: int = 1024
+) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` for each query's ``k`` highest inner products.
 
     ``queries`` has ``vec_id`` and ``vector``. With fewer candidates all are returned, and with none no row.
@@ -168,7 +172,7 @@ def search(index: PivotIndex, queries: DataFrame, k: int, exclude_own: bool = Tr
 def _home_visits(blocks: DataFrame, directory: DataFrame) -> DataFrame:
     """Each block with the annulus of its pivot whose radius is closest to its own; with any, if the pivot has none."""
     middle = (F.col("inner") + F.col("outer")) / 2
-    blocks = blocks.select("pivot", F.col("part").alias("block"), middle.alias("radius"), F.col("members").alias("queries"))
+    blocks = blocks.select("pivot", "part", middle, "members").toDF("pivot", "block", "radius", "queries")
     closest = F.min(F.struct(F.abs(middle - F.col("radius")), "part"))["part"].alias("part")
     homes = blocks.drop("queries").join(directory, "pivot").groupBy("pivot", "block").agg(closest)
     pivot = F.when(F.isnull("part"), directory.agg(F.min("pivot")).scalar()).otherwise(F.col("pivot"))
@@ -190,7 +194,8 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, dict, i
 
 def _reach(square: np.ndarray, top_square: np.ndarray, floor: np.ndarray, pivot_square: np.ndarray) -> np.ndarray:
     """How far from a query a vector can lie and still score ``floor``, with room to spare for rounding."""
-    return np.sqrt(np.maximum(square + top_square - 2.0 * floor, 0)) + 1e-5 * np.sqrt(square + top_square + pivot_square)
+    spare = 1e-5 * np.sqrt(square + top_square + pivot_square)
+    return np.sqrt(np.maximum(square + top_square - 2.0 * np.where(floor == _LOWEST, -np.inf, floor), 0)) + spare
 
 
 def _expand(block: dict, annulus: dict, pivot: np.ndarray, k: int, exclude_own: bool) -> tuple[np.ndarray, np.ndarray]:
