@@ -23,7 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of copies and near copies, once. Documents without words all stay."""
-    return near_duplicates.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), near_duplicates.group_near_duplicates(docs))
+    groups = near_duplicates.group_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), groups)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
