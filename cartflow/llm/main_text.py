@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.llm.arrays import chunks, offsets_of
+from cartflow.llm.arrays import chunks
 from cartflow.llm.bilstm import Reading, starting_weights
 from cartflow.llm.columns import text_or_empty
 from cartflow.llm.html_blocks import FEATURES, Element, Page, describe_blocks, read_page

@@ -45,7 +45,8 @@ def test_shards_draw_multinomial_counts_that_add_up_whichever_task_draws_them():
 
 
 def test_the_mix_meets_each_target_in_gapless_slots_and_repeats_no_word_early(spark):
-    rows = [(at, ["hot", "hot", "hot", "small", None][at % 5], numbered_words(at, 1 + at * 7 % 40)) for at in range(300)]
+    sources = ["hot", "hot", "hot", "small", None]
+    rows = [(at, sources[at % 5], numbered_words(at, 1 + at * 7 % 40)) for at in range(300)]
     rows += [(300, "hot", numbered_words(300, 3000)), (301, "small", None), (302, "wordless", " "), rows[0], rows[0]]
     docs = with_clashes(table(spark, COLUMNS, rows), "size", "stretches", "document", "epoch")
     sized = mixing.size_documents(docs)

@@ -48,7 +48,7 @@ def test_context_moves_the_score_both_ways():
     assert [find_spans(f"{word} 192.0.2.1", 0.5)[0].score for word in ("version", "at", "server")] == [0.25, 0.6, 0.95]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "0", "1.", "1 ", "+1", "a@", " @b.c", "a@b.c ", ":", "AB12", "(", "0.0.0.0"])
+@pytest.mark.parametrize("unit", [*"a10:(", "1.", "1 ", "+1", "a@", " @b.c", "a@b.c ", "AB12", "0.0.0.0"])
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     find_spans("+1.1.1." + unit * (200_000 // len(unit)), 0.5)

@@ -48,6 +48,7 @@ def test_fewer_candidates_than_asked_for(spark, rows):
 
 
 def test_neighbours_of_the_sample_embeddings(spark, medium_shop):
-    rows = [(row["vec_id"], [math.floor(64 * x) for x in row["embedding"]]) for row in stored(medium_shop, "embeddings")]
+    embeddings = stored(medium_shop, "embeddings")
+    rows = [(row["vec_id"], [math.floor(64 * x) for x in row["embedding"]]) for row in embeddings]
     expected = best_inner_products(rows, [row for row in rows if row[0] % 20 == 0], 20)
     assert values(queries.nearest_vectors(spark, medium_shop)) == expected
