@@ -1,112 +1,122 @@
 """The chance that a random walk over counted moves ends in success.
 
-Plain iteration takes one Spark job per step, and a robot that circles between two pages makes walks millions of
-steps long. So states are dealt into blocks of bounded size. In each pass Spark sums what every state gains from
-the other blocks, and one task per block solves the walk inside its block outright (block Jacobi).
+The chances solve ``x = success + P x``. A product with ``P`` is one pass: a join of the moves with the states, and
+an aggregate. Plain iteration would take a pass per step, and a robot that circles between pages makes walks
+millions of steps long. So self-loops are divided out, corridors of states with a single way on are jumped by
+doubling, and the rest is left to BiCGSTAB (van der Vorst, 1992), which needs only a few sums from each pass.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.sources.scratch import pin
+from cartflow.algorithms.joins import look_up
+from cartflow.session import shuffle_tasks
+from cartflow.sources.scratch import pin, pin_and_measure
 
-_ENDS = ("success", "failure")
-_CHANCES = "state string, success double, failure double"
-_MAX_PASSES = 1_000
+_MAX_ITERATIONS = 2_000
+# A share below this can't change a double that holds a chance.
+_NEGLIGIBLE = 1e-18
 
 
-def success_chance(
-    moves: DataFrame,
-    neighbourhood: Callable[[Column], Column],
-    tolerance: float = 1e-10,
-    moves_per_block: int = 4_000_000,
-) -> DataFrame:
+def success_chance(moves: DataFrame, tolerance: float = 1e-13) -> DataFrame:
     """One row per ``state``, with its number of ``moves`` and its ``chance`` of success.
 
     ``moves`` has one row per distinct move: ``state``, ``target`` and ``count``. A null target ends the walk, well
-    or badly as ``succeeds`` says, and some end must be reachable from every state. States of one ``neighbourhood``
-    share a block, which saves passes if most moves stay there.
+    or badly as ``succeeds`` says, and some end must be reachable from every state. The search stops when no chance
+    differs by more than ``tolerance`` from the mean over its moves. Where success can't be reached it is exactly 0.
     """
-    moves = pin(moves)
-    blocks = max(1, math.ceil(moves.count() / moves_per_block))
-    totals = moves.groupBy("state").agg(F.sum("count").alias("moves"))
-    shares = moves.join(totals, "state").withColumn("share", F.col("count") / F.col("moves"))
-    busiest = []
-    if blocks > 1:
-        shares = pin(shares)
-        by_traffic = totals.orderBy(F.desc("moves"), "state").select(F.xxhash64("state"))
-        busiest = [hashed for (hashed,) in by_traffic.take(math.isqrt(moves_per_block))]
-
-    def block_of(state: str) -> Column:
-        # Only much-travelled states can hold a walk for long, so as many of them as always fit share one block.
-        dealt = F.pmod(F.xxhash64(neighbourhood(F.col(state))), F.lit(blocks))
-        return F.when(F.xxhash64(state).isin(busiest), blocks).otherwise(dealt)
-
-    ends, block = F.col("target").isNull(), block_of("state")
-    leaves = ~ends & (block != block_of("target"))
-    inside = shares.where(~leaves).select(
+    moves = pin(moves.repartition(shuffle_tasks(moves.sparkSession), "state", "target"))
+    count, target = F.col("count"), F.col("target")
+    leaves, onward = ~target.eqNullSafe(F.col("state")), target != F.col("state")
+    leaving = F.sum(F.when(leaves, count))
+    states = pin(
+        moves.groupBy("state").agg(
+            F.sum(count).alias("moves"),
+            leaving.alias("leaving"),
+            (F.sum(F.when(target.isNull() & F.col("succeeds"), count).otherwise(0)) / leaving).alias("success"),
+            F.when(F.count_if(onward) == 1, F.max(F.when(onward, target))).alias("next"),
+            (F.sum(F.when(onward, count)) / leaving).alias("passing"),
+        )
+    )
+    shares = look_up(moves.where(onward), states.select("state", "leaving"), ["state"], "inner")
+    shares = shares.select("state", "target", (count / F.col("leaving")).alias("share"))
+    corridors = _jump_corridors(states.dropna(subset="next").select("state", "next", "passing", "success"))
+    shares = pin(_through(shares.withColumn("gain", F.lit(0.0)), corridors))
+    gains = states.select("state", "success").union(shares.where("gain > 0").select("state", "gain"))
+    chances = _solve(shares.drop("gain"), gains.groupBy("state").agg(F.sum("success").alias("success")), tolerance)
+    return states.select("state", "moves").join(chances, "state")
+
+
+def _through(shares: DataFrame, corridors: DataFrame) -> DataFrame:
+    """Lead each move that enters a corridor to its far end. ``gain`` gathers the chance of success on the way."""
+    joined = look_up(shares, corridors.toDF("target", "end", "passing", "success"), ["target"])
+    return joined.select(
         "state",
-        "target",
-        "share",
-        F.when(ends & F.col("succeeds"), F.col("share")).alias("success"),
-        F.when(ends & ~F.col("succeeds"), F.col("share")).alias("failure"),
+        F.coalesce("end", "target").alias("target"),
+        (F.col("share") * F.coalesce("passing", F.lit(1.0))).alias("share"),
+        (F.col("gain") + F.col("share") * F.coalesce("success", F.lit(0.0))).alias("gain"),
+        F.isnotnull("end").alias("jumped"),
     )
 
-    # Both chances start at zero and only grow, so what is missing from their sum bounds the error.
-    gains = totals.select("state")
-    for _ in range(_MAX_PASSES):
-        terms = inside.unionByName(gains, allowMissingColumns=True).withColumn("block", block)
-        solved = pin(terms.groupBy("block").applyInArrow(_block_solver(), _CHANCES))
-        if blocks == 1 or solved.where(1 - F.col("success") - F.col("failure") > tolerance).isEmpty():
-            return totals.join(solved.select("state", F.col("success").alias("chance")), "state")
-        reached = shares.where(leaves).join(solved.withColumnRenamed("state", "target"), "target")
-        gains = reached.groupBy("state").agg(*(F.sum(F.col("share") * F.col(end)).alias(end) for end in _ENDS))
-    raise RuntimeError(f"the walk did not settle in {_MAX_PASSES} passes; allow more moves per block")
-
-
-def _block_solver() -> Callable[[pa.Table], pa.Table]:
-    """The function that solves one block. It is a closure, so executors need no copy of this package."""
-    directions, restarts, precision = 40, 2_000, 1e-14
-
-    def fixed_point(step: Callable[[np.ndarray], np.ndarray], constant: np.ndarray) -> np.ndarray:
-        """Solve x = constant + step(x) by restarted GMRES, with plain steps in between so that it can't stall."""
-        solution = np.zeros_like(constant)
-        for _ in range(restarts):
-            for _ in range(directions):
-                solution = constant + step(solution)
-            residual = constant + step(solution) - solution
-            if np.abs(residual).max() <= precision:
-                return solution.clip(0.0, 1.0)
-            basis, images, vector = np.empty((0, len(constant))), [], residual / np.linalg.norm(residual)
-            while len(images) < directions and np.linalg.norm(vector) > precision:
-                basis = np.vstack([basis, vector / np.linalg.norm(vector)])
-                images.append(basis[-1] - step(basis[-1]))
-                vector = images[-1] - (basis @ images[-1]) @ basis
-            solution = solution + np.linalg.lstsq(np.array(images).T, residual, rcond=None)[0] @ basis
-        raise RuntimeError("the walk within a block did not settle")
-
-    def solve(terms: pa.Table) -> pa.Table:
-        states = pc.unique(terms["state"])
-        source = pc.index_in(terms["state"], states).to_numpy()
-        goes_on = terms["target"].is_valid()
-        target = pc.index_in(terms["target"], states).fill_null(0).to_numpy()
-        share = pc.if_else(goes_on, terms["share"], 0.0).to_numpy()
-
-        def per_state(weights: np.ndarray) -> np.ndarray:
-            return np.bincount(source, weights, len(states))
-
-        chances = {
-            end: fixed_point(lambda x: per_state(share * x[target]), per_state(terms[end].fill_null(0.0).to_numpy()))
-            for end in _ENDS
-        }
-        return pa.table({"state": states, **chances})
-
-    return solve
+
+def _jump_corridors(steps: DataFrame) -> DataFrame:
+    """For each state with a single way on, where that leads in the end. Every pass doubles the distance."""
+    corridors, moving = steps.toDF("state", "target", "share", "gain"), True
+    while moving:
+        still_matters = F.count_if(F.col("jumped") & (F.col("share") > _NEGLIGIBLE))
+        corridors, measured = pin_and_measure(_through(corridors, corridors), moving=still_matters)
+        corridors, moving = corridors.drop("jumped"), measured["moving"]
+    return corridors
+
+
+def _solve(shares: DataFrame, constants: DataFrame, tolerance: float) -> DataFrame:
+    """The vectors of the method are columns, and its scalars are sums that are taken while they are pinned."""
+    chance, residual, direction = F.col("chance"), F.col("residual"), F.col("direction")
+    pushed, smoothed = F.col("pushed"), F.col("smoothed")
+    # A pseudorandom shadow vector is never orthogonal to another by the symmetry of a graph.
+    shadow = F.xxhash64("state") / 2.0**63
+    vectors = pin(constants.selectExpr("state", "0D AS chance", "success AS residual", "success AS direction"))
+    for _ in range(_MAX_ITERATIONS):
+        vectors, first = pin_and_measure(
+            _with_product(vectors, shares, "direction", "pushed"),
+            worst=F.max(F.abs(residual)),
+            residual=F.sum(shadow * residual),
+            pushed=F.sum(shadow * pushed),
+        )
+        if (first["worst"] or 0) <= tolerance:
+            break
+        step = first["residual"] / first["pushed"]
+        vectors = vectors.withColumns({"chance": chance + step * direction, "residual": residual - step * pushed})
+        vectors, second = pin_and_measure(
+            _with_product(vectors, shares, "residual", "smoothed"),
+            worst=F.max(F.abs(residual)),
+            smoothed=F.sum(shadow * smoothed),
+            cosine=F.try_divide(F.sum(residual * smoothed), _norm(residual) * _norm(smoothed)),
+            ratio=F.try_divide(_norm(residual), _norm(smoothed)),
+        )
+        if second["worst"] <= tolerance:
+            break
+        # The floor on the cosine keeps the method from stalling (Sleijpen and van der Vorst, 1995).
+        step = math.copysign(max(abs(second["cosine"]), 0.7), second["cosine"]) * second["ratio"]
+        left = residual - step * smoothed
+        turned = left - second["smoothed"] / first["pushed"] * (direction - step * pushed)
+        vectors = vectors.withColumns({"chance": chance + step * residual, "residual": left, "direction": turned})
+    else:
+        raise RuntimeError(f"the walk did not settle in {_MAX_ITERATIONS} iterations")
+    return vectors.select("state", F.least(F.greatest(F.lit(0.0), chance), F.lit(1.0)).alias("chance"))
+
+
+def _norm(vector: Column) -> Column:
+    return F.sqrt(F.sum(vector * vector))
+
+
+def _with_product(vectors: DataFrame, shares: DataFrame, vector: str, product: str) -> DataFrame:
+    """Add the column ``product``: ``vector`` less its mean over each state's moves."""
+    reached = look_up(shares, vectors.select(F.col("state").alias("target"), vector), ["target"], "inner")
+    terms = reached.select("state", (-F.col("share") * F.col(vector)).alias(product))
+    rows = vectors.withColumn(product, F.col(vector)).unionByName(terms, allowMissingColumns=True)
+    return rows.groupBy("state").agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))

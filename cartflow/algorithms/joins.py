@@ -79,10 +79,19 @@ def unseen(batch: DataFrame, history: DataFrame, key: Sequence[str], max_bytes:
 
     A plain anti-join would shuffle all of history. Here it is first cut down to the batch's keys, if those fit.
     """
+    return without_keys(batch, _known_keys(batch, history, key, max_bytes), key)
+
+
+def seen(batch: DataFrame, history: DataFrame, key: Sequence[str], max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The rows of a pinned ``batch`` that ``unseen`` leaves out."""
+    return _filter_by_keys(batch, _known_keys(batch, history, key, max_bytes), key, "semi")
+
+
+def _known_keys(batch: DataFrame, history: DataFrame, key: Sequence[str], max_bytes: int) -> DataFrame:
     known, keys = history.select(*key), batch.select(*key)
     if _size(keys) <= max_bytes:
         known = _filter_by_keys(known, F.broadcast(keys), key, "semi")
-    return without_keys(batch, known.distinct(), key)
+    return known.distinct()
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.functions.rules import DEFAULT_RULES, ContactLimits, RecoveryRules
-from cartflow.jobs.analysis import store_daily_audience, upsert_carts
+from cartflow.jobs.analysis import refresh_hourly, store_daily_audience, upsert_carts
 from cartflow.jobs.cleaning import merge_new_events, quarantine_rejects
-from cartflow.jobs.maintenance import backfill_raw, compact_raw, replay_events, replay_repaired
+from cartflow.jobs.erasure import erase
+from cartflow.jobs.maintenance import backfill_raw, compact_ledger, compact_raw, replay_events, replay_repaired
 from cartflow.jobs.recovery import escalate, mark_dispatched, write_dispatch_log
 from cartflow.jobs.stages import STAGES, catch_up, run_stages
 from cartflow.operators.hourly import hourly_report
@@ -40,6 +41,7 @@ from cartflow.sources.shop import Shop
 from cartflow.streaming.abandonment import GAP, LATENESS, detect_abandonment, dispatch_on_abandonment
 from cartflow.streaming.escalation import escalate_unclicked
 from cartflow.streaming.landing import clean_stream, land_stream
+from cartflow.streaming.lifecycle import announce_cart_changes
 from cartflow.streaming.live_tables import maintain_carts, maintain_category_funnel, maintain_hourly_outcomes
 from cartflow.streaming.runner import DRAIN, EVERY_30_SECONDS
 
@@ -48,10 +50,14 @@ Query = Callable[..., DataFrame]
 JOBS = {
     "merge": "add newly landed events to the clean table (--since)",
     "catch-up": "merge, and then update only the carts that those events touch (--since)",
+    "refresh-hourly": "merge, and then add only the new events to the hourly statistics (--since)",
     "quarantine": "store the raw records that cleaning rejects",
     "repair": "publish the quarantined events that can be repaired to the log",
     "backfill": "land the log records that the raw table lacks",
     "compact": "merge the raw table's small files, up to yesterday (--file-mb)",
+    "compact-carts": "fold the changes to the carts tables into their own files",
+    "compact-ledger": "merge the ledger's small files",
+    "erase": "remove the shoppers in erasure_requests from every table",
     "replay": "publish the clean table's events to the log",
     "upsert-carts": "merge the clean table's sessions into the warehouse carts",
     "mark-sent": "set sent flags from the ledger",
@@ -65,6 +71,7 @@ STREAMS = {
     "detect": "emit a cart when its session falls quiet",
     "dispatch": "log to recovery message",
     "escalate": "call for a push when an opened email's day is up",
+    "lifecycle": "announce when each cart opens, goes quiet, is resumed or is bought",
     "carts": "keep the abandoned carts current",
     "hourly": "keep outcomes per clock hour current",
     "funnel": "keep the sliding category funnel current",
@@ -99,6 +106,9 @@ def _job(spark: SparkSession, shop: Shop, args: argparse.Namespace) -> None:
             merge_new_events(shop.raw.read(spark).where(is_recent), shop.events)
         case "catch-up":
             catch_up(shop.raw.read(spark).where(is_recent), shop, args.min_span_minutes)
+        case "refresh-hourly":
+            records = shop.raw.read(spark).where(is_recent)
+            refresh_hourly(records, shop.events, shop.session_hours, [shop.lake_hourly, shop.hourly])
         case "quarantine":
             quarantine_rejects(spark, shop.raw, shop.quarantine)
         case "repair":
@@ -107,6 +117,13 @@ def _job(spark: SparkSession, shop: Shop, args: argparse.Namespace) -> None:
             backfill_raw(spark, shop.log, shop.raw)
         case "compact":
             compact_raw(spark, shop.raw, args.file_mb << 20, before=now.date())
+        case "compact-carts":
+            for table in (shop.lake_carts, shop.carts):
+                table.compact(spark)
+        case "compact-ledger":
+            compact_ledger(spark, shop.ledger)
+        case "erase":
+            erase(shop.erasure_requests.read(spark), shop.personal_tables)
         case "replay":
             replay_events(spark, shop.events, shop.log)
         case "upsert-carts":
@@ -137,6 +154,8 @@ def _stream(spark: SparkSession, shop: Shop, args: argparse.Namespace) -> None:
         case "escalate":
             sources = shop.ledger, shop.engagement
             query = escalate_unclicked(spark, *sources, shop.due_pushes, *progress, lateness=args.lateness)
+        case "lifecycle":
+            query = announce_cart_changes(spark, shop.log, shop.cart_changes, *progress, args.gap, args.lateness)
         case "carts":
             query = maintain_carts(spark, shop.events, shop.live_carts, *progress)
         case "hourly":
@@ -187,7 +206,7 @@ def _setting(query: Query, text: str) -> tuple[str, object]:
     if name not in defaults:
         raise SystemExit(f"{query.__name__} has no setting '{name}'; it has: {', '.join(defaults) or 'none'}")
     kind = type(defaults[name])
-    return name, {datetime: _instant, timedelta: _minutes}.get(kind, kind)(value)
+    return name, {date: date.fromisoformat, datetime: _instant, timedelta: _minutes}.get(kind, kind)(value)
 
 
 def _purpose(query: Query) -> str:
@@ -206,7 +225,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("name", choices=choices, metavar="NAME", help="one of those listed below")
         sub.add_argument("root", metavar="ROOT", help="folder or URI of the shop's tables")
         sub.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        sub.add_argument("--config", type=Path, help="TOML file with [kafka] and [tables.NAME] sections")
+        sub.add_argument("--config", type=Path, help="TOML file with [spark], [kafka] and [tables.NAME] sections")
         sub.set_defaults(action=action)
         return sub
 
@@ -243,10 +262,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _dotted(section: object, name: str) -> dict[str, str]:
+    """A TOML section as Spark settings: ``sql.extensions`` under ``[spark]`` is ``spark.sql.extensions``."""
+    if not isinstance(section, dict):
+        text = str(section).lower() if isinstance(section, bool) else str(section)
+        return {name.replace("spark.spark.", "spark.", 1): text}
+    return {key: value for part, inner in section.items() for key, value in _dotted(inner, f"{name}.{part}").items()}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cartflow").setLevel(logging.INFO)
     config = tomllib.loads(args.config.read_text(encoding="utf-8")) if args.config else {}
     shop = Shop(args.root, config.get("tables", {}), KafkaLog(**config["kafka"]) if "kafka" in config else None)
-    args.action(build_session(args.master), shop, args)
+    args.action(build_session(args.master, _dotted(config.get("spark", {}), "spark")), shop, args)

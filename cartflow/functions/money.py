@@ -1,7 +1,8 @@
 """Money that adds up to the same cent in any row order.
 
-Prices arrive as doubles, whose sums depend on the order of addition. Each line is therefore turned into an
-*amount*, a whole number of millionths, and only the finished sum is rounded to cents.
+Prices arrive as doubles, whose sums depend on the order of addition. Each line is therefore turned into an *amount*,
+and only the finished sum is rounded to cents. An amount has two parts: ``exact``, a whole number of trillionths, and
+``huge``, a double that sums the lines too large for that. A part without any line is null.
 """
 
 from __future__ import annotations
@@ -9,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MILLIONTHS = 1e6
+from cartflow.schemas import AMOUNT
+
 _LARGEST_LONG = 9e18
 _LINE_TYPE = "decimal(28,0)"
+_HUGE_FROM = 1e15
+_UNITS_PER_CENT = 10**10
 
 
 def is_finite(number: Column | str) -> Column:
@@ -38,19 +42,43 @@ def whole_cents(price: str) -> Column:
     return _whole(F.rint(F.round(price, 2) * 100))
 
 
+def _line_parts() -> tuple[Column, Column]:
+    price, line = F.col("price"), F.col("price") * F.col("quantity")
+    # Nearly every price is a whole number of millionths, for which longs will do.
+    is_plain = (F.rint(price * 1e6) / 1e6 == price) & (F.abs(line) < _LARGEST_LONG / 1e12)
+    exact = F.when(is_plain, (F.rint(line * 1e6).cast("long") * 10**6).cast(_LINE_TYPE))
+    exact = exact.when(F.abs(line) < _HUGE_FROM, (line.try_cast("decimal(27,12)") * 10**12).cast(_LINE_TYPE))
+    return exact, F.when((F.abs(line) >= _HUGE_FROM) & is_finite(line), line)
+
+
+def _amount(exact: Column, huge: Column) -> Column:
+    return F.struct(exact.alias("exact"), huge.alias("huge"))
+
+
+def _parts(amount: Column | str) -> list[Column]:
+    return [(F.col(amount) if isinstance(amount, str) else amount)[name] for name in AMOUNT.names]
+
+
 def line_amount() -> Column:
-    """An event's price times its quantity, as an amount; null unless both are there and finite."""
-    return _whole(F.rint(F.col("price") * F.col("quantity") * _MILLIONTHS))
+    """An event's price times its quantity, as an amount. It has no line unless both are there and finite."""
+    return _amount(*_line_parts())
 
 
 def sum_lines(only: Column | None = None) -> Column:
-    """Aggregate: the amount of a group's events, or of those that meet ``only``; null if none has one."""
-    return F.sum(line_amount() if only is None else F.when(only, line_amount()))
+    """Aggregate: the amount of a group's events, or of those that meet ``only``."""
+    return _amount(*(F.sum(part if only is None else F.when(only, part)) for part in _line_parts()))
+
+
+def sum_amounts(amount: Column | str, times: Column | None = None) -> Column:
+    """Aggregate: the sum of amounts, each taken once or so many ``times``."""
+    return _amount(*(F.sum(part if times is None else part * times) for part in _parts(amount)))
 
 
 def to_money(amount: Column | str) -> Column:
-    """An amount in currency units, rounded half up to cents."""
-    return F.round(amount, -4).cast("double") / _MILLIONTHS
+    """An amount in currency units, rounded half up to cents; null if it has no line."""
+    exact, huge = _parts(amount)
+    money = (F.round(exact, -10) / _UNITS_PER_CENT).cast("double") / 100
+    return F.when(huge.isNull(), money).otherwise(F.coalesce(money, F.lit(0.0)) + huge)
 
 
 def to_money_or_zero(amount: Column | str) -> Column:

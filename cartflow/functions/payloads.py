@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ MEMBERS = {name: name for name in EVENT.names} | {"event_timestamp": "timestamp"
 _READ_OPTIONS = {"allowSingleQuotes": "false"}
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 
+# A member name that is drawn anew by each process, so that no payload can hold it.
+_SEAL = f"body_{token_hex(12)}"
+
+_JSON_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"?'
 _DATE = r"(?:\d{4}|[+-]\d{4,6})-\d\d-\d\d"
 _FULL_TIME = rf"\A{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 _SHORT_TIME = rf"\A({_DATE})(?:[T ](\d\d:\d\d)(?::(\d\d(?:[.,]\d+)?))?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
@@ -27,14 +32,26 @@ def payload_text() -> Column:
     return F.make_valid_utf8(F.col("record_value").cast("string"))
 
 
-def read_object(payload: Column, members: str) -> Column:
-    """Parse a payload to ``struct<body, closed>``, where ``body`` has the type ``members``.
+def read_sealed(payload: Column, members: str) -> Column:
+    """Parse a payload as the type ``members``, for ``sealed_body`` to take out.
 
-    The payload is one complete JSON object exactly if ``body`` is not null and ``closed`` is true. On its own,
-    ``from_json`` ignores text after the object and can't tell ``{}`` from garbage; enclosing it exposes both.
+    On its own, ``from_json`` ignores text after the object and can't tell ``{}`` from garbage. So the payload is read
+    as the first entry of a map whose second is the seal. A payload that adds entries, or closes the map itself,
+    displaces the seal.
     """
-    enclosed = F.concat(F.lit('{"body":'), payload, F.lit(',"closed":true}'))
-    return F.from_json(enclosed, f"body {members}, closed boolean", _READ_OPTIONS)
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":{{"":'), payload, F.lit(f',"{_SEAL}":null}}}}'))
+    return F.from_json(enclosed, f"{_SEAL} map<string, {members}>", _READ_OPTIONS)[_SEAL]
+
+
+def sealed_body(sealed: Column | str) -> Column:
+    """The parsed payload if it is exactly one complete JSON value of the type asked for, else null."""
+    return F.when(F.get(F.map_keys(sealed), 1) == _SEAL, F.get(F.map_values(sealed), 0))
+
+
+def json_strings(payload: Column | str) -> Column:
+    """The complete JSON strings in any text, read from the left and unescaped."""
+    quoted = F.regexp_extract_all(payload, F.lit(_JSON_STRING), 0)
+    return F.array_compact(F.transform(quoted, lambda text: F.get_json_object(text, "$")))
 
 
 def member_types(columns: Sequence[str]) -> str:

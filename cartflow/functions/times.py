@@ -13,6 +13,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
+_LAST_MICRO = 2**63 // 10**6 * 10**6  # The last whole second that a timestamp can hold.
 _EPOCH_WEEKDAY = 3  # 1970-01-01 was a Thursday, and Monday is 0.
 
 
@@ -27,13 +28,19 @@ def run_time(now: datetime | None = None) -> Column:
 
 
 def shifted(time: Column | str, by: timedelta) -> Column:
-    """A time moved by an exact duration. Adding an interval would follow daylight saving instead."""
-    return F.timestamp_micros(F.unix_micros(time) + micros(by))
+    """A time moved by an exact duration, as far as times go. Adding an interval would follow daylight saving."""
+    furthest = _LAST_MICRO if by > timedelta(0) else -_LAST_MICRO
+    moved = F.try_add(F.unix_micros(time), F.lit(micros(by)))
+    return F.timestamp_micros(F.coalesce(moved, F.when(F.isnotnull(time), furthest)))
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    """Microseconds from ``start`` to ``end``; negative if ``end`` is earlier."""
-    return F.unix_micros(end) - F.unix_micros(start)
+    """Microseconds from ``start`` to ``end``; negative if ``end`` is earlier.
+
+    It is a double, which is exact for 285 years, since a long can't hold the distance between any two times.
+    """
+    start, end = F.unix_micros(start), F.unix_micros(end)
+    return F.coalesce(F.try_subtract(end, start).cast("double"), end.cast("double") - start)
 
 
 def span_minutes(start: Column | str, end: Column | str) -> Column:
@@ -43,7 +50,7 @@ def span_minutes(start: Column | str, end: Column | str) -> Column:
 
 def floor_divide(dividend: Column, divisor: Column | int) -> Column:
     """Exact whole-number division that rounds down, for negative dividends too."""
-    return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
+    return F.call_function("div", dividend, F.lit(divisor)) - (dividend % F.lit(divisor) < 0).cast("int")
 
 
 def period_number(time: Column | str, length: timedelta) -> Column:
@@ -51,9 +58,15 @@ def period_number(time: Column | str, length: timedelta) -> Column:
     return floor_divide(F.unix_micros(time), micros(length))
 
 
+def period_start(number: Column, length: timedelta) -> Column:
+    """When the period of this ``period_number`` begins. The earliest ones begin when times do."""
+    is_too_early = number < -(_LAST_MICRO // micros(length))
+    return F.timestamp_micros(F.when(is_too_early, -_LAST_MICRO).otherwise(number * micros(length)))
+
+
 def hour_start(time: Column | str) -> Column:
     """The beginning of the time's clock hour."""
-    return F.timestamp_micros(period_number(time, HOUR) * micros(HOUR))
+    return period_start(period_number(time, HOUR), HOUR)
 
 
 def hour_of_day(time: Column | str) -> Column:
@@ -79,3 +92,13 @@ def week_start(time: Column | str) -> Column:
 def week_hour(time: Column | str) -> Column:
     """The hour of the week: 0 for Monday midnight, up to 167."""
     return F.pmod(period_number(time, HOUR) + _EPOCH_WEEKDAY * 24, F.lit(7 * 24)).cast("int")
+
+
+def local_week_hour(time: Column | str, zone: str) -> Column:
+    """The ``week_hour`` on the clocks of a time zone.
+
+    A time at either end of the range is first moved inwards by 400 years, after which the calendar repeats itself.
+    """
+    instant, cycle = F.unix_micros(time), micros(146_097 * DAY)
+    inwards = F.when(instant > _LAST_MICRO - cycle, -cycle).when(instant < cycle - _LAST_MICRO, cycle).otherwise(0)
+    return week_hour(F.from_utc_timestamp(F.timestamp_micros(instant + inwards), zone))

@@ -8,10 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartflow.algorithms.joins import look_up
+from cartflow.functions.funnel import summed_outcome_counts
+from cartflow.functions.money import sum_amounts
+from cartflow.jobs.cleaning import merge_new_events
 from cartflow.operators.hourly import event_hour, hourly_stats, session_hours
 from cartflow.operators.recovery import mark_sent
 from cartflow.operators.sessions import (
     abandoned_carts,
+    cart_updates,
     events_of,
     merge_carts,
     regroup_totals,
@@ -20,9 +25,9 @@ from cartflow.operators.sessions import (
 )
 from cartflow.operators.sketches import daily_audience
 from cartflow.schemas import CART_KEY
-from cartflow.sources.scratch import pin
+from cartflow.sources.scratch import pin, pin_and_measure
 from cartflow.sources.table import Table
-from cartflow.sources.tables import CartsTable, CleanTable, DailyAudienceTable, HourlyTable, Ledger
+from cartflow.sources.tables import CartsTable, CleanTable, DailyAudienceTable, HourlyTable, Ledger, SessionHoursTable
 
 log = logging.getLogger(__name__)
 
@@ -105,7 +110,39 @@ def refresh_carts(
     spark = touched.sparkSession
     sessions = pin(session_totals(events_of(clean.read(spark), touched)))
     for carts in targets:
-        carts.rewrite(spark, lambda stored: merge_carts(stored, sessions, min_span_minutes))
+        theirs = look_up(carts.read_or_empty(spark), sessions.select(*CART_KEY), CART_KEY, "semi")
+        carts.upsert(cart_updates(theirs, sessions, min_span_minutes), delete=F.col("bought"))
+
+
+def refresh_hourly(
+    records: DataFrame, clean: CleanTable, totals: SessionHoursTable, targets: Sequence[HourlyTable]
+) -> int:
+    """Merge newly landed ``records`` into the clean table, and bring the hourly statistics up to date with it."""
+    merge_new_events(records, clean)
+    return update_hourly(records.sparkSession, clean, totals, targets)
+
+
+def update_hourly(
+    spark: SparkSession, clean: CleanTable, totals: SessionHoursTable, targets: Sequence[HourlyTable]
+) -> int:
+    """Add the events processed since the last run to the stored ``totals``, and publish from those.
+
+    File statistics let the scan skip all older events, and only the totals that new events touch are written. Each
+    step is whole or not at all, so a rerun counts nothing twice. If the totals and the new events don't add up to the
+    clean table, as after a rebuild of it, the totals are made afresh.
+    """
+    events, stored, counted = clean.read(spark), totals.read_or_empty(spark), F.max("processed_at").alias("counted")
+    known, since = stored.agg(F.sum("item_count"), F.max(F.unix_micros("counted"))).first()
+    if known:
+        recent = events.where(F.col("processed_at") > F.timestamp_micros(F.lit(since)))
+        fresh, found = pin_and_measure(session_hours(recent, counted).to(totals.schema), events=F.sum("item_count"))
+    if not known or known + (found["events"] or 0) != events.count():
+        totals.replace(session_hours(events, counted))
+    elif found["events"]:
+        touched = look_up(stored, pin(fresh.select("session_id").distinct()), ["session_id"], "semi")
+        sums = sum_amounts("amount").alias("amount"), F.sum("item_count").alias("item_count"), *summed_outcome_counts()
+        totals.upsert(touched.unionByName(fresh).groupBy(*totals.key).agg(*sums, F.max("counted").alias("counted")))
+    return publish(hourly_stats(totals.read(spark)), targets)
 
 
 def store_daily_audience(spark: SparkSession, clean: CleanTable, audience: DailyAudienceTable) -> None:

@@ -1,4 +1,4 @@
-"""Upkeep of the log and the raw table: replay, repair, backfill and compaction."""
+"""Upkeep of the log, the raw table and the ledger: replay, repair, backfill and compaction."""
 
 from __future__ import annotations
 
@@ -15,7 +15,8 @@ from cartflow.operators.landing import encode_events, stamp_ingestion, to_raw
 from cartflow.operators.repair import repair_events
 from cartflow.schemas import POSITION_KEY
 from cartflow.sources.event_log import EventLog
-from cartflow.sources.tables import CleanTable, QuarantineTable, RawTable
+from cartflow.sources.files import children
+from cartflow.sources.tables import CleanTable, Ledger, QuarantineTable, RawTable
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +39,14 @@ def backfill_raw(spark: SparkSession, source: EventLog, raw: RawTable, now: date
     raw.insert_missing(stamp_ingestion(to_raw(source.read(spark)), now))
 
 
-def file_counts(spark: SparkSession, raw: RawTable) -> DataFrame:
-    """Per ``ingestion_date``, the raw table's data ``files`` and their ``bytes``. No file is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(raw.location)
+def file_counts(spark: SparkSession, raw: RawTable, before: date | None = None) -> DataFrame:
+    """Per ``ingestion_date``, or each one ``before`` a day, the raw table's data ``files`` and their ``bytes``.
+
+    No file is opened, and other days aren't listed.
+    """
+    days = {folder: folder.rpartition("/ingestion_date=") for folder in children(spark, raw.location)}
+    folders = [folder for folder, (_, found, day) in days.items() if found and (before is None or day < str(before))]
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
     day = F.regexp_extract("path", r"/ingestion_date=([^/]+)/[^/]+$", 1).cast("date").alias("ingestion_date")
     return listing.groupBy(day).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
@@ -57,8 +63,8 @@ def compact_raw(
     raw.finish_rewrite(spark)
     wanted = {
         day: math.ceil(size / target_bytes)
-        for day, files, size in sorted(file_counts(spark, raw).collect())
-        if files > math.ceil(size / target_bytes) and (before is None or day < before)
+        for day, files, size in sorted(file_counts(spark, raw, before).collect())
+        if files > math.ceil(size / target_bytes)
     }
     if not wanted:
         return []
@@ -74,3 +80,11 @@ def compact_raw(
     raw.rewrite(spark, lambda rows: rows, partitions=list(wanted), arrange=one_task_per_file)
     log.info("compacted %d days of %s into %d files", len(wanted), raw.location, total)
     return list(wanted)
+
+
+def compact_ledger(spark: SparkSession, ledger: Ledger) -> None:
+    """Merge the small files that every run and micro-batch adds to the ledger, in the order of its carts.
+
+    A stream that reads the ledger sees all its rows a second time afterwards. The escalation stream ignores repeats.
+    """
+    ledger.rewrite(spark, lambda rows: rows, arrange=lambda rows: rows.orderBy(*ledger.key, "dispatched_at"))

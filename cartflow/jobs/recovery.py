@@ -11,13 +11,14 @@ from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartflow.algorithms.joins import seen
 from cartflow.functions.rules import DEFAULT_RULES, ESCALATION, INITIAL, NO_LIMITS, ContactLimits, RecoveryRules
 from cartflow.operators.recovery import (
     action_lines,
     classify_recovery,
     escalate_channel,
-    mark_sent,
     pending_carts,
     recovery_summary,
     sending_priority,
@@ -25,7 +26,7 @@ from cartflow.operators.recovery import (
 )
 from cartflow.operators.restraint import within_limits
 from cartflow.schemas import CART_KEY
-from cartflow.sources.scratch import pin
+from cartflow.sources.scratch import pin, pin_and_measure
 from cartflow.sources.tables import CartsTable, EngagementTable, Ledger
 
 log = logging.getLogger(__name__)
@@ -60,9 +61,24 @@ def send_pending(
     return record_actions(actions, outbox, INITIAL, run_id, now)
 
 
-def mark_dispatched(spark: SparkSession, carts: CartsTable, ledger: Ledger) -> None:
-    """Set the sent flag on exactly those pending carts that the ledger has a row for."""
-    carts.rewrite(spark, lambda stored: mark_sent(stored, ledger.read_or_empty(spark)))
+def due_for_marking(spark: SparkSession, carts: CartsTable, ledger: Ledger) -> DataFrame:
+    """The carts that are pending as of now, although the ledger has a row for them."""
+    return seen(pin(carts.read(spark).where("not recovery_sent")), ledger.read_or_empty(spark), CART_KEY)
+
+
+def mark_carts(due: DataFrame, carts: CartsTable) -> int:
+    """Set the sent flag on these carts, and return their number. Only their rows are written."""
+    carts.finish_rewrite(due.sparkSession)
+    marked, measured = pin_and_measure(due.withColumn("recovery_sent", F.lit(True)), carts=F.count("*"))
+    if measured["carts"]:
+        carts.upsert(marked)
+    log.info("marked %d carts in %s", measured["carts"], carts.location)
+    return measured["carts"]
+
+
+def mark_dispatched(spark: SparkSession, carts: CartsTable, ledger: Ledger) -> int:
+    """Set the sent flag on exactly those pending carts that the ledger has a row for, and return their number."""
+    return mark_carts(due_for_marking(spark, carts, ledger), carts)
 
 
 def dispatch(
@@ -81,9 +97,7 @@ def dispatch(
         log.info("no cart is pending in %s", carts.location)
         return dict.fromkeys(recovery_summary(classify_recovery(unmarked)).columns, 0)
     report = send_pending(spark, carts, outbox, rules, limits, run_id, now)
-    # Carts that the limits hold back stay pending run after run, which is no reason to rewrite the table.
-    if report["total_actions"] or not mark_sent(unmarked, outbox.read_or_empty(spark)).where("recovery_sent").isEmpty():
-        mark_dispatched(spark, carts, outbox)
+    mark_dispatched(spark, carts, outbox)
     return report
 
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartflow.functions.funnel import is_abandoned
-from cartflow.functions.times import HOUR, WEEK, hour_of_day, hour_start, micros, utc_date, weekday
+from cartflow.functions.times import DAY, HOUR, WEEK, hour_of_day, hour_start, micros, utc_date, weekday
 from cartflow.operators.sessions import session_totals
 from cartflow.sources.scratch import pin
 
+# Percentiles take weights as whole numbers. The least is 1, so no day is ever left out.
+_FULL_WEIGHT = 1000
+
 
 def abandoned_per_hour(events: DataFrame) -> DataFrame:
     """``carts`` abandoned in each clock hour, each in the hour of its last event."""
@@ -19,23 +22,30 @@ def abandoned_per_hour(events: DataFrame) -> DataFrame:
     return carts.groupBy(hour_start("last_event_time").alias("hour_start")).agg(F.count("*").alias("carts"))
 
 
-def forecast_week(events: DataFrame, start: datetime, history_weeks: int = 5) -> DataFrame:
-    """A ``forecast`` for each of the 168 hours from ``start``, learned only from the events before it.
+def forecast_week(events: DataFrame, start: datetime, half_life: timedelta = 4 * WEEK) -> DataFrame:
+    """A ``forecast`` for each of the 168 hours from ``start``, learned from all the events before it.
 
     It is the weekday's usual total times the hour's usual share of a day. The total is a median, and shares are
-    capped at their 90th percentile, so that a past rush or outage isn't expected again.
+    capped at their 90th percentile, so that a past rush or outage isn't expected again. A day's weight halves with
+    every ``half_life`` from the end of history. Days with next to no carts, which wrong clocks make, weigh little.
     """
     past = abandoned_per_hour(events.where(F.col("event_timestamp") < F.lit(start)))
     slot = {"weekday": weekday("hour_start"), "hour": hour_of_day("hour_start")}
-    history = past.where(F.col("hour_start") >= F.lit(start - history_weeks * WEEK))
-    history = history.withColumns({"date": utc_date("hour_start"), **slot})
+    history = past.withColumns({"date": F.unix_date(utc_date("hour_start")), **slot})
     history = pin(history.withColumn("day_total", F.sum("carts").over(Window.partitionBy("date"))))
 
-    days = history.select("weekday", "date", "day_total").distinct()
-    totals = days.groupBy("weekday").agg(F.median("day_total").alias("usual_total"))
-    share = F.col("carts") / F.col("day_total")
-    capped = F.least(share, F.percentile(share, 0.9).over(Window.partitionBy("hour"))) * F.col("day_total")
-    weights = history.withColumn("capped", capped).groupBy("hour").agg(F.sum("capped").alias("weight"))
+    by_carts = F.percentile("date", 0.99, F.col("carts")), F.percentile("day_total", 0.5, F.col("carts"))
+    last_day, typical_total = history.agg(*by_carts).first()
+    recency = F.pow(0.5, F.greatest(F.lit(last_day) - F.col("date"), F.lit(0)) / (half_life / DAY))
+    fullness = F.least(4 * F.col("day_total") / F.lit(typical_total), F.lit(1.0)) ** 2
+    history = history.withColumn("day_weight", F.greatest(F.ceil(_FULL_WEIGHT * recency * fullness), F.lit(1)))
+
+    day_weight, share = F.col("day_weight"), F.col("carts") / F.col("day_total")
+    days = history.select("weekday", "date", "day_total", day_weight).distinct()
+    totals = days.groupBy("weekday").agg(F.percentile("day_total", 0.5, day_weight).alias("usual_total"))
+    capped = F.least(share, F.percentile(share, 0.9, day_weight).over(Window.partitionBy("hour")))
+    weights = history.withColumn("capped", capped * F.col("day_total") * day_weight).groupBy("hour")
+    weights = weights.agg(F.sum("capped").alias("weight"))
 
     hour = F.timestamp_micros(F.unix_micros(hour_start(F.lit(start))) + F.col("id") * micros(HOUR))
     week = events.sparkSession.range(WEEK // HOUR, numPartitions=1).select(hour.alias("hour_start")).withColumns(slot)

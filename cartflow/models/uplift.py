@@ -14,52 +14,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.algorithms.asof import join_last
-from cartflow.algorithms.ordered import running_sum, scan
-from cartflow.functions.funnel import ADD_TO_CART, CHECKOUT_COMPLETE, CHECKOUT_START, is_timed, is_type
-from cartflow.functions.money import line_amount, to_money
-from cartflow.functions.rules import DISCOUNT
+from cartflow.algorithms.joins import look_up
+from cartflow.functions.funnel import ADD_TO_CART, CHECKOUT_COMPLETE, CHECKOUT_START, is_abandoned, is_timed, is_type
+from cartflow.functions.money import to_money_or_zero
+from cartflow.functions.rules import DISCOUNT, ContactLimits
 from cartflow.functions.times import HOUR, micros, micros_between, shifted
 from cartflow.models import logistic
-from cartflow.operators.campaigns import RESPONSE_WINDOW, first_messages, purchase_times, with_next_purchase
-from cartflow.schemas import CART_KEY
+from cartflow.operators.campaigns import RESPONSE_WINDOW, compare, first_messages, purchase_times, with_next_purchase
+from cartflow.operators.sessions import session_totals
+from cartflow.schemas import CART_KEY, EVENT_KEY
+from cartflow.sources.scratch import pin, pin_and_measure
 
+# The shoppers whose carts the model never learns from, so that they can judge it.
+_JUDGES = ContactLimits(holdout_share=0.2, salt="uplift-validation")
 
-def trial_carts(ledger: DataFrame, events: DataFrame, window: timedelta = RESPONSE_WINDOW) -> DataFrame:
-    """Each cart that was open when its first message went out: how it stood then, and what followed.
 
-    ``purchased`` says whether the shopper bought within ``window``. It is null if the window reaches past the last
-    time at which events were processed, since counting only the early buyers would bias the model.
+def open_carts(ledger: DataFrame, events: DataFrame, window: timedelta = RESPONSE_WINDOW) -> DataFrame:
+    """Each cart as it stood when its offer was, or is to be, ``decided_at``, if it was open then.
+
+    A messaged cart was decided at its first message, ``dispatched_at``. One without a message is decided now, at the
+    last time at which events were processed. ``purchased`` says whether the shopper bought within ``window``. It is
+    null if the window reaches past now, since counting only the early buyers would bias the model.
     """
-    messages = first_messages(ledger).withColumns({"at": F.col("dispatched_at"), "event_type": F.lit(None)})
-    steps = events.where(is_timed() & is_type(ADD_TO_CART, CHECKOUT_START, CHECKOUT_COMPLETE)).select(
-        *CART_KEY,
-        F.col("event_timestamp").alias("at"),
-        "event_type",
-        F.when(is_type(ADD_TO_CART), line_amount()).alias("added"),
-    )
-    counted = {"adds": ADD_TO_CART, "attempts": CHECKOUT_START, "checkouts": CHECKOUT_COMPLETE}
-    so_far = scan(
-        steps.unionByName(messages, allowMissingColumns=True),
-        CART_KEY,
-        ["at", "event_type"],
-        amount=running_sum(F.zeroifnull("added")),
-        **{name: running_sum(F.col("event_type").eqNullSafe(step).cast("int")) for name, step in counted.items()},
-    )
-    carts = so_far.where("dispatched_at is not null and adds > 0 and checkouts = 0").select(
-        *CART_KEY,
-        "dispatched_at",
-        to_money("amount").alias("cart_value"),
+    steps = events.where(is_timed() & is_type(ADD_TO_CART, CHECKOUT_START, CHECKOUT_COMPLETE))
+    steps = steps.select(*EVENT_KEY, "price", "quantity", "processed_at")
+    steps, measured = pin_and_measure(steps, now=F.max(F.unix_micros("processed_at")))
+    now = F.timestamp_micros(F.lit(measured["now"]).cast("long"))
+
+    messages = first_messages(ledger).withColumn("discounted", F.col("segment") == DISCOUNT).drop("segment", "channel")
+    known = look_up(steps, pin(messages), CART_KEY).withColumn("decided_at", F.coalesce("dispatched_at", now))
+    carts = session_totals(known.where("event_timestamp < decided_at"), keys=[*messages.columns, "decided_at"])
+    carts = carts.where(is_abandoned()).select(
+        *messages.columns,
+        "decided_at",
+        to_money_or_zero("added_amount").alias("cart_value"),
         (F.col("attempts") > 0).alias("stalled"),
-        (F.col("segment") == DISCOUNT).alias("discounted"),
+        _JUDGES.is_held_out().alias("held_out"),
     )
-    carts = join_last(carts, purchase_times(events, "last_bought"), ["user_id"], "dispatched_at", "last_bought")
-    settled = shifted("dispatched_at", window) <= events.agg(F.max("processed_at")).scalar()
-    followed = with_next_purchase(carts, events, "dispatched_at", window)
-    return followed.withColumn("purchased", F.when(settled, F.isnotnull("purchased_at"))).drop("purchased_at")
+    carts = join_last(carts, purchase_times(steps, "last_bought"), ["user_id"], "decided_at", "last_bought")
+    purchased = F.when(shifted("dispatched_at", window) <= now, F.isnotnull("purchased_at"))
+    followed = with_next_purchase(carts, steps, "decided_at", window)
+    return followed.withColumn("purchased", purchased).drop("purchased_at")
 
 
 def _features(discounted: Column) -> dict[str, Column]:
-    hours_since_purchase = micros_between("last_bought", "dispatched_at") / micros(HOUR)
+    hours_since_purchase = micros_between("last_bought", "decided_at") / micros(HOUR)
     traits = {
         "value": F.least(F.log1p(F.greatest("cart_value", F.lit(0.0))), F.lit(8.0)) - 4,
         "stalled": F.col("stalled").cast("double"),
@@ -71,9 +70,9 @@ def _features(discounted: Column) -> dict[str, Column]:
     return {**traits, "discount": treated, **{f"discount_{name}": treated * trait for name, trait in traits.items()}}
 
 
-def train(trials: DataFrame, location: str) -> None:
-    """Learn from the ``trial_carts`` whose outcome is known, and save the model to a new ``location``."""
-    known = trials.where(F.isnotnull("purchased"))
+def train(carts: DataFrame, location: str) -> None:
+    """Learn from the ``open_carts`` with a known outcome that aren't held out; save the model to a new ``location``."""
+    known = carts.where(F.isnotnull("purchased") & ~F.col("held_out"))
     logistic.fit(known, F.col("purchased"), _features(F.col("discounted")), penalty=0.002).save(location)
 
 
@@ -87,3 +86,9 @@ def with_uplift(carts: DataFrame, location: str, discount: float = 0.1) -> DataF
     carts = logistic.with_chance(carts, model, _features(F.lit(True)), "chance_with")
     with_it, without = F.col("chance_with"), F.col("chance_without")
     return carts.withColumns({"uplift": with_it - without, "offer_discount": with_it * (1 - discount) > without})
+
+
+def validate(scored: DataFrame) -> DataFrame:
+    """For held-out carts with and without ``offer_discount``: the uplift predicted, and the ``effect`` observed."""
+    judged = scored.where(F.col("held_out") & F.isnotnull("purchased")).groupBy("offer_discount")
+    return compare(judged, "discounted", F.col("purchased"), F.avg("uplift").alias("predicted_uplift"))

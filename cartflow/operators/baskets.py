@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.algorithms.itemsets import frequent_sets
+from cartflow.algorithms.joins import look_up
 from cartflow.functions.funnel import ADD_TO_CART, CHECKOUT_COMPLETE, is_type
 from cartflow.schemas import CART_KEY
-from cartflow.sources.scratch import pin
+from cartflow.sources.scratch import pin, pin_and_measure
 
 # A unit of pair counting starts from at most this many products of one basket.
 _TILE = 32
+# So many baskets fit in the bits of a positive long.
+_MASK_BITS = 63
 
 
 def baskets(events: DataFrame) -> DataFrame:
@@ -33,41 +36,38 @@ def baskets(events: DataFrame) -> DataFrame:
     return sessions.where(F.size("products") > 0).select("products", "abandoned")
 
 
-def product_pairs(events: DataFrame, min_baskets: int = 3, wide_from: int = _TILE, set_aside: int = 1_000) -> DataFrame:
+def product_pairs(events: DataFrame, min_baskets: int = 3, set_aside: int = _MASK_BITS) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` baskets, with confidence and lift. Counts are exact.
 
-    A kiosk's basket can hold the whole catalog, and listing its pairs would swamp the job. So the ``set_aside``
-    widest baskets of more than ``wide_from`` products are noted on their products instead, and are counted for a
-    pair by intersecting its two lists. They need to propose only the pairs that no other basket holds. Such a pair
-    is in ``min_baskets`` wide baskets, so each product can sit out its ``min_baskets - 1`` widest and the two will
-    still meet (prefix filtering).
+    Products in fewer baskets than that are dropped before any pair is listed. A kiosk's basket can still hold the
+    whole catalog, so up to ``set_aside`` of the widest baskets each become a bit in a mask on their products, and are
+    counted for a pair by intersecting its two masks. They need to propose only the pairs that no other basket holds.
+    Such a pair is in ``min_baskets`` wide baskets, so each product can sit out its ``min_baskets - 1`` widest and the
+    two will still meet (prefix filtering).
     """
-    carts = pin(baskets(events).withColumn("basket", F.monotonically_increasing_id()))
-    width = F.size("products")
-    widest = carts.where(width > wide_from).orderBy(width.desc(), "basket").limit(set_aside)
-    notes = widest.select("basket", F.struct((-width).alias("negated"), "basket", "abandoned").alias("note"))
-    noted = carts.join(F.broadcast(notes), "basket", "left")
-    products = pin(
-        noted.select(F.explode("products").alias("product"), "note")
-        .groupBy("product")
-        .agg(F.count("*").alias("support"), F.sort_array(F.collect_list("note")).alias("wide"))
-        .where(F.col("support") >= min_baskets)
-    )
-
-    ordinary = noted.where(F.isnull("note")).select("products", F.lit(1), F.col("abandoned").cast("int"))
-    proposing = (
-        products.select("product", F.explode(F.slice("wide", max(min_baskets, 1), set_aside)).alias("note"))
-        .groupBy("note")
-        .agg(F.sort_array(F.collect_list("product")).alias("products"))
-        .select("products", F.lit(0), F.lit(0))
-    )
-    pairs = _count_pairs(ordinary.union(proposing).toDF("products", "baskets", "abandoned_baskets"))
+    numbered, width = baskets(events).withColumn("basket", F.monotonically_increasing_id()), F.size("products")
+    carts, measured = pin_and_measure(numbered, total=F.count("*"))
+    widest = carts.where(width > _TILE).orderBy(width.desc(), "basket").select("basket")
+    ranked = enumerate(widest.take(min(set_aside, _MASK_BITS)))
+    bit = F.coalesce(*(F.when(F.col("basket") == row.basket, 1 << place) for place, row in ranked), F.lit(0))
+    items = carts.withColumns({"bit": bit.cast("long"), "paired": width > 1, "product": F.explode("products")})
+    items = items.drop("products")
+    mask, left_mask = F.bit_or("bit"), F.bit_or(F.when(F.col("abandoned"), F.col("bit")).otherwise(0))
+    products = items.groupBy("product").agg(F.count("*").alias("support"), mask.alias("wide"), left_mask.alias("left"))
+    products = pin(products.where(F.col("support") >= min_baskets))
+
+    is_ordinary, wider = F.col("bit") == 0, F.bit_count(F.col("wide").bitwiseAND(F.col("bit") - 1))
+    proposing = look_up(items.where("paired"), products, ["product"], "inner")
+    lists = proposing.where(is_ordinary | (wider >= min_baskets - 1)).groupBy("basket", "abandoned", "bit")
+    lists = lists.agg(F.sort_array(F.collect_list("product")).alias("products"))
+    weighted = lists.select("products", is_ordinary.cast("int"), (is_ordinary & F.col("abandoned")).cast("int"))
+    pairs = _count_pairs(weighted.toDF("products", "baskets", "abandoned_baskets"))
 
     for side in "ab":
-        pairs = pairs.join(products.toDF(f"product_{side}", f"support_{side}", f"wide_{side}"), f"product_{side}")
-    in_wide = F.array_intersect("wide_a", "wide_b")
-    together = F.col("baskets") + F.size(in_wide)
-    left_together = F.col("abandoned_baskets") + F.size(F.array_remove(in_wide["abandoned"], False))
+        of_side = products.toDF(*(f"{name}_{side}" for name in products.columns))
+        pairs = look_up(pairs, of_side, [f"product_{side}"], "inner")
+    together = F.col("baskets") + F.bit_count(F.col("wide_a").bitwiseAND(F.col("wide_b")))
+    left_together = F.col("abandoned_baskets") + F.bit_count(F.col("left_a").bitwiseAND(F.col("left_b")))
     return pairs.where(together >= min_baskets).select(
         "product_a",
         "product_b",
@@ -75,7 +75,7 @@ def product_pairs(events: DataFrame, min_baskets: int = 3, wide_from: int = _TIL
         left_together.alias("abandoned_baskets"),
         (together / F.col("support_a")).alias("confidence_a"),
         (together / F.col("support_b")).alias("confidence_b"),
-        (together * float(carts.count()) / (F.col("support_a").cast("double") * F.col("support_b"))).alias("lift"),
+        (together * float(measured["total"]) / (F.col("support_a").cast("double") * F.col("support_b"))).alias("lift"),
     )
 
 

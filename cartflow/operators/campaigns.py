@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartflow.algorithms.asof import join_last, join_next
 from cartflow.algorithms.joins import look_up
-from cartflow.functions.funnel import ADD_TO_CART, CHECKOUT_COMPLETE, is_type, time_of
-from cartflow.functions.money import to_money
-from cartflow.functions.rules import INITIAL
-from cartflow.functions.times import MINUTE, micros, micros_between
+from cartflow.functions.funnel import ADD_TO_CART, CHECKOUT_COMPLETE, is_timed, is_type, time_of
+from cartflow.functions.money import sum_lines, to_money
+from cartflow.functions.rules import DEFAULT_RULES, INITIAL, RecoveryRules
+from cartflow.functions.times import HOUR, MINUTE, micros, micros_between, shifted
 from cartflow.operators.recovery import responses
 from cartflow.operators.sessions import session_totals
 from cartflow.schemas import CART_KEY
@@ -102,3 +102,48 @@ def attribute_purchases(events: DataFrame, ledger: DataFrame, window: timedelta
         "user_id", F.col("session_id").alias("action_session_id"), "step", "segment", "channel", "dispatched_at"
     )
     return join_last(orders, messages, ["user_id"], "purchased_at", "dispatched_at", window)
+
+
+def messaging_effect(
+    events: DataFrame,
+    ledger: DataFrame,
+    until: datetime,
+    wait: timedelta = 6 * HOUR,
+    window: timedelta = RESPONSE_WINDOW,
+    rules: RecoveryRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Per band of value: how much more often shoppers bought after a message than without one.
+
+    Every cart is judged ``wait`` after its first add, if that is before ``until`` and its shopper hasn't bought since
+    the add. It is messaged if it has had a message by then, and otherwise a control, whatever comes later. Judging
+    all at the same age keeps quick buyers, who are never messaged, out of the controls. The groups aren't drawn at
+    random, so the difference may also reflect how carts were chosen for a message.
+    """
+    adds = events.where(is_timed() & is_type(ADD_TO_CART)).select(*CART_KEY, "event_timestamp", "price", "quantity")
+    firsts = adds.groupBy(*CART_KEY).agg(F.min("event_timestamp").alias("added_at"))
+    firsts = pin(firsts.withColumn("judged_at", shifted("added_at", wait)).where(F.col("judged_at") < F.lit(until)))
+    by_then = look_up(adds, firsts, CART_KEY, "inner").where("event_timestamp <= judged_at")
+    carts = by_then.groupBy(*firsts.columns).agg(to_money(sum_lines()).alias("value"))
+    carts = carts.join(ledger.groupBy(*CART_KEY).agg(F.min("dispatched_at").alias("sent_at")), CART_KEY, "left")
+
+    purchases = purchase_times(events, "bought_at")
+    carts = join_next(carts, purchases, ["user_id"], "added_at", "bought_at", wait + window, same_instant=True)
+    band = F.when(F.col("value") > rules.high, "high").when(F.col("value") < rules.low, "low").otherwise("middle")
+    waiting = carts.where("bought_at IS NULL OR bought_at > judged_at")
+    waiting = waiting.withColumn("messaged", (F.col("sent_at") <= F.col("judged_at")).eqNullSafe(True))
+    return compare(waiting.groupBy(band.alias("value_band")), "messaged", F.isnotnull("bought_at"))
+
+
+def compare(carts: GroupedData, treated: str, bought: Column, *extra: Column) -> DataFrame:
+    """Count the carts with the flag ``treated`` and the controls, and add the difference in their shares of buyers.
+
+    ``effect`` and its ``std_error`` are null where either group is empty.
+    """
+    groups = {treated: F.col(treated), "controls": ~F.col(treated)}
+    counts, shares, variances = [], [], []
+    for name, is_member in groups.items():
+        counts += F.count_if(is_member).alias(name), F.count_if(is_member & bought).alias(f"{name}_bought")
+        shares.append(F.try_divide(f"{name}_bought", name))
+        variances.append(F.try_divide(shares[-1] * (1 - shares[-1]), name))
+    figures = {"effect": shares[0] - shares[1], "std_error": F.sqrt(sum(variances))}
+    return carts.agg(*counts, *extra).withColumns(figures)

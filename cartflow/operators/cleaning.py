@@ -10,7 +10,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.functions.payloads import MEMBERS, event_price, event_time, member_types, read_object
+from cartflow.functions.payloads import MEMBERS, event_price, event_time, member_types, read_sealed, sealed_body
 from cartflow.functions.times import run_time
 from cartflow.schemas import EVENT, EVENT_KEY, POSITION_KEY
 
@@ -24,8 +24,8 @@ _INTERPRETERS = {"event_timestamp": event_time, "price": event_price}
 def open_payloads(raw: DataFrame, members: str) -> DataFrame:
     """Add ``body``: ``raw_event`` read as the type ``members``, or null unless it is one complete JSON object."""
     # Behind a generator the payload is parsed once. In a projection, every later filter would get its own copy.
-    opened = raw.select("*", F.inline(F.array(read_object(F.col("raw_event"), members))))
-    return opened.withColumn("body", F.when(F.col("closed"), F.col("body"))).drop("closed")
+    opened = raw.withColumn("body", F.explode(F.array(read_sealed(F.col("raw_event"), members))))
+    return opened.withColumn("body", sealed_body("body"))
 
 
 def parse_events(raw: DataFrame, columns: Sequence[str] = tuple(EVENT.names)) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.functions.funnel import is_abandoned, is_converted
-from cartflow.functions.money import percent, to_money_or_zero
+from cartflow.functions.money import percent, sum_amounts, to_money_or_zero
 from cartflow.functions.times import hour_of_day
 from cartflow.operators.sessions import session_totals
 from cartflow.schemas import HOURLY_STATS
@@ -21,9 +21,9 @@ def event_hour() -> Column:
     return hour_of_day("event_timestamp").alias("hour")
 
 
-def session_hours(events: DataFrame) -> DataFrame:
+def session_hours(events: DataFrame, *extra: Column) -> DataFrame:
     """Totals per session id and ``hour``."""
-    return session_totals(events, keys=["session_id", event_hour()])
+    return session_totals(events, *extra, keys=["session_id", event_hour()])
 
 
 def _count_outcomes(sessions: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def _count_outcomes(sessions: DataFrame) -> DataFrame:
         F.count("*").alias("total_sessions"),
         F.count_if(is_abandoned()).alias("abandoned_sessions"),
         F.count_if(is_converted()).alias("converted_sessions"),
-        to_money_or_zero(F.sum(F.when(is_abandoned(), F.col("amount")))).alias("revenue_lost"),
+        to_money_or_zero(sum_amounts(F.when(is_abandoned(), F.col("amount")))).alias("revenue_lost"),
     )
 
 

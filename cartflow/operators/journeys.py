@@ -160,17 +160,14 @@ def purchase_chances(events: DataFrame) -> DataFrame:
         """The step's digit, then the product. A purchase is no state."""
         return F.when(step != _PURCHASE, F.concat(step.cast("string"), product))
 
-    def product_of(name: Column) -> Column:
-        return F.substr(name, F.lit(2))
-
     tallies = moves.where(F.col("step") != _PURCHASE).groupBy(
         state(F.col("step"), F.col("product_id")).alias("state"),
         state(F.col("next.step"), F.col("next.product_id")).alias("target"),
         F.col("next.step").eqNullSafe(_PURCHASE).alias("succeeds"),
     )
-    return success_chance(tallies.count(), neighbourhood=product_of).select(
+    return success_chance(tallies.count()).select(
         step_name(F.substring("state", 1, 1).cast("int")).alias("event_type"),
-        product_of(F.col("state")).alias("product_id"),
+        F.substr("state", F.lit(2)).alias("product_id"),
         "moves",
         F.col("chance").alias("purchase_chance"),
     )

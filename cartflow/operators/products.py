@@ -30,7 +30,7 @@ from cartflow.functions.funnel import (
     step_name,
     step_number,
 )
-from cartflow.functions.money import sum_lines, to_money_or_zero, whole_cents
+from cartflow.functions.money import sum_amounts, sum_lines, to_money_or_zero, whole_cents
 from cartflow.functions.times import floor_divide, week_start
 from cartflow.schemas import CART_KEY, EVENT_KEY
 
@@ -77,7 +77,7 @@ def product_losses(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(
             *(F.count_if(condition).alias(name) for name, condition in counts.items()),
-            F.sum(F.when(F.col("left"), F.col("amount"))).alias("lost"),
+            sum_amounts(F.when(F.col("left"), F.col("amount"))).alias("lost"),
         )
     )
     return totals.join(catalog, "product_id", "full").select(
@@ -97,7 +97,7 @@ def top_lost_products(events: DataFrame, catalog: DataFrame, count: int = 3) ->
         _cart_lines(_adds_and_purchases(events), dimensions)
         .where(F.col("left") & F.isnotnull("week_start"))
         .groupBy(*dimensions)
-        .agg(to_money_or_zero(F.sum("amount")).alias("lost_value"), F.count("*").alias("carts"))
+        .agg(to_money_or_zero(sum_amounts("amount")).alias("lost_value"), F.count("*").alias("carts"))
         .join(catalog.select("product_id", "category"), "product_id")
     )
     rank = F.row_number().over(Window.partitionBy("week_start", "category").orderBy(F.desc("lost_value"), "product_id"))
@@ -125,12 +125,12 @@ def lost_value_breakdown(events: DataFrame) -> DataFrame:
         .where(F.col("left"))
         .withColumns({f"carts_{level}": mark for level, mark in enumerate(marks)})
         .groupBy(*dimensions, step_name(F.col("furthest_step")).alias("exit_stage"))
-        .agg(F.sum("amount").alias("amount"), *(F.count_if(f"carts_{n}").alias(f"carts_{n}") for n in range(4)))
+        .agg(sum_amounts("amount").alias("amount"), *(F.count_if(f"carts_{n}").alias(f"carts_{n}") for n in range(4)))
     )
     cube = cells.cube(*dimensions, "exit_stage").agg(
         F.grouping_id().cast("int").alias("summed_over"),
         F.array(*(F.sum(f"carts_{level}") for level in range(4))).alias("carts"),
-        to_money_or_zero(F.sum("amount")).alias("lost_value"),
+        to_money_or_zero(sum_amounts("amount")).alias("lost_value"),
     )
     carts = F.get("carts", F.shiftright("summed_over", 1)).alias("carts")
     return cube.select("summed_over", *dimensions, "exit_stage", carts, "lost_value")

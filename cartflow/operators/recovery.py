@@ -30,6 +30,7 @@ from cartflow.functions.rules import (
 from cartflow.functions.times import DAY, run_time, shifted
 from cartflow.operators.sessions import session_order, session_totals
 from cartflow.schemas import CART_KEY
+from cartflow.sources.scratch import pin
 
 CART_BRIEF = [*CART_KEY, "cart_value", "minutes_inactive", "abandoned_at"]
 
@@ -132,14 +133,13 @@ def _carts_with_history(events: DataFrame) -> DataFrame:
 
     First sessions are joined back by session, not by user, so a shared account is no hot key.
     """
-    sessions = session_totals(events)
+    cart = F.when(is_abandoned(), F.struct(to_money("amount").alias("cart_value"), "attempts")).alias("cart")
+    sessions = pin(session_totals(events).select(*CART_KEY, "first_event_time", cart))
     firsts = sessions.groupBy("user_id").agg(
         F.min(session_order())["session_id"].alias("session_id"), F.lit(True).alias("is_first")
     )
-    carts = sessions.where(is_abandoned()).join(firsts, CART_KEY, "left")
-    return carts.select(
-        *CART_KEY, to_money("amount").alias("cart_value"), F.isnull("is_first").alias("is_returning"), "attempts"
-    )
+    carts = sessions.dropna(subset="cart").join(firsts, CART_KEY, "left")
+    return carts.select(*CART_KEY, "cart.*", F.isnull("is_first").alias("is_returning"))
 
 
 def classify_by_history(events: DataFrame, rules: RecoveryRules = DEFAULT_RULES) -> DataFrame:

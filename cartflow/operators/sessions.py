@@ -28,7 +28,7 @@ from cartflow.functions.funnel import (
     summed_outcome_counts,
     time_of,
 )
-from cartflow.functions.money import percent, sum_lines, to_money
+from cartflow.functions.money import percent, sum_amounts, sum_lines, to_money
 from cartflow.functions.times import MINUTE, micros, micros_between, span_minutes
 from cartflow.schemas import CART, CART_KEY, EVENT_KEY
 from cartflow.sources.scratch import pin
@@ -55,14 +55,15 @@ def session_totals(events: DataFrame, *extra: Column, keys: Sequence[Column | st
     )
 
 
-def regroup_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def regroup_totals(totals: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Coarser totals from finer ones, without going back to the events."""
     return totals.groupBy(*keys).agg(
-        F.sum("amount").alias("amount"),
+        sum_amounts("amount").alias("amount"),
         F.sum("item_count").alias("item_count"),
         F.min("first_event_time").alias("first_event_time"),
         F.max("last_event_time").alias("last_event_time"),
         *summed_outcome_counts(),
+        *extra,
     )
 
 
@@ -136,22 +137,6 @@ def inactive_carts(events: DataFrame, as_of: datetime, silence: timedelta = time
     )
 
 
-def abandoned_bursts(events: DataFrame, gap: timedelta, clock: str = "event_timestamp") -> DataFrame:
-    """Cut each session wherever it is silent for longer than ``gap``, and keep the bursts that abandon a cart.
-
-    A purchase in another burst withdraws nothing. On a stream, ``clock`` is the column that has the watermark.
-    """
-    bursts = session_totals(events, keys=[*CART_KEY, F.session_window(clock, f"{micros(gap)} microseconds")])
-    return bursts.where(is_abandoned()).select(
-        *CART_KEY,
-        "first_event_time",
-        "last_event_time",
-        "item_count",
-        to_money("amount").alias("cart_value"),
-        "attempts",
-    )
-
-
 def distinct_sessions(events: DataFrame) -> DataFrame:
     """One row: how many different session ids there are."""
     return events.agg(F.count_distinct("session_id").alias("total_sessions"))
@@ -192,13 +177,20 @@ def merge_carts(stored: DataFrame, sessions: DataFrame, min_span_minutes: float
     A purchase removes its cart. An abandoned session replaces its cart except for the sent flag, or is new and
     pending. Carts that the sessions say nothing about stay as they are.
     """
+    return cart_updates(stored, sessions, min_span_minutes).where("not bought").drop("bought")
+
+
+def cart_updates(stored: DataFrame, sessions: DataFrame, min_span_minutes: float = 0) -> DataFrame:
+    """Like ``merge_carts``, but a cart to be removed is still listed, with ``bought`` true."""
     fresh = sessions.where((is_abandoned() & spans_at_least(min_span_minutes)) | is_converted()).select(
         *CART_KEY, is_converted().alias("bought"), F.struct(*_published_columns()).alias("fresh")
     )
     both = stored.select(*CART_KEY, F.struct(*CART.names).alias("stored")).join(fresh, CART_KEY, "full")
     updated = F.col("fresh").withField("recovery_sent", F.col("stored.recovery_sent"))
     cart = F.when(F.col("stored").isNull(), F.col("fresh")).otherwise(F.coalesce(updated, "stored"))
-    return both.where(~F.col("bought").eqNullSafe(True)).select(cart.alias("cart")).select("cart.*")
+    bought = F.col("bought").eqNullSafe(True)
+    both = both.where(~bought | F.isnotnull("stored"))
+    return both.select(cart.alias("cart"), bought.alias("bought")).select("cart.*", "bought")
 
 
 def events_of(events: DataFrame, sessions: DataFrame) -> DataFrame:

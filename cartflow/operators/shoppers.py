@@ -22,8 +22,8 @@ from cartflow.functions.funnel import (
     summed_outcome_counts,
     time_of,
 )
-from cartflow.functions.money import to_money_or_zero
-from cartflow.functions.times import HOUR, WEEK, floor_divide, micros, micros_between, period_number, week_start
+from cartflow.functions.money import sum_amounts, to_money_or_zero
+from cartflow.functions.times import HOUR, WEEK, micros, micros_between, period_number, week_start
 from cartflow.operators.campaigns import with_next_purchase
 from cartflow.operators.sessions import session_order, session_totals
 from cartflow.schemas import CART_KEY
@@ -82,7 +82,7 @@ def profiles(events: DataFrame) -> DataFrame:
         is_converted().cast("int").alias("purchased"),
         F.when(is_abandoned(), F.col("added_amount")).alias("lost"),
     )
-    sums = [F.sum(name).alias(name) for name in ("abandoned", "purchased", "lost")]
+    sums = [*(F.sum(name).alias(name) for name in ("abandoned", "purchased")), sum_amounts("lost").alias("lost")]
     # Every purchase starts a new streak.
     streaks = (
         scan(sessions, ["user_id"], ["turn"], streak=running_sum(F.col("purchased")))
@@ -165,7 +165,7 @@ def time_to_purchase(events: DataFrame, as_of: datetime) -> DataFrame:
     waited = micros_between("last_event_time", F.coalesce("purchased_at", F.lit(as_of)))
     hours = (
         with_next_purchase(carts, known, "last_event_time")
-        .groupBy(floor_divide(waited, micros(HOUR)).alias("waited_hours"))
+        .groupBy(F.floor(waited / micros(HOUR)).alias("waited_hours"))
         .agg(F.count("purchased_at").alias("bought"), F.count_if(F.isnull("purchased_at")).alias("censored"))
     )
     # What is left is the curve itself, with at most one row for each hour of history.

@@ -19,8 +19,17 @@ from cartflow.functions.funnel import (
     is_type,
     time_of,
 )
-from cartflow.functions.money import to_money, to_money_or_zero
-from cartflow.functions.times import DAY, HOUR, floor_divide, hour_start, period_number, shifted, utc_date, week_hour
+from cartflow.functions.money import sum_amounts, to_money, to_money_or_zero
+from cartflow.functions.times import (
+    DAY,
+    HOUR,
+    floor_divide,
+    hour_start,
+    local_week_hour,
+    period_number,
+    shifted,
+    utc_date,
+)
 from cartflow.operators.sessions import session_totals
 from cartflow.schemas import CART_KEY
 
@@ -35,7 +44,7 @@ def daily_outcomes(events: DataFrame) -> DataFrame:
             F.count("*").alias("sessions"),
             F.count_if(is_abandoned()).alias("abandoned"),
             F.count_if(is_converted()).alias("purchased"),
-            to_money_or_zero(F.sum(F.when(is_abandoned(), F.col("added_amount")))).alias("lost_value"),
+            to_money_or_zero(sum_amounts(F.when(is_abandoned(), F.col("added_amount")))).alias("lost_value"),
         )
     )
     weeks = with_trailing(
@@ -58,7 +67,7 @@ def weekday_hour_outcomes(events: DataFrame, zone: str) -> DataFrame:
     )
     counts = (
         sessions.where(F.isnotnull("first_add"))
-        .groupBy(week_hour(F.from_utc_timestamp("first_add", zone)).alias("slot"))
+        .groupBy(local_week_hour("first_add", zone).alias("slot"))
         .agg(F.count("*").alias("carts"), F.count_if(is_abandoned()).alias("abandoned"))
     )
     slots = events.sparkSession.range(7 * 24, numPartitions=1).select(F.col("id").cast("int").alias("slot"))
@@ -75,7 +84,7 @@ def outcomes_by_decile(events: DataFrame) -> DataFrame:
     """Abandonment in each tenth of carts by added value. Equal values share a decile."""
     values = (
         session_totals(events.where(is_type(ADD_TO_CART, CHECKOUT_COMPLETE)))
-        .where(F.isnotnull("added_amount"))
+        .where(F.isnotnull(to_money("added_amount")))
         .groupBy(to_money("added_amount").alias("value"))
         .agg(F.count("*").alias("carts"), F.count_if(is_abandoned()).alias("abandoned"))
     )

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-
-from cartflow.jobs.analysis import publish_carts, publish_hourly, run_analysis, upsert_carts
+from pyspark.sql import functions as F
+
+from cartflow.jobs.analysis import (
+    publish_carts,
+    publish_hourly,
+    refresh_hourly,
+    run_analysis,
+    update_hourly,
+    upsert_carts,
+)
 from cartflow.jobs.stages import catch_up
 from cartflow.operators import hourly, sessions
 from cartflow.operators.cleaning import clean_events
 from cartflow.operators.recovery import top_carts
+from cartflow.sources.scratch import pin
 from cartflow.sources.shop import Shop, ShopSource
 
 
@@ -101,6 +110,23 @@ def publish_hourly_stats(spark: SparkSession, source: ShopSource) -> DataFrame:
     return sandbox.hourly.read(spark).orderBy("hour")
 
 
+def refresh_hourly_stats(spark: SparkSession, source: ShopSource, second_from: date = date(2025, 4, 17)) -> DataFrame:
+    """The warehouse's hourly table as first published, and after each of two refreshes from newly landed records."""
+    shop, sandbox = Shop.of(source), Shop.sandbox(spark, "refresh-hourly")
+    state = sandbox.events, sandbox.session_hours, [sandbox.lake_hourly, sandbox.hourly]
+
+    def published(number: int) -> DataFrame:
+        return pin(sandbox.hourly.read(spark).select(F.lit(number).alias("refresh_number"), "*"))
+
+    sandbox.events.replace(shop.events.read(spark))
+    update_hourly(spark, *state)
+    tables, is_second = published(0), F.col("ingestion_date") >= second_from
+    for number, landed in enumerate((~is_second, is_second), 1):
+        refresh_hourly(shop.raw.read(spark).where(landed), *state)
+        tables = tables.union(published(number))
+    return tables
+
+
 def hourly_breakdown_report(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Abandonment by hour of day, as read from the published warehouse table."""
     return hourly.hourly_report(publish_hourly_stats(spark, source))

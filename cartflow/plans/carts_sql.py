@@ -1,6 +1,6 @@
 """The cart and hourly queries in SQL."""
 
-from cartflow.plans.shared_sql import EVENT_COLUMNS, EVENTS, NEW_EVENTS, SESSIONS, sessions_of
+from cartflow.plans.shared_sql import EVENT_COLUMNS, NEW_EVENTS, SESSIONS, cleaned, events_of, sessions_of
 
 _CARTS_OF_SESSIONS = """spans AS (
     SELECT *, date_diff('second', date_trunc('second', timezone('UTC', first_time)),
@@ -12,8 +12,7 @@ carts AS (
 
 _CARTS = f"{SESSIONS},\n{_CARTS_OF_SESSIONS}"
 
-_HOURS = f"""{EVENTS},
-judged AS (
+_HOURS_OF_EVENTS = """judged AS (
     SELECT hour(utc)::INTEGER AS hour, session_id, bool_or(event_type = 'add_to_cart') AS added,
            bool_or(event_type = 'checkout_complete') AS bought, sum(amount) AS amount
     FROM ev GROUP BY ALL),
@@ -29,6 +28,13 @@ stats AS (
            coalesce(revenue_lost, 0) AS revenue_lost
     FROM totals LEFT JOIN lost USING (hour) LEFT JOIN won USING (hour))"""
 
+
+def hours_of(source: str) -> str:
+    return f"{events_of(source)},\n{_HOURS_OF_EVENTS}"
+
+
+_HOURS = hours_of("cart_events")
+
 SESSION_ROLLUP = f"""
 WITH {SESSIONS}
 SELECT session_id, user_id, cart_value, item_count, first_time AS first_add_time, last_time AS last_event_time,
@@ -109,3 +115,20 @@ SELECT (SELECT count(*) FROM ev) AS event_rows, ids AS total_sessions, carts AS
        (SELECT count(*) FROM (SELECT DISTINCT hour(utc) FROM ev)) AS hourly_rows
 FROM counts
 """
+
+_LANDED = "(WITH {} FROM cleaned)"
+_FIRST_LANDED, _LAST_LANDED = (
+    _LANDED.format(cleaned(f"(FROM cart_raw WHERE ingestion_date {side} DATE '2025-04-17')")) for side in ("<", ">=")
+)
+_REFRESHES = " UNION ALL ".join(
+    f"(WITH {hours_of(f'(FROM counted WHERE refresh <= {number})')} SELECT {number} AS refresh_number, * FROM stats)"
+    for number in range(3)
+)
+
+REFRESHED_HOURLY_STATS = f"""
+WITH counted AS (
+    FROM (SELECT {EVENT_COLUMNS}, 0 AS refresh FROM cart_events
+          UNION ALL SELECT *, 1 FROM {_FIRST_LANDED} UNION ALL SELECT *, 2 FROM {_LAST_LANDED})
+    QUALIFY refresh = min(refresh) OVER (PARTITION BY user_id, session_id, event_type, event_timestamp))
+FROM ({_REFRESHES})
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,16 +49,24 @@ def segment_shoppers(spark: SparkSession, source: ShopSource) -> DataFrame:
 
 
 def forecast_abandoned_carts(
-    spark: SparkSession, source: ShopSource, start: datetime = datetime(2025, 4, 7, tzinfo=UTC)
+    spark: SparkSession,
+    source: ShopSource,
+    start: datetime = datetime(2025, 4, 7, tzinfo=UTC),
+    half_life: timedelta = timedelta(weeks=4),
 ) -> DataFrame:
     """Abandoned carts forecast for each hour of the week from ``start``, beside what really happened."""
     events = Shop.of(source).events.read(spark)
-    return forecast.with_actuals(forecast.forecast_week(events, start), events)
+    return forecast.with_actuals(forecast.forecast_week(events, start, half_life), events)
 
 
 def estimate_discount_uplift(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """For each messaged cart, how much a discount raises the chance of a purchase, and whether that pays for it."""
+    """For each open cart, messaged or not, how much a discount raises the chance of a purchase, and if that pays."""
     shop, model = Shop.of(source), new_folder(spark, "uplift-model")
-    trials = pin(uplift.trial_carts(shop.ledger.read(spark), shop.events.read(spark)))
-    uplift.train(trials, model)
-    return uplift.with_uplift(trials, model).drop("stalled", "last_bought")
+    carts = pin(uplift.open_carts(shop.ledger.read(spark), shop.events.read(spark)))
+    uplift.train(carts, model)
+    return uplift.with_uplift(carts, model).drop("stalled", "last_bought")
+
+
+def validate_discount_uplift(spark: SparkSession, source: ShopSource) -> DataFrame:
+    """The uplift that the model predicts beside the one observed, on shoppers that it never learned from."""
+    return uplift.validate(estimate_discount_uplift(spark, source))

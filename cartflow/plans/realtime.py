@@ -1,4 +1,4 @@
-"""The streaming jobs, run over tables that are complete: no row is late, and every wait ends with the input."""
+"""The streaming jobs, run over tables that are complete: every wait ends with the input."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ def stream_hourly_outcomes(spark: SparkSession, source: ShopSource) -> DataFrame
     sandbox = Shop.sandbox(spark, "stream-hourly")
     target, checkpoint = sandbox.hour_outcomes, sandbox.checkpoint("hourly")
     maintain_hourly_outcomes(spark, Shop.of(source).events, target, checkpoint, DRAIN).awaitTermination()
-    return target.read_or_empty(spark).drop("lost_amount", "batch_id", target.partition_by)
+    return target.read_or_empty(spark).drop("lost_amount", "batch_id")
 
 
 def stream_category_funnel(spark: SparkSession, source: ShopSource) -> DataFrame:
@@ -54,7 +54,7 @@ def stream_category_funnel(spark: SparkSession, source: ShopSource) -> DataFrame
     shop, sandbox = Shop.of(source), Shop.sandbox(spark, "stream-funnel")
     target, checkpoint = sandbox.category_funnel, sandbox.checkpoint("funnel")
     maintain_category_funnel(spark, shop.events, shop.catalog, target, checkpoint, DRAIN).awaitTermination()
-    return target.read_or_empty(spark).drop(target.partition_by)
+    return target.read_or_empty(spark)
 
 
 def stream_escalate_unclicked(spark: SparkSession, source: ShopSource) -> DataFrame:

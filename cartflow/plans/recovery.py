@@ -161,3 +161,11 @@ def attribute_purchases_to_actions(spark: SparkSession, source: ShopSource) -> D
     """Each purchase, credited to the last message that its shopper got in the 72 hours before."""
     shop = Shop.of(source)
     return campaigns.attribute_purchases(shop.events.read(spark), shop.ledger.read(spark))
+
+
+def measure_messaging_effect(
+    spark: SparkSession, source: ShopSource, until: datetime = datetime(2025, 4, 11, tzinfo=UTC)
+) -> DataFrame:
+    """Purchases after carts that were messaged within six hours, against those after similar carts that weren't."""
+    shop = Shop.of(source)
+    return campaigns.messaging_effect(shop.events.read(spark), shop.ledger.read(spark), until)

@@ -206,3 +206,25 @@ WHERE first_purchase IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY s.session_id, s.user_id
                            ORDER BY dispatched_at DESC, l.session_id, step, segment, channel) = 1
 """
+
+MESSAGING_EFFECT = f"""
+WITH {EVENTS},
+carts AS (SELECT session_id, user_id, min(utc) AS added, added + INTERVAL 6 HOUR AS judged
+          FROM ev WHERE step = 2 GROUP BY session_id, user_id HAVING judged < TIMESTAMP '2025-04-11'),
+judged AS (
+    SELECT (SELECT round(sum(amount), 2) FROM ev e
+            WHERE (e.session_id, e.user_id) = (c.session_id, c.user_id) AND step = 2 AND utc <= judged) AS value,
+           EXISTS (FROM recovery_ledger l WHERE (l.session_id, l.user_id) = (c.session_id, c.user_id)
+                   AND timezone('UTC', dispatched_at) <= judged) AS sent,
+           EXISTS (FROM ev e WHERE e.user_id = c.user_id AND step = 5
+                   AND utc BETWEEN judged AND judged + INTERVAL 72 HOUR) AS bought
+    FROM carts c
+    WHERE NOT EXISTS (FROM ev e WHERE e.user_id = c.user_id AND step = 5 AND utc BETWEEN added AND judged)),
+counts AS (
+    SELECT CASE WHEN value > 100 THEN 'high' WHEN value < 30 THEN 'low' ELSE 'middle' END AS value_band,
+           count(*) FILTER (sent) AS messaged, count(*) FILTER (sent AND bought) AS messaged_bought,
+           count(*) FILTER (NOT sent) AS controls, count(*) FILTER (NOT sent AND bought) AS controls_bought,
+           messaged_bought / nullif(messaged, 0) AS p, controls_bought / nullif(controls, 0) AS q
+    FROM judged GROUP BY value_band)
+SELECT * EXCLUDE (p, q), p - q AS effect, sqrt(p * (1 - p) / messaged + q * (1 - q) / controls) AS std_error FROM counts
+"""

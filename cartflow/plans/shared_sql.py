@@ -66,7 +66,7 @@ EVENT_COLUMNS = "user_id, session_id, product_id, product_name, category, price,
 EVENTS = events_of("cart_events")
 SESSIONS = sessions_of("cart_events")
 CLEANED_RAW = cleaned("cart_raw")
-CLEANED_LOG = cleaned("(SELECT decode(record_value) AS raw_event FROM cart_topic)")
+CLEANED_LOG = cleaned("(SELECT decode(record_value) AS raw_event, record_timestamp FROM cart_topic)")
 
 # The cleaned raw events whose key the clean table doesn't hold yet.
 NEW_EVENTS = f"""{CLEANED_RAW},

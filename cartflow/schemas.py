@@ -14,6 +14,9 @@ def _schema(*inherited: T.StructField, **columns: T.DataType) -> T.StructType:
     return T.StructType([*inherited, *(T.StructField(name, kind) for name, kind in columns.items())])
 
 
+# An unrounded sum of money; see ``functions.money``.
+AMOUNT = _schema(exact=T.DecimalType(38, 0), huge=_DOUBLE)
+
 # A session id can be shared by several users, so a session, and its cart, is the pair.
 CART_KEY = ["session_id", "user_id"]
 EVENT_KEY = ["user_id", "session_id", "event_type", "event_timestamp"]
@@ -91,7 +94,15 @@ BURST = _schema(
     session_id=_TEXT, user_id=_TEXT, first_event_time=_TIME, last_event_time=_TIME, item_count=_LONG, cart_value=_DOUBLE
 )
 
-LIVE_CART = _schema(*_CART_TOTALS, first_seen_date=_DATE)
+JUDGED_EVENT = _schema(*(EVENT[name] for name in EVENT_KEY), batch_id=_LONG)
+
+CART_CHANGE = _schema(session_id=_TEXT, user_id=_TEXT, changed_at=_TIME, state=_TEXT, item_count=_LONG)
+
+LIVE_CART = _CART_TOTALS
+
+SESSION_HOUR = _schema(
+    session_id=_TEXT, hour=_INT, amount=AMOUNT, item_count=_LONG, add_count=_LONG, checkout_count=_LONG, counted=_TIME
+)
 
 HOUR_OUTCOME = _schema(
     hour_start=_TIME,
@@ -99,9 +110,8 @@ HOUR_OUTCOME = _schema(
     abandoned_sessions=_LONG,
     converted_sessions=_LONG,
     revenue_lost=_DOUBLE,
-    lost_amount=T.DecimalType(38, 0),
+    lost_amount=AMOUNT,
     batch_id=_LONG,
-    week_start=_DATE,
 )
 
 CATEGORY_WINDOW = _schema(
@@ -111,9 +121,10 @@ CATEGORY_WINDOW = _schema(
     checkout_starts=_LONG,
     checkouts=_LONG,
     added_value=_DOUBLE,
-    week_start=_DATE,
 )
 
 CONTACT = _schema(session_id=_TEXT, user_id=_TEXT, kind=_TEXT, at=_TIME, week_start=_DATE)
 
 DUE_PUSH = _schema(session_id=_TEXT, user_id=_TEXT, dispatched_at=_TIME, first_opened_at=_TIME, push_due_at=_TIME)
+
+ERASURE_REQUEST = _schema(request_id=_LONG, user_id=_TEXT, requested_at=_TIME)

@@ -30,6 +30,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in system.listStatus(path)) if system.exists(path) else []
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in and below a folder."""
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, path = _locate(spark, folder)
     system.mkdirs(path)
@@ -55,12 +61,20 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 
 @contextmanager
 def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder under ``parent``. It is removed if the block succeeds, and kept for recovery if not."""
+    """Make a new folder under ``parent``, and remove it after the block.
+
+    Files at its top are markers, which vouch for its data. If the block fails after leaving one, the folder stays.
+    """
     folder = f"{parent}/{uuid4().hex}"
     system, path = _locate(spark, folder)
     system.mkdirs(path)
-    yield folder
-    # Files at the top are markers. They go first, so that none ever vouches for half-removed data.
+    try:
+        yield folder
+    except Exception:
+        if not any(entry.isFile() for entry in system.listStatus(path)):
+            system.delete(path, True)
+        raise
+    # Markers go first, so that none ever vouches for half-removed data.
     for entry in system.listStatus(path):
         if entry.isFile():
             system.delete(entry.getPath(), False)

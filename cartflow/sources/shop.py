@@ -45,12 +45,15 @@ class Shop:
     lake_hourly = _Named(kinds.HourlyTable, "hourly_stats")
     carts = _Named(kinds.CartsTable, "published_carts")
     hourly = _Named(kinds.HourlyTable, "published_hourly_stats")
+    session_hours = _Named(kinds.SessionHoursTable, "session_hours")
     daily_audience = _Named(kinds.DailyAudienceTable, "daily_audience")
 
     ledger = _Named(kinds.Ledger, "recovery_ledger")
     engagement = _Named(kinds.EngagementTable, "recovery_engagement")
+    erasure_requests = _Named(kinds.ErasureRequests, "erasure_requests")
 
     bursts = _Named(kinds.BurstsTable, "abandoned_bursts")
+    cart_changes = _Named(kinds.CartChangesTable, "cart_changes")
     live_carts = _Named(kinds.LiveCartsTable, "live_carts")
     hour_outcomes = _Named(kinds.HourOutcomesTable, "hour_outcomes")
     category_funnel = _Named(kinds.CategoryFunnelTable, "category_funnel")
@@ -76,6 +79,13 @@ class Shop:
     def log(self) -> EventLog:
         return self.kafka or self.log_files
 
+    @property
+    def personal_tables(self) -> dict[str, Table]:
+        """By name, the tables that hold user ids or payloads, other than the log and the requests for erasure."""
+        named = {table.name: getattr(self, name) for name, table in vars(Shop).items() if isinstance(table, _Named)}
+        del named["erasure_requests"]
+        return {name: table for name, table in named.items() if {"user_id", "raw_event"} & set(table.schema.names)}
+
     def reading_from(self, log: EventLog) -> Shop:
         """The same tables, fed by another log."""
         if isinstance(log, KafkaLog):

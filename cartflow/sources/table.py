@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartflow.algorithms.joins import covering_ranges, look_up, unseen, without_keys
+from cartflow.algorithms.joins import covering_ranges, look_up, unseen
 from cartflow.sources import files
 from cartflow.sources.scratch import pin, shared_folder
 
@@ -21,6 +21,9 @@ CATALOG = "catalog"
 # Connectors that address a table by name, with the option that carries the name.
 _NAME_OPTIONS = {"jdbc": "dbtable", "bigquery": "table"}
 
+# Formats that keep the old rows by themselves until the new ones are complete.
+_TRANSACTIONAL = {"delta", "bigquery"}
+
 # Markers beside a staged copy: it is complete and replaces the whole table, or only the partitions that it holds;
 # or a later run has already put it in place.
 _WHOLE, _PARTITIONS, _APPLIED = "replaces-table", "replaces-partitions", "applied"
@@ -101,12 +104,16 @@ class Table:
         self._write(rows, "append")
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace rows and schema with a result that doesn't read this table. For one that does, see ``rewrite``."""
-        self.finish_rewrite(rows.sparkSession)
-        self._overwrite(rows, _WHOLE)
+        """Replace rows and schema. If that fails, readers go on seeing the old rows."""
+        spark = rows.sparkSession
+        if self.format not in _TRANSACTIONAL and self.exists(spark):
+            self.rewrite(spark, lambda _: rows)
+        else:
+            self.finish_rewrite(spark)
+            self._overwrite(rows, _WHOLE)
 
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key isn't stored yet.
+    def missing(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
+        """The rows whose key isn't stored yet, or isn't ``among`` the stored rows that meet a condition.
 
         A small batch against a large table stays cheap: only the stretches of the sort column that the batch
         covers are read, and its keys are broadcast if they fit, so that the table isn't shuffled.
@@ -114,7 +121,7 @@ class Table:
         spark = rows.sparkSession
         if not self.exists(spark):
             return rows
-        rows, stored = pin(rows), self.read(spark)
+        rows, stored = pin(rows), self.read(spark).where(F.lit(True) if among is None else among)
         if self.sort_by in self.key:
             stored = stored.where(covering_ranges(rows, self.sort_by))
         return unseen(rows, stored, self.key)
@@ -123,32 +130,6 @@ class Table:
         """Append the rows whose key isn't stored yet, so that doing it again, even after a stop, adds nothing twice."""
         self.append(self.missing(rows))
 
-    def upsert(self, changes: DataFrame, delete: Column | None = None) -> None:
-        """Store each changed row in place of the one with its key, or remove that row where ``delete`` holds.
-
-        Only the partitions that hold a change are rewritten, so a key must stay in its partition. ``changes`` is
-        read more than once.
-        """
-        spark = changes.sparkSession
-        stays = F.lit(True) if delete is None else ~delete
-        if not self.exists(spark):
-            self._write(changes.where(stays).hint("rebalance", self.partition_by), "append")
-            return
-        self.finish_rewrite(spark)
-        gains_rows = dict(changes.groupBy(self.partition_by).agg(F.bool_or(stays)).collect())
-        if not gains_rows:
-            return
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return without_keys(stored, changes, self.key).unionByName(self._conform(changes.where(stays)))
-
-        # Overwriting partitions can't empty one. The rare change that does needs the whole table rewritten.
-        shrinking = [partition for partition, gains in gains_rows.items() if not gains]
-        left = merged(self.read(spark)).where(F.col(self.partition_by).isin(shrinking))
-        empties = bool(shrinking) and left.select(self.partition_by).distinct().count() < len(shrinking)
-        partitions = None if empties else list(gains_rows)
-        self.rewrite(spark, merged, partitions, arrange=lambda rows: rows.hint("rebalance", self.partition_by))
-
     def rewrite(
         self, spark: SparkSession, change: Change, partitions: list | None = None, arrange: Change | None = None
     ) -> None:
@@ -168,6 +149,23 @@ class Table:
             staged = self._staged(spark, stage)
             self._overwrite(arrange(staged) if arrange else staged, scope)
 
+    def purge(self, spark: SparkSession, keep: Change) -> int:
+        """Remove the rows that ``keep`` leaves out, and return their number. No file is left that holds one.
+
+        That includes what readers don't see: superseded rows, the files of killed writes, and the staged copies of
+        runs that were stopped. Those copies lose the same rows, and keep all others.
+        """
+        self.finish_rewrite(spark)
+        stored = self.read(spark)
+        removed = stored.count() - keep(stored).count()
+        names = (name.rpartition("/")[2] for name in (files.children(spark, self.location) if self.is_folder else []))
+        if removed or any(name.startswith(("_changes", "_temporary", ".spark-staging")) for name in names):
+            self.rewrite(spark, keep)
+        for stage in files.children(spark, self._staging_area(spark)):
+            if files.exists(spark, f"{stage}/rows"):
+                pin(keep(self._staged(spark, stage))).write.mode("overwrite").parquet(f"{stage}/rows")
+        return removed
+
     def finish_rewrite(self, spark: SparkSession) -> None:
         """Complete a rewrite that an earlier run left half done. Its stage is marked as applied, and kept."""
         unfinished = self._unfinished_rewrite(spark)
@@ -205,9 +203,15 @@ class Table:
         return self._as_read(self._declare(reader).load(self.location if self.is_folder else None))
 
     def _declare(self, reader):
-        """Set the format, and the schema where the source is bare files that have none of their own."""
-        reader = reader.format(self.format)
-        return reader.schema(self._stored_schema) if self.is_folder and self.format != "delta" else reader
+        """Set the format, and the schema where the source is bare files that have none of their own.
+
+        Spark puts the partition column last once it sees a partition. Declaring it so keeps the columns of a stream
+        that starts on an empty table in their places.
+        """
+        if not self.is_folder or self.format == "delta":
+            return reader.format(self.format)
+        columns = sorted(self._stored_schema, key=lambda column: column.name == self.partition_by)
+        return reader.format(self.format).schema(StructType(columns))
 
     def _connector_options(self) -> dict[str, str]:
         name = {_NAME_OPTIONS[self.format]: self.location} if self.format in _NAME_OPTIONS else {}
@@ -236,6 +240,9 @@ class Table:
             options["partitionOverwriteMode"] = "static" if scope == _WHOLE else "dynamic"
         if self.format == "delta" and scope == _WHOLE:
             options["overwriteSchema"] = "true"
+        if self.format == "jdbc" and "truncate" not in self.options:
+            # Spark would otherwise drop the provisioned table, with its types, indexes and grants.
+            options["truncate"] = "true"
         self._write(rows, "overwrite", options)
 
     def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str] | None = None) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartflow import schemas
 from cartflow.functions.funnel import STEPS, is_type
 from cartflow.sources import files
+from cartflow.sources.keyed_table import KeyedTable
 from cartflow.sources.table import Table
 
 
@@ -58,7 +59,7 @@ class CleanTable(Table):
         return self._conform(rows.where(F.isnotnull("event_type")).union(unfiled))
 
 
-class CartsTable(Table):
+class CartsTable(KeyedTable):
     """Abandoned carts, with a flag for those that recovery has dealt with."""
 
     schema = schemas.CART
@@ -71,6 +72,13 @@ class HourlyTable(Table):
     schema = schemas.HOURLY_STATS
 
 
+class SessionHoursTable(KeyedTable):
+    """The totals behind the hourly table, each with the processing time of the last event that it has ``counted``."""
+
+    schema = schemas.SESSION_HOUR
+    key = ["session_id", "hour"]
+
+
 class Ledger(Table):
     """Every recovery action ever dispatched. It is only appended to, and is the outbox that senders read."""
 
@@ -91,6 +99,12 @@ class ProductCatalog(Table):
     schema = schemas.PRODUCT
 
 
+class ErasureRequests(Table):
+    """The shoppers who asked to have their data removed."""
+
+    schema = schemas.ERASURE_REQUEST
+
+
 class DailyAudienceTable(Table):
     """One small sketch per day of the shoppers who abandoned a cart."""
 
@@ -105,28 +119,41 @@ class BurstsTable(Table):
     sort_by = "first_event_time"
 
 
-class LiveCartsTable(Table):
-    """Abandoned carts as of the latest micro-batch, filed under the day when the stream first saw the session."""
+class JudgedEvents(Table):
+    """The keys of the events that real-time dispatch is done with, and the batch that judged them."""
+
+    schema = schemas.JUDGED_EVENT
+    key = schemas.EVENT_KEY
+    sort_by = "event_timestamp"
+
+
+class CartChangesTable(Table):
+    """Each time that a cart was opened, abandoned, resumed or bought."""
+
+    schema = schemas.CART_CHANGE
+    key = [*schemas.CART_KEY, "changed_at"]
+    sort_by = "changed_at"
+
+
+class LiveCartsTable(KeyedTable):
+    """Abandoned carts as of the latest micro-batch."""
 
     schema = schemas.LIVE_CART
     key = schemas.CART_KEY
-    partition_by = "first_seen_date"
 
 
-class HourOutcomesTable(Table):
+class HourOutcomesTable(KeyedTable):
     """Outcomes per clock hour, with the unrounded ``lost_amount`` and the last ``batch_id`` that they include."""
 
     schema = schemas.HOUR_OUTCOME
     key = ["hour_start"]
-    partition_by = "week_start"
 
 
-class CategoryFunnelTable(Table):
+class CategoryFunnelTable(KeyedTable):
     """Funnel counts per category and sliding window."""
 
     schema = schemas.CATEGORY_WINDOW
     key = ["window_start", "category"]
-    partition_by = "week_start"
 
 
 class ContactJournal(Table):

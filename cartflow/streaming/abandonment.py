@@ -1,29 +1,32 @@
-"""Abandonment as it happens: a cart is emitted once its session has been quiet for a while.
+"""Abandonment as it happens: a cart is emitted once nothing more of it has arrived for a while.
 
-An emitted cart can't be taken back, and events beyond the allowed lateness are ignored. The batch analysis
-remains the authority on what was finally abandoned.
+Senders' times decide which events belong to one burst, and arrivals decide when to stop waiting for more. An
+emitted cart can't be taken back: an event that comes after its burst has closed starts a burst of its own. The batch
+analysis remains the authority on what was finally abandoned.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartflow.algorithms.joins import look_up
 from cartflow.functions.funnel import is_timed
 from cartflow.functions.rules import DEFAULT_RULES, INITIAL, ContactLimits, RecoveryRules
 from cartflow.jobs.recovery import record_actions
+from cartflow.operators.bursts import abandoned_bursts, burst_carts, burst_pieces, join_pieces
 from cartflow.operators.cleaning import deduplicate, parse_events, require_keys
 from cartflow.operators.landing import to_raw
 from cartflow.operators.recovery import with_offer
-from cartflow.operators.sessions import abandoned_bursts
-from cartflow.schemas import CART_KEY, EVENT_KEY
+from cartflow.schemas import CART_KEY, EVENT, EVENT_KEY
 from cartflow.sources.event_log import EventLog
-from cartflow.sources.tables import BurstsTable, CleanTable, Ledger
-from cartflow.streaming.clock import CLOCK, with_clock
-from cartflow.streaming.runner import EVERY_30_SECONDS, start_stateful
+from cartflow.sources.scratch import pin, pin_and_measure
+from cartflow.sources.tables import BurstsTable, CleanTable, JudgedEvents, Ledger
+from cartflow.streaming.clock import ARRIVED, has_waited, leave_waiting, with_end_signal, with_waiting
+from cartflow.streaming.runner import EVERY_30_SECONDS, start
 
 GAP = timedelta(minutes=30)
 LATENESS = timedelta(minutes=10)
@@ -38,14 +41,24 @@ def detect_abandonment(
     gap: timedelta = GAP,
     lateness: timedelta | None = LATENESS,
 ) -> StreamingQuery:
-    """Append each burst of activity that leaves a cart, once ``gap`` and ``lateness`` have passed, and forget it."""
-    events = source.read_stream(spark).where(is_timed())
-    events = with_clock(events, "event_timestamp", "processed_at", lateness, checkpoint)
+    """Append each burst that leaves a cart, ``gap`` and ``lateness`` after the last of it arrived, and forget it.
 
-    def append(closed: DataFrame, _: int) -> None:
-        target.append(target.missing(closed).hint("rebalance"))
+    Only the totals of open bursts are remembered, so a session of any size costs one row.
+    """
+    arrived = F.unix_micros("processed_at").alias(ARRIVED)
+    events = source.read_stream(spark).where(is_timed()).select(*EVENT_KEY, "price", "quantity", arrived)
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        latest = F.max(ARRIVED)
+        pieces = with_waiting(burst_pieces(batch, gap, latest.alias(ARRIVED)), checkpoint, batch_id)
+        bursts, clock = pin_and_measure(join_pieces(pieces, gap, latest.alias(ARRIVED)), now=latest)
+        closed = has_waited(clock["now"], gap, lateness)
+        carts = burst_carts(bursts.where(closed))
+        if not carts.isEmpty():
+            target.append(target.missing(carts).hint("rebalance"))
+        leave_waiting(bursts.where(~closed), checkpoint, batch_id)
 
-    return start_stateful(abandoned_bursts(events, gap, CLOCK), append, checkpoint, trigger)
+    return start(with_end_signal(events, checkpoint), settle, checkpoint, trigger)
 
 
 def dispatch_on_abandonment(
@@ -61,17 +74,41 @@ def dispatch_on_abandonment(
 ) -> StreamingQuery:
     """Go from the log to the outbox: one message per cart, for its earliest abandoned burst.
 
+    A burst's events wait until none has arrived for ``gap`` and ``lateness``. After that only their keys are kept,
+    in a table sorted by time, so that a resent add can't pass for a new cart however late it comes.
+
     Carts that the outbox already has a row for get none, whether that came from a replayed batch or a batch run.
     Neither do those of the control group, which is the same as in a batch run with that ``holdout_share``.
     """
+    judged = JudgedEvents(f"{checkpoint}/judged")
     events = require_keys(parse_events(to_raw(source.read_stream(spark)))).where(is_timed())
     events = events.where(~ContactLimits(holdout_share).is_held_out())
-    events = with_clock(events, "event_timestamp", "kafka_timestamp", lateness, checkpoint)
-    bursts = abandoned_bursts(deduplicate(events, [*EVENT_KEY, CLOCK]), gap, CLOCK)
+    events = events.select(*EVENT.names, F.unix_micros("kafka_timestamp").alias(ARRIVED))
 
-    def send(closed: DataFrame, _: int) -> None:
+    def send(closed: DataFrame) -> None:
         earliest = F.min(F.struct(F.col("last_event_time").alias("abandoned_at"), "cart_value", "attempts"))
-        carts = closed.groupBy(*CART_KEY).agg(earliest.alias("burst")).select(*CART_KEY, "burst.*")
+        bursts = abandoned_bursts(deduplicate(closed), gap)
+        carts = bursts.groupBy(*CART_KEY).agg(earliest.alias("burst")).select(*CART_KEY, "burst.*")
         record_actions(with_offer(outbox.missing(carts), rules.segment(stalled=F.col("attempts") > 0)), outbox, INITIAL)
 
-    return start_stateful(bursts, send, checkpoint, trigger)
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        fresh = judged.missing(batch, among=F.col("batch_id") < batch_id)
+        waiting, clock = pin_and_measure(with_waiting(fresh, checkpoint, batch_id), now=F.max(ARRIVED))
+        overdue = has_waited(clock["now"], gap, lateness)
+        if not waiting.where(overdue).isEmpty():
+            closed, waiting = _split_closed(require_keys(waiting), gap, overdue)
+            send(closed)
+            keys = closed.select(*EVENT_KEY, F.lit(batch_id).alias("batch_id"))
+            judged.append(keys.repartitionByRange("event_timestamp", *CART_KEY))
+        leave_waiting(waiting, checkpoint, batch_id)
+
+    return start(with_end_signal(events, checkpoint), settle, checkpoint, trigger)
+
+
+def _split_closed(events: DataFrame, gap: timedelta, overdue: Column) -> tuple[DataFrame, DataFrame]:
+    """The events before their session's first burst that is still open, and those from there on."""
+    latest = F.max(ARRIVED).alias(ARRIVED)
+    still_open = join_pieces(burst_pieces(events, gap, latest), gap, latest).where(~overdue).groupBy(*CART_KEY)
+    marked = look_up(events, pin(still_open.agg(F.min("first_event_time").alias("open_from"))), CART_KEY)
+    is_open = (F.col("event_timestamp") >= F.col("open_from")).eqNullSafe(True)
+    return marked.where(~is_open), marked.where(is_open).select(*events.columns)

@@ -1,9 +1,8 @@
-"""The clock by which a stream decides that it has waited long enough.
+"""The clock by which a stream decides that it has waited long enough, and the rows that are still waiting.
 
-Abandonment is an absence, so it can only be declared once time has moved on. Spark's watermark would follow the
-greatest event time seen, and a single device with its clock set to next year would then close every open session
-and make all other events late. Here the watermark follows the time at which rows *arrived*, which no sender
-controls, while windows still run on the senders' times.
+Abandonment is an absence, so it can only be declared once time has moved on. That time is when rows *arrived*, which
+no sender controls, and it is only ever compared with other arrivals. So neither a wrong clock nor a backlog of old
+events makes anything late. A watermark would discard the rows behind it; here none is, however late it comes.
 """
 
 from __future__ import annotations
@@ -15,19 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartflow.functions.times import DAY, micros
+from cartflow.functions.times import micros
 from cartflow.sources import files
 
-CLOCK = "_clock"
-
-# A watermark starts at 1970. The clock runs this far ahead, so that earlier times aren't late from the outset.
-_HEAD_START = micros(DAY * 365 * 10_000)
-_END_OF_TIME = 9 * 10**18
-
-
-def _on_clock(time: Column | str) -> Column:
-    in_range = F.least(F.greatest(F.unix_micros(time), F.lit(-_HEAD_START // 2)), F.lit(_END_OF_TIME - 3 * _HEAD_START))
-    return F.timestamp_micros(in_range + _HEAD_START)
+# A row's arrival in microseconds from the epoch, and that of the one row which says that the input is complete.
+ARRIVED = "arrived"
+END_OF_INPUT = 2**63 - 1
 
 
 def _end_folder(checkpoint: str) -> str:
@@ -40,30 +32,40 @@ def end_signals(spark: SparkSession, checkpoint: str) -> DataFrame:
     return spark.readStream.schema("id long").parquet(_end_folder(checkpoint))
 
 
-def with_clock(
-    rows: DataFrame, time: Column | str, arrived: str, lateness: timedelta | None, checkpoint: str
-) -> DataFrame:
-    """Add ``CLOCK``: the non-null ``time``, under a watermark that trails the latest ``arrived`` by ``lateness``.
+def with_end_signal(rows: DataFrame, checkpoint: str) -> DataFrame:
+    """The stream, and at its end a row that is null but for arriving at ``END_OF_INPUT``."""
+    signals = end_signals(rows.sparkSession, checkpoint).select(F.lit(END_OF_INPUT).alias(ARRIVED))
+    return rows.unionByName(signals, allowMissingColumns=True)
 
-    With no ``lateness``, nothing is ever late and nothing closes before ``run_to_end`` says so. Filter rows before
-    this step and not after it, or the optimizer will filter out that signal too.
-    """
-    signals, end = end_signals(rows.sparkSession, checkpoint), F.timestamp_micros(F.lit(_END_OF_TIME))
-    progress = F.timestamp_micros(F.lit(0)) if lateness is None else _on_clock(arrived)
-    marked = (
-        rows.withColumns({CLOCK: _on_clock(time), "_progress": progress})
-        .unionByName(signals.select(end.alias(CLOCK), end.alias("_progress")), allowMissingColumns=True)
-        .withWatermark("_progress", f"{micros(lateness or timedelta(0))} microseconds")
-        .where(F.col("_progress") < end)
-    )
-    # Stateful operators apply the watermark to whichever column carries its metadata.
-    return marked.withMetadata(CLOCK, marked.schema["_progress"].metadata).drop("_progress")
+
+def has_waited(now: int | None, wait: timedelta, lateness: timedelta | None) -> Column:
+    """Whether a row arrived more than ``wait`` and ``lateness`` before ``now``. With no lateness: only at the end."""
+    if now is None or now == END_OF_INPUT or lateness is None:
+        return F.lit(now == END_OF_INPUT)
+    return F.col(ARRIVED) < now - micros(wait + lateness)
+
+
+def _waiting_folder(checkpoint: str, batch_id: int) -> str:
+    """Two folders take turns, so that a replayed batch finds what it found the first time."""
+    return f"{checkpoint}/waiting/{batch_id % 2}"
+
+
+def with_waiting(rows: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
+    """A batch's rows, and those that the batch before it left waiting."""
+    if not batch_id:
+        return rows
+    return rows.union(rows.sparkSession.read.schema(rows.schema).parquet(_waiting_folder(checkpoint, batch_id - 1)))
+
+
+def leave_waiting(rows: DataFrame, checkpoint: str, batch_id: int) -> None:
+    """Hand rows to the next batch. Every batch must do so; whatever it doesn't hand on is forgotten."""
+    rows.where(F.col(ARRIVED) < END_OF_INPUT).write.mode("overwrite").parquet(_waiting_folder(checkpoint, batch_id))
 
 
 def run_to_end(spark: SparkSession, drain: Callable[[], StreamingQuery], checkpoint: str) -> None:
     """Finish a stream whose input is complete: drain it, then end every wait that is still open.
 
-    ``drain`` starts the stream with the ``DRAIN`` trigger. Whatever arrives under this checkpoint afterwards is late.
+    ``drain`` starts the stream with the ``DRAIN`` trigger.
     """
     drain().awaitTermination()
     spark.range(1, numPartitions=1).write.mode("append").parquet(_end_folder(checkpoint))

@@ -56,7 +56,7 @@ def escalate_unclicked(
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         arrived = pin(batch.distinct())
-        before, now = _advance(arrived, f"{checkpoint}/progress", batch_id, lateness)
+        before, now = _advance(arrived, f"{checkpoint}/progress", batch_id, wait, lateness)
         journal.append(arrived.dropna().withColumn("week_start", week_start("at")))
         if now == -_FOREVER:
             return
@@ -81,16 +81,29 @@ def _instant(time: int) -> Column:
     return F.timestamp_micros(F.lit(time))
 
 
-def _advance(arrived: DataFrame, folder: str, batch_id: int, lateness: timedelta | None) -> tuple[int, int]:
+def _advance(
+    arrived: DataFrame, folder: str, batch_id: int, wait: timedelta, lateness: timedelta | None
+) -> tuple[int, int]:
     """Note how far each stream has come, and return the time up to which both are complete, before and after.
 
+    Emails bear the shop's own time, so the latest one counts. Engagement bears the times of many devices, so none
+    may speak for the stream: it has come as far as a good part of a batch's carts have, or a lone cart and the batch
+    before it. Times that lie beyond the wait of every email have no say at all.
+
     Every batch has a note of its own, so a replayed one starts from the same place as the first time.
     """
     spark, kind, time = arrived.sparkSession, F.col("kind"), F.unix_micros("at")
-    before = json.loads(files.read_text(spark, f"{folder}/{batch_id - 1}")) if batch_id else [-_FOREVER] * 2
-    streams = (kind == EMAIL, kind != EMAIL)
-    seen = arrived.agg(*(F.max(F.when(kind == _END, _FOREVER).when(stream, time)) for stream in streams)).first()
-    after = [old if new is None else max(old, new) for old, new in zip(before, seen)]
+    before = json.loads(files.read_text(spark, f"{folder}/{batch_id - 1}")) if batch_id else [-_FOREVER] * 3
+    emailed, engaged, witnessed = before
+    latest = arrived.agg(F.max(F.when(kind == _END, _FOREVER).when(kind == EMAIL, time))).first()[0]
+    emailed = emailed if latest is None else max(emailed, latest)
+    credible = arrived.where(kind.isin(OPEN, CLICK) & (time <= emailed + micros(wait)))
+    per_cart = credible.groupBy(*CART_KEY).agg(F.max(time).alias("time"))
+    carts, times = per_cart.agg(F.count("*"), F.percentile_approx("time", [0.5, 0.9])).first()
+    if carts:
+        reached = times[carts >= 20]
+        engaged, witnessed = max(engaged, reached if carts > 1 else min(reached, witnessed)), reached
+    after = [emailed, _FOREVER if emailed == _FOREVER else engaged, witnessed]
     files.write_text(spark, f"{folder}/{batch_id}", json.dumps(after))
 
     def complete_until(reached: int) -> int:
@@ -98,4 +111,4 @@ def _advance(arrived: DataFrame, folder: str, batch_id: int, lateness: timedelta
             return reached
         return -_FOREVER if lateness is None else reached - micros(lateness)
 
-    return complete_until(min(before)), complete_until(min(after))
+    return complete_until(min(before[:2])), complete_until(min(after[:2]))

@@ -1,6 +1,6 @@
 """Tables that are kept current as clean events arrive.
 
-A micro-batch rewrites only the partitions that it touches, and replaying it changes nothing. The clean table must
+A micro-batch writes only the rows that it changes, and replaying it changes nothing. The clean table must
 only be appended to: after a rebuild, all its events would arrive a second time.
 """
 
@@ -23,15 +23,15 @@ from cartflow.functions.funnel import (
     is_timed,
     is_type,
 )
-from cartflow.functions.money import line_amount, sum_lines, to_money_or_zero
-from cartflow.functions.times import HOUR, hour_start, micros, utc_date, week_start
+from cartflow.functions.money import line_amount, sum_amounts, sum_lines, to_money_or_zero
+from cartflow.functions.times import HOUR, hour_start, micros, period_number, period_start
 from cartflow.operators.sessions import cart_columns, session_totals
 from cartflow.sources.scratch import pin
 from cartflow.sources.tables import CategoryFunnelTable, CleanTable, HourOutcomesTable, LiveCartsTable, ProductCatalog
 from cartflow.streaming.runner import EVERY_30_SECONDS, start_stateful
 
-_SESSION_SUMS = ("item_count", "add_count", "checkout_count", "amount")
-_HOUR_SUMS = ("total_sessions", "abandoned_sessions", "converted_sessions", "lost_amount")
+_SESSION_SUMS = ("item_count", "add_count", "checkout_count")
+_HOUR_SUMS = ("total_sessions", "abandoned_sessions", "converted_sessions")
 
 
 def maintain_carts(
@@ -41,9 +41,8 @@ def maintain_carts(
 
     Events count however late they are, so the state store keeps a few numbers for every session ever seen.
     """
-    events = source.read_stream(spark).withColumn("seen_on", utc_date(F.current_timestamp()))
-    sessions = session_totals(events, F.first("seen_on").alias("first_seen_date"))
-    carts = sessions.where("add_count > 0").select(*cart_columns(), "first_seen_date", is_converted().alias("bought"))
+    sessions = session_totals(source.read_stream(spark))
+    carts = sessions.where("add_count > 0").select(*cart_columns(), is_converted().alias("bought"))
     return start_stateful(carts, lambda rows, _: target.upsert(rows, F.col("bought")), checkpoint, trigger, "update")
 
 
@@ -63,9 +62,10 @@ def maintain_hourly_outcomes(
         F.lit(1).alias("item_count"),
         is_type(ADD_TO_CART).cast("int").alias("add_count"),
         is_type(CHECKOUT_COMPLETE).cast("int").alias("checkout_count"),
-        F.zeroifnull(line_amount()).alias("amount"),
+        line_amount().alias("amount"),
     )
-    totals = lines.groupBy("hour_start", "session_id").agg(*(F.sum(name).alias(name) for name in _SESSION_SUMS))
+    sums = [*(F.sum(name).alias(name) for name in _SESSION_SUMS), sum_amounts("amount").alias("amount")]
+    totals = lines.groupBy("hour_start", "session_id").agg(*sums)
     both = totals.withColumn("is_total", F.lit(True)).unionByName(lines.withColumn("is_total", F.lit(False)))
 
     def add(changes: DataFrame, batch_id: int) -> None:
@@ -75,14 +75,14 @@ def maintain_hourly_outcomes(
             changes = changes.unionByName(stored.select(*changes.columns)).join(included, "hour_start", "anti")
         hours = changes.groupBy("hour_start").agg(
             *(F.sum(name).alias(name) for name in _HOUR_SUMS),
-            to_money_or_zero(F.sum("lost_amount")).alias("revenue_lost"),
+            sum_amounts("lost_amount").alias("lost_amount"),
+            to_money_or_zero(sum_amounts("lost_amount")).alias("revenue_lost"),
             F.lit(batch_id).alias("batch_id"),
-            week_start("hour_start").alias("week_start"),
         )
         if batch_id:
-            target.upsert(pin(hours))
+            target.upsert(hours)
         else:
-            target.replace(hours.hint("rebalance", "week_start"))
+            target.replace(hours)
 
     return start_stateful(both, add, checkpoint, trigger, "update", condense=_hour_changes)
 
@@ -92,7 +92,8 @@ def _hour_changes(batch: DataFrame) -> DataFrame:
 
     def standing(sign: int, event_weight: int) -> Column:
         weight = F.when(F.col("is_total"), 1).otherwise(event_weight)
-        return F.struct(F.lit(sign).alias("sign"), *(F.sum(F.col(name) * weight).alias(name) for name in _SESSION_SUMS))
+        counts = (F.sum(F.col(name) * weight).alias(name) for name in _SESSION_SUMS)
+        return F.struct(F.lit(sign).alias("sign"), *counts, sum_amounts("amount", weight).alias("amount"))
 
     sessions = batch.groupBy("hour_start", "session_id").agg(F.array(standing(1, 0), standing(-1, -1)).alias("sides"))
     sides, sign = sessions.select("hour_start", F.inline("sides")).where("item_count > 0"), F.col("sign")
@@ -100,7 +101,7 @@ def _hour_changes(batch: DataFrame) -> DataFrame:
         F.sum(sign).alias("total_sessions"),
         F.sum(sign * is_abandoned().cast("int")).alias("abandoned_sessions"),
         F.sum(sign * is_converted().cast("int")).alias("converted_sessions"),
-        F.sum(F.when(is_abandoned(), sign * F.col("amount"))).alias("lost_amount"),
+        sum_amounts(F.when(is_abandoned(), F.col("amount")), sign).alias("lost_amount"),
     )
 
 
@@ -116,19 +117,22 @@ def maintain_category_funnel(
 ) -> StreamingQuery:
     """Keep adds, checkout starts and purchases per catalog category over sliding windows.
 
-    No window ever closes. The state is one row per window and category, which grows with the calendar only.
+    No window ever closes. The state is one row per window and category, which grows with the calendar only. The
+    catalog is copied at the start, so it may be replaced meanwhile; a restart picks up the new one.
     """
     events = source.read_stream(spark).where(is_timed() & is_type(ADD_TO_CART, CHECKOUT_START, CHECKOUT_COMPLETE))
-    window = F.window("event_timestamp", f"{micros(length)} microseconds", f"{micros(slide)} microseconds")
+    categories = pin(catalog.read(spark).select("product_id", "category"))
+    latest, into = period_number("event_timestamp", slide), F.pmod(F.unix_micros("event_timestamp"), micros(slide))
+    earliest = latest - F.ceil((micros(length) - into) / micros(slide)) + 1
     funnel = (
-        look_up(events.drop("category"), catalog.read(spark).select("product_id", "category"), ["product_id"])
-        .groupBy(window, "category")
+        look_up(events.drop("category"), categories, ["product_id"])
+        .withColumn("window", F.explode(F.when(earliest <= latest, F.sequence(earliest, latest))))
+        .groupBy(period_start(F.col("window"), slide).alias("window_start"), "category")
         .agg(
             count_events(ADD_TO_CART).alias("adds"),
             count_events(CHECKOUT_START).alias("checkout_starts"),
             count_events(CHECKOUT_COMPLETE).alias("checkouts"),
             to_money_or_zero(sum_lines(is_type(ADD_TO_CART))).alias("added_value"),
         )
-        .withColumns({"window_start": F.col("window.start"), "week_start": week_start("window.start")})
     )
     return start_stateful(funnel, lambda rows, _: target.upsert(rows), checkpoint, trigger, "update")

@@ -40,8 +40,9 @@ def start_stateful(
     trigger: str,
     output_mode: str = "append",
     condense: Callable[[DataFrame], DataFrame] | None = None,
+    skip_empty: bool = True,
 ) -> StreamingQuery:
-    """Like ``start``, for a stream that keeps state. ``sink`` gets the batches that have rows, and may reread them.
+    """Like ``start``, for a stream that keeps state. ``sink`` may reread the batches that it gets.
 
     Each batch is computed once and pinned, after ``condense`` has reduced it to what the sink needs.
     """
@@ -50,7 +51,7 @@ def start_stateful(
         output = pin(condense(batch) if condense else batch)
         # Spark turns adaptive execution off for the sake of the state. That work is done, and sinks size files by it.
         with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            if not output.isEmpty():
+            if not (skip_empty and output.isEmpty()):
                 sink(output, batch_id)
 
     # A stream copies the session's settings as it starts. Those that the caller has chosen are left alone.

@@ -111,4 +111,5 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "recovery_ledger": ledger + ledger[:20],
         "recovery_engagement": engagement + engagement[:20],
         "product_catalog": catalog,
+        "erasure_requests": [{"user_id": user} for user in (None, "", "u", "Guest", "ü", "user-3", "user-3", "nobody")],
     }

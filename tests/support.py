@@ -26,6 +26,7 @@ SHOP_TABLES = {
     "recovery_ledger": StructType([field for field in schemas.ACTION if field not in schemas.ACTION_DETAILS]),
     "recovery_engagement": schemas.ENGAGEMENT,
     "product_catalog": schemas.PRODUCT,
+    "erasure_requests": schemas.ERASURE_REQUEST,
 }
 
 START = datetime(2025, 3, 3, 10, tzinfo=UTC)
@@ -107,6 +108,11 @@ def deliver(folder: Path | str, schema: StructType, rows: Iterable[Mapping]) ->
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), folder / name)
 
 
+def rows_in_files(folder: Path | str) -> int:
+    """The rows in all Parquet files below a folder, whether or not readers see them."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def write_shop(folder: Path, **tables: list[dict]) -> str:
     """Store a shop's input tables. Those not given are empty."""
     for name, schema in SHOP_TABLES.items():

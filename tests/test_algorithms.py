@@ -158,9 +158,9 @@ def _solved(moves):
     return dict(zip(states, np.linalg.solve(system, [wins[state] for state in states])))
 
 
-def _chances(spark, moves, **settings):
+def _chances(spark, moves):
     table = spark.createDataFrame(moves, "state string, target string, succeeds boolean, count long")
-    return dict(values(success_chance(table, lambda state: state, **settings), "state", "chance"))
+    return dict(values(success_chance(table), "state", "chance"))
 
 
 def test_walks_that_circle_for_a_million_steps_still_settle(spark):
@@ -172,17 +172,26 @@ def test_walks_that_circle_for_a_million_steps_still_settle(spark):
     assert found["lost"] == found["doomed"] == 0
 
 
-def test_walks_across_several_blocks_settle(spark):
+def test_walks_with_self_loops_and_many_ways_on_settle(spark):
     random = Random(6)
     moves = [(f"s{n}", f"s{target}", False, 1) for n in range(12) for target in random.sample(range(12), 3)]
     moves += [(f"s{n}", None, ends_well, random.randint(200, 900)) for n in range(12) for ends_well in (True, False)]
-    assert _chances(spark, moves, moves_per_block=20) == pytest.approx(_solved(moves), abs=1e-9)
+    assert _chances(spark, moves) == pytest.approx(_solved(moves), abs=1e-9)
 
 
-def test_a_circling_robot_does_not_stall_a_walk_over_several_blocks(spark):
+def test_a_circling_robot_does_not_stall_a_walk(spark):
     moves = [(f"loop{n}", f"loop{(n + 1) % 4}", False, 10**5) for n in range(4)] + [("loop0", "s0", False, 1)]
     moves += [(f"s{n}", None, ends_well, n + 1 + ends_well) for n in range(20) for ends_well in (True, False)]
-    assert _chances(spark, moves, moves_per_block=16) == pytest.approx(_solved(moves), abs=1e-9)
+    assert _chances(spark, moves) == pytest.approx(_solved(moves), abs=1e-9)
+
+
+def test_a_robot_among_pages_that_shoppers_also_leave_does_not_stall_a_walk(spark):
+    random = Random(7)
+    moves = [(f"s{n}", f"s{(n + step) % 5}", False, 10**6) for n in range(5) for step in (1, 2)]
+    moves += [(f"s{n}", f"s{target}", False, 2) for n in range(30) for target in random.sample(range(5, 30), 2)]
+    moves += [(f"s{n}", None, n % 3 == 0, 30) for n in range(30)] + [("s9", "s0", False, 5)]
+    assert _chances(spark, moves) == pytest.approx(_solved(moves), abs=1e-8)
+    assert _chances(spark, []) == {}
 
 
 def test_only_rows_that_fit_are_broadcast(spark):

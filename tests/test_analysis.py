@@ -10,8 +10,8 @@ from cartflow import schemas
 from cartflow.functions.money import percent
 from cartflow.jobs.analysis import run_analysis, upsert_carts
 from cartflow.operators import hourly
+from cartflow.operators.bursts import abandoned_bursts
 from cartflow.operators.sessions import (
-    abandoned_bursts,
     abandoned_carts,
     abandoned_carts_by_adds,
     inactive_carts,
@@ -111,6 +111,10 @@ def test_money_is_summed_exactly_and_rounded_half_up(spark):
         "rounded once": ([0.004, 0.004], 0.01),
         "cancelling": ([1e15, 0.01, -1e15], 0.01),
         "huge": ([1e15, 1e15], 2e15),
+        "beyond any decimal": ([1e23, 5.0], 1e23),
+        "large and exact": ([12_345_678_901.235, 0.01], 12_345_678_901.25),
+        "just below half": ([0.0049996], 0.0),
+        "just below half, twice": ([0.0024999999, 0.0025], 0.0),
         "partly usable": ([math.nan, math.inf, None, 2.0], 2.0),
         "unusable": ([math.nan, -math.inf], None),
     }

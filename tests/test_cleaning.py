@@ -155,3 +155,11 @@ def test_member_types_are_told_apart_whatever_the_values_look_like(spark):
     kinds = {"a": "string", "b": "number", "c": "string", "d": "object", "e": "array", "f": "boolean"}
     expected = sorted((name, kind, 0.5) for name, kind in (kinds | {'"': "string", "": "null"}).items())
     assert values(payload_members(raw), "member_name", "json_type", "share") == expected
+
+
+def test_no_payload_can_pass_for_an_object_by_closing_what_encloses_it(spark):
+    valid = payload(event("s", "add_to_cart"))
+    tails = [',"x":1', ',"closed":true} junk', ',"":null', ',"x":null}}', '},"x":{"y":1', f",{valid}", "}}", " junk"]
+    raw = raw_of(spark, [*(valid + tail for tail in tails), f'7,"body":{valid}', f'null,"":{valid}'])
+    assert set(values(parse_events(raw), *schemas.EVENT.names)) == {(None,) * 9}
+    assert values(rejected_records(raw), "reason") == [("not_an_object",)] * 10

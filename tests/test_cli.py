@@ -1,16 +1,19 @@
 """The command line, from the log to the reports."""
 
 import re
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from cartflow import schemas
 from cartflow.cli import JOBS, STREAMS, main, named_queries
+from cartflow.functions.times import DAY
+from cartflow.jobs.cleaning import merge_new_events
 from cartflow.jobs.stages import run_stages
 from cartflow.sources.shop import Shop
 from cartflow.sources.tables import CartsTable, CleanTable
-from tests.support import at, deliver, event, frame, payload, record, touch, values
+from tests.support import at, deliver, event, frame, payload, raw_of, record, touch, values
 
 
 @pytest.fixture
@@ -19,6 +22,7 @@ def live_shop(spark, shop):
     deliver(shop.log.location, schemas.LOG_RECORD, [record(offset, text) for offset, text in enumerate(texts)])
     deliver(shop.engagement.location, schemas.ENGAGEMENT, [touch("left", "open")])
     deliver(shop.catalog.location, schemas.PRODUCT, [{"product_id": "p"}])
+    deliver(shop.erasure_requests.location, schemas.ERASURE_REQUEST, [{"user_id": "someone else"}])
     return shop
 
 
@@ -47,8 +51,13 @@ def test_every_job_and_stream_runs_on_one_shop(spark, live_shop):
         main(["stream", stream, live_shop.root, "--trigger", "drain"])
     assert live_shop.raw.read(spark).count() == 5 and live_shop.events.read(spark).count() == 2
     assert values(live_shop.ledger.read(spark), "session_id", "step") == [("left", "escalation"), ("left", "initial")]
-    for table in (live_shop.bursts, live_shop.live_carts, live_shop.quarantine, live_shop.hour_outcomes):
+    for table in (live_shop.live_carts, live_shop.quarantine, live_shop.hour_outcomes):
         assert table.read(spark).count() == 1
+    assert values(live_shop.cart_changes.read(spark), "state") == [("abandoned",), ("opened",)]
+
+    merge_new_events(raw_of(spark, [payload(event("later", "page_view"))]), live_shop.events, datetime.now(UTC) + DAY)
+    main(["stream", "detect", live_shop.root, "--trigger", "drain"])
+    assert live_shop.bursts.read(spark).count() == 1
 
 
 def test_a_query_is_written_whole(spark, small_shop, tmp_path):
@@ -68,6 +77,15 @@ def test_a_query_takes_settings_and_configured_tables(spark, shop, tmp_path):
         main([*command, "--set", "patience=5"])
 
 
+def test_session_settings_come_from_the_configuration(spark, shop, tmp_path):
+    config = tmp_path / "shop.toml"
+    config.write_text('[spark]\nhadoop.fs.example.retries = 3\n"spark.example.enabled" = true\n')
+    shop.carts.replace(frame(spark, schemas.CART, []))
+    main(["report", "top-carts", shop.root, "--config", str(config)])
+    assert spark.conf.get("spark.hadoop.fs.example.retries") == "3"
+    assert spark.conf.get("spark.example.enabled") == "true"
+
+
 def test_an_unknown_stage_is_refused(spark, shop):
     with pytest.raises(ValueError, match="polish"):
         run_stages(spark, shop, ["polish"])

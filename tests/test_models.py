@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from cartflow import schemas
+from cartflow.models import uplift
 from cartflow.models.recommendations import recommend
 from cartflow.models.segments import segment
 from cartflow.plans import predictions, predictions_sql
@@ -145,6 +146,13 @@ def test_the_forecast_ignores_the_week_that_it_predicts(spark, awkward_shop, tmp
     assert truncated == [(hour, pytest.approx(carts)) for hour, carts in full]
 
 
+def test_the_forecast_learns_from_history_however_old(spark, medium_shop):
+    starts = APRIL_7, APRIL_7.replace(month=9)
+    weeks = (predictions.forecast_abandoned_carts(spark, medium_shop, start) for start in starts)
+    soon, late = (sum(carts for (carts,) in values(week, "forecast")) for week in weeks)
+    assert late == pytest.approx(soon, rel=0.15) and soon > 0
+
+
 def test_uplift_finds_an_effect_that_only_large_carts_have(spark, tmp_path):
     random, events, ledger = Random(8), [], []
     for number in range(6_000):
@@ -155,10 +163,16 @@ def test_uplift_finds_an_effect_that_only_large_carts_have(spark, tmp_path):
             events.append(event(f"{name} again", "checkout_complete", at(days=1), name))
     events.append(event("too recent", "add_to_cart", at(days=8), price=15.0))
     ledger += [message("too recent", at(1, days=8)), message("no events")]
+    events += [event(f"waiting {price}", "add_to_cart", at(days=8), price=price) for price in (15.0, 200.0)]
 
     shop = write_shop(tmp_path, cart_events=events, recovery_ledger=ledger)
-    carts = predictions.estimate_discount_uplift(spark, shop).toArrow().to_pandas()
-    assert len(carts) == 6_001 and list(carts[carts.purchased.isna()].session_id) == ["too recent"]
+    scored = predictions.estimate_discount_uplift(spark, shop)
+    unsettled = values(scored.where("purchased is null"), "session_id", "offer_discount")
+    assert unsettled == [("too recent", False), ("waiting 15.0", False), ("waiting 200.0", True)]
+    carts = scored.toArrow().to_pandas()
     by_value = carts.groupby("cart_value")[["uplift", "offer_discount"]].mean()
-    assert list(by_value.uplift) == pytest.approx([0, 0.3], abs=0.05)
+    assert len(carts) == 6_003 and list(by_value.uplift) == pytest.approx([0, 0.3], abs=0.05)
     assert list(by_value.offer_discount) == [0, 1]
+
+    judged = values(uplift.validate(scored), "offer_discount", "predicted_uplift", "effect", "std_error")
+    assert len(judged) == 2 and all(abs(predicted - seen) < 3 * error for _, predicted, seen, error in judged)

@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartflow import schemas
 from cartflow.operators.baskets import baskets
 from cartflow.operators.cleaning import clean_events
 from cartflow.operators.hourly import hourly_stats, session_hours
-from cartflow.plans import carts, recovery
+from cartflow.plans import carts, journeys, predictions, products, recovery, trends
 from cartflow.sources.shop import Shop
+from cartflow.sources.table import Table
 from tests.support import event, frame
 
 
@@ -63,3 +65,32 @@ def test_a_filter_on_type_prunes_partitions_even_beside_unfiled_types(spark, sho
     shop.events.replace(frame(spark, schemas.CLEAN_EVENT, [event("s", kind) for kind in ("add_to_cart", "")]))
     filed, unfiled = re.findall(r"PartitionFilters: (.*)", plan_of(baskets(shop.events.read(spark))))
     assert "IN (add_to_cart,checkout_complete)" in filed and "isnull(event_type" in unfiled
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        recovery.classify_by_history,
+        recovery.next_recovery_action,
+        recovery.recovery_queue,
+        recovery.carts_inflated_by_retries,
+        journeys.ordered_funnel,
+        journeys.event_transitions,
+        journeys.top_session_paths,
+        trends.peak_open_carts,
+        products.product_name_history,
+        predictions.estimate_discount_uplift,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_the_large_table_is_scanned_once(spark, small_shop, monkeypatch, query):
+    table = Shop(small_shop).carts if query is recovery.recovery_queue else Shop(small_shop).events
+    stored, rows_read, read = table.read(spark).count(), spark.sparkContext.accumulator(0), Table.read
+    counting = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+
+    def read_and_count(self, session):
+        return read(self, session).where(counting()) if self == table else read(self, session)
+
+    monkeypatch.setattr(Table, "read", read_and_count)
+    query(spark, small_shop).write.format("noop").mode("overwrite").save()
+    assert rows_read.value == stored

@@ -58,6 +58,7 @@ STATEMENTS = {
     carts.abandoned_by_hour: carts_sql.ABANDONED_BY_HOUR,
     carts.converted_by_hour: carts_sql.CONVERTED_BY_HOUR,
     carts.publish_hourly_stats: carts_sql.HOURLY_STATS,
+    carts.refresh_hourly_stats: carts_sql.REFRESHED_HOURLY_STATS,
     carts.hourly_breakdown_report: carts_sql.HOURLY_REPORT,
     carts.analysis_run_summary: carts_sql.RUN_SUMMARY,
     recovery.pending_recovery_actions: recovery_sql.PENDING_ACTIONS,
@@ -80,6 +81,7 @@ STATEMENTS = {
     recovery.recovery_campaign_results: recovery_sql.CAMPAIGN_RESULTS,
     recovery.results_by_send_delay: recovery_sql.RESULTS_BY_SILENCE,
     recovery.attribute_purchases_to_actions: recovery_sql.ATTRIBUTED_PURCHASES,
+    recovery.measure_messaging_effect: recovery_sql.MESSAGING_EFFECT,
     journeys.ordered_funnel: journeys_sql.ORDERED_FUNNEL,
     journeys.event_transitions: journeys_sql.TRANSITIONS,
     journeys.top_session_paths: journeys_sql.TOP_PATHS,

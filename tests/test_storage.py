@@ -17,7 +17,7 @@ from cartflow.sources.event_log import KafkaLog, from_kafka_columns
 from cartflow.sources.scratch import shared_folder
 from cartflow.sources.table import Table
 from cartflow.sources.tables import CartsTable, CleanTable
-from tests.support import START, at, cart, deliver, event, frame, landed, message, record, values
+from tests.support import START, at, cart, deliver, event, frame, landed, message, record, rows_in_files, values
 
 
 class Stopped(Exception):
@@ -38,27 +38,61 @@ def stopped_while_overwriting():
         yield
 
 
+@contextmanager
+def stopped_before_the_marker():
+    """Make the next write die once its rows are stored, but before it has said so."""
+
+    def die(*_):
+        raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr("cartflow.sources.files.touch", die)
+        yield
+
+
 def test_a_stop_during_an_update_loses_no_cart_and_a_rerun_completes_it(spark, shop):
     shop.carts.replace(frame(spark, schemas.CART, map(cart, "abc")))
     shop.ledger.replace(frame(spark, schemas.ACTION, [message("a")]))
-    with stopped_while_overwriting():
+    with stopped_before_the_marker():
         mark_dispatched(spark, shop.carts, shop.ledger)
+    assert values(shop.carts.read(spark), "recovery_sent") == [(False,)] * 3
+    assert mark_dispatched(spark, shop.carts, shop.ledger) == 1
+    with stopped_while_overwriting():
+        shop.carts.compact(spark)
     assert values(shop.carts.read(spark), "session_id", "recovery_sent") == [("a", True), ("b", False), ("c", False)]
 
     shop.ledger.append(frame(spark, schemas.ACTION, [message("b")]))
-    mark_dispatched(spark, shop.carts, shop.ledger)
+    assert mark_dispatched(spark, shop.carts, shop.ledger) == 1
+    shop.carts.compact(spark)
     for rows in (shop.carts.read(spark), spark.read.parquet(shop.carts.location)):
         assert values(rows, "session_id", "recovery_sent") == [("a", True), ("b", True), ("c", False)]
 
 
 def test_a_recovery_run_with_nothing_left_to_send_still_completes_the_update(spark, shop):
     shop.carts.replace(frame(spark, schemas.CART, map(cart, "abc")))
-    with stopped_while_overwriting():
+    with stopped_before_the_marker():
         dispatch(spark, shop.carts, shop.ledger)
     assert dispatch(spark, shop.carts, shop.ledger)["total_actions"] == 0
+    with stopped_while_overwriting():
+        shop.carts.compact(spark)
+    dispatch(spark, shop.carts, shop.ledger)
     assert values(spark.read.parquet(shop.carts.location), "recovery_sent") == [(True,)] * 3
 
 
+def test_a_replacement_that_fails_leaves_the_old_rows_and_nothing_of_its_own(spark, shop):
+    old_rows = {"events": [event("a", "page_view"), event("b", "")], "carts": [cart("a")], "hourly": [{"hour": 3}]}
+    for name, rows in old_rows.items():
+        table = getattr(shop, name)
+        old = frame(spark, table.schema, rows)
+        table.replace(old)
+        with pytest.raises(Exception, match="disk full"):
+            table.replace(old.withColumn(old.columns[0], F.raise_error("disk full")))
+        assert values(table.read(spark)) == values(old)
+        assert not list(Path(f"{table.location}.staging").rglob("*.parquet"))
+        table.replace(old.union(old))
+        assert values(table.read(spark)) == values(old.union(old))
+
+
 def test_a_stop_while_staging_leaves_the_table_as_it_was(spark, shop):
     shop.carts.replace(frame(spark, schemas.CART, map(cart, "ab")))
     with pytest.raises(Exception, match="lost executor"):
@@ -73,17 +107,36 @@ def test_a_finished_rewrite_leaves_no_stage_behind(spark, shop):
     assert list(Path(f"{shop.carts.location}.staging").iterdir()) == []
 
 
-def test_an_upsert_rewrites_only_touched_partitions_and_can_empty_one(spark, shop):
-    def changes(*rows):
-        carts = (cart(name, value, first_seen_date=date(2025, 3, day)) for name, day, value in rows)
-        shop.live_carts.upsert(frame(spark, schemas.LIVE_CART, carts), delete=F.isnull("cart_value"))
-        return values(shop.live_carts.read(spark), "session_id", "cart_value")
+@pytest.mark.parametrize("kind", ["parquet", "catalog"])
+def test_upserts_insert_update_and_delete_and_a_deleted_key_can_return(spark, shop, kind):
+    table = CartsTable("upserted_carts" if kind == "catalog" else shop.path("carts"), kind)
+
+    def changes(**carts):
+        table.upsert(frame(spark, schemas.CART, (cart(*row) for row in carts.items())), delete=F.isnull("cart_value"))
+        return dict(values(table.read(spark), "session_id", "cart_value"))
+
+    assert changes(a=1.0, b=1.0, c=1.0, gone=None) == {"a": 1, "b": 1, "c": 1}
+    assert changes(b=None, c=2.0, d=1.0) == {"a": 1, "c": 2, "d": 1}
+    assert changes(c=None, d=3.0, never=None) == {"a": 1, "d": 3}
+    table.append(frame(spark, schemas.CART, [cart("b", 4.0)]))
+    assert values(table.read(spark), "session_id", "cart_value") == [("a", 1), ("b", 4), ("d", 3)]
 
-    changes(("a", 1, 1.0), ("b", 2, 1.0), ("c", 2, 1.0), ("d", 3, 1.0))
-    untouched = set(Path(shop.live_carts.location, "first_seen_date=2025-03-01").iterdir())
-    assert changes(("b", 2, None), ("d", 3, 2.0), ("e", 4, 1.0)) == [("a", 1.0), ("c", 1.0), ("d", 2.0), ("e", 1.0)]
-    assert all(path.exists() for path in untouched)
-    assert changes(("c", 2, None), ("never", 5, None)) == [("a", 1.0), ("d", 2.0), ("e", 1.0)]
+
+def test_changes_are_folded_in_once_they_weigh_enough(spark, shop, monkeypatch):
+    monkeypatch.setattr("cartflow.sources.keyed_table._FEW_CHANGE_SETS", 2)
+    for value in (1.0, 2.0, 3.0):
+        shop.carts.upsert(frame(spark, schemas.CART, [cart("a", value)]))
+    assert values(spark.read.parquet(shop.carts.location), "cart_value") == [(3.0,)]
+    assert rows_in_files(shop.carts.location) == 1
+
+
+def test_marking_ten_carts_of_a_large_table_writes_ten_rows(spark, shop):
+    shop.carts.replace(frame(spark, schemas.CART, (cart(f"s{n}") for n in range(20_000))))
+    shop.ledger.replace(frame(spark, schemas.ACTION, [message(f"s{n % 10}") for n in range(30)]))
+    untouched = set(Path(shop.carts.location).iterdir())
+    assert [mark_dispatched(spark, shop.carts, shop.ledger) for _ in range(2)] == [10, 0]
+    assert all(path.exists() for path in untouched) and rows_in_files(shop.carts.location) == 20_010
+    assert values(shop.carts.read(spark).groupBy("recovery_sent").count()) == [(False, 19_990), (True, 10)]
 
 
 @pytest.fixture
@@ -204,6 +257,11 @@ def test_named_tables_are_addressed_by_option(spark, writes):
     assert writes == {"format": ("bigquery",), "mode": ("overwrite",), "options": options, "save": (None,)}
 
 
+def test_a_database_table_is_emptied_and_not_dropped(spark, writes):
+    CartsTable("shop.carts", "jdbc")._overwrite(frame(spark, schemas.CART, []), "replaces-table")
+    assert writes["options"] == {"dbtable": "shop.carts", "truncate": "true"}
+
+
 def test_replacing_a_delta_table_replaces_its_schema(spark, shop, writes):
     CleanTable(shop.path("events"), "delta").replace(frame(spark, schemas.CLEAN_EVENT, []))
     assert writes["options"]["overwriteSchema"] == "true" and writes["partitionBy"] == ("event_type",)

@@ -1,25 +1,46 @@
 """Streams across restarts, replayed batches, late rows and wrong clocks."""
 
+import json
 from datetime import timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartflow import schemas
+from cartflow.jobs.cleaning import merge_new_events
 from cartflow.jobs.maintenance import backfill_raw, compact_raw
 from cartflow.operators.restraint import hold_out
 from cartflow.operators.sessions import abandoned_carts, session_totals
+from cartflow.plans.realtime_sql import ABANDONED_BURSTS
 from cartflow.sources.tables import CleanTable
 from cartflow.streaming.abandonment import detect_abandonment, dispatch_on_abandonment
 from cartflow.streaming.clock import run_to_end
 from cartflow.streaming.escalation import escalate_unclicked
 from cartflow.streaming.landing import clean_stream, land_stream
+from cartflow.streaming.lifecycle import announce_cart_changes
 from cartflow.streaming.live_tables import maintain_carts, maintain_category_funnel, maintain_hourly_outcomes
 from cartflow.streaming.runner import DRAIN
 from tests.awkward_shop import awkward_tables
-from tests.support import at, cart, deliver, event, frame, message, payload, record, touch, values
+from tests.support import (
+    assert_same_rows,
+    at,
+    cart,
+    deliver,
+    event,
+    frame,
+    message,
+    payload,
+    raw_of,
+    record,
+    rows_in_files,
+    rows_of,
+    run_sql,
+    touch,
+    values,
+)
 
 
 def die_after_a_batch(drain):
@@ -108,13 +129,98 @@ def test_carts_are_emitted_once_when_quiet_whatever_other_clocks_say(spark, shop
     straggler = event("leaves", "page_view", at(15), processed_at=at(20))
     arrive(shop, event("buys", "checkout_complete", at(20)), straggler, event("still here", "add_to_cart", at(56)))
     die_after_a_batch(drain)
-    query = drain()
-    query.awaitTermination()
-    assert emitted() == [("leaves", 2)]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+    drain().awaitTermination()
+    assert emitted() == [("wrong clock", 1)]
+
+    arrive(shop, event("newcomer", "page_view", at(61)))
+    drain().awaitTermination()
+    assert emitted() == [("leaves", 2), ("wrong clock", 1)]
+    assert values(spark.read.parquet(f"{checkpoint}/waiting/0"), "session_id") == [("newcomer",), ("still here",)]
+
+    # It arrived long before the stream's time, and still isn't lost.
+    arrive(shop, event("overlooked", "add_to_cart", at(days=-9)))
+    run_to_end(spark, drain, checkpoint)
+    assert emitted() == [("leaves", 2), ("overlooked", 1), ("still here", 1), ("wrong clock", 1)]
+
+
+def test_a_backlog_in_many_batches_loses_no_cart_with_the_default_lateness(spark, shop, medium_shop):
+    events, checkpoint = pq.read_table(f"{medium_shop}/cart_events.parquet").to_pylist(), shop.checkpoint("detect")
+    for part in range(6):
+        arrive(shop, *events[part * len(events) // 6 : (part + 1) * len(events) // 6])
+    source = CleanTable(shop.events.location, options={"maxFilesPerTrigger": "1"})
+    run_to_end(spark, partial(detect_abandonment, spark, source, shop.bursts, checkpoint, DRAIN), checkpoint)
+    assert_same_rows(rows_of(shop.bursts.read(spark)), run_sql(medium_shop, ABANDONED_BURSTS).to_pylist())
+
+
+def test_an_add_that_is_resent_after_its_purchase_was_judged_brings_no_message(spark, shop):
+    checkpoint, add = shop.checkpoint("dispatch"), event("paid", "add_to_cart", at(0))
+    drain = partial(dispatch_on_abandonment, spark, shop.log, shop.ledger, checkpoint, DRAIN)
+    send(shop, 0, add, event("paid", "checkout_complete", at(5)), event("other", "page_view", at(100)))
+    die_after_a_batch(drain)
+    send(shop, 10, add, event("was offline", "add_to_cart", at(days=-8)), taken=at(200))
+    run_to_end(spark, drain, checkpoint)
+    assert values(shop.ledger.read(spark), "session_id") == [("was offline",)]
+
+
+def test_cart_changes_are_announced_as_the_log_passes_them_and_only_once(spark, shop):
+    checkpoint = shop.checkpoint("lifecycle")
+    drain = partial(announce_cart_changes, spark, shop.log, shop.cart_changes, checkpoint, DRAIN)
+    add, paid = event("s", "add_to_cart", None), event("paid at once", "checkout_complete")
+    send(shop, 0, event("s", "page_view"), add, paid, event("paid at once", "add_to_cart"), taken=at(0))
+    deliver(shop.log.location, schemas.LOG_RECORD, [record(9, "junk", at(31))])
+    die_after_a_batch(drain)
+    early = [("s", "u", at(0), "opened", 2), ("s", "u", at(30), "abandoned", 2)]
+    assert values(shop.cart_changes.read(spark)) == early
 
+    send(shop, 10, add, taken=at(40))
+    send(shop, 20, event("s", "cart_view"), taken=at(100))
+    drain().awaitTermination()
+    send(shop, 30, event("s", "checkout_start"), taken=at(100))
+    send(shop, 40, event("s", "checkout_complete"), taken=at(130))
     run_to_end(spark, drain, checkpoint)
-    assert emitted() == [("leaves", 2), ("still here", 1), ("wrong clock", 1)]
+    late = [("s", "u", at(100), "resumed", 4), ("s", "u", at(130), "bought", 5)]
+    assert values(shop.cart_changes.read(spark)) == early + late
+
+
+def test_streams_outlive_an_empty_start_a_new_catalog_and_a_time_in_milliseconds(spark, shop):
+    def listed(category):
+        shop.catalog.replace(frame(spark, schemas.PRODUCT, [{"product_id": "p", "category": category}]))
+
+    shop.events.replace(frame(spark, schemas.CLEAN_EVENT, []))
+    listed("old")
+    streams = {
+        "bursts": partial(detect_abandonment, spark, shop.events, lateness=timedelta(0)),
+        "live_carts": partial(maintain_carts, spark, shop.events),
+        "hour_outcomes": partial(maintain_hourly_outcomes, spark, shop.events),
+        "category_funnel": partial(maintain_category_funnel, spark, shop.events, shop.catalog),
+    }
+    queries = [start(getattr(shop, name), shop.checkpoint(name), "100 milliseconds") for name, start in streams.items()]
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        # The second time is read as the year 57140.
+        for hour, time in enumerate([1_741_000_000, 1_741_000_000_000]):
+            sent = {"user_id": "u", "session_id": f"s{hour}", "event_type": "add_to_cart", "timestamp": time}
+            merge_new_events(raw_of(spark, [json.dumps(sent)]), shop.events, now=at(hours=hour))
+            for query in queries:
+                query.processAllAvailable()
+            listed("new")
+    finally:
+        for query in queries:
+            query.stop()
+    assert [getattr(shop, name).read(spark).count() for name in streams] == [1, 2, 2, 8]
+
+
+def test_a_batch_of_ten_carts_writes_ten_rows_to_a_large_live_table(spark, shop):
+    drain = partial(maintain_carts, spark, shop.events, shop.live_carts, shop.checkpoint("carts"), DRAIN)
+    arrive(shop, *(event(f"s{n}", "add_to_cart") for n in range(20_000)))
+    drain().awaitTermination()
+    untouched = shop.live_carts.read(spark).inputFiles()
+    arrive(shop, *(event(f"s{n}", "cart_view" if n % 2 else "checkout_complete") for n in range(10)))
+    drain().awaitTermination()
+    live = shop.live_carts.read(spark)
+    assert set(untouched) < set(live.inputFiles()) and rows_in_files(shop.live_carts.location) == 20_010
+    assert values(live.groupBy("item_count").count()) == [(1, 19_990), (2, 5)]
 
 
 def test_a_cart_gets_one_message_despite_resends_replays_and_later_bursts(spark, shop):
@@ -159,9 +265,9 @@ def test_live_carts_equal_a_rebuild_however_the_batches_fall(spark, shop):
         arrive(shop, *events[part::3])
     source = CleanTable(shop.events.location, options={"maxFilesPerTrigger": "1"})
     maintain_carts(spark, source, shop.live_carts, shop.checkpoint("carts"), DRAIN).awaitTermination()
-    live = shop.live_carts.read(spark).drop("first_seen_date")
+    live = shop.live_carts.read(spark)
     assert values(live) == values(abandoned_carts(session_totals(shop.events.read(spark))), *live.columns)
-    assert len(live.inputFiles()) == shop.live_carts.read(spark).select("first_seen_date").distinct().count()
+    assert len(live.inputFiles()) == 3
 
 
 def test_a_late_purchase_corrects_its_hour(spark, shop):
@@ -172,7 +278,7 @@ def test_a_late_purchase_corrects_its_hour(spark, shop):
     drain().awaitTermination()
 
     def hours():
-        return values(shop.hour_outcomes.read(spark).drop("lost_amount", "batch_id", "week_start"))
+        return values(shop.hour_outcomes.read(spark).drop("lost_amount", "batch_id"))
 
     assert hours() == [(at(0), 2, 1, 1, 14.0), (at(60), 1, 1, 0, 10.0)]
 
@@ -220,7 +326,7 @@ def test_an_open_reported_after_the_wait_still_brings_its_push(spark, shop):
     tables = shop.ledger, shop.engagement, shop.due_pushes
     drain = partial(escalate_unclicked, spark, *tables, shop.checkpoint("escalate"), DRAIN)
     deliver(shop.ledger.location, schemas.ACTION, [message("slow"), message("recent", at(days=30))])
-    deliver(shop.engagement.location, schemas.ENGAGEMENT, [touch("wrong clock", "open", at(days=999))])
+    deliver(shop.engagement.location, schemas.ENGAGEMENT, [touch(name, "open", at(days=29)) for name in "ab"])
     drain().awaitTermination()
     opens = [touch("slow", "open", at(hours=23)), touch("recent", "open", at(1, days=30))]
     deliver(shop.engagement.location, schemas.ENGAGEMENT, opens)
@@ -228,6 +334,18 @@ def test_an_open_reported_after_the_wait_still_brings_its_push(spark, shop):
     assert values(shop.due_pushes.read(spark), "session_id") == [("slow",)]
 
 
+@pytest.mark.parametrize("ahead", [timedelta(days=2), timedelta(days=365)], ids=["days", "year"])
+def test_one_fast_clock_brings_no_push_to_a_shopper_who_clicked(spark, shop, ahead):
+    tables = shop.ledger, shop.engagement, shop.due_pushes
+    drain = partial(escalate_unclicked, spark, *tables, shop.checkpoint("escalate"), DRAIN)
+    deliver(shop.ledger.location, schemas.ACTION, [message("clicks"), message("recent", at(days=3))])
+    opens = [touch("clicks", "open", at(5)), touch("wrong clock", "open", at(0) + ahead)]
+    for touches in (opens, [touch("clicks", "click", at(6))]):
+        deliver(shop.engagement.location, schemas.ENGAGEMENT, touches)
+        drain().awaitTermination()
+    assert shop.due_pushes.read_or_empty(spark).isEmpty()
+
+
 def test_streams_can_be_chained_through_the_partitioned_clean_table(spark, shop):
     send(shop, 0, event("a", "add_to_cart"), event("a", "", at(1)))
     clean_stream(spark, shop.log, shop.events, shop.checkpoint("clean"), DRAIN).awaitTermination()

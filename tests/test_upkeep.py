@@ -3,14 +3,16 @@
 import pytest
 
 from cartflow import schemas
-from cartflow.jobs.analysis import publish_carts
+from cartflow.jobs.analysis import publish_carts, refresh_hourly
 from cartflow.jobs.cleaning import merge_new_events, quarantine_rejects
 from cartflow.jobs.maintenance import replay_repaired
 from cartflow.jobs.recovery import dispatch
 from cartflow.jobs.stages import catch_up, run_stages
+from cartflow.operators.cleaning import stamp_processed
+from cartflow.operators.hourly import hourly_stats, session_hours
 from cartflow.operators.quality import clock_errors
 from cartflow.operators.repair import repair_events
-from tests.support import at, deliver, event, frame, landed, payload, raw_of, record, values
+from tests.support import at, deliver, event, frame, landed, payload, raw_of, record, rows_in_files, values
 
 
 def test_catching_up_after_a_stop_changes_only_touched_carts_and_keeps_their_flags(spark, shop):
@@ -74,3 +76,21 @@ def test_catching_up_from_nothing_respects_the_minimum_span(spark, shop):
     events = [event("brief", "add_to_cart"), event("long", "add_to_cart"), event("long", "cart_view", at(5))]
     catch_up(raw_of(spark, map(payload, events)), shop, min_span_minutes=5)
     assert values(shop.carts.read(spark), "session_id") == [("long",)]
+
+
+def test_a_refresh_writes_only_touched_totals_and_counts_nothing_twice_even_after_a_rebuild(spark, shop):
+    def refreshed(*events):
+        refresh_hourly(raw_of(spark, map(payload, events)), shop.events, shop.session_hours, [shop.hourly])
+        assert values(shop.hourly.read(spark)) == values(hourly_stats(session_hours(shop.events.read(spark))))
+        return values(shop.hourly.read(spark))
+
+    assert refreshed(*(event(f"s{n}", "add_to_cart") for n in range(100))) == [(10, 100, 100, 0, 100.0, 1000.0)]
+    news = [event("s0", "checkout_complete", at(days=1)), event("s1", "add_to_cart", price=99.0), event("s2", "", None)]
+    expected = [(10, 100, 99, 1, 99.0, 990.0), (None, 1, 0, 0, 0.0, 0.0)]
+    # As if a run had stopped after its first step.
+    merge_new_events(raw_of(spark, map(payload, news)), shop.events)
+    assert refreshed(*news) == refreshed(*news) == expected
+    assert rows_in_files(shop.session_hours.location) == 103
+
+    shop.events.rewrite(spark, stamp_processed)
+    assert refreshed() == expected
