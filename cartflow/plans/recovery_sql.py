@@ -1,6 +1,6 @@
 """The recovery queries in SQL."""
 
-from cartflow.plans.shared_sql import CHANNEL, CLEANED_LOG, SESSIONS, VALUE_SEGMENT, sessions_of
+from cartflow.plans.shared_sql import CHANNEL, CLEANED_LOG, EVENTS, SESSIONS, VALUE_SEGMENT, sessions_of
 
 _ACTIONS = f"""actions AS (
     SELECT session_id, user_id, cart_value, minutes_inactive, abandoned_at, {VALUE_SEGMENT} AS segment,
