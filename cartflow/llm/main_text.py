@@ -6,7 +6,7 @@ line among paragraphs stays, and a long one among reader comments goes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, compress, islice
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.llm.arrays import chunks
+from cartflow.llm.arrays import chunks, offsets_of
 from cartflow.llm.bilstm import Reading, starting_weights
 from cartflow.llm.columns import text_or_empty
 from cartflow.llm.html_blocks import FEATURES, Element, Page, describe_blocks, read_page
@@ -55,8 +55,8 @@ def fit_block_labeller(
     pages: DataFrame,
     max_pages: int = 300,
     max_bytes: int = 8 << 20,
-    practice_pages: int = 2400,
-    epochs: int = 6,
+    practice_pages: int = 6000,
+    epochs: int = 5,
     seed: int = 0,
 ) -> BlockLabeller:
     """Train on a sample of at most ``max_pages`` whole pages that fill at most ``max_bytes``; no labels are needed.
@@ -71,9 +71,10 @@ def fit_block_labeller(
     words = chain.from_iterable(block.text.split() for page in read for block in page.blocks)
     words = list(islice(words, _PRACTICE_WORDS)) or ["word"]
 
-    examples = [(page, labels) for page in read if (labels := labels_from_markup(page))]
-    examples += (practice_page(words, seed * practice_pages + number) for number in range(practice_pages))
-    return BlockLabeller(_train([example for example in examples if example[1]], epochs, seed))
+    labelled = ((page, labels_from_markup(page)) for page in read)
+    practice = (practice_page(words, seed * practice_pages + number) for number in range(practice_pages))
+    examples = _described((page, labels) for page, labels in chain(labelled, practice) if labels)
+    return BlockLabeller(_train(examples, epochs, seed))
 
 
 def labels_from_markup(page: Page) -> list[bool] | None:
@@ -96,18 +97,23 @@ def labels_from_markup(page: Page) -> list[bool] | None:
     return [bool(article) and (not e.furniture or e.block_tag == "h1") for article, e in zip(around, elements)]
 
 
-def _train(examples: Sequence[tuple[Page, list[bool]]], epochs: int, seed: int) -> Weights:
+def _described(examples: Iterator[tuple[Page, list[bool]]]) -> list[np.ndarray]:
+    """For each page, a row per block with its features and then its label, in half precision to save memory."""
+    tables = []
+    while some := list(islice(examples, 256)):
+        pages, labels = zip(*some)
+        features, offsets = describe_blocks(pages)
+        tables += np.split(np.column_stack([features, np.concatenate(labels)]).astype(np.float16), offsets[1:-1])
+    return tables
+
+
+def _train(examples: list[np.ndarray], epochs: int, seed: int) -> Weights:
     # Pages of like length share a batch, since a batch takes as many steps as its longest page has blocks.
-    examples, batches = sorted(examples, key=lambda example: len(example[1])), []
-    for start in range(0, len(examples), _BATCH):
-        pages, labels = zip(*examples[start : start + _BATCH])
-        batches.append((*describe_blocks(pages), np.concatenate(labels).astype(np.float32)))
-
-    generator = np.random.default_rng(seed)
-    weights = starting_weights(generator, FEATURES)
-    optimiser = Adam(weights, rate=0.015, decay=0.05, steps=epochs * len(batches))
-    for _ in range(epochs):
-        for at in generator.permutation(len(batches)):
-            features, offsets, labels = batches[at]
-            optimiser.update(Reading(weights, features, offsets, training=True).gradients(labels))
+    examples, generator = sorted(examples, key=len), np.random.default_rng(seed)
+    starts, weights = range(0, len(examples), _BATCH), starting_weights(generator, FEATURES)
+    optimiser = Adam(weights, rate=0.015, decay=0.05, steps=epochs * len(starts))
+    for start in chain.from_iterable(generator.permutation(starts) for _ in range(epochs)):
+        batch = examples[start : start + _BATCH]
+        rows, offsets = np.concatenate(batch, dtype=np.float32), offsets_of([len(page) for page in batch])
+        optimiser.update(Reading(weights, rows[:, :-1], offsets, training=True).gradients(rows[:, -1]))
     return weights

@@ -166,9 +166,10 @@ class _Layout:
             return self.paragraph() + self.maybe(rich, self.inset) + self.maybe(cluttered, self.pick(clutter))
 
         def chapter() -> str:
-            return self.element("section|div", self.maybe(0.7, lambda: self.own("h2", 1, 8)) + self.several(3, stretch))
+            inner = self.maybe(0.5, lambda: self.own("h2", 1, 8)) + self.several(3, stretch)
+            return self.element("section|div", inner) + self.maybe(2 * cluttered, self.pick(clutter))
 
-        body = self.several(3, chapter) if self.random.random() < 0.1 else self.several(length, stretch)
+        body = self.several(4, chapter) if self.random.random() < 0.15 else self.several(length, stretch)
         body = self.pick([body, body, body, self.element("div", body), self.part("content", body)])
         top = self.maybe(0.85, lambda: self.element("h1|h1|h1|h1|h2|div", _ARTICLE_MARK + headline))
         top = self.part("header", top) if self.random.random() < 0.15 else top

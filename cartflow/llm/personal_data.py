@@ -146,7 +146,10 @@ RECOGNISERS = (
     Recogniser("card", _matches(r"[0-9](?:[ -]?[0-9])++"), _is_card(14), 0.7, base=True),
     Recogniser("phone", _matches(r"\+[0-9][ ().0-9-]+[0-9]"), _has_digits(10, 15), 0.7, base=True),
     Recogniser("ip", _matches(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"), _is_ipv6, 0.6),
-    # A card that runs on into other numbers, such as its expiry date, or one of only 13 digits.
+    # Cards and phones that stand right beside other numbers, which the base patterns would take for a part of them.
+    Recogniser("card", _matches(r"[3-6](?<![\w.].)[0-9]{14,15}(?!\w)"), _is_card(15), 0.55),
+    Recogniser("phone", _matches(r"\+[0-9]{1,3}[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}(?!\w)"), bool, 0.6),
+    # The same for a card written in groups, or one of only 13 digits.
     Recogniser("card", _leading_groups(r"[2-6](?<![\w.].)[0-9]{3}(?:[ -]?[0-9]){9,15}(?!\w)"), _is_card(13), 0.4),
     # Phone numbers without a country code: North American ones, and those with a leading zero.
     Recogniser("phone", _matches(r"[(0-9](?<![\w+].)(?:\d{3}\) ?|\d{2}[ .-])\d{3}[ .-]\d{4}(?!\w)"), bool, 0.4),

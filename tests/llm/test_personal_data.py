@@ -29,6 +29,7 @@ def test_base_spans_equal_those_of_the_plain_patterns(text):
         ("card 4111 1111 1111 1111 1229", [("card", "4111 1111 1111 1111")]),
         ("card 4111 1111 1111 1112", []),
         ("rows 4111 1111 1111 1111 1229", []),
+        ("+1 (555) 010-0199 4111111111111111", [("phone", "+1 (555) 010-0199"), ("card", "4111111111111111")]),
         ("call (555) 010-0199", [("phone", "(555) 010-0199")]),
         ("part 555-010-0199", []),
         ("call about order 555-010-0199", []),
@@ -68,9 +69,14 @@ def test_redaction_replaces_spans_and_leaves_all_else(spark):
 
 
 def test_spans_of_the_sample_corpus(spark, medium_shop):
-    expected = []
+    found = {doc_id: rest for doc_id, *rest in values(queries.personal_data_spans(spark, medium_shop))}
     for doc in stored(medium_shop, "documents"):
-        spans = brute_force.base_spans(doc["text"])
-        spelled, kinds = ",".join(":".join(map(str, span)) for span in spans), [span[0] for span in spans]
-        expected.append((doc["doc_id"], *map(kinds.count, BASE_KINDS), brute_force.sha256(spelled), spelled))
-    assert values(queries.personal_data_spans(spark, medium_shop)) == sorted(expected)
+        *figures, listed = found.pop(doc["doc_id"])
+        base = brute_force.base_spans(doc["text"])
+        spelled, kinds = [":".join(map(str, span)) for span in base], [span[0] for span in base]
+        assert figures == [*map(kinds.count, BASE_KINDS), brute_force.sha256(",".join(spelled))]
+        assert [span for span in listed.split(",") if span in spelled] == spelled
+        # Whatever is added here is a base span that a neighbouring number had hidden.
+        for kind, start, end in (span.split(":") for span in set(listed.split(",")) - {"", *spelled}):
+            assert brute_force.base_spans(doc["text"][int(start) : int(end)]) == [(kind, 0, int(end) - int(start))]
+    assert not found
