@@ -76,6 +76,8 @@ def chunks(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
     starts = np.flatnonzero(run_starts(sizes[:-1] // max_bytes))
     for start, end in zip(starts, [*starts[1:], len(texts)]):
         yield texts.slice(start, end - start)
+    # Workers outlive their tasks, and Arrow would hold on to the most memory that any of those has used.
+    pa.default_memory_pool().release_unused()
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

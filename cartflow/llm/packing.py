@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -31,7 +32,8 @@ from cartflow.sources.scratch import pin
 SEQUENCE_TOKENS = 4096
 
 _WORDS_PER_LINE = 256
-_LINES_PER_CALL = 64
+_LINES_PER_CALL = 16
+_CACHE_BYTES = 32 << 20
 
 
 def word_tokenizer_file() -> str:
@@ -47,19 +49,19 @@ def cut_into_pieces(
     Returns ``doc_id``, ``piece``, ``start`` (tokens before it), ``length`` and ``ids`` (little-endian 32-bit).
     A null or empty text is one piece with the end id. Each of repeated rows gets its own pieces.
 
-    ``by_word`` tokenizes each distinct word of a batch only once, which is several times faster. It is for
+    ``by_word`` tokenizes each word only when a task first meets it, which is several times faster. It is for
     tokenizers that split at white space and drop it. The file need not exist on executors.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encode, max_bytes = (_encode_by_word, 32 << 20) if by_word else (_encode, 1 << 20)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
+        encode = _WordCache(tokenizer).encode if by_word else partial(_encode, tokenizer)
         for batch in batches:
             done = 0
-            for texts in chunks(batch["text"], max_bytes):
-                ids, offsets = encode(tokenizer, texts)
+            for texts in chunks(batch["text"], 4 << 20 if by_word else 256 << 10):
+                ids, offsets = encode(texts)
                 sizes = np.diff(offsets) + 1
                 counts = -(-sizes // capacity)
                 row, piece = owners(counts), ranges(0, counts)
@@ -84,13 +86,30 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     return np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of([len(row) for row in ids])
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    split = pc.ascii_split_whitespace(texts)
-    words, first_words = split.flatten().dictionary_encode(), np.asarray(split.offsets)
-    distinct, step = words.dictionary, _WORDS_PER_LINE * _LINES_PER_CALL
-    vocabulary = [_encode_words(tokenizer, distinct.slice(at, step)) for at in range(0, len(distinct), step)]
-    ids, word_offsets = from_lists(pa.concat_arrays(vocabulary).take(words.indices))
-    return ids, word_offsets[first_words]
+class _WordCache:
+    """The ids of the words that a task has met. It starts afresh when it is full."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.known = tokenizer, []
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if sum(words.nbytes + ids.nbytes for words, ids in self.known) > _CACHE_BYTES:
+            self.known.clear()
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids, word_offsets = from_lists(self._look_up(words.dictionary).take(words.indices))
+        return ids, word_offsets[np.asarray(split.offsets)]
+
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        known = pa.chunked_array([words for words, _ in self.known], distinct.type)
+        places = np.asarray(pc.index_in(known, distinct).fill_null(-1))
+        sources = np.full(len(distinct), -1)
+        sources[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new, step = distinct.filter(sources < 0), _WORDS_PER_LINE * _LINES_PER_CALL
+        sources[sources < 0] = len(known) + np.arange(len(new))
+        for at in range(0, len(new), step):
+            self.known.append((new.slice(at, step), _encode_words(self.tokenizer, new.slice(at, step))))
+        return pa.concat_arrays([ids for _, ids in self.known]).take(sources)
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
