@@ -12,7 +12,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def text_or_empty(name: str = "text") -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A column as text: empty for null, and with U+FFFD for bytes that aren't UTF-8, as crawls have them."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def words_of(text: Column) -> Column:

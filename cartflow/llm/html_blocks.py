@@ -251,7 +251,8 @@ def _places(page: Page) -> Iterator[tuple]:
         trust = 0.02 ** min(block.element.furniture, 9)
         prose[block.element.box] += trust * (1.01 - block.link_share) * len(block.text)
     core, total = max(prose, key=prose.get), prose.total()
-    likeness = [len(block.text) / len(page.title) if block.text in page.title[:1000] else 0 for block in page.blocks]
+    title, texts = page.title, (block.text for block in page.blocks)
+    likeness = [len(text) / len(title) if title.startswith(text) or title.endswith(text) else 0 for text in texts]
 
     def prominence(at: int) -> tuple:
         element = page.blocks[at].element

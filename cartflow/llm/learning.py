@@ -16,9 +16,13 @@ from cartflow.sources.scratch import pin
 Weights = dict[str, np.ndarray]
 
 
-def lowest_hashes(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """A pseudorandom sample of at most ``count`` rows, the same in every run, marked for broadcast."""
-    return F.broadcast(rows.orderBy(F.xxhash64(key), key).limit(count))
+def draw(rows: DataFrame, key: str, count: int, of: int | None = None) -> DataFrame:
+    """A pseudorandom sample of at most ``count`` rows, the same in every run. Give ``of`` if the total is known.
+
+    About that many pass a filter on the hash of their key, so only those are sorted to enforce the bound.
+    """
+    hashed, total = F.xxhash64(key), of or rows.count() or 1
+    return rows.where(F.pmod(hashed, F.lit(total)) < count).orderBy(hashed, *rows.columns).limit(count)
 
 
 def labelled_sample(
@@ -29,8 +33,8 @@ def labelled_sample(
     ``labels`` has ``doc_id`` and ``label``, 0 or 1. Null labels are ignored, and 1 wins where an id has both. Of the
     texts with one label and one ``likeness``, only the smallest id is an example, so that copies don't outvote others.
     """
-    known = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id")
-    chosen = lowest_hashes(known.agg(F.max(F.col("label").cast("double")).alias("label")), "doc_id", max_examples)
+    known = labels.select("doc_id", F.col("label").cast("double")).dropna()
+    chosen = F.broadcast(draw(known, "doc_id", max_examples).groupBy("doc_id").agg(F.max("label").alias("label")))
     examples = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
     alike = examples.withColumn("likeness", likeness("text")).groupBy("likeness", "label")
     return alike.agg(F.min(F.struct("doc_id", "text")).alias("first")).select("first.*", "label")

@@ -19,7 +19,7 @@ from cartflow.llm.arrays import chunks, offsets_of
 from cartflow.llm.bilstm import Reading, starting_weights
 from cartflow.llm.columns import text_or_empty
 from cartflow.llm.html_blocks import FEATURES, Element, Page, describe_blocks, read_page
-from cartflow.llm.learning import Adam, Weights, fetch_within, lowest_hashes
+from cartflow.llm.learning import Adam, Weights, draw, fetch_within
 from cartflow.llm.page_layouts import practice_page
 
 _BATCH = 32
@@ -64,7 +64,7 @@ def fit_block_labeller(
     Sampled pages with a single ``<article>`` label themselves. Their words are also set in ``practice_pages``
     other layouts, so that the labeller copes with pages that have no such markup.
     """
-    chosen = lowest_hashes(pages.select("page_id"), "page_id", max_pages)
+    chosen = F.broadcast(draw(pages.select("page_id"), "page_id", max_pages))
     sample = pages.select("page_id", text_or_empty("html").alias("html")).join(chosen, "page_id", "semi").distinct()
     fetched = fetch_within(sample, "page_id", F.octet_length("html"), max_bytes)
     read = [read_page(markup) for markup in fetched["html"].to_pylist()]

@@ -225,7 +225,7 @@ def mixed_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
         return pa.array([text and _excerpt(text, wanted) for text, wanted in pairs], pa.string())
 
     # Only the texts to be cut pass through Python.
-    cut = excerpts(F.when(F.isnotnull("stretches"), F.col("row.text")), "stretches")
+    cut = excerpts(F.when(F.isnotnull("stretches"), text_or_empty("row.text")), "stretches")
     return rows.select(F.col("row").withField("text", F.coalesce(cut, "row.text")).alias("row")).select("row.*")
 
 

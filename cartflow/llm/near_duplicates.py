@@ -76,13 +76,14 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that their ``groups`` keep. Of rows that share an id, the first in column order stays."""
+    """The rows of ``docs`` that their ``groups`` keep. Of rows that share an id, the smallest text stays."""
     verdicts = groups.dropna(subset="doc_id").groupBy("doc_id", "kept").count().where("count > 1 OR NOT kept")
     verdicts = pin_for_join(verdicts.select("doc_id", "kept"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     kept, repeated = rows.join(verdicts, "doc_id", "anti"), verdicts.where("kept")
     if repeated.count():
-        kept = kept.union(rows.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(F.min("row")))
+        sharing = rows.join(repeated, "doc_id", "semi").groupBy("doc_id")
+        kept = kept.union(sharing.agg(F.min_by("row", text_or_empty("row.text"))))
     return kept.select("row.*")
 
 

@@ -27,10 +27,10 @@ from cartflow.algorithms.joins import pin_for_join
 from cartflow.algorithms.ordered import row_number, scan
 from cartflow.llm.arrays import chunks, from_lists, offsets_of, owners, ranges, to_blobs, to_lists
 from cartflow.llm.columns import text_or_empty
-from cartflow.sources.scratch import pin
 
 SEQUENCE_TOKENS = 4096
 
+_HASHED_TYPES = ("int", "bigint", "string", "binary")
 _WORDS_PER_LINE = 256
 _LINES_PER_CALL = 16
 _CACHE_BYTES = 32 << 20
@@ -128,16 +128,17 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to each piece, replacing columns of those names.
 
     Every ``length`` must lie between 1 and ``capacity``. Offsets are gapless from 0. Pieces of one length are
-    placed in the order of a hash of their rows, so reruns agree, and repeated rows each get a place.
+    placed in the order of a hash of their ids and texts, so reruns agree, and repeated rows each get a place.
     """
     own = pieces.drop("sequence_id", "offset")
-    rows = pin(own.select(F.col("length").cast("long"), F.xxhash64("*").alias("turn"), F.struct("*").alias("row")))
-    stock = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
+    turn = F.xxhash64(*(own[at] for at, (_, kind) in enumerate(own.dtypes) if kind in _HASHED_TYPES))
+    rows = own.select(F.col("length").cast("long"), turn.alias("turn"), F.struct("*").alias("row"))
+    numbered = scan(rows, ["length"], ["turn"], number=row_number())
+    stock = dict(numbered.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length is not None and 1 <= length <= capacity for length in stock):
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
 
     places = pieces.sparkSession.createDataFrame(_places(stock, capacity))
-    numbered = scan(rows, ["length"], ["turn"], number=row_number())
     placed = numbered.join(pin_for_join(places), "length").where(F.col("number").between(F.col("first"), F.col("last")))
     return placed.select(
         "row.*",

@@ -22,6 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartflow.llm.columns import text_or_empty
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "ssn")
 
@@ -183,7 +185,7 @@ def _in_context(recogniser: Recogniser, text: str, start: int, end: int) -> floa
 
 
 def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
-    for row in np.flatnonzero(pc.match_substring_regex(texts, _TELLTALE).fill_null(False)):
+    for row in np.flatnonzero(pc.match_substring_regex(texts, _TELLTALE)):
         yield row, texts[row].as_py()
 
 
@@ -201,7 +203,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         found = {row: find_spans(text, threshold) for row, text in _suspects(texts)}
         return pa.array([found.get(row, []) for row in range(len(texts))], result)
 
-    return docs.withColumn("spans", spans(F.col("text").cast("string")))
+    return docs.withColumn("spans", spans(text_or_empty()))
 
 
 def redact(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -215,8 +217,7 @@ def redact(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         found = {row: _replace(text, spans) for row, text in _suspects(texts) if (spans := find_spans(text, threshold))}
         return pa.array([found.get(row) for row in range(len(texts))], pa.string())
 
-    text = F.col("text").cast("string")
-    return docs.withColumn("text", F.coalesce(changed(text), text))
+    return docs.withColumn("text", F.coalesce(changed(text_or_empty()), "text"))
 
 
 def _replace(text: str, spans: list[Span]) -> str:

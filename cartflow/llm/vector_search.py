@@ -29,6 +29,7 @@ from cartflow.algorithms.joins import pin_for_join
 from cartflow.algorithms.ordered import row_number, scan
 from cartflow.llm.arrays import from_lists, offsets_of, owners, ranges
 from cartflow.llm.columns import with_fields
+from cartflow.llm.learning import draw
 from cartflow.session import shuffle_tasks
 from cartflow.sources.scratch import pin
 
@@ -64,8 +65,7 @@ def build_index(
     """
     vectors = vectors.select("vec_id", "vector")
     count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    drawn = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(count, 1))) < sample_size)
-    sample = _matrix(drawn.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"], width or 1)
+    sample = _matrix(draw(vectors, "vec_id", sample_size, of=count).toArrow()["vector"], width or 1)
     pivots = _centres(sample.astype(np.float64), min(max_pivots, math.ceil(math.sqrt(count) / 8)))
     return PivotIndex(pivots, pin(_annuli(vectors, pivots, annulus_size)))
 

@@ -58,8 +58,9 @@ def labels(spark: SparkSession, marks: Iterable[int | None]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
-    """Add columns named like an operator's results and working columns, and one with a dot in its name."""
-    return rows.withColumns({name: F.lit("extra") for name in (*names, "row", "count", "label", "odd.name")})
+    """Add columns named like an operator's results and working columns, and a map with a dot in its name."""
+    extra = dict.fromkeys([*names, "row", "count", "label"], F.lit("extra"))
+    return rows.withColumns(extra | {"odd.name": F.create_map(F.lit("key"), F.lit(1))})
 
 
 def stored(folder: str, name: str) -> list[dict]:

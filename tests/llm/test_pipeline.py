@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cartflow.sources.scratch import pin
 from tests.llm.samples import ODD_TEXTS, edited, prose, table, with_clashes
@@ -36,6 +38,15 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(doc_id for (doc_id,) in values(results[-1].where("piece = 0"), "doc_id")) == copies
 
 
+def test_bytes_that_are_not_text_pass_through_every_stage(spark, tmp_path):
+    # Corrupted on purpose.
+    text = F.concat(F.lit(prose(0, 3000).encode()), F.lit(b" 1 \xff\xc3 jo@example.com")).cast("string")
+    docs = table(spark, DOCUMENTS, [(1,)]).withColumn("text", text)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, LABELS, [(1, 1, 0), (9, None, 1)]).write.parquet(f"{tmp_path}/labels.parquet")
+    assert values(corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0"), "doc_id") == [(1,), (1,)]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     table(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")

@@ -18,6 +18,12 @@ def test_unusable_vectors_take_no_part(spark):
     assert values(quantise(embeddings, 64)) == [(1, [32, -1]), (6, [])]
 
 
+def test_scores_beyond_64_bits_stop_at_the_end_of_the_range(spark):
+    vectors = quantise(table(spark, "vec_id long, embedding array<float>", [(0, [3e38]), (1, [-3e38]), (2, [1.0])]), 64)
+    found = search(build_index(vectors), vectors.where("vec_id = 0"), k=2)
+    assert values(found) == [(0, 1, 2, 2**63 - 1), (0, 2, 1, -(2**63))]
+
+
 def test_search_equals_brute_force_with_clusters_copies_ties_and_uneven_lengths(spark):
     generator = np.random.default_rng(0)
     centres = generator.integers(-300, 300, (12, 4))
