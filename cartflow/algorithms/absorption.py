@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.algorithms.joins import look_up
+from cartflow.algorithms.joins import look_up, total_bytes
 from cartflow.session import shuffle_tasks
 from cartflow.sources.scratch import pin, pin_and_measure
 
@@ -79,10 +79,11 @@ def _solve(shares: DataFrame, constants: DataFrame, tolerance: float) -> DataFra
     pushed, smoothed = F.col("pushed"), F.col("smoothed")
     # A pseudorandom shadow vector is never orthogonal to another by the symmetry of a graph.
     shadow = F.xxhash64("state") / 2.0**63
-    vectors = pin(constants.selectExpr("state", "0D AS chance", "success AS residual", "success AS direction"))
+    constants, measured = pin_and_measure(constants, size=total_bytes(constants))
+    vectors = constants.selectExpr("state", "0D AS chance", "success AS residual", "success AS direction")
     for _ in range(_MAX_ITERATIONS):
         vectors, first = pin_and_measure(
-            _with_product(vectors, shares, "direction", "pushed"),
+            _with_product(vectors, shares, "direction", "pushed", measured["size"]),
             worst=F.max(F.abs(residual)),
             residual=F.sum(shadow * residual),
             pushed=F.sum(shadow * pushed),
@@ -92,7 +93,7 @@ def _solve(shares: DataFrame, constants: DataFrame, tolerance: float) -> DataFra
         step = first["residual"] / first["pushed"]
         vectors = vectors.withColumns({"chance": chance + step * direction, "residual": residual - step * pushed})
         vectors, second = pin_and_measure(
-            _with_product(vectors, shares, "residual", "smoothed"),
+            _with_product(vectors, shares, "residual", "smoothed", measured["size"]),
             worst=F.max(F.abs(residual)),
             smoothed=F.sum(shadow * smoothed),
             cosine=F.try_divide(F.sum(residual * smoothed), _norm(residual) * _norm(smoothed)),
@@ -114,9 +115,9 @@ def _norm(vector: Column) -> Column:
     return F.sqrt(F.sum(vector * vector))
 
 
-def _with_product(vectors: DataFrame, shares: DataFrame, vector: str, product: str) -> DataFrame:
+def _with_product(vectors: DataFrame, shares: DataFrame, vector: str, product: str, size: int) -> DataFrame:
     """Add the column ``product``: ``vector`` less its mean over each state's moves."""
-    reached = look_up(shares, vectors.select(F.col("state").alias("target"), vector), ["target"], "inner")
+    reached = look_up(shares, vectors.select(F.col("state").alias("target"), vector), ["target"], "inner", size=size)
     terms = reached.select("state", (-F.col("share") * F.col(vector)).alias(product))
     rows = vectors.withColumn(product, F.col(vector)).unionByName(terms, allowMissingColumns=True)
     return rows.groupBy("state").agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))

@@ -42,14 +42,20 @@ def pin_for_join(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", max_bytes: int = BROADCAST_BYTES
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    max_bytes: int = BROADCAST_BYTES,
+    size: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a few keys may dominate, to a stored or pinned ``table`` with few rows per key.
 
     The table is broadcast if it fits. Otherwise both sides are shuffled, with the rows of hot keys dealt over all
-    tasks and the table's rows for those keys copied to each. ``how`` is left, inner, semi or anti.
+    tasks and the table's rows for those keys copied to each. ``how`` is left, inner, semi or anti. A caller that has
+    the table's ``total_bytes`` already can pass them as ``size``.
     """
-    if _size(table) <= max_bytes:
+    if (_size(table) if size is None else size) <= max_bytes:
         return rows.join(F.broadcast(table), list(key), how)
     if rows.isStreaming:
         ways = F.lit(_STREAM_SALTS)
