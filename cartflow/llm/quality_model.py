@@ -40,7 +40,7 @@ _WORD_BUCKETS = 32
 _FEATURES = len(_CHARACTER_KINDS) + 2 + len(_WORD_LENGTH_STEPS) + 1 + _WORD_BUCKETS + 4
 
 _HIDDEN, _ATTENTION = 24, 12
-_STEPS, _BATCH = 800, 64
+_STEPS, _BATCH, _LONG_BAG = 800, 64, 128
 
 
 def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -194,8 +194,9 @@ def fit_quality_model(
     # The floor keeps features that hardly vary from being blown up into noise.
     centre, scale = everything.mean(axis=0, dtype=np.float64), everything.std(axis=0) + 0.2
     optimiser = Adam(weights, rate=0.02, decay=0.1, steps=_STEPS)
-    for _ in range(_STEPS):
-        chosen = generator.integers(len(bags), size=_BATCH)
+    # A very long document is drawn less often, so that it can't take up most of the training.
+    turns = np.minimum(1, _LONG_BAG / np.array([len(bag) for bag in bags]))
+    for chosen in generator.choice(len(bags), (_STEPS, min(_BATCH, len(bags))), p=turns / turns.sum()):
         batch = [bags[at] for at in chosen]
         features, offsets = (np.concatenate(batch) - centre) / scale, offsets_of([len(bag) for bag in batch])
         optimiser.update(AttentionPass(weights, features, offsets).gradients(targets[chosen]))
