@@ -53,6 +53,26 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def overlaps(values: np.ndarray, owner: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values each of the ``left`` sets shares with each of the ``right`` ones, given each value's set.
+
+    Only values that several sets hold can count. They become the columns of a 0-1 matrix, a few million cells at a
+    time, so that the pairs cost one matrix product.
+    """
+    order = np.argsort(values)
+    first = run_starts(values[order])
+    common = ~(first & np.roll(first, -1))
+    rows, columns, width = owner[order[common]], np.cumsum(first[common]) - 1, np.count_nonzero(first[common])
+    height = 1 + max(left.max(), right.max())
+    counts, step = np.zeros((len(left), len(right))), (1 << 22) // height
+    for start in range(0, width, step):
+        part = slice(*np.searchsorted(columns, [start, start + step]))
+        held = np.zeros((height, min(step, width - start)), np.float32)
+        held[rows[part], columns[part] - start] = 1
+        counts += held[left] @ held[right].T
+    return counts
+
+
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

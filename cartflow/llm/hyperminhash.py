@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cartflow.llm.arrays import GOLDEN, Words, list_sums, mix, offsets_of, owners, ranges, run_starts
+from cartflow.llm.arrays import GOLDEN, Words, list_sums, mix, offsets_of, overlaps, owners, ranges, run_starts
 
 _BUCKET_BITS = 8
 _MANTISSA_BITS = 10
@@ -87,22 +87,27 @@ def band_keys(registers: np.ndarray, width: int) -> np.ndarray:
 _LENDERS = mix(np.arange(1, BUCKETS**2 + 1, dtype=np.uint64)).reshape(BUCKETS, BUCKETS).argsort(axis=0).astype(np.uint8)
 
 
-def estimate_jaccard(one: np.ndarray, others: np.ndarray, size: int, other_sizes: np.ndarray) -> np.ndarray:
-    """The similarity of a set to several others, none empty, less the registers expected to agree by accident."""
-    agreeing = np.count_nonzero((others == one) & (one != 0), axis=1)
-    return (agreeing - expected_collisions(size, other_sizes)) / np.count_nonzero(others | one, axis=1)
+def estimate_jaccard(registers: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The similarity of each ``left`` row to each ``right`` one, less the registers expected to agree by accident.
+
+    Every row is on one side at least, and none is an empty set.
+    """
+    rows, buckets = np.nonzero(registers)
+    agreeing = overlaps(buckets << 16 | registers[rows, buckets], rows, left, right)
+    empty = (registers == 0).astype(np.float32)
+    return (agreeing - expected_collisions(sizes[left], sizes[right])) / (BUCKETS - empty[left] @ empty[right].T)
 
 
-def expected_collisions(size: int, other_sizes: np.ndarray) -> np.ndarray:
-    """How many registers two disjoint sets of these sizes are expected to share.
+def expected_collisions(sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    """How many registers two disjoint sets are expected to share, for each pair of sizes.
 
     A bucket's minimum has density ``a * exp(-a * x)``, with ``a`` shingles to a bucket. For each count of leading
     zeros, the product of both densities is integrated and multiplied by the width of one mantissa step.
     """
-    one, other = size / BUCKETS, other_sizes[:, None] / BUCKETS
-    low = 0.5 ** np.arange(1, 33)
-    overlap = one * other / (one + other) * (np.exp(-(one + other) * low) - np.exp(-2 * (one + other) * low))
-    return BUCKETS * overlap @ low / (1 << _MANTISSA_BITS)
+    one, other, low = sizes[:, None] / BUCKETS, other_sizes[:, None] / BUCKETS, 0.5 ** np.arange(1, 33)
+    above, other_above = np.exp(-one * low), np.exp(-other * low)
+    integral = (above * low) @ other_above.T - (above**2 * low) @ (other_above**2).T
+    return integral / (1 / one + 1 / other.T) * (BUCKETS / (1 << _MANTISSA_BITS))
 
 
 def lowest_credible_estimate(threshold: float) -> float:

@@ -15,6 +15,7 @@ execution split them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
@@ -28,12 +29,15 @@ from pyspark.sql import functions as F
 from cartflow.algorithms.components import connect
 from cartflow.algorithms.joins import pin_for_join
 from cartflow.llm import hyperminhash
-from cartflow.llm.arrays import chunks, from_lists, list_sums, offsets_of, ranges, to_blobs, to_lists
+from cartflow.llm.arrays import chunks, from_lists, overlaps, ranges, to_blobs, to_lists
 from cartflow.llm.columns import text_or_empty
 from cartflow.session import shuffle_tasks
 from cartflow.sources.scratch import pin, pin_and_measure
 
 _TILE = ["leader", "left", "right"]
+# What a member weighs in a block besides its shingles. It bounds the pairs in a tile of short texts.
+_ROW_WEIGHT = 512
+_CROWD = 64
 
 
 def group_near_duplicates(
@@ -68,7 +72,7 @@ def group_near_duplicates(
         sets = pin(_shingle(texts.join(involved, "doc_id", "semi").distinct(), shingle_words))
         groups = pin(connect(_compare(_leader_tiles(circles, block_shingles), sets, similarity)))
         remaining = _remaining_tiles(circles, groups, sets, similarity, block_shingles)
-        links = links.union(groups).union(_compare(remaining, sets, similarity))
+        links = links.union(groups).union(pin(_compare(remaining, sets, similarity)))
 
     rows = sketches.join(connect(links).toDF("doc_id", "root"), "doc_id", "left")
     component = F.coalesce("root", "doc_id").alias("component_id")
@@ -119,7 +123,7 @@ def _shingle(texts: DataFrame, shingle_words: int) -> DataFrame:
             columns = [ids, to_blobs(registers, np.arange(len(ids) + 1)), to_lists(hashes.view(np.int64), offsets)]
             yield pa.record_batch(columns, ["doc_id", "registers", "shingles"])
 
-    return texts.mapInArrow(shingle, "doc_id long, registers binary, shingles array<long>")
+    return texts.mapInArrow(shingle, "doc_id long, registers binary, shingles array<long>").where("size(shingles) > 0")
 
 
 def _reaches(shared: Column, union: Column, similarity: Fraction) -> Column:
@@ -143,10 +147,10 @@ def _circles(originals: DataFrame, similarity: Fraction) -> DataFrame:
     return led.select("leader", "doc_id", size).distinct()
 
 
-def _blocks(among: Column, block_shingles: int) -> Column:
-    """Aggregate: the blocks that these members need to fit in memory, and to spread a crowd over many tasks."""
-    weight = F.sum(F.when(among, F.col("n_shingles") + hyperminhash.BUCKETS))
-    return F.greatest(F.ceil(weight / block_shingles), F.ceil(F.sqrt(F.count_if(among)) / 8))
+def _blocks(among: Column, block_shingles: int, for_speed: Column) -> Column:
+    """Aggregate: the blocks that these members need to fit in memory, or more if that spreads the work."""
+    weight = F.sum(F.when(among, F.col("n_shingles") + _ROW_WEIGHT))
+    return F.greatest(F.ceil(weight / block_shingles), F.ceil(for_speed))
 
 
 def _block_among(blocks: str) -> Column:
@@ -156,7 +160,7 @@ def _block_among(blocks: str) -> Column:
 def _leader_tiles(circles: DataFrame, block_shingles: int) -> DataFrame:
     """Tiles with a leader on the left and a block of its circle on the right."""
     # More blocks cost only more copies of the leader, so these are small.
-    blocks = F.greatest(_blocks(F.lit(True), block_shingles), F.ceil(F.count("*") / 32))
+    blocks = _blocks(F.lit(True), block_shingles, for_speed=F.count("*") / 32)
     plans = pin_for_join(circles.groupBy("leader").agg(blocks.alias("blocks")))
     members = circles.join(plans, "leader").select("leader", "doc_id", _block_among("blocks").alias("right"))
     leaders = plans.select("leader", "leader", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -173,14 +177,17 @@ def _remaining_tiles(
     """
     members = circles.join(groups.toDF("doc_id", "root"), "doc_id", "left")
     members = members.join(groups.toDF("leader", "leaders_root"), "leader", "left")
-    group = F.coalesce("root", "doc_id")
-    stray = (group != F.coalesce("leaders_root", "leader")).alias("stray")
-    members = pin(members.select("leader", "doc_id", "n_shingles", group.alias("group"), stray))
-    members = _without_hopeless(members, sets, similarity, block_shingles)
+    group, centre = F.coalesce("root", "doc_id"), F.coalesce("leaders_root", "leader")
+    members = members.withColumns({"group": group, "centre": centre, "stray": group != centre})
+    members = _without_hopeless(_merge_circles(pin(members.drop("root", "leaders_root"))), sets, similarity)
+
+    def blocks(among: Column) -> Column:
+        enough = math.sqrt(shuffle_tasks(sets.sparkSession))
+        return _blocks(among, block_shingles, for_speed=F.least(F.sqrt(F.count_if(among)) / 4, F.lit(enough)))
 
     plans = members.groupBy("leader").agg(
-        _blocks(F.col("stray"), block_shingles).alias("strays"),
-        _blocks(~F.col("stray"), block_shingles).alias("settled"),
+        blocks(F.col("stray")).alias("strays"),
+        blocks(~F.col("stray")).alias("settled"),
         (F.min("group") < F.max("group")).alias("divided"),
     )
     members = members.join(pin_for_join(plans.where("divided")), "leader")
@@ -191,14 +198,25 @@ def _remaining_tiles(
     return met.select("leader", "doc_id", right, left, (F.col("block") <= F.col("partner")).alias("on_left"), "group")
 
 
-def _without_hopeless(members: DataFrame, sets: DataFrame, similarity: Fraction, block_shingles: int) -> DataFrame:
-    """Thin out the circles with more than a block of strays, which a passage that many texts quote gives rise to.
+def _merge_circles(members: DataFrame) -> DataFrame:
+    """Make one circle of all whose leaders are in one group, where they overlap so much that this saves comparisons."""
+    pairs = F.count_if("stray").cast("double") * F.count("*")
+    apart = members.groupBy("centre", "leader").agg(pairs.alias("saved")).drop("leader")
+    together = members.drop("leader").distinct().groupBy("centre").agg(-pairs)
+    savings = apart.union(together).groupBy("centre").agg(F.sum("saved").alias("saved")).where("saved > 0")
+    leader = F.when(F.col("saved") > 0, F.col("centre")).otherwise(F.col("leader"))
+    merged = members.join(pin_for_join(savings), "centre", "left").withColumn("leader", leader)
+    return pin(merged.drop("centre", "saved").distinct())
+
+
+def _without_hopeless(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Thin out the circles with a crowd of strays, which a passage that many texts quote gives rise to.
 
     Shingles that no other member of any such circle has add to every union and to no intersection. A member that
     falls short on that count alone, even with its circle's most favourable partner, can't be linked there.
     """
-    crowded = members.groupBy("leader").agg(_blocks(F.col("stray"), block_shingles).alias("blocks")).where("blocks > 1")
-    crowded = pin_for_join(crowded.select("leader"))
+    strays = members.where("stray").groupBy("leader").count()
+    crowded = pin_for_join(strays.where(F.col("count") > _CROWD).select("leader"))
     if not crowded.count():
         return members
     crowds = members.join(crowded, "leader", "semi")
@@ -221,25 +239,21 @@ def _compare(tiles: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFra
 
 def _link_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
     hashes, offsets = from_lists(tile["shingles"])
-    hashes, sizes = hashes.view(np.uint64), np.diff(offsets)
     registers = np.frombuffer(b"".join(tile["registers"].to_pylist()), np.uint16).reshape(tile.num_rows, -1)
-    groups, on_left = np.asarray(tile["group"]).copy(), np.asarray(tile["on_left"])
-    one_block, right = tile["left"][0] == tile["right"][0], np.flatnonzero(~on_left)
-    credible = hyperminhash.lowest_credible_estimate(float(similarity))
-
-    links = []
-    for row in np.flatnonzero(on_left & (sizes > 0)):
-        size, own = sizes[row], hashes[offsets[row] : offsets[row + 1]]
-        others = np.arange(row + 1, len(sizes)) if one_block else right
-        fitting = _reaches(np.minimum(sizes[others], size), np.maximum(sizes[others], size), similarity)
-        others = others[fitting & (groups[others] != groups[row])]
-        if not len(others):
-            continue
-        estimates = hyperminhash.estimate_jaccard(registers[row], registers[others], size, sizes[others])
-        others = others[estimates >= credible]
-        theirs = hashes[ranges(offsets[others], sizes[others])]
-        shared = list_sums(own[np.searchsorted(own, theirs) % size] == theirs, offsets_of(sizes[others]))
-        for group in set(groups[others[_reaches(shared, size + sizes[others] - shared, similarity)]]):
-            links.append((groups[row], group))
-            groups[groups == group] = groups[row]
+    sizes, groups, on_left = np.diff(offsets), np.asarray(tile["group"]).copy(), np.asarray(tile["on_left"])
+    left = np.flatnonzero(on_left)
+    right, links = left if tile["left"][0] == tile["right"][0] else np.flatnonzero(~on_left), []
+
+    if len(left) and len(right):
+        estimates = hyperminhash.estimate_jaccard(registers, sizes, left, right)
+        credible = estimates >= hyperminhash.lowest_credible_estimate(float(similarity))
+        credible &= groups[left, None] != groups[right]
+        left, right = left[credible.any(axis=1)], right[credible.any(axis=0)]
+    if len(left) and len(right):
+        rows = np.union1d(left, right)
+        shared = overlaps(hashes[ranges(offsets[rows], sizes[rows])], np.repeat(rows, sizes[rows]), left, right)
+        for row, linked in zip(left, _reaches(shared, sizes[left, None] + sizes[right] - shared, similarity)):
+            for group in set(groups[right[linked & (groups[right] != groups[row])]]):
+                links.append((groups[row], group))
+                groups[groups == group] = groups[row]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T.copy()), ["one", "other"])

@@ -22,8 +22,8 @@ def test_pairs_right_at_the_threshold_share_a_band_and_pass_the_estimate(size):
     registers = sketches([run_of(pair, 0, 4 + count) for pair in range(300) for count in (size, size * 4 // 3)])
     keys = hyperminhash.band_keys(registers, hyperminhash.band_width(0.75, 1e-5))
     assert (keys[::2] == keys[1::2]).any(axis=1).all() and not (keys[2::2] == keys[:-2:2]).any()
-    sizes = size, np.array([size * 4 // 3])
-    estimates = [hyperminhash.estimate_jaccard(pair[0], pair[1:], *sizes) for pair in np.split(registers, 300)]
+    sizes, rows = np.tile([size, size * 4 // 3], 300), np.arange(600)
+    estimates = hyperminhash.estimate_jaccard(registers, sizes, rows[::2], rows[1::2]).diagonal()
     assert np.mean(estimates) == pytest.approx(0.75, abs=0.01)
     assert np.min(estimates) >= hyperminhash.lowest_credible_estimate(0.75)
 
@@ -31,7 +31,7 @@ def test_pairs_right_at_the_threshold_share_a_band_and_pass_the_estimate(size):
 def test_unrelated_sets_share_as_many_registers_as_expected():
     registers = sketches([run_of(name, 0, 804) for name in range(300)])
     shared = [((registers[at + 1 :] == one) & (one != 0)).sum(axis=1) for at, one in enumerate(registers)]
-    expected = hyperminhash.expected_collisions(800, np.array([800]))[0]
+    expected = hyperminhash.expected_collisions(np.array([800]), np.array([800])).item()
     assert np.concatenate(shared).mean() == pytest.approx(expected, rel=0.1)
 
 
