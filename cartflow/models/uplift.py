@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartflow.algorithms.asof import join_last
 from cartflow.algorithms.joins import look_up
-from cartflow.functions.funnel import ADD_TO_CART, CHECKOUT_COMPLETE, CHECKOUT_START, is_abandoned, is_timed, is_type
+from cartflow.functions.funnel import ADD_TO_CART, CHECKOUT_COMPLETE, CHECKOUT_START, is_abandoned, is_type
 from cartflow.functions.money import to_money_or_zero
 from cartflow.functions.rules import DISCOUNT, ContactLimits
 from cartflow.functions.times import HOUR, micros, micros_between, shifted
@@ -36,14 +36,15 @@ def open_carts(ledger: DataFrame, events: DataFrame, window: timedelta = RESPONS
     last time at which events were processed. ``purchased`` says whether the shopper bought within ``window``. It is
     null if the window reaches past now, since counting only the early buyers would bias the model.
     """
-    steps = events.where(is_timed() & is_type(ADD_TO_CART, CHECKOUT_START, CHECKOUT_COMPLETE))
+    steps = events.where(is_type(ADD_TO_CART, CHECKOUT_START, CHECKOUT_COMPLETE))
     steps = steps.select(*EVENT_KEY, "price", "quantity", "processed_at")
     steps, measured = pin_and_measure(steps, now=F.max(F.unix_micros("processed_at")))
     now = F.timestamp_micros(F.lit(measured["now"]).cast("long"))
 
     messages = first_messages(ledger).withColumn("discounted", F.col("segment") == DISCOUNT).drop("segment", "channel")
     known = look_up(steps, pin(messages), CART_KEY).withColumn("decided_at", F.coalesce("dispatched_at", now))
-    carts = session_totals(known.where("event_timestamp < decided_at"), keys=[*messages.columns, "decided_at"])
+    known = known.where("dispatched_at IS NULL OR event_timestamp < dispatched_at")
+    carts = session_totals(known, keys=[*messages.columns, "decided_at"])
     carts = carts.where(is_abandoned()).select(
         *messages.columns,
         "decided_at",

@@ -106,10 +106,10 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Replace rows and schema. If that fails, readers go on seeing the old rows."""
         spark = rows.sparkSession
+        self.finish_rewrite(spark)
         if self.format not in _TRANSACTIONAL and self.exists(spark):
-            self.rewrite(spark, lambda _: rows)
+            self._stage_and_overwrite(rows, _WHOLE)
         else:
-            self.finish_rewrite(spark)
             self._overwrite(rows, _WHOLE)
 
     def missing(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
@@ -143,11 +143,7 @@ class Table:
         stored, scope = self.read_or_empty(spark), _WHOLE
         if partitions is not None and self.is_folder:
             stored, scope = stored.where(F.col(self.partition_by).isin(partitions)), _PARTITIONS
-        with files.working_folder(spark, self._staging_area(spark)) as stage:
-            self._conform(change(stored)).write.parquet(f"{stage}/rows")
-            files.touch(spark, f"{stage}/{scope}")
-            staged = self._staged(spark, stage)
-            self._overwrite(arrange(staged) if arrange else staged, scope)
+        self._stage_and_overwrite(change(stored), scope, arrange)
 
     def purge(self, spark: SparkSession, keep: Change) -> int:
         """Remove the rows that ``keep`` leaves out, and return their number. No file is left that holds one.
@@ -174,6 +170,14 @@ class Table:
             self._overwrite(self._staged(spark, stage), scope)
             files.touch(spark, f"{stage}/{_APPLIED}")
 
+    def _stage_and_overwrite(self, rows: DataFrame, scope: str, arrange: Change | None = None) -> None:
+        spark = rows.sparkSession
+        with files.working_folder(spark, self._staging_area(spark)) as stage:
+            self._conform(rows).write.parquet(f"{stage}/rows")
+            files.touch(spark, f"{stage}/{scope}")
+            staged = self._staged(spark, stage)
+            self._overwrite(arrange(staged) if arrange else staged, scope)
+
     def _staging_area(self, spark: SparkSession) -> str:
         if self.is_folder:
             return f"{self.location.rstrip('/')}.staging"

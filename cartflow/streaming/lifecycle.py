@@ -90,6 +90,6 @@ def _totals(rows: DataFrame) -> DataFrame:
 
 def _still_needed(rows: DataFrame, since: int, now: int) -> DataFrame:
     """The records that arrived ``since`` then, which the latest one always has, and the totals of their carts."""
-    recent = rows.where(F.col(ARRIVED) >= since).withColumn("is_new", F.lit(False))
+    recent = rows.dropna(subset="first_arrived").where(F.col(ARRIVED) >= since).withColumn("is_new", F.lit(False))
     totals = _totals(rows).join(recent.select(*CART_KEY).distinct(), CART_KEY).withColumn(ARRIVED, F.lit(now))
     return recent.unionByName(totals, allowMissingColumns=True).withColumn("waited", F.lit(True))

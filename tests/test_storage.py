@@ -225,6 +225,12 @@ def test_the_warehouse_can_be_of_another_kind(spark, shop, kind):
     assert values(warehouse.read(spark), "session_id", "recovery_sent") == [("a", True), ("b", True)]
 
 
+def test_replacing_a_table_of_another_shape_replaces_its_schema(spark):
+    spark.range(3).write.saveAsTable("outdated_carts")
+    CartsTable("outdated_carts", "catalog").replace(frame(spark, schemas.CART, [cart("a")]))
+    assert spark.table("outdated_carts").columns == schemas.CART.names
+
+
 def test_rows_without_a_declared_column_are_refused(spark, shop):
     with pytest.raises(Exception, match="cart_value"):
         shop.carts.replace(frame(spark, schemas.CART, [cart("a")]).drop("cart_value"))

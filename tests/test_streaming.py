@@ -182,6 +182,14 @@ def test_cart_changes_are_announced_as_the_log_passes_them_and_only_once(spark,
     assert values(shop.cart_changes.read(spark)) == early + late
 
 
+def test_the_lifecycle_stream_lets_go_of_quiet_carts_however_often_batches_come(spark, shop):
+    checkpoint = shop.checkpoint("lifecycle")
+    for number in range(3):
+        send(shop, number, event(f"s{number}", "add_to_cart", at(20 * number)))
+        announce_cart_changes(spark, shop.log, shop.cart_changes, checkpoint, DRAIN).awaitTermination()
+    assert set(values(spark.read.parquet(f"{checkpoint}/waiting/0"), "session_id")) == {("s1",), ("s2",)}
+
+
 def test_streams_outlive_an_empty_start_a_new_catalog_and_a_time_in_milliseconds(spark, shop):
     def listed(category):
         shop.catalog.replace(frame(spark, schemas.PRODUCT, [{"product_id": "p", "category": category}]))
