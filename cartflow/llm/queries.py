@@ -20,13 +20,24 @@ from cartflow.sources.scratch import pin
 
 TOXIC_FROM = 0.3
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _GOOD_FROM = 0.5
 _END_OF_DOCUMENT = 1
 _SOURCE_WEIGHTS = (5, 2, 1)
 _MIX_EPOCHS, _MAX_EPOCHS = 1.5, 2
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python eight megabytes at a time, unless the session says otherwise. Results stay the same.
+
+    A batch is held several times over, outside the heap, on its way to a worker.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 << 20)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
