@@ -35,6 +35,8 @@ _BOXES = "article aside center details dialog div fieldset footer form header ma
 _BREAKS = "address blockquote body caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend li".split()
 _BREAKS += "menu ol p pre summary table th tr ul".split()
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# The inline elements that say something about a block.
+_TELLING = ["a", "label", "small"]
 # Elements whose content is not markup, and others whose content a reader doesn't see as text.
 _RAW = frozenset("iframe noscript script style textarea title".split())
 _UNSEEN = frozenset("audio canvas datalist object select svg template video".split())
@@ -42,7 +44,7 @@ _UNSEEN = frozenset("audio canvas datalist object select svg template video".spl
 _ENDS = {tag: peers for peers in (["li"], ["dt", "dd"], ["td", "th"]) for tag in peers} | {"tr": ["td", "th", "tr"]}
 
 _BLOCK_TAGS = frozenset(_BOXES + _BREAKS)
-_BITS = {name: 1 << at for at, name in enumerate([*_BOXES, *_BREAKS, "a", "label", *(f"is {part}" for part in CUES)])}
+_BITS = {name: 1 << at for at, name in enumerate([*_BOXES, *_BREAKS, *_TELLING, *(f"is {part}" for part in CUES)])}
 _CUE_BITS = {word: _BITS[f"is {part}"] for part, words in CUES.items() for word in words}
 _FURNITURE_BITS = sum(set(_CUE_BITS.values())) - _BITS["is content"]
 

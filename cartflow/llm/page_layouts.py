@@ -40,8 +40,9 @@ class _Layout:
     def __init__(self, words: Sequence[str], seed: int):
         self.words, self.random = words, random.Random(seed)
         self.pick = self.random.choice
-        self.unmarked = self.pick([0, 0, 0, 0.3, 1, 1])
-        self.paragraph_tag = self.pick(["p"] * 8 + ["div", ""])
+        self.unmarked = self.pick([0, 0, 0, 0.3, 1, 1, 1])
+        self.framed = self.random.random() < 0.3 * self.unmarked
+        self.paragraph_tag = self.pick(["p"] * 7 + ["div", "div", ""])
 
     def maybe(self, chance: float, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in parts if self.random.random() < chance)
@@ -59,7 +60,7 @@ class _Layout:
 
     def part(self, kind: str, inner: str) -> str:
         if self.random.random() < self.unmarked:
-            return self.element("div|div|div|section", inner)
+            return self.element("div|div|div|div|div|section|center", inner)
         if kind in _TAGS and self.random.random() < 0.5:
             return self.element("|".join(_TAGS[kind]), inner)
         tag, name = self.pick(["div", "div", "div", "section"]), self.pick(["", "", "", "post-", "main-"])
@@ -80,14 +81,15 @@ class _Layout:
 
     def links(self) -> str:
         most, item = self.pick([2, 3, 12]), self.pick(["li", "li", "li", "", "div", "p"])
-        items = self.several(6, lambda: self.element(item, self.link(most)))
+        gap = "" if item else self.pick(["", "| ", "<br>"])
+        items = self.several(self.pick([4, 8]), lambda: self.element(item, self.link(most)) + gap)
         return self.element("ul|ul|ol" if item == "li" else "div|", items)
 
     def heading(self) -> str:
         return self.element("h2|h3|h3|h4|div", self.text(1, 4))
 
     def blurb(self, most: int = 40) -> str:
-        return self.element("p|p|div|", self.text(3, most) + " " + self.maybe(0.25, self.link))
+        return self.element("p|p|div|", f"{self.text(3, most)} {self.maybe(0.3, self.link) * self.pick([1, 6])}")
 
     def menu(self) -> str:
         return self.part("menu", self.links())
@@ -97,7 +99,8 @@ class _Layout:
         return self.part("header", name + self.maybe(0.4, self.blurb, self.menu))
 
     def footer(self) -> str:
-        return self.part("footer", self.maybe(0.3, self.links) + self.several(2, self.blurb))
+        inner = self.maybe(0.3, self.links) + self.several(2, self.blurb)
+        return self.pick([self.part("footer", inner)] * 5 + [f"<hr><small>{inner}</small><hr>"] * (self.unmarked == 1))
 
     def notice(self) -> str:
         return self.part("notice", self.blurb(60) + self.maybe(0.5, lambda: self.element("button", self.text(1, 2))))
@@ -114,10 +117,10 @@ class _Layout:
             return self.element("div|article|li", self.element("h3|h4|div", self.link(8)) + self.blurb())
 
         content = self.pick([self.links(), self.several(3, lambda: self.blurb(90)), self.several(3, teaser)])
-        return self.part("sidebar", self.maybe(0.6, self.heading) + content)
+        return self.part("sidebar", self.maybe(0.6 + 0.3 * self.unmarked, self.heading) + content)
 
     def comments(self) -> str:
-        tag, signed = self.pick(["div", "div", "li", "article", "", None]), self.pick([0, 1, 1])
+        tag, signed = self.pick(["div", "div", "li", "article", "", None]), self.unmarked or self.pick([0, 1])
 
         def comment() -> str:
             author = self.maybe(signed, lambda: self.element("div|b|p|h4", self.pick([self.link(), self.text(1, 4)])))
@@ -157,7 +160,7 @@ class _Layout:
         return self.element("table", self.maybe(0.3, lambda: self.own("caption", 1, 8)) + rows)
 
     def article(self, headline: str) -> str:
-        rich, cluttered = self.pick([0, 0.2, 0.6]), self.pick([0, 0, 0.25])
+        rich, cluttered, titled = self.pick([0, 0.2, 0.6]), self.pick([0, 0, 0.25]), self.pick([0, 0.9])
         clutter, length = [self.advert, self.advert, self.menu, self.form], self.pick([1, 3, 8, 14])
         # Unmarked prose in the middle of an article can't be told from the article.
         clutter += [] if self.unmarked else [self.sidebar, self.notice]
@@ -166,15 +169,27 @@ class _Layout:
             return self.paragraph() + self.maybe(rich, self.inset) + self.maybe(cluttered, self.pick(clutter))
 
         def chapter() -> str:
-            inner = self.maybe(0.5, lambda: self.own("h2", 1, 8)) + self.several(3, stretch)
-            return self.element("section|div", inner) + self.maybe(2 * cluttered, self.pick(clutter))
+            inner = self.maybe(titled, lambda: self.own("h2", 1, 8)) + self.several(length, stretch)
+            return self.element("section|div", inner) + self.maybe(0.4, self.pick(clutter))
 
-        body = self.several(4, chapter) if self.random.random() < 0.15 else self.several(length, stretch)
+        body = self.several(3, chapter) if self.random.random() < 0.25 else self.several(length, stretch)
         body = self.pick([body, body, body, self.element("div", body), self.part("content", body)])
         top = self.maybe(0.85, lambda: self.element("h1|h1|h1|h1|h2|div", _ARTICLE_MARK + headline))
         top = self.part("header", top) if self.random.random() < 0.15 else top
         rest = body + self.maybe(0.12, self.menu, self.footer, self.sidebar, self.comments)
-        return self.pick([self.part("content", top + rest)] * 8 + [top + self.part("content", rest), top + rest])
+        if self.framed:
+            return top + rest
+        return self.pick([self.part("content", top + rest)] * 8 + [top + self.part("content", rest), top + rest] * 2)
+
+    def frame(self, column: str) -> str:
+        """A table that is the whole layout, with furniture in the cells around the column."""
+
+        def cell() -> str:
+            return self.element("td", self.pick([self.links(), self.text(2, 40), self.blurb(), self.sidebar()]))
+
+        middle = self.maybe(0.7, cell) + self.element("td", column) + self.maybe(0.5, cell)
+        rows = self.maybe(0.7, cell), middle, self.maybe(0.7, cell)
+        return self.element("table", "".join(self.element("tr", row) for row in rows))
 
     def page(self) -> str:
         headline, busy = self.text(2, 14), self.pick([0, 0.4, 0.7, 1, 1, 1, 1, 1])
@@ -187,5 +202,7 @@ class _Layout:
         above += self.maybe(0.25 * busy, self.advert, self.notice)
         below = self.maybe(0.15 * busy, self.comments, self.advert, self.form) + self.maybe(0.9 * busy, self.footer)
         body = wrapped(above + wrapped(columns) + below + self.maybe(0.2 * busy, self.notice))
+        if self.framed:
+            body = self.frame(column)
         title = self.pick([headline, headline, f"{headline} | {self.text(1, 2)}", self.text(1, 8), ""])
         return f"<title>{title}</title><body>{body}"

@@ -31,6 +31,8 @@ LAYOUTS = {
         <div class="a4"><h3>Have your say</h3>{REMARKS}</div></div><div class="a5"><h3>More</h3>{LINKS}</div>
         <div class="a6">{prose(7, 15)}</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>{HEADLINE}</h1>{BODY}</table><div>{prose(7, 8)} <a>Terms</a></div>""",
+    "framed": f"""<table><tr><td>{LINKS}<tr><td><h1>{HEADLINE}</h1>{BODY}<td>{prose(7, 15)}
+        <tr><td>{prose(8, 8)} <a>Terms</a></table>""",
     "one form": f"""<form><nav>{LINKS}</nav><div><h1>{HEADLINE}</h1>{BODY}</div>
         <footer>{prose(7, 9)}</footer></form>""",
     "bare": f"<h1>{HEADLINE}</h1>{BODY}",
