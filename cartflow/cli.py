@@ -38,7 +38,7 @@ from cartflow.plans import (
 from cartflow.session import build_session
 from cartflow.sources.event_log import KafkaLog
 from cartflow.sources.shop import Shop
-from cartflow.streaming.abandonment import GAP, LATENESS, detect_abandonment, dispatch_on_abandonment
+from cartflow.streaming.abandonment import GAP, LATENESS, detect_abandonment, dispatch_on_abandonment, store_late_bursts
 from cartflow.streaming.escalation import escalate_unclicked
 from cartflow.streaming.landing import clean_stream, land_stream
 from cartflow.streaming.lifecycle import announce_cart_changes
@@ -63,6 +63,7 @@ JOBS = {
     "mark-sent": "set sent flags from the ledger",
     "escalate": "send a push for each email that was opened and not clicked",
     "dispatch-log": "write a line of text for each pending cart",
+    "late-events": "store and count the events that came after their burst was emitted (--gap)",
     "audience": "store a daily sketch of abandoners",
 }
 STREAMS = {
@@ -135,6 +136,8 @@ def _job(spark: SparkSession, shop: Shop, args: argparse.Namespace) -> None:
         case "dispatch-log":
             folder = shop.path(f"dispatch_log/{now:%Y%m%dT%H%M%S}")
             write_dispatch_log(spark, shop.carts, folder, RecoveryRules(args.high, args.low))
+        case "late-events":
+            store_late_bursts(spark, shop.events, shop.bursts, shop.overtaken_bursts, args.gap)
         case "audience":
             store_daily_audience(spark, shop.events, shop.daily_audience)
 
@@ -239,7 +242,6 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "run a stream", STREAMS)
     stream.add_argument("--trigger", default=EVERY_30_SECONDS, help=f"an interval, or '{DRAIN}' to catch up and end")
-    stream.add_argument("--gap", type=_minutes, default=GAP, help="minutes of quiet that end a burst")
     stream.add_argument("--lateness", type=_minutes, default=LATENESS, help="minutes to wait for stragglers")
 
     report = command("report", _report, "print a report on the published tables", REPORTS)
@@ -254,6 +256,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for sub in (run, stream):
         sub.add_argument("--holdout", type=float, default=0.0, help="share of shoppers who are never messaged")
+    for sub in (job, stream):
+        sub.add_argument("--gap", type=_minutes, default=GAP, help="minutes of quiet that end a burst")
     for sub in (run, job):
         sub.add_argument("--min-span-minutes", type=float, default=0, help="ignore shorter sessions; default: none")
     for sub in (run, job, stream):

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartflow.algorithms.asof import join_last
 from cartflow.functions.funnel import is_abandoned, is_timed
 from cartflow.functions.money import to_money
 from cartflow.functions.times import micros, micros_between, period_number
@@ -39,3 +40,18 @@ def burst_carts(bursts: DataFrame) -> DataFrame:
 def abandoned_bursts(events: DataFrame, gap: timedelta) -> DataFrame:
     """Cut each session wherever it is silent for longer than ``gap``, and keep the bursts that abandon a cart."""
     return burst_carts(join_pieces(burst_pieces(events.where(is_timed()), gap), gap))
+
+
+def overtaken_bursts(emitted: DataFrame, events: DataFrame, gap: timedelta) -> DataFrame:
+    """The bursts that a stream emitted before all their events had come, as they now stand.
+
+    ``late_events`` counts the events beyond the largest part that was emitted, and ``still_abandoned`` is false where
+    a purchase is among them.
+    """
+    whole = join_pieces(burst_pieces(events.where(is_timed()), gap), gap)
+    whole = whole.withColumn("still_abandoned", is_abandoned())
+    whole = whole.select(*CART_KEY, "first_event_time", "last_event_time", "item_count", "still_abandoned")
+    parts = emitted.select(*CART_KEY, F.col("first_event_time").alias("part_from"), F.col("item_count").alias("part"))
+    parts = join_last(parts, whole, CART_KEY, "part_from", "first_event_time", same_instant=True)
+    late = (F.col("item_count") - F.max("part")).alias("late_events")
+    return parts.groupBy(*whole.columns).agg(late).where("late_events > 0")

@@ -94,6 +94,8 @@ BURST = _schema(
     session_id=_TEXT, user_id=_TEXT, first_event_time=_TIME, last_event_time=_TIME, item_count=_LONG, cart_value=_DOUBLE
 )
 
+OVERTAKEN_BURST = _schema(*BURST[:-1], still_abandoned=T.BooleanType(), late_events=_LONG)
+
 JUDGED_EVENT = _schema(*(EVENT[name] for name in EVENT_KEY), batch_id=_LONG)
 
 CART_CHANGE = _schema(session_id=_TEXT, user_id=_TEXT, changed_at=_TIME, state=_TEXT, item_count=_LONG)

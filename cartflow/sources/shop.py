@@ -53,6 +53,7 @@ class Shop:
     erasure_requests = _Named(kinds.ErasureRequests, "erasure_requests")
 
     bursts = _Named(kinds.BurstsTable, "abandoned_bursts")
+    overtaken_bursts = _Named(kinds.OvertakenBurstsTable, "overtaken_bursts")
     cart_changes = _Named(kinds.CartChangesTable, "cart_changes")
     live_carts = _Named(kinds.LiveCartsTable, "live_carts")
     hour_outcomes = _Named(kinds.HourOutcomesTable, "hour_outcomes")

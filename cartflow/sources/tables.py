@@ -119,6 +119,12 @@ class BurstsTable(Table):
     sort_by = "first_event_time"
 
 
+class OvertakenBurstsTable(Table):
+    """Emitted bursts for which more events came after the allowed lateness."""
+
+    schema = schemas.OVERTAKEN_BURST
+
+
 class JudgedEvents(Table):
     """The keys of the events that real-time dispatch is done with, and the batch that judged them."""
 

@@ -1,12 +1,13 @@
 """Abandonment as it happens: a cart is emitted once nothing more of it has arrived for a while.
 
 Senders' times decide which events belong to one burst, and arrivals decide when to stop waiting for more. An
-emitted cart can't be taken back: an event that comes after its burst has closed starts a burst of its own. The batch
-analysis remains the authority on what was finally abandoned.
+emitted cart can't be taken back: an event that comes after its burst has closed starts a burst of its own, and
+``store_late_bursts`` counts such events. The batch analysis remains the authority on what was finally abandoned.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,17 +18,19 @@ from cartflow.algorithms.joins import look_up
 from cartflow.functions.funnel import is_timed
 from cartflow.functions.rules import DEFAULT_RULES, INITIAL, ContactLimits, RecoveryRules
 from cartflow.jobs.recovery import record_actions
-from cartflow.operators.bursts import abandoned_bursts, burst_carts, burst_pieces, join_pieces
+from cartflow.operators.bursts import abandoned_bursts, burst_carts, burst_pieces, join_pieces, overtaken_bursts
 from cartflow.operators.cleaning import deduplicate, parse_events, require_keys
 from cartflow.operators.landing import to_raw
 from cartflow.operators.recovery import with_offer
 from cartflow.schemas import CART_KEY, EVENT, EVENT_KEY
 from cartflow.sources.event_log import EventLog
 from cartflow.sources.scratch import pin, pin_and_measure
-from cartflow.sources.tables import BurstsTable, CleanTable, JudgedEvents, Ledger
+from cartflow.sources.tables import BurstsTable, CleanTable, JudgedEvents, Ledger, OvertakenBurstsTable
 from cartflow.streaming.clock import ARRIVED, has_waited, leave_waiting, with_end_signal, with_waiting
 from cartflow.streaming.runner import EVERY_30_SECONDS, start
 
+log = logging.getLogger(__name__)
+
 GAP = timedelta(minutes=30)
 LATENESS = timedelta(minutes=10)
 
@@ -61,6 +64,19 @@ def detect_abandonment(
     return start(with_end_signal(events, checkpoint), settle, checkpoint, trigger)
 
 
+def store_late_bursts(
+    spark: SparkSession, source: CleanTable, emitted: BurstsTable, target: OvertakenBurstsTable, gap: timedelta = GAP
+) -> int:
+    """Store the bursts that detection emitted too soon, and return how many events came too late for them.
+
+    Many of those call for a longer lateness.
+    """
+    target.replace(overtaken_bursts(emitted.read_or_empty(spark), source.read(spark), gap))
+    bursts, events = target.read(spark).agg(F.count("*"), F.zeroifnull(F.sum("late_events"))).first()
+    log.info("%d events came too late for %d bursts in %s", events, bursts, emitted.location)
+    return events
+
+
 def dispatch_on_abandonment(
     spark: SparkSession,
     source: EventLog,

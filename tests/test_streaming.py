@@ -16,7 +16,7 @@ from cartflow.operators.restraint import hold_out
 from cartflow.operators.sessions import abandoned_carts, session_totals
 from cartflow.plans.realtime_sql import ABANDONED_BURSTS
 from cartflow.sources.tables import CleanTable
-from cartflow.streaming.abandonment import detect_abandonment, dispatch_on_abandonment
+from cartflow.streaming.abandonment import detect_abandonment, dispatch_on_abandonment, store_late_bursts
 from cartflow.streaming.clock import run_to_end
 from cartflow.streaming.escalation import escalate_unclicked
 from cartflow.streaming.landing import clean_stream, land_stream
@@ -143,6 +143,19 @@ def test_carts_are_emitted_once_when_quiet_whatever_other_clocks_say(spark, shop
     assert emitted() == [("leaves", 2), ("overlooked", 1), ("still here", 1), ("wrong clock", 1)]
 
 
+def test_events_that_come_after_their_burst_was_emitted_are_stored_and_counted(spark, shop):
+    checkpoint = shop.checkpoint("detect")
+    drain = partial(detect_abandonment, spark, shop.events, shop.bursts, checkpoint, DRAIN)
+    arrive(shop, *(event(name, "add_to_cart") for name in ("paid", "grew", "final")), event("x", "page_view", at(99)))
+    drain().awaitTermination()
+    late = [("paid", "checkout_complete", at(5)), ("grew", "add_to_cart", at(-5)), ("final", "page_view", at(31))]
+    arrive(shop, *(event(*row, processed_at=at(100)) for row in late))
+    run_to_end(spark, drain, checkpoint)
+    assert store_late_bursts(spark, shop.events, shop.bursts, shop.overtaken_bursts) == 2
+    expected = [("grew", "u", at(-5), at(0), 2, True, 1), ("paid", "u", at(0), at(5), 2, False, 1)]
+    assert values(shop.overtaken_bursts.read(spark)) == expected
+
+
 def test_a_backlog_in_many_batches_loses_no_cart_with_the_default_lateness(spark, shop, medium_shop):
     events, checkpoint = pq.read_table(f"{medium_shop}/cart_events.parquet").to_pylist(), shop.checkpoint("detect")
     for part in range(6):
