@@ -25,6 +25,8 @@ _TIME_CELL_BITS = 32  # 2**32 microseconds are 72 minutes.
 _INTEGER_CELL_BITS = 20
 _MAX_CELLS = 50_000
 _MAX_RANGES = 16
+_MAX_IDS = 256
+_MAX_ID_BYTES = 1024
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -129,3 +131,24 @@ def covering_ranges(rows: DataFrame, column: str) -> Column:
         bounds = F.lit(spans[first][0]), F.lit(spans[end - 1][1])
         covered |= F.col(column).between(*(map(F.timestamp_micros, bounds) if is_time else bounds))
     return covered
+
+
+def covering_ids(rows: DataFrame, column: str) -> Column:
+    """Like ``covering_ranges`` for a column of text ids, which are too scattered for ranges: it names each one.
+
+    Where there are too many ids for that, or one that can't be spelled, the filter lets every row pass.
+    """
+    own = F.col(column)
+    spelled = F.when((F.octet_length(own) <= _MAX_ID_BYTES) & F.is_valid_utf8(own), own)
+    ids = [row[0] for row in rows.select(spelled).distinct().take(_MAX_IDS + 1)]
+    if len(ids) > _MAX_IDS or None in ids:
+        return F.lit(True)
+    # The set is quick to test on a row, but Parquet skips pages only for ids that are compared one by one.
+    return own.isin(ids) & _any_of([own == wanted for wanted in ids])
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """Joined as a balanced tree, since a long chain would overflow the stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])

@@ -83,8 +83,8 @@ def compact_raw(
 
 
 def compact_ledger(spark: SparkSession, ledger: Ledger) -> None:
-    """Merge the small files that every run and micro-batch adds to the ledger, in the order of its carts.
+    """Merge the small files that every run and micro-batch adds to the ledger, in the order of its sessions.
 
     A stream that reads the ledger sees all its rows a second time afterwards. The escalation stream ignores repeats.
     """
-    ledger.rewrite(spark, lambda rows: rows, arrange=lambda rows: rows.orderBy(*ledger.key, "dispatched_at"))
+    ledger.rewrite(spark, lambda rows: rows, arrange=lambda rows: rows.repartitionByRange(*ledger.key, "dispatched_at"))

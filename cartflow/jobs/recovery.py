@@ -13,7 +13,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.algorithms.joins import seen
 from cartflow.functions.rules import DEFAULT_RULES, ESCALATION, INITIAL, NO_LIMITS, ContactLimits, RecoveryRules
 from cartflow.operators.recovery import (
     action_lines,
@@ -63,7 +62,7 @@ def send_pending(
 
 def due_for_marking(spark: SparkSession, carts: CartsTable, ledger: Ledger) -> DataFrame:
     """The carts that are pending as of now, although the ledger has a row for them."""
-    return seen(pin(carts.read(spark).where("not recovery_sent")), ledger.read_or_empty(spark), CART_KEY)
+    return ledger.present(carts.read(spark).where("not recovery_sent"))
 
 
 def mark_carts(due: DataFrame, carts: CartsTable) -> int:

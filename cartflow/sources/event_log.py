@@ -84,6 +84,18 @@ def last_offsets(records: DataFrame) -> DataFrame:
     return broadcast_if_small(pin(records.groupBy("record_partition").agg(F.max("record_offset").alias("last_offset"))))
 
 
+def first_offsets(records: DataFrame) -> dict[int, int]:
+    """The lowest offset of each log partition."""
+    return dict(records.groupBy("record_partition").min("record_offset").dropna().collect())
+
+
+def free_offsets(records: DataFrame, starts: Mapping[int, int]) -> dict[int, int]:
+    """For these log partitions, the lowest offset from which on there is no record. None is sought below ``starts``."""
+    tails = (f"(record_partition = {partition} AND record_offset >= {start})" for partition, start in starts.items())
+    ends = records.where(" OR ".join(tails)).groupBy("record_partition").max("record_offset")
+    return {**starts, **{partition: last + 1 for partition, last in ends.collect()}}
+
+
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """The connector's rows as log records. Key, topic and headers aren't kept."""
     return records.select(*(F.col(name.removeprefix("record_")).alias(name) for name in schemas.LOG_RECORD.names))

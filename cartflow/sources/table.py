@@ -10,9 +10,9 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from cartflow.algorithms.joins import covering_ranges, look_up, unseen
+from cartflow.algorithms.joins import covering_ids, covering_ranges, look_up, seen, unseen
 from cartflow.sources import files
 from cartflow.sources.scratch import pin, shared_folder
 
@@ -118,13 +118,15 @@ class Table:
         A small batch against a large table stays cheap: only the stretches of the sort column that the batch
         covers are read, and its keys are broadcast if they fit, so that the table isn't shuffled.
         """
-        spark = rows.sparkSession
-        if not self.exists(spark):
+        if not self.exists(rows.sparkSession):
             return rows
-        rows, stored = pin(rows), self.read(spark).where(F.lit(True) if among is None else among)
-        if self.sort_by in self.key:
-            stored = stored.where(covering_ranges(rows, self.sort_by))
-        return unseen(rows, stored, self.key)
+        rows = pin(rows)
+        return unseen(rows, self._stored_near(rows).where(F.lit(True) if among is None else among), self.key)
+
+    def present(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``missing`` leaves out, found as cheaply."""
+        rows = pin(rows)
+        return seen(rows, self._stored_near(rows), self.key)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key isn't stored yet, so that doing it again, even after a stop, adds nothing twice."""
@@ -170,6 +172,14 @@ class Table:
             self._overwrite(self._staged(spark, stage), scope)
             files.touch(spark, f"{stage}/{_APPLIED}")
 
+    def _stored_near(self, rows: DataFrame) -> DataFrame:
+        """Stored rows, among them all that share a key with the pinned ``rows``."""
+        stored = self.read_or_empty(rows.sparkSession)
+        if self.sort_by not in self.key:
+            return stored
+        covering = covering_ids if isinstance(self.schema[self.sort_by].dataType, StringType) else covering_ranges
+        return stored.where(covering(rows, self.sort_by))
+
     def _stage_and_overwrite(self, rows: DataFrame, scope: str, arrange: Change | None = None) -> None:
         spark = rows.sparkSession
         with files.working_folder(spark, self._staging_area(spark)) as stage:

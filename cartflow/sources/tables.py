@@ -80,11 +80,15 @@ class SessionHoursTable(KeyedTable):
 
 
 class Ledger(Table):
-    """Every recovery action ever dispatched. It is only appended to, and is the outbox that senders read."""
+    """Every recovery action ever dispatched. It is only appended to, and is the outbox that senders read.
+
+    Files are sorted by session, so that asking after a few carts reads a page for each, and not the whole history.
+    """
 
     schema = schemas.ACTION
     key = schemas.CART_KEY
     optional = schemas.ACTION_DETAILS.names
+    sort_by = "session_id"
 
 
 class EngagementTable(Table):

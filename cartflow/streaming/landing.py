@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.jobs.cleaning import merge_new_events
 from cartflow.operators.landing import stamp_ingestion, to_raw
-from cartflow.sources.event_log import EventLog, last_offsets
+from cartflow.sources.event_log import EventLog, first_offsets, free_offsets
 from cartflow.sources.tables import CleanTable, RawTable
 from cartflow.streaming.runner import EVERY_30_SECONDS, start
 
@@ -24,14 +24,23 @@ def land_stream(
 ) -> StreamingQuery:
     """Append every log record, untouched, to the raw table, each position exactly once.
 
-    A batch that lies wholly beyond what the table held at the start is simply appended. Any other is checked
-    against the table, which covers a batch replayed after a crash, a backfill, and even a lost checkpoint. Spark's
-    own file sink isn't used, because its private file list would hide backfilled and compacted files from readers.
+    A batch that lies wholly beyond what earlier runs stored is simply appended. Any other is checked against the
+    table, which covers a batch replayed after a crash, a backfill, and even a lost checkpoint. Spark's own file sink
+    isn't used, because its private file list would hide backfilled and compacted files from readers.
+
+    Where a log partition ends in the table is looked up when its first record comes, from that record's offset on.
+    So a restart skips the history by its file statistics.
     """
-    ends = last_offsets(target.read(spark)) if target.exists(spark) else None
+    resumed, free = target.exists(spark), {}
+
+    def is_beyond_stored(batch: DataFrame) -> bool:
+        firsts = first_offsets(batch)
+        if unknown := {partition: first for partition, first in firsts.items() if partition not in free}:
+            free.update(free_offsets(target.read(spark), unknown))
+        return all(first >= free[partition] for partition, first in firsts.items())
 
     def land(batch: DataFrame, _: int) -> None:
-        if ends is None or batch.join(ends, "record_partition").where("record_offset <= last_offset").isEmpty():
+        if not resumed or is_beyond_stored(batch):
             target.append(batch)
         else:
             target.insert_missing(batch)
