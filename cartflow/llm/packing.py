@@ -13,27 +13,23 @@ import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartflow.algorithms.joins import pin_for_join
 from cartflow.algorithms.ordered import row_number, scan
-from cartflow.llm.arrays import chunks, from_lists, offsets_of, owners, ranges, to_blobs, to_lists
+from cartflow.llm.arrays import chunks, offsets_of, owners, ranges, to_blobs
 from cartflow.llm.columns import text_or_empty
+from cartflow.llm.tokenizing import WordCache, encode_texts
 
 SEQUENCE_TOKENS = 4096
 
 _HASHED_TYPES = ("int", "bigint", "string", "binary")
-_WORDS_PER_LINE = 256
-_LINES_PER_CALL = 16
-_CACHE_BYTES = 32 << 20
 
 
 def word_tokenizer_file() -> str:
@@ -57,7 +53,7 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
-        encode = _WordCache(tokenizer).encode if by_word else partial(_encode, tokenizer)
+        encode = WordCache(tokenizer).encode if by_word else partial(encode_texts, tokenizer)
         for batch in batches:
             done = 0
             for texts in chunks(batch["text"], 4 << 20 if by_word else 256 << 10):
@@ -81,49 +77,6 @@ def cut_into_pieces(
     return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-    return np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of([len(row) for row in ids])
-
-
-class _WordCache:
-    """The ids of the words that a task has met. It starts afresh when it is full."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.known = tokenizer, []
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if sum(words.nbytes + ids.nbytes for words, ids in self.known) > _CACHE_BYTES:
-            self.known.clear()
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids, word_offsets = from_lists(self._look_up(words.dictionary).take(words.indices))
-        return ids, word_offsets[np.asarray(split.offsets)]
-
-    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        known = pa.chunked_array([words for words, _ in self.known], distinct.type)
-        places = np.asarray(pc.index_in(known, distinct).fill_null(-1))
-        sources = np.full(len(distinct), -1)
-        sources[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new, step = distinct.filter(sources < 0), _WORDS_PER_LINE * _LINES_PER_CALL
-        sources[sources < 0] = len(known) + np.arange(len(new))
-        for at in range(0, len(new), step):
-            self.known.append((new.slice(at, step), _encode_words(self.tokenizer, new.slice(at, step))))
-        return pa.concat_arrays([ids for _, ids in self.known]).take(sources)
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    """The ids of each word. Words go to the tokenizer in lines, since a call per word costs more than the word."""
-    firsts = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
-    lines = pc.binary_join(to_lists(words, firsts), pa.scalar(" ", words.type)).to_pylist()
-    word_starts = offsets_of(np.asarray(pc.utf8_length(words)) + 1)
-    encodings = tokenizer.encode_batch(lines, add_special_tokens=False)
-    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
-    spans = chain.from_iterable(chain.from_iterable(encoding.offsets for encoding in encodings))
-    line_starts = np.repeat(word_starts[firsts[:-1]], [len(encoding) for encoding in encodings])
-    return to_lists(ids, np.searchsorted(np.fromiter(spans, np.int64)[::2] + line_starts, word_starts))
-
-
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to each piece, replacing columns of those names.
 
