@@ -8,6 +8,7 @@ As ``2 q·x = |q|² + |x|² - |q - x|²``, a vector can only beat a query's k-th
 the query, its *reach*. By the triangle inequality, that vector's distance from a pivot differs from the query's by
 no more than the reach. A block first searches its home annulus, which gives every query a reach, and then is sent
 only to the annuli in reach. Within an annulus the search expands ring by ring, and reaches shrink as it goes.
+A query also carries the id of its k-th best, so that of a much-copied vector only the first few copies are returned.
 
 Pivots decide only how much is skipped, never the result. Vectors spread evenly in many dimensions leave little
 to skip; the search then costs one matrix product for each block and annulus.
@@ -138,6 +139,13 @@ def search(
     Ties go to the smaller id. ``exclude_own`` leaves out indexed rows with the query's id. A repeated query counts
     once, and a repeated indexed row as often as it occurs. Scores beyond 64 bits stop at that range's end.
     """
+    hits = candidates(index, queries, k, exclude_own, block_size)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def candidates(index: PivotIndex, queries: DataFrame, k: int, exclude_own: bool, block_size: int) -> DataFrame:
+    """``query_id``, ``vec_id`` and ``score`` of each annulus's best ``k`` that rank no lower than the k-th at home."""
     pivots = index.pivots
     directory = pin_for_join(index.annuli.drop("members"))
     top_squares = np.zeros(len(pivots))
@@ -146,7 +154,8 @@ def search(
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, annulus, pivot in _unpacked(batches):
-            block["floors"] = _expand(block, annulus, pivots[pivot], k, exclude_own)[1][:, -1]
+            members, scores = _expand(block, annulus, pivots[pivot], k, exclude_own)
+            block["floors"], block["floor_ids"] = scores[:, -1], np.append(annulus["ids"], _HIGHEST)[members[:, -1]]
             reach = _reach(_squares(block["matrix"])[:, None], top_squares, block["floors"][:, None], _squares(pivots))
             distances = _distances(block["matrix"], pivots)
             lows, highs = (distances - reach).min(axis=0), (distances + reach).max(axis=0)
@@ -164,9 +173,7 @@ def search(
     settled = pin(settled.mapInArrow(settle, "queries binary, lows array<double>, highs array<double>"))
     wanted = settled.select("queries", F.posexplode(F.arrays_zip("lows", "highs")).alias("pivot", "wanted"))
     visits = wanted.join(directory, "pivot").where("inner <= wanted.highs AND outer >= wanted.lows")
-    hits = _visit(visits, index).mapInArrow(gather, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return _visit(visits, index).mapInArrow(gather, "query_id long, vec_id long, score long")
 
 
 def _home_visits(blocks: DataFrame, directory: DataFrame) -> DataFrame:
@@ -201,7 +208,7 @@ def _reach(square: np.ndarray, top_square: np.ndarray, floor: np.ndarray, pivot_
 def _expand(block: dict, annulus: dict, pivot: np.ndarray, k: int, exclude_own: bool) -> tuple[np.ndarray, np.ndarray]:
     """For each query of a block, the best ``k`` members of an annulus that reach its floor, and their scores.
 
-    Unfilled places hold member -1 and the floor.
+    A member right at the floor must have no greater id than the floor's. Unfilled places hold member -1 and the floor.
     """
     queries, radii, ids = block["matrix"], annulus["distances"], annulus["ids"]
     squares, own_radii = _squares(queries), np.sqrt(_squares(queries - pivot))
@@ -209,6 +216,7 @@ def _expand(block: dict, annulus: dict, pivot: np.ndarray, k: int, exclude_own:
     scores = np.tile(block.get("floors", np.full(len(queries), _LOWEST))[:, None], k)
     # The order in which members win ties. Its last entry is that of member -1.
     seniority = np.append(np.argsort(np.argsort(ids, kind="stable")), len(ids))
+    floor_seniority = np.searchsorted(np.sort(ids), block.get("floor_ids", _HIGHEST), "right")
 
     starts = np.arange(0, len(ids), _RING)
     for start in starts[np.argsort(np.abs(radii[starts] - np.median(own_radii)))]:
@@ -219,7 +227,8 @@ def _expand(block: dict, annulus: dict, pivot: np.ndarray, k: int, exclude_own:
         if not len(active):
             continue
         products, last = _inner_products(queries[active], annulus["matrix"][ring]), scores[active, -1:]
-        better = (products > last) | ((products == last) & (seniority[ring] < seniority[members[active, -1:]]))
+        last_seniority = np.where(members[:, -1] < 0, floor_seniority, seniority[members[:, -1]])[active, None]
+        better = (products > last) | ((products == last) & (seniority[ring] < last_seniority))
         if exclude_own:
             better &= block["ids"][active, None] != ids[ring]
         rows, columns = np.nonzero(better)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cartflow.llm import queries, vector_search
-from cartflow.llm.vector_search import build_index, quantise, search
+from cartflow.llm.vector_search import build_index, candidates, quantise, search
 from tests.llm.brute_force import best_inner_products
 from tests.llm.samples import stored, table, with_clashes
 from tests.support import values
@@ -36,6 +36,12 @@ def test_search_equals_brute_force_with_clusters_copies_ties_and_uneven_lengths(
     assert values(found) == best_inner_products(rows + rows[1:3], asked, 7)
 
 
+def test_a_much_copied_vector_yields_only_its_first_copies_as_candidates(spark):
+    vectors = table(spark, VECTORS, [(vec_id, [3, -1]) for vec_id in range(1000)])
+    found = candidates(build_index(vectors, annulus_size=50), vectors.where("vec_id IN (1, 900)"), 3, True, 8)
+    assert values(found, "query_id", "vec_id") == [(1, 0), (1, 2), (1, 3), (900, 0), (900, 1), (900, 2)]
+
+
 def test_rings_out_of_reach_are_never_multiplied(monkeypatch):
     angles = np.linspace(0, 3, 20_000)
     points = np.round(1e6 * np.column_stack([np.cos(angles), np.sin(angles)])).astype(np.int64)
