@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from cartflow.operators.erasure import requested_ids, without_shoppers
+from cartflow.algorithms.joins import total_bytes
+from cartflow.operators.erasure import holds_shoppers, requested_ids, without_shoppers
 from cartflow.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -20,8 +22,10 @@ def erase(requests: DataFrame, tables: Mapping[str, Table]) -> dict[str, int]:
     rerun completes the work, and a run that finds nothing to remove writes nothing.
     """
     spark, ids, removed = requests.sparkSession, requested_ids(requests), {}
+    size = ids.agg(total_bytes(ids)).first()[0]
+    keep, is_affected = partial(without_shoppers, ids=ids, size=size), partial(holds_shoppers, ids=ids, size=size)
     for name, table in tables.items():
         if table.exists(spark):
-            removed[name] = table.purge(spark, lambda rows: without_shoppers(rows, ids))
+            removed[name] = table.purge(spark, keep, is_affected)
             log.info("erased %d rows from %s", removed[name], table.location)
     return removed

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cartflow.algorithms.joins import look_up
+from cartflow.algorithms.joins import look_up, total_bytes
 from cartflow.functions.payloads import json_strings
 from cartflow.operators.cleaning import parse_events
-from cartflow.sources.scratch import pin
+from cartflow.sources.scratch import pin, pin_and_measure
 
 
 def requested_ids(requests: DataFrame) -> DataFrame:
@@ -16,15 +16,36 @@ def requested_ids(requests: DataFrame) -> DataFrame:
     return pin(requests.select("user_id").where(F.col("user_id") != "").distinct())
 
 
-def without_shoppers(rows: DataFrame, ids: DataFrame) -> DataFrame:
+def holds_shoppers(rows: DataFrame, ids: DataFrame, size: int | None = None) -> bool:
+    """Whether ``without_shoppers`` would leave out any row. The search ends at the first one."""
+    if "user_id" not in rows.columns:
+        owners = F.when(F.isnull("user_id"), json_strings("raw_event")).otherwise(F.array("user_id"))
+        rows = parse_events(rows, ["user_id"]).withColumn("user_id", F.explode(owners))
+    return not look_up(rows, ids, ["user_id"], "semi", size=size).isEmpty()
+
+
+def without_shoppers(
+    rows: DataFrame, ids: DataFrame, size: int | None = None, report: Observation | None = None
+) -> DataFrame:
     """The rows that belong to none of these ``requested_ids``, by their ``user_id`` or else their ``raw_event``.
 
     A payload from which no user can be read, being truncated, wrapped or misnamed, belongs to every id that it
-    holds as a complete JSON string.
+    holds as a complete JSON string. ``size`` is the ids' ``total_bytes``, if known. The tasks that write the result
+    count the rows left out, as ``removed`` in the ``report``.
     """
-    if "user_id" in rows.columns:
-        return look_up(rows, ids, ["user_id"], "anti").select(*rows.columns)
-    parsed = parse_events(rows, ["user_id"]).withColumn("digest", F.when(F.isnull("user_id"), F.sha2("raw_event", 256)))
+    owned, goes = rows, F.isnotnull("_requested")
+    if "user_id" not in rows.columns:
+        owned, goes = _mark_mentions(rows, ids, size), goes | F.isnotnull("_mentioned")
+    marked = look_up(owned, ids.withColumn("_requested", F.lit(True)), ["user_id"], size=size)
+    if report is not None:
+        marked = marked.observe(report, F.count_if(goes).alias("removed"))
+    return marked.where(~goes).select(*rows.columns)
+
+
+def _mark_mentions(raw: DataFrame, ids: DataFrame, size: int | None) -> DataFrame:
+    """Add each payload's ``user_id``, and set ``_mentioned`` on those that have none but hold one of the ids."""
+    parsed = parse_events(raw, ["user_id"]).withColumn("digest", F.when(F.isnull("user_id"), F.sha2("raw_event", 256)))
     mentions = parsed.dropna(subset="digest").select("digest", F.explode(json_strings("raw_event")).alias("user_id"))
-    telling = pin(look_up(mentions, ids, ["user_id"], "semi").select("digest").distinct())
-    return look_up(look_up(parsed, ids, ["user_id"], "anti"), telling, ["digest"], "anti").select(*rows.columns)
+    digests = look_up(mentions, ids, ["user_id"], "semi", size=size).select("digest").distinct()
+    telling, measured = pin_and_measure(digests, size=total_bytes(digests))
+    return look_up(parsed, telling.withColumn("_mentioned", F.lit(True)), ["digest"], size=measured["size"])

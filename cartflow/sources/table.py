@@ -8,7 +8,7 @@ from hashlib import sha256
 from secrets import randbits
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -35,6 +35,12 @@ _ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 Change = Callable[[DataFrame], DataFrame]
 
 
+def _hides_rows(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder may hold rows that readers don't see: superseded ones, or those of a killed write."""
+    names = (name.rpartition("/")[2] for name in files.children(spark, folder))
+    return any(name.startswith(("_changes", "_temporary", ".spark-staging")) for name in names)
+
+
 @dataclass(frozen=True)
 class Table:
     """Where a table lives. Subclasses declare what it holds.
@@ -147,21 +153,29 @@ class Table:
             stored, scope = stored.where(F.col(self.partition_by).isin(partitions)), _PARTITIONS
         self._stage_and_overwrite(change(stored), scope, arrange)
 
-    def purge(self, spark: SparkSession, keep: Change) -> int:
+    def purge(
+        self, spark: SparkSession, keep: Callable[..., DataFrame], is_affected: Callable[[DataFrame], bool]
+    ) -> int:
         """Remove the rows that ``keep`` leaves out, and return their number. No file is left that holds one.
 
         That includes what readers don't see: superseded rows, the files of killed writes, and the staged copies of
         runs that were stopped. Those copies lose the same rows, and keep all others.
+
+        No pass is made only to count. ``is_affected(rows)`` tells whether any row goes, and ``keep(rows, report=...)``
+        observes how many are ``removed`` while the others are staged.
         """
         self.finish_rewrite(spark)
-        stored = self.read(spark)
-        removed = stored.count() - keep(stored).count()
-        names = (name.rpartition("/")[2] for name in (files.children(spark, self.location) if self.is_folder else []))
-        if removed or any(name.startswith(("_changes", "_temporary", ".spark-staging")) for name in names):
+        removed = 0
+        if is_affected(self.read(spark)):
+            report = Observation()
+            self.rewrite(spark, lambda rows: keep(rows, report=report))
+            removed = report.get["removed"]
+        elif self.is_folder and _hides_rows(spark, self.location):
             self.rewrite(spark, keep)
         for stage in files.children(spark, self._staging_area(spark)):
-            if files.exists(spark, f"{stage}/rows"):
-                pin(keep(self._staged(spark, stage))).write.mode("overwrite").parquet(f"{stage}/rows")
+            folder = f"{stage}/rows"
+            if files.exists(spark, folder) and (_hides_rows(spark, folder) or is_affected(self._staged(spark, stage))):
+                pin(keep(self._staged(spark, stage))).write.mode("overwrite").parquet(folder)
         return removed
 
     def finish_rewrite(self, spark: SparkSession) -> None:

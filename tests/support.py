@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -113,6 +115,22 @@ def rows_in_files(folder: Path | str) -> int:
     return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block is over, this holds the rows that its jobs have ``read`` and ``written``."""
+    context, tag, work = spark.sparkContext, uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    for stage in map(inner.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        work.update(read=stage.inputRecords(), written=stage.outputRecords())
+
+
 def write_shop(folder: Path, **tables: list[dict]) -> str:
     """Store a shop's input tables. Those not given are empty."""
     for name, schema in SHOP_TABLES.items():

@@ -3,11 +3,14 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import Observation
 
 from cartflow import schemas
+from cartflow.algorithms.joins import BROADCAST_BYTES
 from cartflow.jobs.erasure import erase
-from cartflow.operators.erasure import requested_ids, without_shoppers
-from tests.support import at, cart, deliver, event, frame, landed, message, payload, raw_of, touch, values
+from cartflow.operators.erasure import holds_shoppers, requested_ids, without_shoppers
+from tests.support import at, cart, deliver, event, frame, landed, message, payload, raw_of, touch, values, work_done
 from tests.test_storage import stopped_while_overwriting
 
 
@@ -49,3 +52,37 @@ def test_an_erasure_that_is_stopped_and_rerun_leaves_no_trace_in_any_file(spark,
     assert not [path for path in stored if "forget-me" in str(pq.ParquetFile(path).read().to_pylist())]
     assert Path(shop.raw.location, "ingestion_date=2025-03-03").is_dir()
     assert not any(erase(asked, shop.personal_tables).values())
+
+
+def test_a_table_is_read_to_be_staged_and_copied_but_never_just_to_be_counted(spark, shop):
+    users = spark.range(100_000, numPartitions=1).selectExpr("string(id % 100) AS user_id")
+    shop.engagement.replace(users.to(schemas.ENGAGEMENT))
+    with work_done(spark) as first:
+        assert erase(requests(spark, "7"), shop.personal_tables) == {"recovery_engagement": 1000}
+    assert 199_000 <= first["read"] < 210_000
+    with work_done(spark) as again:
+        assert erase(requests(spark, "7"), shop.personal_tables) == {"recovery_engagement": 0}
+    assert again["read"] <= 100_000 and again["written"] == 0
+
+
+@pytest.mark.parametrize("size", [0, BROADCAST_BYTES + 1], ids=["broadcast", "shuffled"])
+def test_each_removed_payload_counts_once_however_many_ids_it_holds(spark, size):
+    going = ['{"user_id": "a"}', '["a", "b", "a"]', '{"user_id": "b", "sess'] * 2
+    staying = ['{"user_id": "c", "note": "a"}', '{"user_id": null}', '{"user_id": ""}', "", None] * 2
+    ids, report = requested_ids(requests(spark, "a", "a", "b", "", None)), Observation()
+    kept = without_shoppers(raw_of(spark, going + staying), ids, size, report)
+    assert [text for _, text in values(kept, "record_offset", "raw_event")] == staying
+    assert report.get == {"removed": len(going)}
+    assert holds_shoppers(raw_of(spark, [*staying, going[2]]), ids, size)
+    assert not holds_shoppers(raw_of(spark, staying), ids, size)
+
+
+def test_an_old_stage_is_written_again_only_if_it_may_hold_an_erased_row(spark, shop):
+    shop.engagement.replace(frame(spark, schemas.ENGAGEMENT, []))
+    stages = Path(f"{shop.engagement.location}.staging")
+    deliver(stages / "unaffected/rows", schemas.ENGAGEMENT, [touch("s", "open", user=None)])
+    deliver(stages / "killed/rows/_temporary/0", schemas.ENGAGEMENT, [touch("s", "open", user="forget-me")])
+    untouched = set(stages.glob("unaffected/rows/*"))
+    assert erase(requests(spark, "forget-me", None), shop.personal_tables) == {"recovery_engagement": 0}
+    assert set(stages.glob("unaffected/rows/*")) == untouched
+    assert not (stages / "killed/rows/_temporary").exists()
