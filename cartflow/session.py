refresh_hourly_stats: skip old events in any session

Symptom: In a session not made by build_session, each refresh read the whole clean table to look for stored keys, and again to find the new events.
Evidence: Both scans filter on a time, but such a session writes times as INT96, which has no min/max statistics. On the small input: 2,110,913 rows read, of which 436,277 to find 23,398 new events and 412,879 to look for keys.
Fix: The clean table stores its times as microseconds, unless the session names an encoding itself. The setting is put back after the write. Files written earlier are skipped only once they are rewritten.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 906 -> 861 s, shuffle 3.40 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 3.35 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3489 -> 3509 s, shuffle 32.97 -> 32.96 GB, spill 10.09 -> 9.75 GB, read 38.20 -> 21.61 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 942 -> 944 s, shuffle 3.39 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 3.35 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -15,12 +15,14 @@ _AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The default encoding has no min/max statistics, so time filters could skip nothing.
+TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The default encoding has no min/max statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **TIME_STATISTICS,
 }
 
 

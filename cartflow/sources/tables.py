@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow import schemas
 from cartflow.functions.funnel import STEPS, is_type
+from cartflow.session import TIME_STATISTICS, configured
 from cartflow.sources import files
 from cartflow.sources.keyed_table import KeyedTable
 from cartflow.sources.table import Table
@@ -58,6 +61,12 @@ class CleanTable(Table):
         unfiled = rows.where(F.isnull("event_type")).withColumn("event_type", F.col("unfiled_type"))
         return self._conform(rows.where(F.isnotnull("event_type")).union(unfiled))
 
+    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str] | None = None) -> None:
+        """Store times with the statistics by which merges and refreshes skip history, unless the session objects."""
+        spark = rows.sparkSession
+        with configured(spark, {name: spark.conf.get(name, value) for name, value in TIME_STATISTICS.items()}):
+            super()._write(rows, mode, options)
+
 
 class CartsTable(KeyedTable):
     """Abandoned carts, with a flag for those that recovery has dealt with."""

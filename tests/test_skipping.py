@@ -2,17 +2,21 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow import schemas
+from cartflow.jobs.analysis import refresh_hourly, update_hourly
 from cartflow.jobs.maintenance import compact_ledger
 from cartflow.session import configured
 from cartflow.sources.event_log import FileLog
 from cartflow.streaming.landing import land_stream
 from cartflow.streaming.runner import DRAIN
-from tests.support import START, deliver, frame, landed, message, record, values
+from tests.support import START, deliver, event, frame, landed, message, payload, raw_of, record, values, work_done
+
+TIME_ENCODING = "spark.sql.parquet.outputTimestampType"
 
 
 def rows_scanned(result: DataFrame) -> int:
@@ -71,3 +75,36 @@ def test_restarted_landing_opens_no_page_of_old_records_and_doubles_none_of_any_
     land_stream(spark, one_by_one, shop.raw, shop.checkpoint("land"), DRAIN).awaitTermination()
     recent = values(shop.raw.read(spark).where("record_offset >= 1000"), "record_offset", "raw_event")
     assert recent == [(1000, "stored"), (1001, "new"), (1002, "new"), (2000, "stored"), (2001, "new"), (3000, "new")]
+
+
+@pytest.fixture
+def untuned(spark):
+    """A session such as a caller brings, which stores times in Spark's default encoding."""
+    session = spark.newSession()
+    session.conf.unset(TIME_ENCODING)
+    return session
+
+
+def test_a_refresh_skips_history_in_any_session_and_still_knows_repeats_and_timeless_events(untuned, shop):
+    first, timeless = event("old", "add_to_cart"), event("old", "page_view", None)
+    history = untuned.range(200_000, numPartitions=1).crossJoin(frame(untuned, schemas.CLEAN_EVENT, [first]))
+    history = history.withColumn("event_timestamp", F.expr("timestamp_micros(unix_micros(event_timestamp) + id)"))
+    shop.events.replace(history.drop("id").union(frame(untuned, schemas.CLEAN_EVENT, [timeless])))
+    state = shop.events, shop.session_hours, [shop.hourly]
+    update_hourly(untuned, *state)
+
+    news = [first, timeless, event("new", "add_to_cart"), event("new", "page_view", None), event(None, "page_view")]
+    with work_done(untuned) as work:
+        refresh_hourly(raw_of(untuned, [*map(payload, news * 2), None]), *state)
+    assert values(shop.hourly.read(untuned)) == [(10, 2, 2, 0, 100.0, 2_000_010.0), (None, 2, 0, 0, 0.0, 0.0)]
+    # The count that guards the totals, which opens no column, and one page for the keys.
+    assert work["read"] < 230_000
+    assert untuned.conf.get(TIME_ENCODING, None) is None
+
+
+def test_a_session_that_chooses_its_own_time_encoding_keeps_it(untuned, shop):
+    untuned.conf.set(TIME_ENCODING, "INT96")
+    shop.events.replace(frame(untuned, schemas.CLEAN_EVENT, [event("s", "page_view")]))
+    stored = pq.read_metadata(next(Path(shop.events.location).rglob("part-*.parquet"))).schema
+    assert stored.column(stored.names.index("event_timestamp")).physical_type == "INT96"
+    assert untuned.conf.get(TIME_ENCODING, None) == "INT96"
