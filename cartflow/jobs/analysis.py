@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.algorithms.joins import look_up
@@ -39,9 +39,8 @@ def publish(rows: DataFrame, targets: Sequence[Table]) -> int:
     """
     spark = rows.sparkSession
     lake, *copies = targets
-    lake.replace(rows)
+    count = _replace_and_count(lake, rows)
     snapshot = lake.read(spark)
-    count = snapshot.count()
     for copy in copies:
         copy.replace(snapshot)
         if (found := copy.read(spark).count()) != count:
@@ -50,6 +49,16 @@ def publish(rows: DataFrame, targets: Sequence[Table]) -> int:
     return count
 
 
+def _replace_and_count(table: Table, rows: DataFrame) -> int:
+    """The tasks that write files count their rows. Connectors needn't report that, so a named table is read back."""
+    if not table.is_folder:
+        table.replace(rows)
+        return table.read(rows.sparkSession).count()
+    written = Observation()
+    table.replace(rows.observe(written, F.count("*").alias("rows")))
+    return written.get["rows"]
+
+
 def _carts(sessions: DataFrame, min_span_minutes: float, ledger: Ledger | None) -> DataFrame:
     carts, spark = abandoned_carts(sessions, min_span_minutes), sessions.sparkSession
     return mark_sent(carts, ledger.read(spark)) if ledger and ledger.exists(spark) else carts

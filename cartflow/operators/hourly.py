@@ -62,7 +62,9 @@ def hourly_stats(sessions: DataFrame) -> DataFrame:
         .withColumns({name: F.when(F.isnull("hour"), 0).otherwise(F.col(name)) for name in outcomes})
         .withColumn("abandonment_rate", percent(F.col("abandoned_sessions"), F.col("total_sessions")))
         .select(*HOURLY_STATS.names)
-        .orderBy("hour")
+        # There are 25 rows at most. A global sort would compute them twice, first only to sample its ranges.
+        .repartition(1)
+        .sortWithinPartitions("hour")
     )
 
 
